@@ -1,0 +1,242 @@
+"""Mutual information between continuous features and the label, from nearest neighbours.
+
+The estimator is that of Ross (2014), "Mutual Information between Discrete and Continuous Data
+Sets". Around each row it takes the radius that reaches the row's third nearest neighbour with the
+same label, and counts all rows inside: the more rows of the other label, the less the feature
+tells. In one dimension this needs nothing but sorted values.
+
+A group that fits one task is sorted there. A larger one is range-partitioned into slices. A row
+with three like neighbours on both sides in its own slice is settled in that slice, and only the
+few rows at the ends of slices take a second pass. Both ways give the same score.
+
+Ties are broken by tiny noise hashed from the row's time. In a large group even the noisy values
+collide, so a point is a complex number, which NumPy orders by real and then imaginary part: the
+noisy value and the noise itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candlewick.operators.skew import lookup, spread_largest_first
+from candlewick.session import TASK_ROWS, pin
+
+NEIGHBOURS = 3
+
+# The size of the tie-breaking noise, relative to the typical size of the feature.
+NOISE = 1e-10
+
+
+def mutual_information(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: str
+) -> DataFrame:
+    """The `score`, in nats, of every `feature` in every group, and the `n_rows` behind it.
+
+    `rows` need `label`, a `ts` that is unique in the group, and the group's row count in the column
+    `size`, which is passed on. They are read several times. A row alone in its label is ignored.
+    """
+    noisy = rows.select(
+        *keys, size, "label", (F.xxhash64("ts") / 2.0**62).alias("_noise"), *features
+    )
+    limit = TASK_ROWS.of(rows.sparkSession)
+    scores = _score_whole(noisy.where(F.col(size) <= limit), keys, features, size)
+    large = noisy.where(F.col(size) > limit)
+    if n_large := large.count():
+        n_slices = max(n_large // limit + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        scores = scores.unionByName(_score_sliced(large, [*keys, size], features, n_slices))
+    return scores
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function for x >= 1, to about 1e-12, by recurrence and asymptotic series."""
+    z = x + 12.0
+    series = np.log(z) - 1 / (2 * z) - 1 / (12 * z**2) + 1 / (120 * z**4) - 1 / (252 * z**6)
+    return series - sum(1 / (x + j) for j in range(12))
+
+
+def _radii(points: np.ndarray) -> np.ndarray:
+    """The distance to each sorted point's k-th neighbour: the tightest run of k + 1 around it."""
+    n = len(points)
+    k = max(min(NEIGHBOURS, n - 1), 0)
+    padded = np.concatenate([np.full(k, -np.inf), points, np.full(k, np.inf)])
+    runs = [
+        np.maximum(points - padded[j : j + n], padded[j + k : j + k + n] - points)
+        for j in range(k + 1)
+    ]
+    return np.minimum.reduce(runs)
+
+
+def _crowding(points: np.ndarray, others: np.ndarray, which: slice = slice(None)) -> float:
+    """The sum of digamma(rows within the radius) over `which` of one label's sorted points."""
+    centres, radii = points[which], _radii(points)[which]
+    intruders = np.searchsorted(others, centres + radii) - np.searchsorted(others, centres - radii)
+    frequency = np.bincount(intruders)
+    seen = np.flatnonzero(frequency)
+    own = np.clip(len(points) - 1, 1, NEIGHBOURS)
+    return float((frequency[seen] * digamma(own + seen)).sum())
+
+
+def _finish(totals: pd.DataFrame) -> pd.DataFrame:
+    """Turn the label counts `n_0`, `n_1` and the summed `crowding` into `n_rows` and `score`."""
+    counts = totals[["n_0", "n_1"]].to_numpy()
+    safe = np.maximum(counts, 2)
+    n = safe.sum(axis=1)
+    by_label = safe * (digamma(np.minimum(safe - 1, NEIGHBOURS)) - digamma(safe))
+    score = digamma(n) + (by_label.sum(axis=1) - totals["crowding"]) / n
+    return totals.drop(columns=["n_0", "n_1", "crowding"]).assign(
+        n_rows=np.where(counts > 1, counts, 0).sum(axis=1),
+        # Rounding hides the order in which slices were added up, so equal scores stay equal.
+        score=np.where(counts.min(axis=1) > 1, np.maximum(score, 0.0).round(12), 0.0),
+    )
+
+
+def _schema(rows: DataFrame, keys: Sequence[str], rest: str) -> str:
+    types = dict(rows.dtypes)
+    return ", ".join([*(f"{key} {types[key]}" for key in keys), "feature string", rest])
+
+
+def _score_whole(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: str
+) -> DataFrame:
+    def score(group: pd.DataFrame) -> pd.DataFrame:
+        rises, noise = group["label"].to_numpy() == 1, group["_noise"].to_numpy()
+        crowding = []
+        for feature in features:
+            values = group[feature].to_numpy()
+            typical = 2.0 ** np.rint(np.log2(np.abs(values).mean() or 1.0))
+            points = values + noise * NOISE * typical + 1j * noise
+            zeros, ones = np.sort(points[~rises]), np.sort(points[rises])
+            crowding.append(_crowding(zeros, ones) + _crowding(ones, zeros))
+        counts = {"n_0": (~rises).sum(), "n_1": rises.sum()}
+        key = {name: group[name].iloc[0] for name in (*keys, size)}
+        return _finish(pd.DataFrame({**key, "feature": features, **counts, "crowding": crowding}))
+
+    schema = _schema(rows, [*keys, size], "n_rows bigint, score double")
+    return spread_largest_first(rows, size, keys).applyInPandas(score, schema)
+
+
+def _score_sliced(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_slices: int
+) -> DataFrame:
+    series = [*keys, "feature"]
+    slices = pin(_cut_slices(rows, keys, features, n_slices))
+    inner = slices.select(*series, "n_0", "n_1", "crowding")
+    totals = (
+        inner.unionByName(_crowding_at_ends(slices, keys), allowMissingColumns=True)
+        .groupBy(*series)
+        .agg(*(F.sum(name).alias(name) for name in ("n_0", "n_1", "crowding")))
+    )
+    schema = _schema(rows, keys, "n_rows bigint, score double")
+    return totals.mapInPandas(lambda batches: map(_finish, batches), schema)
+
+
+def _cut_slices(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_slices: int
+) -> DataFrame:
+    """One row per slice of a feature: each label's sorted points and ends, and inner crowding."""
+    series = [*keys, "feature"]
+    values = rows.unpivot([*keys, "label", "_noise"], list(features), "feature", "value")
+    typical = F.coalesce(F.pow(2.0, F.rint(F.log2(F.avg(F.abs("value"))))), F.lit(1.0))
+    sizes = values.groupBy(*series).agg(typical.alias("_typical"))
+    noisy = F.col("value") + F.col("_noise") * NOISE * F.col("_typical")
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces: dict[tuple, list] = {}
+        for batch in batches:
+            for key, part in batch.groupby([*series, "slice"]):
+                points = part["value"].to_numpy() + 1j * part["_noise"].to_numpy()
+                pieces.setdefault(key, []).append((points, part["label"].to_numpy() == 1))
+        for key, parts in pieces.items():
+            points, rises = map(np.concatenate, zip(*parts))
+            zeros, ones = np.sort(points[~rises]), np.sort(points[rises])
+            inner = slice(NEIGHBOURS, -NEIGHBOURS)
+            crowding = _crowding(zeros, ones, inner) + _crowding(ones, zeros, inner)
+            arrays = (points.min(), zeros, ones, _ends(zeros), _ends(ones))
+            row = (*key, len(zeros), len(ones), crowding, *(part.tobytes() for part in arrays))
+            yield pd.DataFrame([row])
+
+    columns = (
+        "slice int, n_0 bigint, n_1 bigint, crowding double, lowest binary, "
+        "points_0 binary, points_1 binary, ends_0 binary, ends_1 binary"
+    )
+    return (
+        lookup(values, sizes, series)
+        .select(*series, "label", noisy.alias("value"), "_noise")
+        .repartitionByRange(n_slices, *series, "value", "_noise")
+        .withColumn("slice", F.spark_partition_id())
+        .mapInPandas(pack, _schema(rows, keys, columns))
+    )
+
+
+def _ends(points: np.ndarray) -> np.ndarray:
+    """The unsettled points at both ends of a slice, and their neighbours further in."""
+    reach = 2 * NEIGHBOURS
+    return np.concatenate([points[:reach], points[reach:][-reach:]])
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.complex128)
+
+
+def _crowding_at_ends(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `crowding` of each point whose radius may reach into other slices.
+
+    The radius follows from the ends of all slices. Each of its two bounds is then sent to the slice
+    that contains it, which ranks it among the other label's points; the ranks differ by the count.
+    """
+    series = [*keys, "feature"]
+
+    def send_bounds(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
+        summary = summary.sort_values("slice")
+        starts = _unpack(b"".join(summary["lowest"]))
+        bounds = []
+        for own, other in ((0, 1), (1, 0)):
+            ends = [_unpack(packed) for packed in summary[f"ends_{own}"]]
+            depths = [np.minimum(np.arange(len(e)), np.arange(len(e))[::-1]) for e in ends]
+            points, unsettled = np.concatenate(ends), np.concatenate(depths) < NEIGHBOURS
+            counts = summary[f"n_{other}"].to_numpy()
+            for sign in (-1, 1):
+                bound = (points + sign * _radii(points))[unsettled]
+                target = np.searchsorted(starts[1:], bound)
+                columns = {
+                    **dict(zip(series, key)),
+                    "slice": summary["slice"].to_numpy()[target],
+                    "other": other,
+                    "point": np.arange(len(bound)),
+                    "own_rows": np.clip(len(points) - 1, 1, NEIGHBOURS),
+                    "sign": sign,
+                    "rank": (counts.cumsum() - counts)[target],
+                    "real": bound.real,
+                    "imag": bound.imag,
+                }
+                bounds.append(pd.DataFrame(columns))
+        return pd.concat(bounds)
+
+    def rank_bounds(bounds: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        bound = bounds["real"].to_numpy() + 1j * bounds["imag"].to_numpy()
+        ranks = [np.searchsorted(_unpack(stored[f"points_{i}"].iloc[0]), bound) for i in (0, 1)]
+        return bounds.assign(rank=bounds["rank"] + np.choose(bounds["other"].to_numpy(), ranks))
+
+    schema = _schema(
+        slices,
+        keys,
+        "slice int, other int, point bigint, own_rows int, sign int, rank bigint, "
+        "real double, imag double",
+    )
+    summaries = slices.drop("points_0", "points_1").groupBy(*series)
+    stored = slices.select(*series, "slice", "points_0", "points_1").groupBy(*series, "slice")
+    within = F.col("own_rows") + F.sum(F.col("sign") * F.col("rank"))
+    return (
+        summaries.applyInPandas(send_bounds, schema)
+        .groupBy(*series, "slice")
+        .cogroup(stored)
+        .applyInPandas(rank_bounds, schema)
+        .groupBy(*series, "other", "point", "own_rows")
+        .agg(within.alias("within"))
+        .select(*series, F.pandas_udf(lambda n: digamma(n), "double")("within").alias("crowding"))
+    )
