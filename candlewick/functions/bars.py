@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,23 +11,29 @@ from candlewick.schema import BAR_VALUES
 MAX_EPOCH_MS = 2**63 // 1000 - 2
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN and both infinities, which Spark orders above every number; null for null."""
-    return F.abs(value) < math.inf
+def _is_finite(value: str) -> str:
+    """False for both infinities and for NaN, which Spark orders above every number."""
+    return f"abs({value}) < double('inf')"
 
 
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+def finite_or_null(value: str) -> Column:
+    """The SQL expression `value`, with NaN and infinities as null."""
+    return F.expr(f"if({_is_finite(value)}, {value}, null)")
 
 
 def has_all_values() -> Column:
     """Whether open, high, low, close and volume are all finite. Never null."""
-    return F.coalesce(reduce(operator.and_, map(is_finite, BAR_VALUES)), F.lit(False))
+    return F.expr(f"({' AND '.join(map(_is_finite, BAR_VALUES))}) IS TRUE")
 
 
 def is_valid_bar() -> Column:
     """Whether the five values are all finite and positive. High below low is not checked."""
-    return has_all_values() & (F.least(*BAR_VALUES) > 0)
+    return has_all_values() & F.expr(f"least({', '.join(BAR_VALUES)}) > 0")
+
+
+def bar_date() -> Column:
+    """The UTC date of `ts`, whatever the session's time zone."""
+    return F.expr("date_from_unix_date(int(floor(unix_seconds(ts) / 86400)))")
 
 
 def epoch_millis(value: Column) -> Column:

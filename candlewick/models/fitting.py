@@ -53,8 +53,10 @@ def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = ENSEMBLE) -> DataFr
 
 
 def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    def fit_part(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        n_train, symbol, fold, part, n_parts = (value.as_py() for value in key)
+    def fit_part(group: pa.Table) -> pa.Table:
+        symbol, fold, n_train, part, n_parts = (
+            group[name][0].as_py() for name in (*FOLD_KEY, "n_train", "part", "n_parts")
+        )
         shards = read_shards(group)
         outline = FitOutline.of([shard.outline(n_train) for shard in shards])
         pieces = []
@@ -71,7 +73,7 @@ def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     copies = rows.withColumn("n_parts", n_parts).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
     )
-    groups = spread_largest_first(copies, "n_train", [*FOLD_KEY, "part", "n_parts"], per_core=8)
+    groups = spread_largest_first(copies, "n_train", [*FOLD_KEY, "part"])
     return groups.applyInArrow(fit_part, from_arrow_schema(PIECES))
 
 

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.bars import finite_or_null
 from candlewick.operators import indicators
 from candlewick.operators.series import Formula, Series
 from candlewick.schema import BAR_COLUMNS, FEATURES
 
 # Bars at the start of a series on which the longest moving average is still undefined.
-WARMUP_BARS = 49
+WARMUP_BARS = max(indicators.SMA_PERIODS) - 1
 
-# Earlier bars that can still affect a bar's features; the chained exponential means reach furthest.
-FEATURE_MEMORY = 970
 
-
-def _with_features(bars: Series, *extra: Formula, keep: Sequence[str] = ()) -> Series:
-    finite = [f"if(abs({name}) < double('inf'), {name}, null) AS {name}" for name in FEATURES]
+def feature_formula(*extra: Formula) -> Formula:
+    """Every indicator of the feature table at its standard periods, and any `extra` formulas."""
     windowed = Formula.together(
         indicators.price_returns(),
         indicators.moving_averages(),
@@ -31,9 +30,20 @@ def _with_features(bars: Series, *extra: Formula, keep: Sequence[str] = ()) -> S
         indicators.rate_of_change(),
         *extra,
     )
-    # The exponential means sort the rows again, so they go first, while the rows are narrow.
-    features = bars.compute(indicators.macd(), windowed)
-    return features.transform(lambda rows: rows.selectExpr(*BAR_COLUMNS, *finite, *keep))
+    # MACD alternates between windows across and within blocks. Sitting out its second layer lets
+    # the other indicators share all their window operators with it.
+    first, *later = windowed.layers
+    return Formula.together(indicators.macd(), replace(windowed, layers=[first, {}, *later]))
+
+
+# How many earlier bars can still affect a bar's features.
+FEATURE_MEMORY = feature_formula().before
+
+
+def _with_features(bars: Series, *extra: Formula, keep: Sequence[str] = ()) -> Series:
+    finite = [finite_or_null(name).alias(name) for name in FEATURES]
+    features = bars.compute(feature_formula(*extra))
+    return features.transform(lambda rows: rows.select(*BAR_COLUMNS, *finite, *keep))
 
 
 def feature_rows(bars: Series) -> Series:

@@ -9,10 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from candlewick.operators.series import SEGMENT_KEY, Formula, in_time_order
+from candlewick.operators.series import BLOCK, IN_BLOCK, IN_SERIES, Formula
 
 # A bar is labelled 1 when the next close is more than this fraction higher.
 RISE_THRESHOLD = 0.005
@@ -22,63 +19,64 @@ SMA_PERIODS = (5, 20, 50)
 # Exponential weights below this are eight orders of magnitude under a double's precision.
 NEGLIGIBLE_WEIGHT = 2.0**-80
 
+# Exponential means can share blocks while the fastest one's scale stays far from overflowing.
+MAX_SPAN_RATIO = 10
 
-def _previous(column: str, bars: int = 1) -> Column:
-    return F.lag(column, bars).over(in_time_order())
+_POSITION = f"(row_number() OVER ({IN_SERIES}) - 1)"
 
 
-def _position() -> Column:
-    return F.row_number().over(in_time_order()) - 1
+def previous(column: str, bars: int = 1) -> str:
+    return f"lag({column}, {bars}) OVER ({IN_SERIES})"
 
 
-def _trailing(period: int) -> WindowSpec:
-    return in_time_order().rowsBetween(1 - period, 0)
+def rolling(function: str, column: str, period: int, starts_at: int = 0) -> str:
+    """An aggregate over `period` bars up to this one, of a column filled from bar `starts_at`."""
+    aggregate = f"{function}({column}) OVER ({IN_SERIES} ROWS {period - 1} PRECEDING)"
+    return f"if({_POSITION} >= {starts_at + period - 1}, {aggregate}, null)"
 
 
-def rolling_mean(column: str, period: int, starts_at: int = 0) -> Column:
-    """The mean over `period` bars up to this one, of a column filled from bar `starts_at` on."""
-    is_full = _position() >= starts_at + period - 1
-    return F.when(is_full, F.sum(column).over(_trailing(period)) / period)
+def rolling_mean(column: str, period: int, starts_at: int = 0) -> str:
+    return f"({rolling('sum', column, period, starts_at)} / {period})"
 
 
-def rolling_std(column: str, period: int) -> Column:
-    """The sample standard deviation over `period` bars up to this one."""
-    return F.when(_position() >= period - 1, F.stddev_samp(column).over(_trailing(period)))
+_TRUE_RANGE = (
+    f"greatest(high - low, abs(high - {previous('close')}), abs(low - {previous('close')}))"
+)
 
 
 def price_returns() -> Formula:
     """Price change, simple and logarithmic return, and the high-to-low ratio."""
-    close, previous = F.col("close"), F.col("prev_close")
     changes = {
-        "close_change": close - previous,
-        "returns": close / previous - 1,
-        "log_returns": F.log(close / previous),
-        "hl_ratio": F.col("high") / F.col("low"),
+        "close_change": "close - prev_close",
+        "returns": "close / prev_close - 1",
+        "log_returns": "ln(close / prev_close)",
+        "hl_ratio": "high / low",
     }
-    return Formula([{"prev_close": _previous("close")}, changes], before=1)
+    return Formula([{"prev_close": previous("close")}, changes], before=1)
 
 
 def moving_averages(periods: Sequence[int] = SMA_PERIODS) -> Formula:
     """Simple moving averages of the close, and the close relative to each."""
     means = {f"sma_{n}": rolling_mean("close", n) for n in periods}
-    ratios = {f"close_to_{name}": F.try_divide("close", name) for name in means}
+    ratios = {f"close_to_{mean}": f"try_divide(close, {mean})" for mean in means}
     return Formula([means, ratios], before=max(periods) - 1)
 
 
 def rate_of_change(periods: Sequence[int] = (5, 20)) -> Formula:
     """Percentage change of the close over each period."""
-    changes = {f"roc_{n}": (F.col("close") / _previous("close", n) - 1) * 100 for n in periods}
+    changes = {f"roc_{n}": f"100 * (close / {previous('close', n)} - 1)" for n in periods}
     return Formula([changes], before=max(periods))
 
 
 def rsi(period: int = 14) -> Formula:
     """Relative strength index from plain means. The first bar counts as unchanged."""
-    close, previous, zero = F.col("close"), _previous("close"), F.lit(0.0)
-    gain, loss = F.col("avg_gain"), F.col("avg_loss")
     layers = [
-        {"_gain": F.greatest(close - previous, zero), "_loss": F.greatest(previous - close, zero)},
+        {
+            "_gain": f"greatest(close - {previous('close')}, 0)",
+            "_loss": f"greatest({previous('close')} - close, 0)",
+        },
         {"avg_gain": rolling_mean("_gain", period), "avg_loss": rolling_mean("_loss", period)},
-        {f"rsi_{period}": F.try_divide(gain, gain + loss) * 100},
+        {f"rsi_{period}": "100 * try_divide(avg_gain, avg_gain + avg_loss)"},
     ]
     return Formula(layers, before=period)
 
@@ -86,10 +84,9 @@ def rsi(period: int = 14) -> Formula:
 def bollinger_position(period: int = 20, deviations: float = 2.0) -> Formula:
     """Where the close lies between the bands: 0 on the lower, 1 on the upper, not clipped."""
     mean, std = f"sma_{period}", f"std_{period}"
-    position = F.try_divide(F.col("close") - F.col(mean), F.col(std) * (2 * deviations)) + 0.5
     layers = [
-        {mean: rolling_mean("close", period), std: rolling_std("close", period)},
-        {"bb_position": position},
+        {mean: rolling_mean("close", period), std: rolling("stddev_samp", "close", period)},
+        {"bb_position": f"0.5D + try_divide(close - {mean}, {2 * deviations}D * {std})"},
     ]
     return Formula(layers, before=period - 1)
 
@@ -99,46 +96,40 @@ def volume_ratio(period: int = 20) -> Formula:
     mean = f"mean_volume_{period}"
     layers = [
         {mean: rolling_mean("volume", period)},
-        {"volume_ratio": F.try_divide("volume", mean)},
+        {"volume_ratio": f"try_divide(volume, {mean})"},
     ]
     return Formula(layers, before=period - 1)
 
 
 def atr(period: int = 14) -> Formula:
     """True range and its plain mean. A first bar's true range is its high minus its low."""
-    layers = [{"true_range": _true_range()}, {"atr": rolling_mean("true_range", period)}]
+    layers = [{"true_range": _TRUE_RANGE}, {"atr": rolling_mean("true_range", period)}]
     return Formula(layers, before=period)
 
 
-def _true_range() -> Column:
-    high, low, previous = F.col("high"), F.col("low"), _previous("close")
-    return F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
-
-
 def adx(period: int = 14) -> Formula:
     """Directional movements, their indicators and the average directional index.
 
     All means are plain, and on a bar that exceeds both earlier extremes both movements count.
     """
 
-    def movement(change: Column) -> Column:
-        return F.when(change < 0, 0.0).otherwise(change)
+    def movement(change: str) -> str:
+        return f"if({_POSITION} > 0, greatest({change}, 0), null)"
+
+    def indicator(moves: str) -> str:
+        mean_range = rolling_mean("_range", period)
+        return f"100 * try_divide({rolling_mean(moves, period, starts_at=1)}, {mean_range})"
 
-    mean_range = rolling_mean("_range", period)
-    plus, minus = F.col("plus_di"), F.col("minus_di")
-    all_defined = F.count("dx").over(_trailing(period)) == period
+    all_defined = f"{rolling('count', 'dx', period)} = {period}"
     layers = [
         {
-            "plus_dm": movement(F.col("high") - _previous("high")),
-            "minus_dm": movement(_previous("low") - F.col("low")),
-            "_range": _true_range(),
+            "plus_dm": movement(f"high - {previous('high')}"),
+            "minus_dm": movement(f"{previous('low')} - low"),
+            "_range": _TRUE_RANGE,
         },
-        {
-            "plus_di": F.try_divide(rolling_mean("plus_dm", period, 1), mean_range) * 100,
-            "minus_di": F.try_divide(rolling_mean("minus_dm", period, 1), mean_range) * 100,
-        },
-        {"dx": F.try_divide(F.abs(plus - minus), plus + minus) * 100},
-        {"adx": F.when(all_defined, rolling_mean("dx", period))},
+        {"plus_di": indicator("plus_dm"), "minus_di": indicator("minus_dm")},
+        {"dx": "100 * try_divide(abs(plus_di - minus_di), plus_di + minus_di)"},
+        {"adx": f"if({all_defined}, {rolling_mean('dx', period)}, null)"},
     ]
     return Formula(layers, before=2 * period - 1)
 
@@ -151,47 +142,57 @@ def ema(column: str, span: int, name: str) -> Formula:
     blocks, and each block starts from the total of the one before. A block is long enough for
     anything older than that to weigh less than `NEGLIGIBLE_WEIGHT`.
     """
-    if span < 2:
-        raise ValueError("An exponential mean needs a span of at least 2 bars")
-    rate = math.log((span + 1) / (span - 1))
-    memory = math.ceil(-math.log(NEGLIGIBLE_WEIGHT) / rate)
-    # Block lengths are powers of four, so that similar spans share their windows.
-    length = 4 ** math.ceil(math.log(memory, 4))
-
-    block, scale, running = f"_block_{length}", f"_{name}_scale", f"_{name}_sum"
-    position = F.col("_position")
-    in_block = Window.partitionBy(*SEGMENT_KEY, block).orderBy("ts")
-    across_blocks = Window.partitionBy(*SEGMENT_KEY).orderBy(block, "ts")
-    block_total = F.when(position % length == length - 1, F.col(running))
-    carried = F.last(block_total, ignorenulls=True).over(
-        across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    weighted_sum = F.col(running) + F.coalesce(carried, F.lit(0.0)) * math.exp(-rate * length)
-    weight_sum = F.expm1((position + 1) * -rate) / F.expm1(F.lit(-rate))
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    layers = [
-        {"_position": _position()},
-        {block: F.floor(position / length), scale: F.exp(position % length * rate)},
-        {running: F.sum(F.col(column) * F.col(scale)).over(so_far)},
-        {name: weighted_sum / F.col(scale) / weight_sum},
-    ]
-    return Formula(layers, before=memory)
+    length = _memory(span)
+    return _blocks(length).then(_ema_in_blocks(column, span, name, length))
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Formula:
     """Two exponential means of the close, their difference and its exponential mean."""
-    means = Formula.together(ema("close", fast, f"ema_{fast}"), ema("close", slow, f"ema_{slow}"))
-    line = {"macd": F.col(f"ema_{fast}") - F.col(f"ema_{slow}")}
-    smoothed = ema("macd", signal, "macd_signal")
-    _, *after_position = smoothed.layers
-    return Formula([*means.layers, line, *after_position], means.before + smoothed.before)
+    shortest, _, longest = sorted((fast, slow, signal))
+    if longest > MAX_SPAN_RATIO * shortest:
+        raise ValueError(f"The spans may differ by a factor of at most {MAX_SPAN_RATIO}")
+    length, line = _memory(longest), f"(ema_{fast} - ema_{slow})"
+    means = (_ema_in_blocks("close", span, f"ema_{span}", length) for span in (fast, slow))
+    smoothed = _ema_in_blocks(line, signal, "macd_signal", length)
+    return (
+        _blocks(length)
+        .then(Formula.together(*means))
+        .then(Formula.together(Formula([{"macd": line}]), smoothed))
+    )
+
+
+def _decay_rate(span: int) -> float:
+    if span < 2:
+        raise ValueError("An exponential mean needs a span of at least 2 bars")
+    return math.log((span + 1) / (span - 1))
+
+
+def _memory(span: int) -> int:
+    return math.ceil(-math.log(NEGLIGIBLE_WEIGHT) / _decay_rate(span))
+
+
+def _blocks(length: int) -> Formula:
+    return Formula([{"_position": _POSITION, BLOCK: f"{_POSITION} div {length}"}])
+
+
+def _ema_in_blocks(value: str, span: int, name: str, length: int) -> Formula:
+    rate, running = f"{_decay_rate(span)}D", f"_{name}_sum"
+    scale = f"exp(_position % {length} * {rate})"
+    block_total = f"if(_position % {length} = {length - 1}, {running}, null)"
+    earlier = f"{IN_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = f"coalesce(last({block_total}, true) OVER ({earlier}), 0) * exp(-{length} * {rate})"
+    weight_sum = f"expm1(-(_position + 1) * {rate}) / expm1(-{rate})"
+    layers = [
+        {running: f"sum({value} * {scale}) OVER ({IN_BLOCK} ROWS UNBOUNDED PRECEDING)"},
+        {name: f"({running} + {carried}) / {scale} / ({weight_sum})"},
+    ]
+    return Formula(layers, before=_memory(span))
 
 
 def next_bar_label(threshold: float = RISE_THRESHOLD) -> Formula:
     """The next bar's time and return, and whether that return exceeds `threshold`."""
     following = {
-        "next_ts": F.lead("ts").over(in_time_order()),
-        "next_return": F.lead("close").over(in_time_order()) / F.col("close") - 1,
+        "next_ts": f"lead(ts) OVER ({IN_SERIES})",
+        "next_return": f"lead(close) OVER ({IN_SERIES}) / close - 1",
     }
-    label = F.when(F.col("next_return") > threshold, 1).otherwise(0)
-    return Formula([following, {"label": label}], after=1)
+    return Formula([following, {"label": f"if(next_return > {threshold}D, 1, 0)"}], after=1)

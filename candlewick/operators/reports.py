@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import scores
 from candlewick.functions.arithmetic import array_mean
+from candlewick.functions.bars import bar_date
 from candlewick.functions.scores import NEUTRAL_THRESHOLD, OUTCOMES
 from candlewick.operators import roc
 from candlewick.operators.thresholds import TRADING_FEE, labelled, tune
@@ -36,6 +37,17 @@ def member_scorecard(scored: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataF
     return roc.measure(by_model(scored, keys), [*keys, "model"])
 
 
+def daily_scorecard(scored: DataFrame) -> DataFrame:
+    """Untuned confusion counts and accuracy per symbol, UTC date and model, the blend included."""
+    dated = labelled(scored).withColumn("bar_date", bar_date())
+    return (
+        by_model(dated, ["symbol", "bar_date"], ALL_MODEL_COLUMNS)
+        .groupBy("symbol", "bar_date", "model")
+        .agg(*scores.confusion_counts(scores.decision(F.col("p"), NEUTRAL_THRESHOLD)))
+        .withColumn("accuracy", scores.accuracy())
+    )
+
+
 def evaluate(scored: DataFrame, fee: float = TRADING_FEE) -> DataFrame:
     """Per fold: the tuned threshold, its confusion matrix and accuracies, and the ROC area."""
     areas = roc.measure(scored, FOLD_KEY).select(*FOLD_KEY, "n_rows", "auc")

@@ -47,12 +47,14 @@ def with_feature_values(
     The other columns of `lists` name the group. Rows of groups without a list are dropped.
     """
     keys = [name for name in lists.columns if name != "feature_names"]
-    known = F.split(F.lit(",".join(candidates)), ",")
-    positions = F.transform("feature_names", lambda name: F.array_position(known, name).cast("int"))
+    known = F.lit(list(candidates))
+    positions = F.transform("feature_names", lambda name: F.array_position(known, name) - 1)
     joined = lookup(
         rows.withColumn("_candidates", F.array(*candidates)),
-        lists.withColumn("_positions", positions),
+        lists.withColumn("_positions", positions.cast("array<int>")),
         keys,
     )
-    values = F.transform("_positions", lambda position: F.element_at("_candidates", position))
+    # Spelled out rather than a `transform`, which Spark would interpret for every value.
+    picks = ", ".join(f"get(_candidates, get(_positions, {i}))" for i in range(len(candidates)))
+    values = F.expr(f"slice(array({picks}), 1, size(_positions))")
     return joined.withColumn("feature_values", values).drop("_candidates", "_positions")

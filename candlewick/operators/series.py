@@ -16,45 +16,56 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
-from candlewick.operators.skew import lookup, number_by_range, split_by_size, union_all
+from candlewick.operators.skew import lookup, number_by_range, split_by_size, task_count, union_all
 from candlewick.session import TASK_ROWS, pin
 
 Transform = Callable[[DataFrame], DataFrame]
 
 SEGMENT_KEY = ("symbol", "_segment")
 
+# A formula may divide a series into consecutive blocks by setting this column. It is part of the
+# time order, so windows within blocks and windows across them need no sort between them.
+BLOCK = "_block"
 
-def in_time_order() -> WindowSpec:
-    """The window over which a `Formula` sees a symbol's rows."""
-    return Window.partitionBy(*SEGMENT_KEY).orderBy("ts")
+# The windows over which a formula sees a symbol's rows.
+IN_SERIES = f"PARTITION BY symbol, _segment ORDER BY {BLOCK}, ts"
+IN_BLOCK = f"PARTITION BY symbol, _segment, {BLOCK} ORDER BY ts"
 
 
 @dataclass(frozen=True)
 class Formula:
     """Columns computed from a row, up to `before` earlier rows and up to `after` later ones.
 
-    Each layer may use the columns of the layers before it. Names that start with an underscore
-    are intermediate and do not reach the result.
+    A layer maps column names to SQL expressions, which may use the columns of earlier layers. Names
+    that start with an underscore are intermediate and do not reach the result.
     """
 
-    layers: Sequence[Mapping[str, Column]]
+    layers: Sequence[Mapping[str, str]]
     before: int = 0
     after: int = 0
 
     @classmethod
     def together(cls, *formulas: Formula) -> Formula:
         """Independent formulas side by side, so that their layers share window operators."""
-        stacked = zip_longest(*(formula.layers for formula in formulas), fillvalue={})
-        return cls(
-            [{name: value for part in parts for name, value in part.items()} for parts in stacked],
-            max(formula.before for formula in formulas),
-            max(formula.after for formula in formulas),
-        )
+        layers = []
+        for parts in zip_longest(*(formula.layers for formula in formulas), fillvalue={}):
+            merged: dict[str, str] = {}
+            for name, expression in (item for part in parts for item in part.items()):
+                if merged.setdefault(name, expression) != expression:
+                    raise ValueError(f"The formulas disagree on {name}; chain them with `then`")
+            layers.append(merged)
+        return cls(layers, max(f.before for f in formulas), max(f.after for f in formulas))
+
+    def then(self, later: Formula) -> Formula:
+        """This formula followed by one that may read its columns."""
+        layers = [*self.layers, *later.layers]
+        return Formula(layers, self.before + later.before, self.after + later.after)
 
     def add_to(self, segments: DataFrame) -> DataFrame:
-        for layer in self.layers:
-            segments = segments.withColumns(dict(layer))
-        return segments.drop(*(name for layer in self.layers for name in layer if name[0] == "_"))
+        layers = [{BLOCK: "0"}, *filter(None, self.layers)]
+        for layer in layers:
+            segments = segments.withColumns({name: F.expr(sql) for name, sql in layer.items()})
+        return segments.drop(*(name for layer in layers for name in layer if name[0] == "_"))
 
 
 @dataclass(frozen=True)
@@ -68,7 +79,7 @@ class Series:
     def of(cls, rows: DataFrame) -> Series:
         """Measure the symbols of `rows`. They are read again later, so pin costly input first."""
         short, long = split_by_size(rows, "symbol")
-        return cls(None if short is None else short.repartition("symbol"), long)
+        return cls(None if short is None else _spread(short, "symbol"), long)
 
     @classmethod
     def of_short(cls, rows: DataFrame) -> Series:
@@ -84,20 +95,14 @@ class Series:
 
     def compute(self, *formulas: Formula) -> Series:
         """Add the columns of independent formulas. Times must be unique within a symbol."""
-        before = max(formula.before for formula in formulas)
-        after = max(formula.after for formula in formulas)
-
-        def with_columns(segments: DataFrame) -> DataFrame:
-            for formula in formulas:
-                segments = formula.add_to(segments)
-            return segments.drop("_segment")
+        formula = Formula.together(*formulas)
 
         def whole(rows: DataFrame) -> DataFrame:
-            return with_columns(rows.withColumn("_segment", F.lit(0)))
+            return formula.add_to(rows.withColumn("_segment", F.lit(0))).drop("_segment")
 
         def segmented(rows: DataFrame) -> DataFrame:
-            segments = overlapping_segments(rows, ["ts"], before, after).drop("_row_no")
-            return with_columns(segments).where("_own").drop("_own")
+            segments = _cut(rows, ["ts"], formula.before, formula.after)
+            return formula.add_to(segments).where("_own").drop("_segment", "_own", "_row_no")
 
         return self._each(whole, segmented)
 
@@ -118,12 +123,14 @@ class Series:
         ).transform(lambda rows: rows.drop("_n_rows"))
 
     def segments(self, order: Sequence[Column | str], before: int, after: int) -> DataFrame:
-        """The rows as `overlapping_segments` gives them; a short series is a single segment."""
+        """The rows in task-sized segments that also hold copies of their neighbours' rows.
+
+        Adds `_row_no`, `_segment` and `_own`, which is false for the borrowed copies.
+        """
         row_no = F.row_number().over(Window.partitionBy("symbol").orderBy(*order)) - 1
         single = {"_row_no": row_no, "_segment": F.lit(0), "_own": F.lit(True)}
         return self._each(
-            lambda rows: rows.withColumns(single),
-            lambda rows: overlapping_segments(rows, order, before, after),
+            lambda rows: rows.withColumns(single), lambda rows: _cut(rows, order, before, after)
         ).rows()
 
     def carry_forward(self, columns: Sequence[str]) -> Series:
@@ -137,16 +144,17 @@ class Series:
             return rows.withColumns(latest(Window.partitionBy("symbol").orderBy("ts"), 0))
 
         def segmented(rows: DataFrame) -> DataFrame:
-            segments = overlapping_segments(pin(rows), ["ts"])
+            segments = _cut(pin(rows), ["ts"])
             ends = segments.groupBy(*SEGMENT_KEY).agg(
-                *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col("ts"))).alias(c) for c in columns)
+                *(F.expr(f"max_by({c}, if({c} IS NULL, null, ts)) AS {c}") for c in columns)
             )
             inherited = ends.withColumns(
                 latest(Window.partitionBy("symbol").orderBy("_segment"), -1)
             ).select(*SEGMENT_KEY, F.struct(*columns).alias("_inherited"))
+            filled = segments.withColumns(latest(Window.partitionBy(*SEGMENT_KEY).orderBy("ts"), 0))
             return (
-                lookup(segments.withColumns(latest(in_time_order(), 0)), inherited, SEGMENT_KEY)
-                .withColumns({c: F.coalesce(c, F.col("_inherited")[c]) for c in columns})
+                lookup(filled, inherited, SEGMENT_KEY)
+                .withColumns({c: F.coalesce(c, f"_inherited.{c}") for c in columns})
                 .select(*rows.columns)
             )
 
@@ -159,20 +167,22 @@ class Series:
         )
 
 
-def overlapping_segments(
+def _cut(
     rows: DataFrame, order: Sequence[Column | str], before: int = 0, after: int = 0
 ) -> DataFrame:
-    """Cut each symbol into task-sized segments that also hold copies of their neighbours' rows.
-
-    Adds `_row_no`, `_segment` and `_own`, which is false for the borrowed copies.
-    """
     size = TASK_ROWS.of(rows.sparkSession)
     row_no = F.col("_row_no")
     first = div(F.greatest(row_no - after, F.lit(0)), size)
     last = div(F.least(row_no + before, F.col("_n_rows") - 1), size)
-    return (
+    segments = (
         number_by_range(rows, ["symbol"], order, "_row_no", "_n_rows")
         .withColumn("_segment", F.explode(F.sequence(first, last)))
         .withColumn("_own", F.col("_segment") == div(row_no, size))
         .drop("_n_rows")
     )
+    return _spread(segments, *SEGMENT_KEY)
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Windows cost far more per byte than Spark assumes when it merges small partitions."""
+    return rows.repartition(task_count(rows.sparkSession, per_core=2), *keys)

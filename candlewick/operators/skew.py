@@ -14,6 +14,7 @@ from candlewick.session import BROADCAST_ROWS, TASK_ROWS, pin
 MAX_NAMED_KEYS = 1_000
 JOIN_SALTS = 32
 MEDIAN_BUCKETS = 4_096
+SIZE_CLASS_BOUNDS = (12_000, 3_000)
 
 
 def union_all(*parts: DataFrame | None) -> DataFrame:
@@ -39,23 +40,28 @@ def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame | None, DataFram
     return rows.where(~is_large | F.col(key).isNull()), rows.where(is_large)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a narrow, cheaply read table is small enough to send to every executor."""
-    return rows.count() <= BROADCAST_ROWS.of(rows.sparkSession)
-
-
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a narrow table with one row per key.
+class Lookup:
+    """A narrow table with one row per key, ready to be joined to rows whose keys may be skewed.
 
     The facts are computed once and counted. If they are few they are broadcast; otherwise the
     join is salted, so that neither it nor a later step gathers a hot key in one task.
     """
-    facts = pin(facts)
-    if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(JOIN_SALTS)))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+        self.facts, self._keys = pin(facts), list(keys)
+        self._is_small = self.facts.count() <= BROADCAST_ROWS.of(facts.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.facts), self._keys, how)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(JOIN_SALTS)))
+        copies = self.facts.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
+        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+
+def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join through a `Lookup` that is needed only once."""
+    return Lookup(facts, keys).join(rows, how)
 
 
 def task_count(spark: SparkSession, per_core: int) -> int:
@@ -64,16 +70,17 @@ def task_count(spark: SparkSession, per_core: int) -> int:
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 
-def spread_largest_first(
-    rows: DataFrame, size: str, keys: Sequence[str], per_core: int = 2
-) -> GroupedData:
-    """Group rows of bounded groups for costly per-group work.
+def spread_largest_first(rows: DataFrame, size: str, keys: Sequence[str]) -> GroupedData:
+    """Group rows, whose group's row count is in the column `size`, for costly per-group work.
 
-    Ranges give every task about the same number of rows, which hashing does not, and the largest
-    groups start first, so that none is left running alone at the end.
+    Large, medium and small groups are hashed into separate runs of partitions, in that order. The
+    small ones thus fill the gaps at the end, and no large one is left running alone.
     """
-    tasks = task_count(rows.sparkSession, per_core)
-    return rows.repartitionByRange(tasks, F.desc(size), *keys).groupBy(size, *keys)
+    tasks = task_count(rows.sparkSession, per_core=3)
+    size_class = sum((F.col(size) < bound).cast("int") for bound in SIZE_CLASS_BOUNDS)
+    placed = rows.withColumn("_task", size_class * tasks + F.pmod(F.hash(*keys), F.lit(tasks)))
+    n_partitions = (len(SIZE_CLASS_BOUNDS) + 1) * tasks
+    return placed.repartitionById(n_partitions, "_task").groupBy("_task", *keys)
 
 
 def number_by_range(
@@ -108,6 +115,28 @@ def number_by_range(
     )
 
 
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Column, amount: str, name: str
+) -> DataFrame:
+    """Add the sum of `amount` over the key's earlier rows, by a unique 32-bit `order`.
+
+    The order's low and high halves are summed in turn, so no window exceeds 2^16 rows.
+    """
+
+    def before(column: str, partition: Sequence[str], by: Column | str) -> Column:
+        return F.sum(column).over(Window.partitionBy(*partition).orderBy(by)) - F.col(column)
+
+    run = [*keys, "_run"]
+    rows = rows.withColumn("_run", F.shiftright(order, 16))
+    totals = rows.groupBy(*run).agg(F.sum(amount).alias("_total"))
+    offsets = totals.select(*run, before("_total", keys, "_run").alias("_offset"))
+    return (
+        rows.join(offsets, run)
+        .withColumn(name, F.col("_offset") + before(amount, run, order))
+        .drop("_run", "_offset")
+    )
+
+
 def lower_median(rows: DataFrame, column: str) -> int | None:
     """The exact lower median of an integer column's distinct values; None if there are none.
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.operators.series import Transform
 from candlewick.storage import filesystem
@@ -14,36 +14,44 @@ from candlewick.storage import filesystem
 DELETED = "_deleted"
 VERSION = "_version"
 
-# The number of change folders beyond which `compact_if_due` writes a snapshot.
-MAX_CHANGE_FOLDERS = 32
+# After this many writes a table is folded into one snapshot.
+WRITES_PER_SNAPSHOT = 256
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table in which the latest write of a key replaces all earlier rows of that key.
 
     Every write is a new numbered folder, which counts once Spark has marked it successful. A write
     therefore takes effect wholly or not at all, and readers are never disturbed. Nothing is ever
     removed; folders older than the newest snapshot are no longer read. One writer at a time.
+
+    Files are sorted by `order`, or else by the key, so that filters on it skip most of them.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    schema: str
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        columns: str,
+        order: Sequence[str] = (),
+    ) -> None:
+        self._spark, self._path = spark, path
+        self._key, self._order = list(key), list(order or key)
+        self._schema = StructType.fromDDL(f"{columns}, {DELETED} boolean, {VERSION} int")
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """In one write, replace the keys of `rows` and delete the other keys `removed`."""
         changes = rows.withColumn(DELETED, F.lit(False))
         if removed is not None:
-            deletions = removed.select(*self.key).withColumn(DELETED, F.lit(True))
+            deletions = removed.select(*self._key).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self.change(changes)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """In one write, upsert `rows` and delete those of `keys` that have no new row."""
         present = rows.withColumn(DELETED, F.lit(False))
-        self.change(present.join(keys, list(self.key), "full").fillna({DELETED: True}))
+        self.change(present.join(keys, self._key, "full").fillna({DELETED: True}))
 
     def change(self, rows: DataFrame) -> None:
         """Write rows that say in the column `DELETED` whether they replace or delete their key."""
@@ -64,46 +72,47 @@ class KeyedTable:
     def is_unwritten(self) -> bool:
         return not self._live_folders()
 
-    def compact_if_due(self, max_folders: int = MAX_CHANGE_FOLDERS) -> None:
-        """Fold many small writes into one snapshot. Deleted keys keep their last row."""
-        if len(self._live_folders()) > max_folders:
-            self._write(self._latest().repartitionByRange(*self.key), "snapshot")
+    def compact(self, after: int = WRITES_PER_SNAPSHOT, restate: Transform | None = None) -> None:
+        """If there are more than `after` writes, fold them into one snapshot.
+
+        Deleted keys keep their last row. `restate` may adjust the rows on their way.
+        """
+        if len(self._live_folders()) > after:
+            rows = restate(self._latest()) if restate else self._latest()
+            self._write(rows.repartitionByRange(*self._order), "snapshot")
 
     def _latest(self, narrow: Transform | None = None) -> DataFrame:
         folders = self._live_folders()
-        rows = self._scan(folders)
-        rows = narrow(rows) if narrow else rows
+        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
         if len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION)))
+            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("_age", VERSION)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, {DELETED} boolean, {VERSION} int"
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _live_folders(self) -> list[str]:
         folders = []
         for name in reversed(self._folder_names()):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                folders.append(f"{self.path}/{name}")
+            if filesystem.exists(self._spark, f"{self._path}/{name}/_SUCCESS"):
+                folders.append(f"{self._path}/{name}")
                 if name.endswith("snapshot"):
                     break
         return folders
 
     def _folder_names(self) -> list[str]:
-        return [name for name in filesystem.child_names(self.spark, self.path) if name[0].isdigit()]
+        names = filesystem.child_names(self._spark, self._path)
+        return [name for name in names if name[0].isdigit()]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         names = self._folder_names()
         version = int(names[-1].split("-")[0]) + 1 if names else 0
-        columns = [F.col(field.name).cast(field.dataType) for field in self._scan([]).schema]
+        columns = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema)
         (
             rows.withColumn(VERSION, F.lit(version))
-            .select(*columns)
-            .sortWithinPartitions(*self.key)
+            .selectExpr(*columns)
+            .sortWithinPartitions(*self._order)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{version:010d}-{kind}")
+            .parquet(f"{self._path}/{version:010d}-{kind}")
         )

@@ -39,5 +39,6 @@ class CsvLanding:
         )
         scan = CsvScan.of(self.spark, [as_path(uri) for uri in uris])
         loaded = load_files(scan, file_names(self.spark, uris).unionByName(unlisted))
-        self.bars.upsert(loaded.bars)
-        self.ledger.upsert(loaded.ledger)
+        for table, rows in ((self.bars, loaded.bars), (self.ledger, loaded.ledger)):
+            table.upsert(rows)
+            table.compact()
