@@ -1,0 +1,90 @@
+"""The command line: `train` saves models for some symbols, and `score` applies saved ones."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlewick.operators.features import feature_rows
+from candlewick.operators.series import Series
+from candlewick.plans.signals import score_features
+from candlewick.plans.training import TrainingRun
+from candlewick.schema import CANDLE_PAGES
+from candlewick.session import build_session, pin
+from candlewick.sources import watchlist
+from candlewick.sources.csv_exports import load_symbols
+from candlewick.sources.exchange import Exchange, ccxt_connector, pull_history
+from candlewick.sources.pages import assemble_bars
+from candlewick.storage.exports import export
+from candlewick.storage.model_store import ModelStore
+
+SHOWN_ROWS = 100
+
+
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--symbols", nargs="+", required=True, metavar="BASE/QUOTE")
+    shared.add_argument("--timeframe", default=watchlist.DEFAULT_TIMEFRAME, help="bar length")
+    shared.add_argument(
+        "--limit-bars",
+        type=int,
+        default=watchlist.DEFAULT_LIMIT_BARS,
+        help="how many of the newest bars to take from pages or an exchange",
+    )
+    shared.add_argument("--models", required=True, metavar="FOLDER", help="the model folder")
+    source = shared.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", metavar="FOLDER", help="read one CSV export per symbol")
+    source.add_argument("--pages", metavar="PATH", help="read a Parquet table of candle pages")
+    source.add_argument("--exchange", metavar="NAME", help="fetch pages from a ccxt exchange")
+
+    parser = argparse.ArgumentParser(prog="candlewick", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    training = commands.add_parser("train", parents=[shared], help="validate, refit and save")
+    training.add_argument("--waves", type=int, default=1, help="save in this many instalments")
+    training.add_argument("--resume", action="store_true", help="skip symbols that are saved")
+    training.add_argument("--reports", metavar="FOLDER", help="also store the detailed reports")
+    training.set_defaults(command=train)
+    scoring = commands.add_parser("score", parents=[shared], help="apply saved models")
+    scoring.add_argument("--signals", required=True, metavar="PATH", help="a new Parquet table")
+    scoring.set_defaults(command=score)
+    return parser.parse_args(argv)
+
+
+def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    requests, store = _requests(spark, options), ModelStore(spark, options.models)
+    run = TrainingRun(store, waves=options.waves, resume=options.resume, reports=options.reports)
+    if options.csv:
+        return run.from_csv(requests, options.csv)
+    return run.from_pages(requests, _pages(requests, options))
+
+
+def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    requests = _requests(spark, options)
+    if options.csv:
+        bars = load_symbols(requests, options.csv).bars
+    else:
+        bars = pin(assemble_bars(_pages(requests, options), requests))
+    features = pin(feature_rows(Series.of(bars)).rows())
+    signals = score_features(features, ModelStore(spark, options.models).load())
+    return export(signals, options.signals).orderBy("ts", "symbol", ascending=[False, True])
+
+
+def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return watchlist.request_symbols(spark, options.symbols, options.timeframe, options.limit_bars)
+
+
+def _pages(requests: DataFrame, options: argparse.Namespace) -> DataFrame:
+    spark = requests.sparkSession
+    if options.pages:
+        return spark.read.schema(CANDLE_PAGES).parquet(options.pages)
+    timed = watchlist.with_step(requests, watchlist.timeframe_table(spark, options.timeframe))
+    exchange = Exchange(ccxt_connector(options.exchange))
+    return pull_history(timed, exchange, f"{options.models}/pages-{options.timeframe}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    options = parse_arguments(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    options.command(spark, options).show(SHOWN_ROWS, truncate=40)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from candlewick.functions.arithmetic import ceil_div
 from candlewick.models import sharded
@@ -27,6 +28,11 @@ from candlewick.operators.skew import spread_largest_first
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS
 
+TRAINING_ROWS = (
+    "symbol string, fold int, n_train bigint, sample_no bigint, label int, "
+    "feature_values array<float>"
+)
+
 # A fit gets one more task for each of this many rows, up to a limit, as each needs a copy of them.
 ROWS_PER_PART = 25_000
 MAX_PARTS = 8
@@ -35,11 +41,10 @@ MAX_PARTS = 8
 def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = ENSEMBLE) -> DataFrame:
     """One model row per `symbol`, `fold` and spec.
 
-    `rows` also need `n_train`, `sample_no` from 0 to `n_train` - 1, `label` and `feature_values`.
+    `rows` need the columns of `TRAINING_ROWS`, with `sample_no` running from 0 to `n_train` - 1.
     They are read more than once.
     """
-    values = F.col("feature_values").cast("array<float>")
-    rows = rows.select(*FOLD_KEY, "n_train", "sample_no", "label", values)
+    rows = rows.to(StructType.fromDDL(TRAINING_ROWS))
     fits_task = F.col("n_train") <= FIT_ROWS.of(rows.sparkSession)
     pieces = _fit_in_tasks(rows.where(fits_task), specs)
     if not rows.where(~fits_task).isEmpty():

@@ -125,7 +125,8 @@ class ForestLearner:
         slot, cut, gain = best_splits(
             rows[0] + rows[1], weight[0] + weight[1], weight[1], spec.min_rows_leaf
         )
-        feature, cut_value, splits = self.features[each, slot], cuts[each, slot, cut], gain > 0
+        feature, cut_value = self.features[each, slot], cuts[each, slot, cut]
+        splits = (gain > 0) & (rows[:, :, 0, -1].sum(axis=0) >= spec.min_rows_split)
 
         tree, node = self.tree[splits], self.node[splits]
         self.trees["feature"][tree, node] = feature[splits]

@@ -183,9 +183,11 @@ def _apply(
         fitted = {model["model"]: decode_trees(model) for model in copy.to_pylist()}
         return score(block, fitted).select(arrow_schema.names).cast(arrow_schema)
 
+    # Unlike a join, a cogroup does not reconcile the types of its keys.
+    typed_key = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     tasks = task_count(spark, per_core=3)
     left, right = (
-        side.toDF(*side.columns).repartition(tasks, *block_key).groupBy(*block_key)
+        side.withColumns(typed_key).repartition(tasks, *block_key).groupBy(*block_key)
         for side in (blocks, copies)
     )
     return left.cogroup(right).applyInArrow(score_block, schema)

@@ -84,7 +84,7 @@ class Series:
     @classmethod
     def of_short(cls, rows: DataFrame) -> Series:
         """Skip the measuring, for rows whose number per symbol is bounded by construction."""
-        return cls(rows, None)
+        return cls(_spread(rows, "symbol"), None)
 
     def rows(self) -> DataFrame:
         return union_all(self.short, self.long)

@@ -49,7 +49,7 @@ class Lookup:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
         self.facts, self._keys = pin(facts), list(keys)
-        self._is_small = self.facts.count() <= BROADCAST_ROWS.of(facts.sparkSession)
+        self._is_small = self.facts.offset(BROADCAST_ROWS.of(facts.sparkSession)).isEmpty()
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self._is_small:

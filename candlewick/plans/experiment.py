@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.models import scoring
 from candlewick.models.fitting import fit_models
-from candlewick.models.scoring import predict
-from candlewick.models.specs import ENSEMBLE, ModelSpec
+from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec, RandomForest
 from candlewick.operators import reports, roc
 from candlewick.operators.features import training_rows
 from candlewick.operators.indicators import RISE_THRESHOLD
 from candlewick.operators.information import mutual_information
-from candlewick.operators.samples import MIN_SAMPLES, WalkForward, number_samples
+from candlewick.operators.samples import MIN_SAMPLES, WalkForward, class_weights, number_samples
 from candlewick.operators.selection import (
     N_FEATURES,
     feature_lists,
@@ -25,10 +25,14 @@ from candlewick.operators.selection import (
 )
 from candlewick.operators.series import Series
 from candlewick.operators.thresholds import TRADING_FEE, carry_thresholds, with_blend
+from candlewick.plans.reporting import write_reports
 from candlewick.schema import CANDIDATES, FOLD_KEY
 from candlewick.session import pin
+from candlewick.storage.exports import export
 from candlewick.storage.model_store import TrainedSymbols
 
+N_IMPORTANCES = 10
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -125,16 +129,47 @@ class Experiment:
             )
         )
 
-    def train(self) -> TrainedSymbols:
-        """Validate every symbol walk-forward and refit it. All the fits share one Spark job."""
+    def train(self, report_folder: str | None = None) -> TrainedSymbols:
+        """Validate every symbol walk-forward and refit it. All the fits share one Spark job.
+
+        If a new `report_folder` is given, every report on the folds and the models goes there.
+        """
         models = pin(self.fit([*self.walk.folds, self.walk.refit]))
-        evaluation = reports.evaluate(pin(self.validate(models)), self.settings.fee)
+        scored = pin(self.validate(models))
+        if report_folder is None:
+            evaluation = reports.evaluate(scored, self.settings.fee)
+        else:
+            evaluation = write_reports(scored, report_folder, self.settings.fee)
+            for name, report in self._model_reports(models, scored):
+                export(report, f"{report_folder}/{name}")
         return TrainedSymbols(
             models.where(F.col("fold") == self.walk.refit).drop("fold"),
             self.selection,
             run_records(evaluation, self.sample_counts(), self.settings.n_features),
         )
 
+    def importances(self, models: DataFrame, count: int = N_IMPORTANCES) -> DataFrame:
+        """The `count` features on which each model relies most."""
+        shares = scoring.importances(models, feature_lists(self.selection, ["symbol"]))
+        return top_features(shares, [*FOLD_KEY, "model"], count, by="importance")
+
+    def _model_reports(
+        self, models: DataFrame, scored: DataFrame
+    ) -> Iterator[tuple[str, DataFrame]]:
+        """In these reports the refit appears as one more fold, measured on its training rows."""
+        in_sample = _score(self.training([self.walk.refit]), models)
+        training = self.training([*self.walk.folds, self.walk.refit])
+        yield "class_balance", class_weights(self.samples, ["symbol"])
+        yield "folds", self.walk.describe(self.samples)
+        yield "model_scorecard", reports.member_scorecard(scored.unionByName(in_sample))
+        yield "top_importances", self.importances(models)
+        for spec in self.settings.models:
+            own = models.where(F.col("model") == spec.name)
+            if isinstance(spec, RandomForest):
+                yield "forest_oob_accuracy", scoring.out_of_bag_accuracy(training, own, spec)
+            elif isinstance(spec, GradientBoosting):
+                yield "boosting_holdout_loss", scoring.holdout_losses(training, own, spec)
+
 
 def run_records(evaluation: DataFrame, sample_counts: DataFrame, n_features: int) -> DataFrame:
     """One record per symbol in both tables: its fold results and its last fold's threshold."""
@@ -153,4 +188,5 @@ def run_records(evaluation: DataFrame, sample_counts: DataFrame, n_features: int
 
 
 def _score(rows: DataFrame, models: DataFrame) -> DataFrame:
-    return with_blend(predict(rows.select(*FOLD_KEY, "ts", "label", "feature_values"), models))
+    inputs = rows.select(*FOLD_KEY, "ts", "label", "feature_values")
+    return with_blend(scoring.predict(inputs, models))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from candlewick.models import scoring
 from candlewick.models.specs import ExtraTrees, GradientBoosting, ModelSpec, RandomForest
 from candlewick.operators.reports import member_scorecard
-from candlewick.operators.selection import feature_lists, top_features
 from candlewick.operators.thresholds import with_prediction
 from candlewick.plans.signals import score_features
 from candlewick.plans.training import TrainingRun
@@ -18,8 +17,6 @@ from candlewick.schema import BAR_KEY, FOLD_KEY, MEMBER_COLUMNS
 from candlewick.session import pin, scratch_path
 from candlewick.storage.exports import export
 
-N_IMPORTANCES = 10
-
 
 def _last_fold_scores(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     experiment = inputs.experiment(spark, data_dir)
@@ -111,9 +108,7 @@ def boosting_holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features on which each fold's forest relies most."""
     experiment = inputs.experiment(spark, data_dir)
-    models = experiment.fit(experiment.walk.folds, [RandomForest()])
-    shares = scoring.importances(models, feature_lists(experiment.selection, ["symbol"]))
-    best = top_features(shares, FOLD_KEY, N_IMPORTANCES, by="importance")
+    best = experiment.importances(experiment.fit(experiment.walk.folds, [RandomForest()]))
     return best.select(*FOLD_KEY, "feature_rank", "feature", "importance")
 
 
