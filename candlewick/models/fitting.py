@@ -78,7 +78,7 @@ def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     copies = rows.withColumn("n_parts", n_parts).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
     )
-    groups = spread_largest_first(copies, "n_train", [*FOLD_KEY, "part"])
+    groups = spread_largest_first(copies, "n_train", [*FOLD_KEY, "part"], per_core=3)
     return groups.applyInArrow(fit_part, from_arrow_schema(PIECES))
 
 

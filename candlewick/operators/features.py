@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.bars import finite_or_null
 from candlewick.operators import indicators
 from candlewick.operators.series import Formula, Series
-from candlewick.schema import BAR_COLUMNS, FEATURES
+from candlewick.schema import BAR_COLUMNS, BAR_KEY, FEATURES
 
 # Bars at the start of a series on which the longest moving average is still undefined.
 WARMUP_BARS = max(indicators.SMA_PERIODS) - 1
@@ -42,8 +42,7 @@ FEATURE_MEMORY = feature_formula().before
 
 def _with_features(bars: Series, *extra: Formula, keep: Sequence[str] = ()) -> Series:
     finite = [finite_or_null(name).alias(name) for name in FEATURES]
-    features = bars.compute(feature_formula(*extra))
-    return features.transform(lambda rows: rows.select(*BAR_COLUMNS, *finite, *keep))
+    return bars.compute(feature_formula(*extra)).select(*BAR_COLUMNS, *finite, *keep)
 
 
 def feature_rows(bars: Series) -> Series:
@@ -59,7 +58,7 @@ def labelled_rows(bars: Series, threshold: float = indicators.RISE_THRESHOLD) ->
 
 def training_rows(bars: Series, threshold: float = indicators.RISE_THRESHOLD) -> Series:
     """The labelled bars without any null: no warm-up, no last bar and no flat stretch."""
-    return labelled_rows(bars, threshold).transform(DataFrame.dropna)
+    return labelled_rows(bars, threshold).where(null_count([*FEATURES, "next_return"]) == 0)
 
 
 def null_count(columns: Sequence[str]) -> Column:
@@ -73,7 +72,7 @@ def fill_features(features: Series) -> DataFrame:
     """
     nulls = null_count(FEATURES)
     return (
-        features.transform(lambda rows: rows.withColumn("_n_null", nulls))
+        features.select(*BAR_KEY, *FEATURES, nulls.alias("_n_null"))
         .carry_forward(FEATURES)
         .rows()
         .withColumns({"n_carried": F.col("_n_null") - nulls, "n_zeroed": nulls})

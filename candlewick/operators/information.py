@@ -5,9 +5,10 @@ Sets". Around each row it takes the radius that reaches the row's third nearest
 same label, and counts all rows inside: the more rows of the other label, the less the feature
 tells. In one dimension this needs nothing but sorted values.
 
-A group that fits one task is sorted there. A larger one is range-partitioned into slices. A row
-with three like neighbours on both sides in its own slice is settled in that slice, and only the
-few rows at the ends of slices take a second pass. Both ways give the same score.
+A task takes as many whole features of a group as fit it. A feature that is too long even on its own
+is range-partitioned into slices. A row with three like neighbours on both sides in its own slice is
+settled there, and only the few rows at the ends of slices take a second pass. Both ways give the
+same score.
 
 Ties are broken by tiny noise hashed from the row's time. In a large group even the noisy values
 collide, so a point is a complex number, which NumPy orders by real and then imaginary part: the
@@ -16,6 +17,7 @@ noisy value and the noise itself.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import lookup, spread_largest_first
+from candlewick.operators.skew import Lookup, spread_largest_first
 from candlewick.session import TASK_ROWS, pin
 
 NEIGHBOURS = 3
@@ -31,6 +33,19 @@ NEIGHBOURS = 3
 # The size of the tie-breaking noise, relative to the typical size of the feature.
 NOISE = 1e-10
 
+# Slice bounds are sampled, so slices aim at this fraction of what a task may hold.
+SLICES_PER_TASK_LIMIT = 2
+
+_SCORES = "n_rows bigint, score double"
+_SLICES = (
+    "series bigint, slice int, n_0 bigint, n_1 bigint, crowding double, lowest binary, "
+    "points_0 binary, points_1 binary, ends_0 binary, ends_1 binary"
+)
+_BOUNDS = (
+    "series bigint, slice int, other int, point bigint, own_rows int, sign int, rank bigint, "
+    "real double, imag double"
+)
+
 
 def mutual_information(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: str
@@ -40,15 +55,14 @@ def mutual_information(
     `rows` need `label`, a `ts` that is unique in the group, and the group's row count in the column
     `size`, which is passed on. They are read several times. A row alone in its label is ignored.
     """
-    noisy = rows.select(
-        *keys, size, "label", (F.xxhash64("ts") / 2.0**62).alias("_noise"), *features
-    )
-    limit = TASK_ROWS.of(rows.sparkSession)
-    scores = _score_whole(noisy.where(F.col(size) <= limit), keys, features, size)
-    large = noisy.where(F.col(size) > limit)
+    keys = [*keys, size]
+    noisy = rows.select(*keys, "label", (F.xxhash64("ts") / 2.0**62).alias("_noise"), *features)
+    task_values = TASK_ROWS.of(rows.sparkSession) * len(features)
+    scores = _score_whole(noisy.where(F.col(size) <= task_values), keys, features, task_values)
+    large = noisy.where(F.col(size) > task_values)
     if n_large := large.count():
-        n_slices = max(n_large // limit + 1, rows.sparkSession.sparkContext.defaultParallelism)
-        scores = scores.unionByName(_score_sliced(large, [*keys, size], features, n_slices))
+        n_slices = SLICES_PER_TASK_LIMIT * n_large * len(features) // task_values
+        scores = scores.unionByName(_score_sliced(large, keys, features, n_slices))
     return scores
 
 
@@ -95,82 +109,91 @@ def _finish(totals: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _schema(rows: DataFrame, keys: Sequence[str], rest: str) -> str:
-    types = dict(rows.dtypes)
-    return ", ".join([*(f"{key} {types[key]}" for key in keys), "feature string", rest])
-
-
 def _score_whole(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: str
+    rows: DataFrame, keys: list[str], features: Sequence[str], task_values: int
 ) -> DataFrame:
-    def score(group: pd.DataFrame) -> pd.DataFrame:
-        rises, noise = group["label"].to_numpy() == 1, group["_noise"].to_numpy()
-        crowding = []
-        for feature in features:
-            values = group[feature].to_numpy()
+    """The last of `keys` is the group's size. Columns are shuffled packed, not row by row."""
+    key_schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
+
+    def bundles(size: int) -> list[list[str]]:
+        width = task_values // size
+        return [list(features[i : i + width]) for i in range(0, len(features), width)]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(
+                (*key, i, part[["label", "_noise", *names]].to_numpy(np.float64).tobytes())
+                for key, part in batch.groupby(keys)
+                for i, names in enumerate(bundles(key[-1]))
+            )
+
+    def score(pieces: pd.DataFrame) -> pd.DataFrame:
+        first = pieces.iloc[0]
+        names = bundles(first[keys[-1]])[first["bundle"]]
+        table = np.frombuffer(b"".join(pieces["rows"])).reshape(-1, len(names) + 2)
+        labels, noise, *columns = table.T
+        rises, crowding = labels == 1, []
+        for values in columns:
             typical = 2.0 ** np.rint(np.log2(np.abs(values).mean() or 1.0))
             points = values + noise * NOISE * typical + 1j * noise
             zeros, ones = np.sort(points[~rises]), np.sort(points[rises])
             crowding.append(_crowding(zeros, ones) + _crowding(ones, zeros))
-        counts = {"n_0": (~rises).sum(), "n_1": rises.sum()}
-        key = {name: group[name].iloc[0] for name in (*keys, size)}
-        return _finish(pd.DataFrame({**key, "feature": features, **counts, "crowding": crowding}))
+        totals = {"feature": names, "n_0": (~rises).sum(), "n_1": rises.sum(), "crowding": crowding}
+        return _finish(pd.DataFrame({**first[keys], **totals}))
 
-    schema = _schema(rows, [*keys, size], "n_rows bigint, score double")
-    return spread_largest_first(rows, size, keys).applyInPandas(score, schema)
+    pieces = rows.mapInPandas(pack, f"{key_schema}, bundle int, rows binary")
+    return spread_largest_first(pieces, keys[-1], [*keys, "bundle"], per_core=1).applyInPandas(
+        score, f"{key_schema}, feature string, {_SCORES}"
+    )
 
 
 def _score_sliced(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_slices: int
+    rows: DataFrame, keys: list[str], features: Sequence[str], n_slices: int
 ) -> DataFrame:
-    series = [*keys, "feature"]
-    slices = pin(_cut_slices(rows, keys, features, n_slices))
-    inner = slices.select(*series, "n_0", "n_1", "crowding")
-    totals = (
-        inner.unionByName(_crowding_at_ends(slices, keys), allowMissingColumns=True)
-        .groupBy(*series)
+    """Each feature of each group becomes a numbered `series`, which keeps its points narrow."""
+    typical = (f"coalesce(pow(2, rint(log2(avg(abs({name}))))), 1)" for name in features)
+    sizes = rows.groupBy(*keys).agg(F.array(*map(F.expr, typical)).alias("_typical"))
+    first_series = F.monotonically_increasing_id() * len(features)
+    groups = Lookup(sizes.withColumn("_first", first_series), keys)
+
+    noisy = (f"{name} + _noise * {NOISE}D * _typical[{i}]" for i, name in enumerate(features))
+    slices = pin(
+        groups.join(rows)
+        .selectExpr("_first", "label", "_noise", f"posexplode(array({', '.join(noisy)}))")
+        .selectExpr("_first + pos AS series", "col AS real", "_noise AS imag", "label")
+        .repartitionByRange(n_slices, "series", "real", "imag")
+        .withColumn("slice", F.spark_partition_id())
+        .mapInPandas(_settle_slices, _SLICES)
+    )
+    scores = (
+        slices.select("series", "n_0", "n_1", "crowding")
+        .unionByName(_crowding_at_ends(slices), allowMissingColumns=True)
+        .groupBy("series")
         .agg(*(F.sum(name).alias(name) for name in ("n_0", "n_1", "crowding")))
+        .mapInPandas(lambda totals: map(_finish, totals), f"series bigint, {_SCORES}")
     )
-    schema = _schema(rows, keys, "n_rows bigint, score double")
-    return totals.mapInPandas(lambda batches: map(_finish, batches), schema)
+    names = groups.facts.select(*keys, "_first", F.posexplode(F.lit(list(features))))
+    names = names.selectExpr(*keys, "col AS feature", "_first + pos AS series")
+    return names.join(scores, "series").drop("series")
 
 
-def _cut_slices(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], n_slices: int
-) -> DataFrame:
-    """One row per slice of a feature: each label's sorted points and ends, and inner crowding."""
-    series = [*keys, "feature"]
-    values = rows.unpivot([*keys, "label", "_noise"], list(features), "feature", "value")
-    typical = F.coalesce(F.pow(2.0, F.rint(F.log2(F.avg(F.abs("value"))))), F.lit(1.0))
-    sizes = values.groupBy(*series).agg(typical.alias("_typical"))
-    noisy = F.col("value") + F.col("_noise") * NOISE * F.col("_typical")
+def _settle_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per slice of a series: each label's sorted points and ends, and inner crowding."""
+    pieces = defaultdict(list)
+    for batch in batches:
+        for key, part in batch.groupby(["series", "slice"]):
+            pieces[key].append((_points(part), part["label"].to_numpy() == 1))
+    for key, parts in pieces.items():
+        points, rises = map(np.concatenate, zip(*parts))
+        zeros, ones = np.sort(points[~rises]), np.sort(points[rises])
+        inner = slice(NEIGHBOURS, -NEIGHBOURS)
+        crowding = _crowding(zeros, ones, inner) + _crowding(ones, zeros, inner)
+        arrays = (points.min(), zeros, ones, _ends(zeros), _ends(ones))
+        yield pd.DataFrame([(*key, len(zeros), len(ones), crowding, *(a.tobytes() for a in arrays))])
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces: dict[tuple, list] = {}
-        for batch in batches:
-            for key, part in batch.groupby([*series, "slice"]):
-                points = part["value"].to_numpy() + 1j * part["_noise"].to_numpy()
-                pieces.setdefault(key, []).append((points, part["label"].to_numpy() == 1))
-        for key, parts in pieces.items():
-            points, rises = map(np.concatenate, zip(*parts))
-            zeros, ones = np.sort(points[~rises]), np.sort(points[rises])
-            inner = slice(NEIGHBOURS, -NEIGHBOURS)
-            crowding = _crowding(zeros, ones, inner) + _crowding(ones, zeros, inner)
-            arrays = (points.min(), zeros, ones, _ends(zeros), _ends(ones))
-            row = (*key, len(zeros), len(ones), crowding, *(part.tobytes() for part in arrays))
-            yield pd.DataFrame([row])
-
-    columns = (
-        "slice int, n_0 bigint, n_1 bigint, crowding double, lowest binary, "
-        "points_0 binary, points_1 binary, ends_0 binary, ends_1 binary"
-    )
-    return (
-        lookup(values, sizes, series)
-        .select(*series, "label", noisy.alias("value"), "_noise")
-        .repartitionByRange(n_slices, *series, "value", "_noise")
-        .withColumn("slice", F.spark_partition_id())
-        .mapInPandas(pack, _schema(rows, keys, columns))
-    )
+
+def _points(rows: pd.DataFrame) -> np.ndarray:
+    return rows["real"].to_numpy() + 1j * rows["imag"].to_numpy()
 
 
 def _ends(points: np.ndarray) -> np.ndarray:
@@ -183,60 +206,53 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.complex128)
 
 
-def _crowding_at_ends(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _crowding_at_ends(slices: DataFrame) -> DataFrame:
     """The `crowding` of each point whose radius may reach into other slices.
 
     The radius follows from the ends of all slices. Each of its two bounds is then sent to the slice
     that contains it, which ranks it among the other label's points; the ranks differ by the count.
     """
-    series = [*keys, "feature"]
-
-    def send_bounds(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values("slice")
-        starts = _unpack(b"".join(summary["lowest"]))
-        bounds = []
-        for own, other in ((0, 1), (1, 0)):
-            ends = [_unpack(packed) for packed in summary[f"ends_{own}"]]
-            depths = [np.minimum(np.arange(len(e)), np.arange(len(e))[::-1]) for e in ends]
-            points, unsettled = np.concatenate(ends), np.concatenate(depths) < NEIGHBOURS
-            counts = summary[f"n_{other}"].to_numpy()
-            for sign in (-1, 1):
-                bound = (points + sign * _radii(points))[unsettled]
-                target = np.searchsorted(starts[1:], bound)
-                columns = {
-                    **dict(zip(series, key)),
-                    "slice": summary["slice"].to_numpy()[target],
-                    "other": other,
-                    "point": np.arange(len(bound)),
-                    "own_rows": np.clip(len(points) - 1, 1, NEIGHBOURS),
-                    "sign": sign,
-                    "rank": (counts.cumsum() - counts)[target],
-                    "real": bound.real,
-                    "imag": bound.imag,
-                }
-                bounds.append(pd.DataFrame(columns))
-        return pd.concat(bounds)
-
-    def rank_bounds(bounds: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        bound = bounds["real"].to_numpy() + 1j * bounds["imag"].to_numpy()
-        ranks = [np.searchsorted(_unpack(stored[f"points_{i}"].iloc[0]), bound) for i in (0, 1)]
-        return bounds.assign(rank=bounds["rank"] + np.choose(bounds["other"].to_numpy(), ranks))
-
-    schema = _schema(
-        slices,
-        keys,
-        "slice int, other int, point bigint, own_rows int, sign int, rank bigint, "
-        "real double, imag double",
-    )
-    summaries = slices.drop("points_0", "points_1").groupBy(*series)
-    stored = slices.select(*series, "slice", "points_0", "points_1").groupBy(*series, "slice")
-    within = F.col("own_rows") + F.sum(F.col("sign") * F.col("rank"))
+    stored = slices.select("series", "slice", "points_0", "points_1")
     return (
-        summaries.applyInPandas(send_bounds, schema)
-        .groupBy(*series, "slice")
-        .cogroup(stored)
-        .applyInPandas(rank_bounds, schema)
-        .groupBy(*series, "other", "point", "own_rows")
-        .agg(within.alias("within"))
-        .select(*series, F.pandas_udf(lambda n: digamma(n), "double")("within").alias("crowding"))
+        slices.drop("points_0", "points_1")
+        .groupBy("series")
+        .applyInPandas(_send_bounds, _BOUNDS)
+        .groupBy("series", "slice")
+        .cogroup(stored.groupBy("series", "slice"))
+        .applyInPandas(_rank_bounds, _BOUNDS)
+        .groupBy("series", "other", "point", "own_rows")
+        .agg(F.expr("own_rows + sum(sign * rank) AS within"))
+        .select("series", F.pandas_udf(lambda n: digamma(n), "double")("within").alias("crowding"))
     )
+
+
+def _send_bounds(summary: pd.DataFrame) -> pd.DataFrame:
+    summary = summary.sort_values("slice")
+    starts, bounds = _unpack(b"".join(summary["lowest"])), []
+    for own, other in ((0, 1), (1, 0)):
+        ends = [_unpack(packed) for packed in summary[f"ends_{own}"]]
+        depths = [np.minimum(np.arange(len(end)), np.arange(len(end))[::-1]) for end in ends]
+        points, unsettled = np.concatenate(ends), np.concatenate(depths) < NEIGHBOURS
+        counts = summary[f"n_{other}"].to_numpy()
+        for sign in (-1, 1):
+            bound = (points + sign * _radii(points))[unsettled]
+            target = np.searchsorted(starts[1:], bound)
+            columns = {
+                "series": summary["series"].iloc[0],
+                "slice": summary["slice"].to_numpy()[target],
+                "other": other,
+                "point": np.arange(len(bound)),
+                "own_rows": np.clip(len(points) - 1, 1, NEIGHBOURS),
+                "sign": sign,
+                "rank": (counts.cumsum() - counts)[target],
+                "real": bound.real,
+                "imag": bound.imag,
+            }
+            bounds.append(pd.DataFrame(columns))
+    return pd.concat(bounds)
+
+
+def _rank_bounds(bounds: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+    by_label = (_unpack(stored[f"points_{label}"].iloc[0]) for label in (0, 1))
+    ranks = [np.searchsorted(points, _points(bounds)) for points in by_label]
+    return bounds.assign(rank=bounds["rank"] + np.choose(bounds["other"].to_numpy(), ranks))

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
-from candlewick.operators.skew import lookup, number_by_range, split_by_size, task_count, union_all
+from candlewick.operators.skew import (
+    lookup,
+    number_by_range,
+    number_slices,
+    split_by_size,
+    task_count,
+    union_all,
+)
 from candlewick.session import TASK_ROWS, pin
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -70,7 +77,10 @@ class Formula:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows with `symbol` and `ts`, divided into short series and long ones."""
+    """Rows with `symbol` and `ts`, divided into short series and long ones.
+
+    Once the long ones have been cut in time order they keep their `_segment`, for later steps.
+    """
 
     short: DataFrame | None
     long: DataFrame | None
@@ -79,19 +89,29 @@ class Series:
     def of(cls, rows: DataFrame) -> Series:
         """Measure the symbols of `rows`. They are read again later, so pin costly input first."""
         short, long = split_by_size(rows, "symbol")
-        return cls(None if short is None else _spread(short, "symbol"), long)
+        return cls(None if short is None else cls.of_short(short).short, long)
 
     @classmethod
     def of_short(cls, rows: DataFrame) -> Series:
         """Skip the measuring, for rows whose number per symbol is bounded by construction."""
-        return cls(_spread(rows, "symbol"), None)
+        # Windows cost far more per byte than Spark assumes when it merges small partitions.
+        return cls(rows.repartition(task_count(rows.sparkSession, per_core=2), "symbol"), None)
 
     def rows(self) -> DataFrame:
-        return union_all(self.short, self.long)
+        return union_all(self.short, None if self.long is None else self.long.drop("_segment"))
 
     def transform(self, step: Transform) -> Series:
-        """Apply a step that needs no order and keeps symbols apart."""
-        return self._each(step, step)
+        """Apply any step that needs no order and keeps symbols apart."""
+        return self._each(step, lambda rows: step(rows.drop("_segment")))
+
+    def where(self, condition: Column | str) -> Series:
+        return self._each(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
+
+    def select(self, *columns: Column | str) -> Series:
+        def project(rows: DataFrame) -> DataFrame:
+            return rows.select(*columns, *({"_segment"} & set(rows.columns)))
+
+        return self._each(project, project)
 
     def compute(self, *formulas: Formula) -> Series:
         """Add the columns of independent formulas. Times must be unique within a symbol."""
@@ -102,36 +122,41 @@ class Series:
 
         def segmented(rows: DataFrame) -> DataFrame:
             segments = _cut(rows, ["ts"], formula.before, formula.after)
-            return formula.add_to(segments).where("_own").drop("_segment", "_own", "_row_no")
+            return formula.add_to(segments).where("_own").drop("_own", "_row_no")
 
         return self._each(whole, segmented)
 
     def number(
-        self, name: str, order: Sequence[Column | str] = ("ts",), total: str | None = None
+        self, name: str, total: str = "_n_rows", order: Sequence[Column] | None = None
     ) -> Series:
-        """Number each symbol's rows from 0, and put their count in `total` if that is given."""
-        count = total or "_n_rows"
-        of_symbol = Window.partitionBy("symbol").orderBy(*order)
+        """Number each symbol's rows from 0, by time or by `order`; `total` gets their count."""
+        of_symbol = Window.partitionBy("symbol").orderBy(*(order or ["ts"]))
         everything = of_symbol.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {
             name: F.row_number().over(of_symbol).cast("long") - 1,
-            count: F.count("*").over(everything),
+            total: F.count("*").over(everything),
         }
-        return self._each(
-            lambda rows: rows.withColumns(columns),
-            lambda rows: number_by_range(rows, ["symbol"], order, name, count),
-        ).transform(lambda rows: rows.drop("_n_rows"))
+
+        def segmented(rows: DataFrame) -> DataFrame:
+            if order or "_segment" not in rows.columns:
+                return number_by_range(rows, ["symbol"], order or ["ts"], name, total)
+            places = {"_slice": F.col("_segment"), "_place": F.row_number().over(_in_segment())}
+            return number_slices(rows.withColumns(places), ["symbol"], name, total)
+
+        numbered = self._each(lambda rows: rows.withColumns(columns), segmented)
+        return numbered.transform(lambda rows: rows.drop("_n_rows"))
 
     def segments(self, order: Sequence[Column | str], before: int, after: int) -> DataFrame:
         """The rows in task-sized segments that also hold copies of their neighbours' rows.
 
-        Adds `_row_no`, `_segment` and `_own`, which is false for the borrowed copies.
+        Adds `_row_no`, a rising `_segment` and `_own`, which is false for the borrowed copies.
         """
         row_no = F.row_number().over(Window.partitionBy("symbol").orderBy(*order)) - 1
         single = {"_row_no": row_no, "_segment": F.lit(0), "_own": F.lit(True)}
-        return self._each(
+        both = self._each(
             lambda rows: rows.withColumns(single), lambda rows: _cut(rows, order, before, after)
-        ).rows()
+        )
+        return union_all(both.short, both.long)
 
     def carry_forward(self, columns: Sequence[str]) -> Series:
         """Replace each null by the symbol's latest earlier value, however far back that lies."""
@@ -144,14 +169,12 @@ class Series:
             return rows.withColumns(latest(Window.partitionBy("symbol").orderBy("ts"), 0))
 
         def segmented(rows: DataFrame) -> DataFrame:
-            segments = _cut(pin(rows), ["ts"])
-            ends = segments.groupBy(*SEGMENT_KEY).agg(
-                *(F.expr(f"max_by({c}, if({c} IS NULL, null, ts)) AS {c}") for c in columns)
-            )
+            segments = rows if "_segment" in rows.columns else _cut(rows, ["ts"])
+            filled = pin(segments.withColumns(latest(_in_segment(), 0)))
+            ends = filled.groupBy(*SEGMENT_KEY).agg(*(F.max_by(c, "ts").alias(c) for c in columns))
             inherited = ends.withColumns(
                 latest(Window.partitionBy("symbol").orderBy("_segment"), -1)
             ).select(*SEGMENT_KEY, F.struct(*columns).alias("_inherited"))
-            filled = segments.withColumns(latest(Window.partitionBy(*SEGMENT_KEY).orderBy("ts"), 0))
             return (
                 lookup(filled, inherited, SEGMENT_KEY)
                 .withColumns({c: F.coalesce(c, f"_inherited.{c}") for c in columns})
@@ -167,22 +190,26 @@ class Series:
         )
 
 
+def _in_segment() -> WindowSpec:
+    return Window.partitionBy(*SEGMENT_KEY).orderBy("ts")
+
+
 def _cut(
     rows: DataFrame, order: Sequence[Column | str], before: int = 0, after: int = 0
 ) -> DataFrame:
-    size = TASK_ROWS.of(rows.sparkSession)
-    row_no = F.col("_row_no")
-    first = div(F.greatest(row_no - after, F.lit(0)), size)
-    last = div(F.least(row_no + before, F.col("_n_rows") - 1), size)
-    segments = (
-        number_by_range(rows, ["symbol"], order, "_row_no", "_n_rows")
+    spark, row_no = rows.sparkSession, F.col("_row_no")
+    size, tasks = TASK_ROWS.of(spark), task_count(spark, per_core=2)
+
+    def segment_of(position: Column) -> Column:
+        """Counted from a hashed start, so that dealing segments out in turn loads tasks evenly."""
+        return (F.pmod(F.hash("symbol"), F.lit(tasks)) + div(position, size)).cast("int")
+
+    first = segment_of(F.greatest(row_no - after, F.lit(0)))
+    last = segment_of(F.least(row_no + before, F.col("_n_rows") - 1))
+    return (
+        number_by_range(rows.drop("_segment"), ["symbol"], order, "_row_no", "_n_rows")
         .withColumn("_segment", F.explode(F.sequence(first, last)))
-        .withColumn("_own", F.col("_segment") == div(row_no, size))
+        .withColumn("_own", F.col("_segment") == segment_of(row_no))
         .drop("_n_rows")
+        .repartitionById(tasks, "_segment")
     )
-    return _spread(segments, *SEGMENT_KEY)
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Windows cost far more per byte than Spark assumes when it merges small partitions."""
-    return rows.repartition(task_count(rows.sparkSession, per_core=2), *keys)

@@ -70,13 +70,15 @@ def task_count(spark: SparkSession, per_core: int) -> int:
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 
-def spread_largest_first(rows: DataFrame, size: str, keys: Sequence[str]) -> GroupedData:
+def spread_largest_first(
+    rows: DataFrame, size: str, keys: Sequence[str], per_core: int
+) -> GroupedData:
     """Group rows, whose group's row count is in the column `size`, for costly per-group work.
 
     Large, medium and small groups are hashed into separate runs of partitions, in that order. The
     small ones thus fill the gaps at the end, and no large one is left running alone.
     """
-    tasks = task_count(rows.sparkSession, per_core=3)
+    tasks = task_count(rows.sparkSession, per_core)
     size_class = sum((F.col(size) < bound).cast("int") for bound in SIZE_CLASS_BOUNDS)
     placed = rows.withColumn("_task", size_class * tasks + F.pmod(F.hash(*keys), F.lit(tasks)))
     n_partitions = (len(SIZE_CLASS_BOUNDS) + 1) * tasks
@@ -88,30 +90,34 @@ def number_by_range(
 ) -> DataFrame:
     """Number each key's rows from 0 and count them, without gathering a key in one task.
 
-    A range shuffle cuts the sorted rows into slices of even size, however their values are
-    spread. A row's number is its place in its slice plus the key's rows in earlier slices. The
-    slices are pinned because their bounds are sampled and would differ if computed again.
+    A range shuffle cuts the sorted rows into slices of even size, however their values are spread.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    sliced = pin(
-        ordered.withColumns(
-            {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
-    of_key = Window.partitionBy(*keys)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return number_slices(ordered.withColumns(places), keys, number, total)
+
+
+def number_slices(rows: DataFrame, keys: Sequence[str], number: str, total: str) -> DataFrame:
+    """Turn a rising `_slice` and a consecutive `_place` within it into a number within the key.
+
+    The rows are pinned, because sampled slice bounds would differ if they were computed again.
+    """
+    sliced, of_key = pin(rows), Window.partitionBy(*keys)
     earlier = F.sum("_rows").over(of_key.orderBy("_slice")) - F.col("_rows")
     shifts = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
         .select(
             *keys,
             "_slice",
-            (earlier - F.col("_first_id")).alias("_shift"),
+            (earlier - F.col("_first_place")).alias("_shift"),
             F.sum("_rows").over(of_key).alias(total),
         )
     )
-    return lookup(sliced, shifts, [*keys, "_slice"]).select(
-        *rows.columns, (F.col("_id") + F.col("_shift")).alias(number), total
+    return (
+        lookup(sliced, shifts, [*keys, "_slice"])
+        .withColumn(number, F.col("_place") + F.col("_shift"))
+        .drop("_slice", "_place", "_shift")
     )
 
 

@@ -14,8 +14,7 @@ from candlewick.session import pin
 
 
 def _numbered_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = training_rows(inputs.bars(spark, data_dir))
-    labels = training.transform(lambda rows: rows.select(*BAR_KEY, "label"))
+    labels = training_rows(inputs.bars(spark, data_dir)).select(*BAR_KEY, "label")
     return samples.number_samples(labels).where(F.col("n_samples") >= MIN_SAMPLES)
 
 

@@ -54,7 +54,7 @@ def walk_cursors(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """
     walks = _answerable(requests).select("symbol", "step_ms", pages_wanted().alias("n_pages"))
     segments = pin(_pack_times(archive).join(walks, "symbol"))
-    visits = segments.where(F.col("_segment") == 0).withColumns(
+    visits = segments.where("is_newest").withColumns(
         {"page_no": F.lit(0), "since_ms": F.lit(0).cast("long")}
     )
     passes = []
@@ -86,7 +86,7 @@ def _answerable(requests: DataFrame) -> DataFrame:
 
 
 def _pack_times(archive: DataFrame) -> DataFrame:
-    """One row per segment with its times in ascending order, segment 0 holding the newest.
+    """One row per segment with its times in ascending order; higher segments are older.
 
     Neighbouring segments overlap by a page, so every page lies wholly within one of them.
     """
@@ -100,6 +100,7 @@ def _pack_times(archive: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(micros)).alias("times"),
             (F.max("_row_no") + 1).alias("depth"),
+            (F.min("_row_no") == 0).alias("is_newest"),
             (F.count_if(~F.col("_own")) < PAGE_SIZE).alias("is_oldest"),
         )
     )

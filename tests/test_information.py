@@ -82,7 +82,7 @@ def test_scores_match_the_definition(spark, frame):
             )
 
 
-@pytest.mark.parametrize("task_rows", [15, 280])
+@pytest.mark.parametrize("task_rows", [15, 55, 280])
 def test_sliced_groups_score_like_whole_ones(spark, frame, task_rows):
     whole = scores_of(spark, frame, FEATURES)
     with size_limits(spark, task_rows=task_rows):
