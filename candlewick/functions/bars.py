@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,14 +23,15 @@ def finite_or_null(value: str) -> Column:
     return F.expr(f"if({_is_finite(value)}, {value}, null)")
 
 
-def has_all_values() -> Column:
-    """Whether open, high, low, close and volume are all finite. Never null."""
-    return F.expr(f"({' AND '.join(map(_is_finite, BAR_VALUES))}) IS TRUE")
+def all_finite(columns: Sequence[str]) -> Column:
+    """Whether all of `columns` hold finite numbers. Never null."""
+    # Only a finite number times zero is zero. This compiles to far less code than a check each.
+    return F.expr(f"{' + '.join(f'{name} * 0' for name in columns)} <=> 0")
 
 
 def is_valid_bar() -> Column:
     """Whether the five values are all finite and positive. High below low is not checked."""
-    return has_all_values() & F.expr(f"least({', '.join(BAR_VALUES)}) > 0")
+    return all_finite(BAR_VALUES) & F.expr(f"least({', '.join(BAR_VALUES)}) > 0")
 
 
 def bar_date() -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.bars import has_all_values, is_valid_bar
+from candlewick.functions.bars import all_finite, is_valid_bar
 from candlewick.operators.series import Series
 from candlewick.operators.skew import lookup
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, BAR_VALUES
@@ -52,7 +52,7 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("ts").isNull(), "no_time")
         .when(F.col("seq") < F.col("_last_seq"), "superseded")
-        .when(~has_all_values(), "missing_value")
+        .when(~all_finite(BAR_VALUES), "missing_value")
         .when(~is_valid_bar(), "not_positive")
     )
     return (

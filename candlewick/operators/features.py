@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.bars import finite_or_null
+from candlewick.functions.bars import all_finite, finite_or_null
 from candlewick.operators import indicators
 from candlewick.operators.series import Formula, Series
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FEATURES
@@ -40,25 +40,29 @@ def feature_formula(*extra: Formula) -> Formula:
 FEATURE_MEMORY = feature_formula().before
 
 
-def _with_features(bars: Series, *extra: Formula, keep: Sequence[str] = ()) -> Series:
-    finite = [finite_or_null(name).alias(name) for name in FEATURES]
-    return bars.compute(feature_formula(*extra)).select(*BAR_COLUMNS, *finite, *keep)
-
-
 def feature_rows(bars: Series) -> Series:
     """Every bar with its features. An undefined feature is null, never NaN or infinite."""
-    return _with_features(bars)
+    return _feature_columns(bars.compute(feature_formula()))
+
+
+def _feature_columns(computed: Series) -> Series:
+    return computed.select(*BAR_COLUMNS, *(finite_or_null(name).alias(name) for name in FEATURES))
 
 
 def labelled_rows(bars: Series, threshold: float = indicators.RISE_THRESHOLD) -> Series:
-    """Every bar with its features, `next_return` and `label`."""
-    label = indicators.next_bar_label(threshold)
-    return _with_features(bars, label, keep=("next_return", "label"))
+    """Every bar with its features as computed, its `next_return` and its `label`."""
+    computed = bars.compute(feature_formula(indicators.next_bar_label(threshold)))
+    return computed.select(*BAR_COLUMNS, *FEATURES, "next_return", "label")
+
+
+def is_sample() -> Column:
+    """Whether a labelled row is complete: no warm-up, no last bar and no flat stretch."""
+    return all_finite(FEATURES) & F.col("next_return").isNotNull()
 
 
 def training_rows(bars: Series, threshold: float = indicators.RISE_THRESHOLD) -> Series:
-    """The labelled bars without any null: no warm-up, no last bar and no flat stretch."""
-    return labelled_rows(bars, threshold).where(null_count([*FEATURES, "next_return"]) == 0)
+    """The complete, labelled rows that feature selection and training use."""
+    return labelled_rows(bars, threshold).where(is_sample())
 
 
 def null_count(columns: Sequence[str]) -> Column:
@@ -94,5 +98,5 @@ def newest_bars(bars: DataFrame, count: int) -> DataFrame:
 def newest_features(bars: DataFrame) -> DataFrame:
     """The feature row of each symbol's newest bar, from only the bars that can affect it."""
     recent = Series.of_short(newest_bars(bars, FEATURE_MEMORY + 1))
-    rows = _with_features(recent, indicators.next_bar_label(), keep=("next_ts",)).rows()
-    return rows.where(F.col("next_ts").isNull()).drop("next_ts")
+    computed = recent.compute(feature_formula(indicators.next_bar_label()))
+    return _feature_columns(computed.where("next_ts IS NULL")).rows()

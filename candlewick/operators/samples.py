@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
-from candlewick.operators.features import WARMUP_BARS, labelled_rows, null_count
+from candlewick.operators.features import WARMUP_BARS, is_sample, labelled_rows
 from candlewick.operators.series import Series
 from candlewick.operators.skew import lookup
-from candlewick.schema import FEATURES, FOLD_KEY
+from candlewick.schema import FOLD_KEY
 
 # A symbol with fewer training rows than this is not trained.
 MIN_SAMPLES = 500
@@ -25,12 +25,11 @@ def number_samples(training: Series) -> DataFrame:
 
 def sample_gate(bars: Series, symbols: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """For each of `symbols`: where its bars were lost, and whether enough remain to train on."""
-    is_sample = null_count([*FEATURES, "next_return"]) == 0
     counts = (
         labelled_rows(bars)
         .rows()
         .groupBy("symbol")
-        .agg(F.count("*").alias("n_bars"), F.count_if(is_sample).alias("n_samples"))
+        .agg(F.count("*").alias("n_bars"), F.count_if(is_sample()).alias("n_samples"))
     )
     n_bars, n_samples = F.col("n_bars"), F.col("n_samples")
     n_warmup = F.least(n_bars, F.lit(WARMUP_BARS))
