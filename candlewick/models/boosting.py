@@ -29,7 +29,7 @@ class StageRows:
         n_features, n_rows = shard.inputs.shape
         feature_cells = (shard.labels[:, None] * n_features + np.arange(n_features)) * N_BINS
         self.shard = shard
-        self.cells = feature_cells + shard.inputs.T
+        self.cells = np.ascontiguousarray(feature_cells + shard.inputs.T, np.uint32)
         self.index = np.arange(n_rows)
         self.margins = np.zeros(n_rows) + shard.margins
         self.stage: int | None = None
@@ -40,10 +40,10 @@ class StageRows:
                 self.margins += trees["leaf"][self.stage].take(self.node)
             self._begin(spec, stage)
         for level in range(self.depth, depth):
-            heap = self.node + (1 << level)
-            feature = trees["feature"][stage].astype(np.intp).take(heap)
-            bins = self.shard.inputs.take(feature * len(self.index) + self.index)
-            self.node = 2 * self.node + (bins > trees["cut"][stage].take(heap))
+            heap = slice(1 << level, 2 << level)
+            offsets = trees["feature"][stage, heap].astype(np.intp) * len(self.index)
+            bins = self.shard.inputs.take(offsets.take(self.node) + self.index)
+            self.node = self.node + self.node + (bins > trees["cut"][stage, heap].take(self.node))
         self.depth = depth
 
     def _begin(self, spec: GradientBoosting, stage: int) -> None:
@@ -118,7 +118,7 @@ class BoostingLearner:
             parent = rows.node >> 1
             chosen = np.flatnonzero((self.smaller_child.take(parent) == rows.node) & rows.fitted)
             cells, tallies = cells.take(chosen, axis=0), tallies.take(chosen)
-            cells += parent.take(chosen)[:, None] * node_cells
+            cells += (parent.take(chosen) * node_cells).astype(cells.dtype)[:, None]
         sums = np.bincount(cells.ravel(), tallies.repeat(n_features), n_nodes * node_cells)
         return split_tallies(sums.reshape(n_nodes, 2, n_features, N_BINS).cumsum(axis=3))
 
@@ -137,7 +137,8 @@ class BoostingLearner:
         heap = slice(len(rows), 2 * len(rows))
         self.trees["feature"][self.stage, heap] = feature
         self.trees["cut"][self.stage, heap] = np.where(splits, cut, np.inf)
-        np.add.at(self.trees["decrease"][self.stage], feature, gain * splits / ERROR_SCALE**2)
+        decrease = np.bincount(feature, gain * splits, rows.shape[1])
+        self.trees["decrease"][self.stage] += decrease / ERROR_SCALE**2
         right_is_smaller = ~splits | (2 * rows[each, feature, cut] > all_rows)
         self.parents, self.smaller_child = summary, 2 * each + right_is_smaller
 

@@ -23,7 +23,7 @@ from candlewick.models import sharded
 from candlewick.models.learners import make_learners
 from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec
 from candlewick.models.splits import FitOutline, Learner, Shard
-from candlewick.models.tables import PIECES, encode_trees, read_shards
+from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
 from candlewick.operators.skew import spread_largest_first
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS
@@ -62,7 +62,7 @@ def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
         symbol, fold, n_train, part, n_parts = (
             group[name][0].as_py() for name in (*FOLD_KEY, "n_train", "part", "n_parts")
         )
-        shards = read_shards(group)
+        shards = unpack_shards(group)
         outline = FitOutline.of([shard.outline(n_train) for shard in shards])
         pieces = []
         for spec in specs:
@@ -75,8 +75,10 @@ def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
 
     most_parts = 1 if all(isinstance(spec, GradientBoosting) for spec in specs) else MAX_PARTS
     n_parts = F.least(ceil_div(F.col("n_train"), ROWS_PER_PART), F.lit(most_parts))
-    copies = rows.withColumn("n_parts", n_parts).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    copies = (
+        pack_rows(rows, [*FOLD_KEY, "n_train"])
+        .withColumn("n_parts", n_parts)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     )
     groups = spread_largest_first(copies, "n_train", [*FOLD_KEY, "part"], per_core=3)
     return groups.applyInArrow(fit_part, from_arrow_schema(PIECES))

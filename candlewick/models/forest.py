@@ -39,7 +39,7 @@ class Bags:
         run_sizes = np.tile(np.bincount(shard.labels, minlength=2), (len(tree_ids), 1))
         self.inputs = shard.inputs
         self.rows = np.tile(by_label, len(tree_ids)).take(drawn)
-        self.tallies = counts.take(drawn) + ROW_TALLY
+        self.draws = counts.take(drawn)
         self.run_sizes = _survivors(run_sizes, drawn)
         self.depth = 0
         self._candidates: list[np.ndarray] = []
@@ -54,7 +54,7 @@ class Bags:
             ]
             sizes = np.array([_survivors(self.run_sizes, side) for side in sides])
             order = np.concatenate(sides)
-            self.rows, self.tallies = self.rows.take(order), self.tallies.take(order)
+            self.rows, self.draws = self.rows.take(order), self.draws.take(order)
             self.run_sizes, self._candidates = sizes[level.stays_open], []
         self.depth = len(levels)
 
@@ -163,9 +163,9 @@ class RandomForestLearner(ForestLearner):
         n_nodes, n_slots = self.features.shape
         first_cells = np.arange(2 * n_nodes).reshape(2, n_nodes).T * N_BINS
         base = first_cells.ravel().repeat(bags.run_sizes.ravel())
-        tallies = np.empty((2, n_nodes, n_slots, N_BINS))
+        row_tallies, tallies = bags.draws + ROW_TALLY, np.empty((2, n_nodes, n_slots, N_BINS))
         for slot, bins in bags.candidates(self.features):
-            histogram = np.bincount(base + bins, bags.tallies, 2 * n_nodes * N_BINS)
+            histogram = np.bincount(base + bins, row_tallies, 2 * n_nodes * N_BINS)
             histogram.reshape(2, n_nodes, N_BINS).cumsum(axis=2, out=tallies[:, :, slot])
         return split_tallies(tallies)
 
@@ -215,9 +215,13 @@ class ExtraTreesLearner(ForestLearner):
     def _left_of_cuts(self, bags: Bags) -> np.ndarray:
         filled, starts = _run_starts(bags.run_sizes.ravel())
         node, label = np.divmod(filled, 2)
-        tallies = np.zeros((2, *self.features.shape, 2))
-        tallies[label, node, :, 1] = np.add.reduceat(bags.tallies, starts)[:, None]
+        summary = np.zeros((2, 2, *self.features.shape, 2))
+
+        def count(chosen: np.ndarray) -> np.ndarray:
+            parts = (chosen.view(np.uint8), chosen.view(np.uint8) * bags.draws)
+            return np.array([np.add.reduceat(part, starts, dtype=np.uint32) for part in parts])
+
+        summary[..., 1][:, label, node] = count(bags.draws > 0)[:, :, None]
         for slot, values in bags.candidates(self.features):
-            goes_left = values <= bags.spread(self.cuts[:, slot])
-            tallies[label, node, slot, 0] = np.add.reduceat(bags.tallies * goes_left, starts)
-        return split_tallies(tallies)
+            summary[:, label, node, slot, 0] = count(values <= bags.spread(self.cuts[:, slot]))
+        return summary

@@ -26,13 +26,13 @@ from candlewick.functions.arithmetic import div
 from candlewick.models.learners import make_learners
 from candlewick.models.specs import ModelSpec
 from candlewick.models.splits import SHARD_ROWS, FitOutline, Learner
-from candlewick.models.tables import PIECES, encode_trees, read_shards
+from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
 from candlewick.operators.skew import task_count, union_all
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS, pin
 
 # A block holds this fraction of the rows that a task may hold.
-BLOCKS_PER_TASK_LIMIT = 4
+BLOCKS_PER_TASK_LIMIT = 8
 
 # How many summaries one task merges.
 MERGE_FAN_IN = 32
@@ -53,16 +53,17 @@ Record = dict[str, Any]
 def fit(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     """The pieces of every model for the fits in `rows`; see `fitting.fit_models`."""
     block_rows = max(FIT_ROWS.of(rows.sparkSession) // BLOCKS_PER_TASK_LIMIT, 1)
+    placed = rows.withColumn("block", div(F.col("sample_no"), block_rows))
     blocks = pin(
-        rows.withColumn("block", div(F.col("sample_no"), block_rows))
+        pack_rows(placed, [*_BLOCK_KEY, "n_train"])
         .groupBy(*_BLOCK_KEY)
-        .applyInArrow(_pack, f"{_BLOCKS}, outline binary")
+        .applyInArrow(_assemble, f"{_BLOCKS}, outline binary")
     )
     return union_all(*(_grow(blocks, spec) for spec in specs))
 
 
-def _pack(group: pa.Table) -> pa.Table:
-    shards = read_shards(group)
+def _assemble(group: pa.Table) -> pa.Table:
+    shards = unpack_shards(group)
     outline = [shard.outline(group["n_train"][0].as_py()) for shard in shards]
     key = {name: group[name].slice(0, 1) for name in _BLOCK_KEY}
     return pa.table({**key, "shards": [dumps(shards)], "outline": [dumps(outline)]})

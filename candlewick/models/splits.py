@@ -23,6 +23,8 @@ BIN_PLACING_ROWS = 1 << 14
 # yields both the number of rows and their total amount.
 ROW_TALLY = 2.0**36
 
+_TINY = np.finfo(float).tiny
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -131,11 +133,10 @@ def best_splits(
     """
     all_rows, all_weight, all_target = (side[:, :1, -1:] for side in (rows, weight, target))
     allowed = (rows >= min_rows_leaf) & (rows <= all_rows - min_rows_leaf)
-    tiny = np.finfo(float).tiny
-    gain = target - weight * (all_target / (all_weight + tiny))
+    gain = target - weight * (all_target / (all_weight + _TINY))
     gain *= gain
     gain *= allowed
-    gain /= weight * (all_weight - weight) + tiny
+    gain /= weight * (all_weight - weight) + _TINY
     gain = gain.reshape(len(gain), -1)
     best = gain.argmax(axis=1)
     slot, cut = np.divmod(best, rows.shape[2])

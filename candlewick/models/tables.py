@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from candlewick.models.splits import SHARD_ROWS, Shard
 from candlewick.models.trees import as_inputs, depth_of, tree_type
 
 MODEL_COLUMNS = "model string, n_trees int, depth int, n_features int, trees binary"
 
+_PACKED = "n_features int, rows binary"
+
 # Some consecutive trees of a model, as one task grew them.
 PIECES = pa.schema(
     {
@@ -45,15 +49,49 @@ def decode_trees(row: Mapping[str, Any]) -> np.ndarray:
 
 
 def read_inputs(rows: pa.Table) -> np.ndarray:
-    values = pc.list_flatten(rows["feature_values"]).to_numpy()
-    return as_inputs(values.reshape(rows.num_rows, -1))
+    return as_inputs(_values(rows))
+
+
+def _values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows["feature_values"])).reshape(rows.num_rows, -1)
+
+
+def _row_type(n_features: int) -> np.dtype:
+    return np.dtype([("sample_no", "<i8"), ("label", "<i4"), ("values", "<f4", (n_features,))])
+
+
+def pack_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn the training rows that share `keys` and an input batch into one row of bytes.
+
+    Shuffling and copying then move a few large values instead of many small rows.
+    """
+    names = list(keys)
+    schema = StructType([*rows.select(names).schema, *StructType.fromDDL(_PACKED)]).toNullable()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = as_inputs(_values(batch)).T
+            packed = np.rec.fromarrays(
+                [batch["sample_no"], batch["label"], values], dtype=_row_type(values.shape[1])
+            )
+            groups = batch.select(names).to_pandas().groupby(names).indices.values()
+            yield (
+                batch.select(names)
+                .take([members[0] for members in groups])
+                .append_column("n_features", pa.array([values.shape[1]] * len(groups), pa.int32()))
+                .append_column("rows", pa.array([packed[members].tobytes() for members in groups]))
+            )
+
+    return rows.mapInArrow(pack, schema)
 
 
-def read_shards(rows: pa.Table) -> list[Shard]:
-    """Consecutively numbered training rows, given in any order, as shards."""
-    ordered = rows.sort_by("sample_no")
-    parts = (ordered.slice(start, SHARD_ROWS) for start in range(0, len(ordered), SHARD_ROWS))
+def unpack_shards(packed: pa.Table) -> list[Shard]:
+    """The output of `pack_rows` for consecutively numbered rows, in any order, as shards."""
+    row_type = _row_type(packed["n_features"][0].as_py())
+    rows = np.concatenate([np.frombuffer(part.as_buffer(), row_type) for part in packed["rows"]])
+    order = rows["sample_no"].argsort()
+    parts = (rows[order[start : start + SHARD_ROWS]] for start in range(0, len(rows), SHARD_ROWS))
     return [
-        Shard(part["sample_no"].to_numpy(), part["label"].to_numpy(), read_inputs(part))
+        Shard(part["sample_no"].copy(), part["label"].copy(), as_inputs(part["values"]))
         for part in parts
     ]

@@ -35,7 +35,7 @@ class Limit:
 TASK_ROWS = Limit("spark.candlewick.taskRows", 100_000)
 """Most rows of one symbol that a single task sorts, windows or scores."""
 
-FIT_ROWS = Limit("spark.candlewick.fitRows", 2_000_000)
+FIT_ROWS = Limit("spark.candlewick.fitRows", 4_000_000)
 """Most training rows that a single task holds while it grows trees (about 400 bytes each)."""
 
 BROADCAST_ROWS = Limit("spark.candlewick.broadcastRows", 100_000)
