@@ -84,6 +84,7 @@ def find_gaps(bars: Series, steps: DataFrame) -> DataFrame:
             F.col("ts").alias("before_ts"),
             F.col("next_ts").alias("after_ts"),
             n_missing.alias("n_missing"),
+            "step_ms",
         )
         .where(F.col("n_missing") >= 1)
     )

@@ -20,6 +20,8 @@ CONFIDENCE_LEVEL_PCTS = (5, 10, 15, 20, 25)
 MIN_BAND_ROWS = 10
 HIGH_CONFIDENCE_PCT = 20
 
+CALIBRATION_BINS = 10
+
 ALL_MODEL_COLUMNS = {**MEMBER_COLUMNS, "ensemble": "p"}
 
 
@@ -177,6 +179,23 @@ def high_confidence(predicted: DataFrame, level_pct: int = HIGH_CONFIDENCE_PCT)
     return _bands(predicted, [level_pct]).withColumns(shown).drop("level_pct")
 
 
+def calibration(scored: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per symbol, model and `bin_no` of the probability: its mean against the share of real rises.
+
+    Balancing the labels inflates probabilities, and this shows by how much.
+    """
+    bin_no = F.least(F.floor(F.col("p") * n_bins), F.lit(n_bins - 1)).cast("int")
+    return (
+        by_model(labelled(scored), ["symbol"], ALL_MODEL_COLUMNS)
+        .groupBy("symbol", "model", bin_no.alias("bin_no"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("p").alias("mean_p"),
+            F.avg("label").alias("rise_share"),
+        )
+    )
+
+
 def rank_against_baselines(predicted: DataFrame) -> DataFrame:
     """Rank the tuned ensemble, its untuned members and never predicting a rise, folds pooled."""
     guesses = {

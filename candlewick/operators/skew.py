@@ -116,8 +116,8 @@ def number_slices(rows: DataFrame, keys: Sequence[str], number: str, total: str)
     )
     return (
         lookup(sliced, shifts, [*keys, "_slice"])
-        .withColumn(number, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
+        .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(number), total)
+        .drop("_slice", "_place")
     )
 
 

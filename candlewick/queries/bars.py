@@ -8,6 +8,7 @@ from candlewick.operators import cleaning, profiling
 from candlewick.queries import inputs
 from candlewick.schema import BAR_KEY, BAR_VALUES
 from candlewick.session import scratch_path
+from candlewick.sources.backfill import plan_gap_pages
 from candlewick.sources.tables import read_table
 from candlewick.sources.watchlist import resolve_requests, with_step
 from candlewick.storage.bar_store import BarStore, compare_states
@@ -47,14 +48,23 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_series(inputs.feed(spark, data_dir))
 
 
-def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each series. A symbol that is not on the watchlist counts as hourly."""
+def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     symbols = inputs.feed(spark, data_dir).select("symbol").distinct()
     listed = symbols.join(read_table(spark, data_dir, "watchlist"), "symbol", "left")
     steps = with_step(resolve_requests(listed), read_table(spark, data_dir, "timeframes"))
     return profiling.find_gaps(inputs.bars(spark, data_dir), steps)
 
 
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the holes in each series. A symbol that is not on the watchlist counts as hourly."""
+    return _gaps(spark, data_dir).drop("step_ms")
+
+
+def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the holes into page requests, nearby holes sharing one."""
+    return plan_gap_pages(_gaps(spark, data_dir))
+
+
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the raw feed per symbol in a single scan, without shuffling its rows."""
     return profiling.sketch_feed(inputs.feed(spark, data_dir))

@@ -64,8 +64,8 @@ LEFT JOIN ({BARS}) USING (symbol)
 GROUP BY symbol, n_raw
 """
 
-GAPS = f"""
-SELECT symbol, before_ts, after_ts,
+_GAPS = f"""
+SELECT symbol, before_ts, after_ts, step_ms,
     ceil((epoch_us(after_ts) - epoch_us(before_ts)) / 1000 / step_ms)::BIGINT - 1 AS n_missing
 FROM (
     SELECT symbol, ts AS before_ts, lead(ts) OVER (PARTITION BY symbol ORDER BY ts) AS after_ts
@@ -75,3 +75,12 @@ LEFT JOIN (SELECT DISTINCT symbol, timeframe FROM watchlist) listed USING (symbo
 JOIN timeframes ON timeframes.timeframe = coalesce(listed.timeframe, '1h')
 WHERE epoch_us(after_ts) - epoch_us(before_ts) > step_ms * 1000
 """
+
+GAPS = f"SELECT * EXCLUDE (step_ms) FROM ({_GAPS})"
+
+GAP_PAGES = f"""
+SELECT symbol, min(ms) AS since_ms, max(ms) AS until_ms,
+    ((until_ms - since_ms) // step_ms + 1)::INT AS n_bars
+FROM (SELECT *, epoch_ms(before_ts) + step_ms * unnest(range(1, n_missing + 1)) AS ms FROM ({_GAPS}))
+GROUP BY symbol, step_ms, floor(ms / (1000 * step_ms))
+"""

@@ -104,6 +104,11 @@ def ensemble_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rank_against_baselines(_predicted(spark, data_dir))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's probabilities lie from the share of bars that really rose."""
+    return reports.calibration(inputs.scored(spark, data_dir))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC areas of the members and the blend over all folds, from fixed-size histograms."""
     rows = reports.by_model(inputs.scored(spark, data_dir), ["symbol"], reports.ALL_MODEL_COLUMNS)

@@ -184,6 +184,12 @@ FROM (
 ) WHERE guess IS NOT NULL GROUP BY symbol, model
 """
 
+CALIBRATION = f"""
+SELECT symbol, model, least(floor(p * 10), 9)::INT AS bin_no, count(*) AS n_rows, avg(p) AS mean_p,
+    avg(label) AS rise_share
+FROM ({_BY_MODEL}) GROUP BY ALL
+"""
+
 DAILY_SCORECARD = f"""
 SELECT symbol, make_timestamp(epoch_us(ts))::DATE AS bar_date, model, {_CONFUSION},
     (tn + tp) / count(*) AS accuracy

@@ -61,6 +61,12 @@ def csv_rows_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.CsvScan.of(spark, [inputs.csv_folder(spark, data_dir)]).rows()
 
 
+def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each requested symbol's file is absent, refused or loaded, and why."""
+    folder = inputs.csv_folder(spark, data_dir)
+    return csv_exports.load_symbols(inputs.requests(spark, data_dir), folder).report
+
+
 def csv_bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested symbol's clean bars from its file; a report on the files is stored."""
     folder = inputs.csv_folder(spark, data_dir)

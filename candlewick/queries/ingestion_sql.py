@@ -219,6 +219,16 @@ LEFT JOIN (
 ) USING (file_name)
 """
 
+LOAD_REPORT = f"""
+SELECT symbol, file_name,
+    CASE WHEN ledger.status IS NULL THEN 'no_file' WHEN ledger.status = 'loaded' THEN 'loaded'
+         ELSE 'refused' END AS status,
+    nullif(ledger.status, 'loaded') AS reason, missing, doubled
+FROM ({_REQUESTS})
+LEFT JOIN ({FILE_LEDGER}) ledger USING (file_name)
+LEFT JOIN ({HEADER_CHECKS}) USING (file_name)
+"""
+
 _AGREE = " AND ".join(f"abs(a.{v} - b.{v}) <= 1e-9 * greatest(a.{v}, b.{v})" for v in BAR_VALUES)
 
 RECONCILIATION = f"""

@@ -43,6 +43,29 @@ def plan_pages(requests: DataFrame) -> DataFrame:
     )
 
 
+def plan_gap_pages(gaps: DataFrame) -> DataFrame:
+    """Page requests for the missing bars that `profiling.find_gaps` reports.
+
+    Time is divided into page-sized stretches, and all the holes within one stretch share a request.
+    """
+    step, first_missing = F.col("step_ms"), F.unix_millis("before_ts") + F.col("step_ms")
+    last_missing = first_missing + (F.col("n_missing") - 1) * step
+    span, start = step * PAGE_SIZE, F.col("_start_ms")
+    stretches = F.sequence(first_missing - F.pmod(first_missing, span), last_missing, span)
+    first_inside = start + F.pmod(first_missing, step)
+    return (
+        gaps.withColumn("_start_ms", F.explode(stretches))
+        .groupBy("symbol", "step_ms", "_start_ms")
+        .agg(
+            F.min(F.greatest(first_missing, first_inside)).alias("since_ms"),
+            F.max(F.least(last_missing, first_inside + span - step)).alias("until_ms"),
+        )
+        .selectExpr(
+            "symbol", "since_ms", "until_ms", "int((until_ms - since_ms) div step_ms + 1) AS n_bars"
+        )
+    )
+
+
 def walk_cursors(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """The pages that a client gets if each request starts one page span before the last answer.
 

@@ -33,7 +33,8 @@ class CsvLanding:
 
     def _load(self, arrivals: DataFrame) -> None:
         # The stream carries at most `files_per_batch` names; a batch scan then splits the files.
-        uris = [row.uri for row in arrivals.collect()]
+        # Spark repeats names when one of them looks like a glob pattern.
+        uris = sorted({row.uri for row in arrivals.collect()})
         unlisted = empty_files(self.spark, self.folder).join(
             self.ledger.read(), "file_name", "left_anti"
         )

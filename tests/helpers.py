@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from candlewick.schema import BAR_VALUES, RAW_BARS, doubles
 from candlewick.session import BROADCAST_ROWS, FIT_ROWS, TASK_ROWS
 from candlewick.sources.tables import TABLE_SCHEMAS
 
@@ -111,3 +112,15 @@ def _comparable(rows):
     sortable = [name for name, column in columns.items() if not pa.types.is_nested(column.type)]
     exact_first = sorted(sortable, key=lambda name: pa.types.is_floating(columns[name].type))
     return pa.table(columns).sort_by([(name, "ascending") for name in exact_first])
+
+
+def bar_frame(spark, **series):
+    """Hourly clean bars from one list of (open, high, low, close, volume) per symbol."""
+    rows = [(name, hour(i), *bar) for name, bars in series.items() for i, bar in enumerate(bars)]
+    return spark.createDataFrame(rows, f"symbol string, ts timestamp, {doubles(BAR_VALUES)}")
+
+
+def feed_frame(spark, *rows):
+    """A raw feed from (seq, symbol, hour, close); the other prices equal the close."""
+    full = [(seq, symbol, hour(at), *[float(close)] * 4, 1.0) for seq, symbol, at, close in rows]
+    return spark.createDataFrame(full, RAW_BARS)
