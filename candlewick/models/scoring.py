@@ -23,9 +23,9 @@ from candlewick.models.specs import Forest, GradientBoosting
 from candlewick.models.tables import decode_trees, read_inputs
 from candlewick.models.trees import leaf_values, logistic
 from candlewick.operators.samples import class_weights
-from candlewick.operators.skew import lookup, task_count
+from candlewick.operators.skew import Lookup, task_count
 from candlewick.schema import FOLD_KEY, MEMBER_COLUMNS
-from candlewick.session import TASK_ROWS, pin
+from candlewick.session import TASK_ROWS
 
 # Scoring a row costs far more than sorting it, so a block is this fraction of a task's rows.
 BLOCKS_PER_TASK_LIMIT = 10
@@ -53,7 +53,7 @@ def _probability(model: str, trees: np.ndarray, inputs: np.ndarray) -> np.ndarra
 
 
 def out_of_bag_accuracy(training: DataFrame, models: DataFrame, spec: Forest) -> DataFrame:
-    """Per fit: a forest's accuracy on its training rows, by all trees and by those that missed them.
+    """Per fit: a forest's accuracy on its own rows, by all trees and by those that missed them.
 
     `n_scored` counts the rows that at least one tree did not draw.
     """
@@ -169,10 +169,11 @@ def _apply(
     """Run `score` on every block of rows that has models. `rows` are read twice."""
     spark, block_key = rows.sparkSession, [*keys, "_block"]
     block_rows = max(TASK_ROWS.of(spark) // BLOCKS_PER_TASK_LIMIT, 1)
-    sizes = pin(rows.groupBy(*keys).agg(ceil_div(F.count("*"), block_rows).alias("_n_blocks")))
+    n_blocks = ceil_div(F.count("*"), block_rows).alias("_n_blocks")
+    sizes = Lookup(rows.groupBy(*keys).agg(n_blocks), keys)
     identity = F.xxhash64(*(name for name in rows.columns if name != "feature_values"))
-    blocks = lookup(rows, sizes, keys).withColumn("_block", F.pmod(identity, F.col("_n_blocks")))
-    copies = models.join(sizes, list(keys)).withColumn(
+    blocks = sizes.join(rows).withColumn("_block", F.pmod(identity, F.col("_n_blocks")))
+    copies = sizes.join(models).withColumn(
         "_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1))
     )
     arrow_schema = to_arrow_schema(schema)

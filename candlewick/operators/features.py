@@ -12,6 +12,7 @@ from candlewick.functions.bars import all_finite, finite_or_null
 from candlewick.operators import indicators
 from candlewick.operators.series import Formula, Series
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FEATURES
+from candlewick.session import pin
 
 # Bars at the start of a series on which the longest moving average is still undefined.
 WARMUP_BARS = max(indicators.SMA_PERIODS) - 1
@@ -97,6 +98,6 @@ def newest_bars(bars: DataFrame, count: int) -> DataFrame:
 
 def newest_features(bars: DataFrame) -> DataFrame:
     """The feature row of each symbol's newest bar, from only the bars that can affect it."""
-    recent = Series.of_short(newest_bars(bars, FEATURE_MEMORY + 1))
+    recent = Series.of(pin(newest_bars(bars, FEATURE_MEMORY + 1)))
     computed = recent.compute(feature_formula(indicators.next_bar_label()))
     return _feature_columns(computed.where("next_ts IS NULL")).rows()

@@ -30,8 +30,10 @@ from candlewick.session import TASK_ROWS, pin
 
 NEIGHBOURS = 3
 
-# The size of the tie-breaking noise, relative to the typical size of the feature.
+# The size of the tie-breaking noise, once a feature is scaled to a typical size of about 1. The
+# scale is a power of two, so it loses nothing and does not depend on the order of summation.
 NOISE = 1e-10
+SMALLEST_SIZE = 1e-300
 
 # Slice bounds are sampled, so slices aim at this fraction of what a task may hold.
 SLICES_PER_TASK_LIMIT = 2
@@ -134,8 +136,8 @@ def _score_whole(
         labels, noise, *columns = table.T
         rises, crowding = labels == 1, []
         for values in columns:
-            typical = 2.0 ** np.rint(np.log2(np.abs(values).mean() or 1.0))
-            points = values + noise * NOISE * typical + 1j * noise
+            typical = max(np.abs(values / len(values)).sum(), SMALLEST_SIZE)
+            points = values * 2.0 ** -np.rint(np.log2(typical)) + noise * NOISE + 1j * noise
             zeros, ones = np.sort(points[~rises]), np.sort(points[rises])
             crowding.append(_crowding(zeros, ones) + _crowding(ones, zeros))
         totals = {"feature": names, "n_0": (~rises).sum(), "n_1": rises.sum(), "crowding": crowding}
@@ -151,12 +153,13 @@ def _score_sliced(
     rows: DataFrame, keys: list[str], features: Sequence[str], n_slices: int
 ) -> DataFrame:
     """Each feature of each group becomes a numbered `series`, which keeps its points narrow."""
-    typical = (f"coalesce(pow(2, rint(log2(avg(abs({name}))))), 1)" for name in features)
-    sizes = rows.groupBy(*keys).agg(F.array(*map(F.expr, typical)).alias("_typical"))
+    typical = (f"greatest(sum(abs({name} / {keys[-1]})), {SMALLEST_SIZE}D)" for name in features)
+    scales = F.array(*(F.expr(f"pow(2, -rint(log2({size})))") for size in typical))
+    sizes = rows.groupBy(*keys).agg(scales.alias("_scales"))
     first_series = F.monotonically_increasing_id() * len(features)
     groups = Lookup(sizes.withColumn("_first", first_series), keys)
 
-    noisy = (f"{name} + _noise * {NOISE}D * _typical[{i}]" for i, name in enumerate(features))
+    noisy = (f"{name} * _scales[{i}] + _noise * {NOISE}D" for i, name in enumerate(features))
     slices = pin(
         groups.join(rows)
         .selectExpr("_first", "label", "_noise", f"posexplode(array({', '.join(noisy)}))")
@@ -189,7 +192,8 @@ def _settle_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inner = slice(NEIGHBOURS, -NEIGHBOURS)
         crowding = _crowding(zeros, ones, inner) + _crowding(ones, zeros, inner)
         arrays = (points.min(), zeros, ones, _ends(zeros), _ends(ones))
-        yield pd.DataFrame([(*key, len(zeros), len(ones), crowding, *(a.tobytes() for a in arrays))])
+        packed = (array.tobytes() for array in arrays)
+        yield pd.DataFrame([(*key, len(zeros), len(ones), crowding, *packed)])
 
 
 def _points(rows: pd.DataFrame) -> np.ndarray:

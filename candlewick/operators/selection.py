@@ -27,7 +27,7 @@ def top_features(
 
 
 def selection_stability(ranked: DataFrame, count: int = N_FEATURES) -> DataFrame:
-    """For per-fold ranks: whether a feature is `selected`, and by how many of its symbol's folds."""
+    """For per-fold ranks: whether a feature is `selected`, and by how many of the folds."""
     n_folds = F.count_if("selected").over(Window.partitionBy("symbol", "feature"))
     selected = ranked.withColumn("selected", F.col("feature_rank") <= count)
     return selected.withColumn("n_folds_selected", n_folds.cast("int"))

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from candlewick.functions.arithmetic import div
 from candlewick.operators.skew import (
     lookup,
-    number_by_range,
     number_slices,
+    slice_by_range,
     split_by_size,
-    task_count,
+    tasks_for,
     union_all,
 )
 from candlewick.session import TASK_ROWS, pin
@@ -30,6 +30,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SEGMENT_KEY = ("symbol", "_segment")
 
+# A segment is this fraction of what a task may hold, so even a barely long symbol spreads well.
+SEGMENTS_PER_TASK_LIMIT = 4
+
 # A formula may divide a series into consecutive blocks by setting this column. It is part of the
 # time order, so windows within blocks and windows across them need no sort between them.
 BLOCK = "_block"
@@ -83,19 +86,16 @@ class Series:
     """
 
     short: DataFrame | None
-    long: DataFrame | None
+    long: DataFrame | None = None
+    long_tasks: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame) -> Series:
         """Measure the symbols of `rows`. They are read again later, so pin costly input first."""
-        short, long = split_by_size(rows, "symbol")
-        return cls(None if short is None else cls.of_short(short).short, long)
-
-    @classmethod
-    def of_short(cls, rows: DataFrame) -> Series:
-        """Skip the measuring, for rows whose number per symbol is bounded by construction."""
-        # Windows cost far more per byte than Spark assumes when it merges small partitions.
-        return cls(rows.repartition(task_count(rows.sparkSession, per_core=2), "symbol"), None)
+        short, long, n_short, n_long = split_by_size(rows, "symbol")
+        if short is not None:
+            short = short.repartition(tasks_for(rows.sparkSession, n_short), "symbol")
+        return cls(short, long, tasks_for(rows.sparkSession, n_long))
 
     def rows(self) -> DataFrame:
         return union_all(self.short, None if self.long is None else self.long.drop("_segment"))
@@ -121,7 +121,7 @@ class Series:
             return formula.add_to(rows.withColumn("_segment", F.lit(0))).drop("_segment")
 
         def segmented(rows: DataFrame) -> DataFrame:
-            segments = _cut(rows, ["ts"], formula.before, formula.after)
+            segments = self._cut(rows, ["ts"], formula.before, formula.after)
             return formula.add_to(segments).where("_own").drop("_own", "_row_no")
 
         return self._each(whole, segmented)
@@ -139,7 +139,7 @@ class Series:
 
         def segmented(rows: DataFrame) -> DataFrame:
             if order or "_segment" not in rows.columns:
-                return number_by_range(rows, ["symbol"], order or ["ts"], name, total)
+                return self._number_by_range(rows, order or ["ts"], name, total)
             places = {"_slice": F.col("_segment"), "_place": F.row_number().over(_in_segment())}
             return number_slices(rows.withColumns(places), ["symbol"], name, total)
 
@@ -154,7 +154,8 @@ class Series:
         row_no = F.row_number().over(Window.partitionBy("symbol").orderBy(*order)) - 1
         single = {"_row_no": row_no, "_segment": F.lit(0), "_own": F.lit(True)}
         both = self._each(
-            lambda rows: rows.withColumns(single), lambda rows: _cut(rows, order, before, after)
+            lambda rows: rows.withColumns(single),
+            lambda rows: self._cut(rows, order, before, after),
         )
         return union_all(both.short, both.long)
 
@@ -169,7 +170,7 @@ class Series:
             return rows.withColumns(latest(Window.partitionBy("symbol").orderBy("ts"), 0))
 
         def segmented(rows: DataFrame) -> DataFrame:
-            segments = rows if "_segment" in rows.columns else _cut(rows, ["ts"])
+            segments = rows if "_segment" in rows.columns else self._cut(rows, ["ts"])
             filled = pin(segments.withColumns(latest(_in_segment(), 0)))
             ends = filled.groupBy(*SEGMENT_KEY).agg(*(F.max_by(c, "ts").alias(c) for c in columns))
             inherited = ends.withColumns(
@@ -187,29 +188,36 @@ class Series:
         return Series(
             None if self.short is None else for_short(self.short),
             None if self.long is None else for_long(self.long),
+            self.long_tasks,
+        )
+
+    def _number_by_range(
+        self, rows: DataFrame, order: Sequence[Column | str], name: str, total: str
+    ) -> DataFrame:
+        sliced = slice_by_range(rows.drop("_segment"), ["symbol", *order], self.long_tasks)
+        return number_slices(sliced, ["symbol"], name, total)
+
+    def _cut(
+        self, rows: DataFrame, order: Sequence[Column | str], before: int = 0, after: int = 0
+    ) -> DataFrame:
+        size = max(TASK_ROWS.of(rows.sparkSession) // SEGMENTS_PER_TASK_LIMIT, 1)
+        row_no = F.col("_row_no")
+        # Segments count from a hashed start, so that dealing them out in turn loads tasks evenly.
+        start = F.pmod(F.hash("symbol"), F.lit(self.long_tasks))
+
+        def segment_of(position: Column) -> Column:
+            return (start + div(position, size)).cast("int")
+
+        first = segment_of(F.greatest(row_no - after, F.lit(0)))
+        last = segment_of(F.least(row_no + before, F.col("_n_rows") - 1))
+        return (
+            self._number_by_range(rows, order, "_row_no", "_n_rows")
+            .withColumn("_segment", F.explode(F.sequence(first, last)))
+            .withColumn("_own", F.col("_segment") == segment_of(row_no))
+            .drop("_n_rows")
+            .repartitionById(self.long_tasks, "_segment")
         )
 
 
 def _in_segment() -> WindowSpec:
     return Window.partitionBy(*SEGMENT_KEY).orderBy("ts")
-
-
-def _cut(
-    rows: DataFrame, order: Sequence[Column | str], before: int = 0, after: int = 0
-) -> DataFrame:
-    spark, row_no = rows.sparkSession, F.col("_row_no")
-    size, tasks = TASK_ROWS.of(spark), task_count(spark, per_core=2)
-
-    def segment_of(position: Column) -> Column:
-        """Counted from a hashed start, so that dealing segments out in turn loads tasks evenly."""
-        return (F.pmod(F.hash("symbol"), F.lit(tasks)) + div(position, size)).cast("int")
-
-    first = segment_of(F.greatest(row_no - after, F.lit(0)))
-    last = segment_of(F.least(row_no + before, F.col("_n_rows") - 1))
-    return (
-        number_by_range(rows.drop("_segment"), ["symbol"], order, "_row_no", "_n_rows")
-        .withColumn("_segment", F.explode(F.sequence(first, last)))
-        .withColumn("_own", F.col("_segment") == segment_of(row_no))
-        .drop("_n_rows")
-        .repartitionById(tasks, "_segment")
-    )

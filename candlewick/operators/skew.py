@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,22 +23,38 @@ def union_all(*parts: DataFrame | None) -> DataFrame:
     return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
 
 
-def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame | None]:
+class SizeSplit(NamedTuple):
+    """The rows of small keys and of large keys, None for a side that is not needed, and counts."""
+
+    small: DataFrame | None
+    large: DataFrame | None
+    n_small: int
+    n_large: int
+
+
+def split_by_size(rows: DataFrame, key: str) -> SizeSplit:
     """Separate the keys that fit one task from those that must be spread over several.
 
-    Returns `(small, large)`, with None for a side that is not needed. Costs one partially
-    aggregated pass over the key column. When the large keys are too many to name in a filter,
-    all rows count as large, which is right for keys of any size.
+    Costs one partially aggregated pass over the key column. When the large keys are too many to
+    name in a filter, all rows count as large, which is right for keys of any size.
     """
-    sizes = rows.groupBy(key).count()
-    oversized = sizes.where(F.col("count") > TASK_ROWS.of(rows.sparkSession))
-    names = [row[key] for row in oversized.orderBy(key).limit(MAX_NAMED_KEYS + 1).collect()]
-    if not names:
-        return rows, None
+    oversized = F.col("count") > TASK_ROWS.of(rows.sparkSession)
+    sizes = (
+        rows.groupBy(key)
+        .count()
+        .groupBy(oversized.alias("large"), F.when(oversized, F.col(key)).alias("name"))
+        .agg(F.sum("count").alias("n"))
+    )
+    groups = sizes.orderBy("large", "name").limit(MAX_NAMED_KEYS + 2).collect()
+    names = [group.name for group in groups if group.large]
     if len(names) > MAX_NAMED_KEYS or None in names:
-        return None, rows
+        return SizeSplit(None, rows, 0, rows.count())
+    n_small, n_large = (sum(g.n for g in groups if g.large == side) for side in (False, True))
+    if not names:
+        return SizeSplit(rows, None, n_small, 0)
     is_large = F.col(key).isin(names)
-    return rows.where(~is_large | F.col(key).isNull()), rows.where(is_large)
+    small = rows.where(~is_large | F.col(key).isNull())
+    return SizeSplit(small, rows.where(is_large), n_small, n_large)
 
 
 class Lookup:
@@ -70,6 +87,13 @@ def task_count(spark: SparkSession, per_core: int) -> int:
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """A partition count for window work, which costs far more per byte than Spark assumes."""
+    limit = TASK_ROWS.of(spark)
+    keeping_cores_busy = min(2 * spark.sparkContext.defaultParallelism, n_rows * 16 // limit)
+    return max(keeping_cores_busy, n_rows // (16 * limit), 1)
+
+
 def spread_largest_first(
     rows: DataFrame, size: str, keys: Sequence[str], per_core: int
 ) -> GroupedData:
@@ -85,20 +109,18 @@ def spread_largest_first(
     return placed.repartitionById(n_partitions, "_task").groupBy("_task", *keys)
 
 
-def number_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], number: str, total: str
-) -> DataFrame:
-    """Number each key's rows from 0 and count them, without gathering a key in one task.
+def slice_by_range(rows: DataFrame, order: Sequence[Column | str], n_slices: int) -> DataFrame:
+    """Cut the sorted rows into slices of even size, however their values are spread.
 
-    A range shuffle cuts the sorted rows into slices of even size, however their values are spread.
+    Adds a rising `_slice` and a consecutive `_place` within it, for `number_slices`.
     """
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ordered = rows.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return number_slices(ordered.withColumns(places), keys, number, total)
+    return ordered.withColumns(places)
 
 
 def number_slices(rows: DataFrame, keys: Sequence[str], number: str, total: str) -> DataFrame:
-    """Turn a rising `_slice` and a consecutive `_place` within it into a number within the key.
+    """Number each key's sliced rows from 0 and count them, without gathering a key in one task.
 
     The rows are pinned, because sampled slice bounds would differ if they were computed again.
     """

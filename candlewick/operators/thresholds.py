@@ -45,19 +45,17 @@ def sweep(scored: DataFrame, keys: Sequence[str] = FOLD_KEY, fee: float = TRADIN
     nearest = F.rint(F.col("p") * 100).cast("int")
     exceeded = F.when(F.col("p") > nearest / 100, nearest).otherwise(nearest - 1)
     on_grid = F.greatest(F.least(exceeded, F.lit(highest)), F.lit(lowest - 1))
-    cell = F.expr("label * 2 + int(_exceeded >= threshold_pct)")
+    cells = (
+        f"sum(if(label = {label} AND int(_exceeded >= threshold_pct) = {predicted}, count, 0))"
+        for label, predicted in OUTCOMES.values()
+    )
     matrices = (
         labelled(scored)
         .groupBy(*keys, "label", on_grid.alias("_exceeded"))
         .count()
         .withColumn("threshold_pct", F.explode(F.sequence(F.lit(lowest), F.lit(highest))))
         .groupBy(*keys, "threshold_pct")
-        .agg(
-            *(
-                F.sum(F.when(cell == 2 * label + predicted, F.col("count")).otherwise(0)).alias(name)
-                for name, (label, predicted) in OUTCOMES.items()
-            )
-        )
+        .agg(*(F.expr(cell).alias(name) for name, cell in zip(OUTCOMES, cells)))
     )
     n_rows, n_positive, n_errors = scores.n_counted(), F.expr("fp + tp"), F.expr("fp + fn")
     imbalance = F.abs(n_positive / n_rows - 0.5) * IMBALANCE_PENALTY

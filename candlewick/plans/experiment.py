@@ -129,13 +129,15 @@ class Experiment:
             )
         )
 
-    def train(self, report_folder: str | None = None) -> TrainedSymbols:
-        """Validate every symbol walk-forward and refit it. All the fits share one Spark job.
+    def train(
+        self, folds: Sequence[int] | None = None, report_folder: str | None = None
+    ) -> TrainedSymbols:
+        """Validate every symbol on `folds`, or on all, and refit it. The fits share one Spark job.
 
         If a new `report_folder` is given, every report on the folds and the models goes there.
         """
-        models = pin(self.fit([*self.walk.folds, self.walk.refit]))
-        scored = pin(self.validate(models))
+        models = pin(self.fit([*(folds or self.walk.folds), self.walk.refit]))
+        scored = pin(self.validate(models, folds))
         if report_folder is None:
             evaluation = reports.evaluate(scored, self.settings.fee)
         else:

@@ -81,6 +81,8 @@ GAPS = f"SELECT * EXCLUDE (step_ms) FROM ({_GAPS})"
 GAP_PAGES = f"""
 SELECT symbol, min(ms) AS since_ms, max(ms) AS until_ms,
     ((until_ms - since_ms) // step_ms + 1)::INT AS n_bars
-FROM (SELECT *, epoch_ms(before_ts) + step_ms * unnest(range(1, n_missing + 1)) AS ms FROM ({_GAPS}))
+FROM (
+    SELECT *, epoch_ms(before_ts) + step_ms * unnest(range(1, n_missing + 1)) AS ms FROM ({_GAPS})
+)
 GROUP BY symbol, step_ms, floor(ms / (1000 * step_ms))
 """

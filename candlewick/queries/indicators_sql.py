@@ -79,7 +79,7 @@ def _per_bar(columns: str) -> str:
 
 
 RETURNS = _per_bar("prev_close, close_change, returns, log_returns, hl_ratio")
-MOVING_AVERAGES = _per_bar("sma_5, close_to_sma_5, sma_20, close_to_sma_20, sma_50, close_to_sma_50")
+MOVING_AVERAGES = _per_bar(", ".join(f"sma_{n}, close_to_sma_{n}" for n in (5, 20, 50)))
 RSI = _per_bar("avg_gain, avg_loss, rsi_14")
 MACD = _per_bar("ema_12, ema_26, macd, macd_signal")
 BOLLINGER_POSITION = _per_bar("sma_20, std_20, bb_position")

@@ -65,7 +65,7 @@ def new_store(spark: SparkSession) -> ModelStore:
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> TrainedSymbols:
-    """Train on the feed, publish the result and load it back."""
-    store = new_store(spark)
-    store.publish(experiment(spark, data_dir).train())
+    """Train on the feed, publish the result and load it back. The last fold sets the threshold."""
+    store, training = new_store(spark), experiment(spark, data_dir)
+    store.publish(training.train(folds=[training.walk.n_folds]))
     return store.load()

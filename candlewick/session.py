@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,17 +63,23 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it gets a temporary folder instead.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="candlewick-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
+        folder = _temporary_folder()
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _temporary_folder() -> str:
+    own_folder = tempfile.mkdtemp(prefix="candlewick-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder, for a job that was given no output folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

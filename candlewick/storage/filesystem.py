@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,9 +25,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def _listing(spark: SparkSession, folder: str) -> Iterable[JavaObject]:
+    system, location = _resolve(spark, folder)
+    return system.listStatus(location) if system.exists(location) else []
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if the folder does not exist."""
+    return [entry.getPath().getName() for entry in _listing(spark, folder)]
+
+
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The URIs of a folder's empty files, without the hidden ones that Spark would ignore."""
+    empty = (e.getPath() for e in _listing(spark, folder) if e.getLen() == 0 and e.isFile())
+    return [path.toUri().toString() for path in empty if not path.getName().startswith(("_", "."))]

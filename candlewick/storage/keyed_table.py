@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,16 +16,25 @@ from candlewick.storage import filesystem
 DELETED = "_deleted"
 VERSION = "_version"
 
-# After this many writes a table is folded into one snapshot.
-WRITES_PER_SNAPSHOT = 256
+# This many folders of one level are folded into a single one of the next.
+FOLDERS_PER_LEVEL = 8
+
+_FOLDER_NAME = re.compile(r"(\d+)-level(\d+)")
+
+
+class _Folder(NamedTuple):
+    version: int
+    level: int
+    path: str
 
 
 class KeyedTable:
     """A table in which the latest write of a key replaces all earlier rows of that key.
 
     Every write is a new numbered folder, which counts once Spark has marked it successful. A write
-    therefore takes effect wholly or not at all, and readers are never disturbed. Nothing is ever
-    removed; folders older than the newest snapshot are no longer read. One writer at a time.
+    therefore takes effect wholly or not at all, and readers are never disturbed. One writer at a
+    time. Unless `keep_history` is set, recent folders are folded together as they pile up, and the
+    columns in `summed` are then added up over the folded versions.
 
     Files are sorted by `order`, or else by the key, so that filters on it skip most of them.
     """
@@ -34,28 +45,29 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         columns: str,
+        *,
         order: Sequence[str] = (),
+        summed: Sequence[str] = (),
+        keep_history: bool = False,
     ) -> None:
         self._spark, self._path = spark, path
         self._key, self._order = list(key), list(order or key)
+        self._summed, self._keep_history = summed, keep_history
         self._schema = StructType.fromDDL(f"{columns}, {DELETED} boolean, {VERSION} int")
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """In one write, replace the keys of `rows` and delete the other keys `removed`."""
+        """In one write, replace the keys of `rows` and delete those `removed` that get no row."""
         changes = rows.withColumn(DELETED, F.lit(False))
         if removed is not None:
             deletions = removed.select(*self._key).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self.change(changes)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """In one write, upsert `rows` and delete those of `keys` that have no new row."""
-        present = rows.withColumn(DELETED, F.lit(False))
-        self.change(present.join(keys, self._key, "full").fillna({DELETED: True}))
-
     def change(self, rows: DataFrame) -> None:
         """Write rows that say in the column `DELETED` whether they replace or delete their key."""
-        self._write(rows, "changes")
+        self._write(rows, level=0)
+        if not self._keep_history:
+            self._fold_full_levels()
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the result.
@@ -63,56 +75,62 @@ class KeyedTable:
         `narrow` may keep or drop rows by their key before the versions are compared, which spares
         shuffling the rest of the table.
         """
-        return self._latest(narrow).where(~F.col(DELETED)).drop(DELETED)
+        folders = self._live_folders()
+        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
+        latest = self._latest(rows) if len(folders) > 1 else rows
+        return latest.where(~F.col(DELETED)).drop(DELETED, VERSION)
 
     def history(self) -> DataFrame:
-        """All versions since the newest snapshot, with `DELETED` and `VERSION`."""
+        """All versions that have not been folded away, with `DELETED` and `VERSION`."""
         return self._scan(self._live_folders())
 
     def is_unwritten(self) -> bool:
         return not self._live_folders()
 
-    def compact(self, after: int = WRITES_PER_SNAPSHOT, restate: Transform | None = None) -> None:
-        """If there are more than `after` writes, fold them into one snapshot.
-
-        Deleted keys keep their last row. `restate` may adjust the rows on their way.
-        """
-        if len(self._live_folders()) > after:
-            rows = restate(self._latest()) if restate else self._latest()
-            self._write(rows.repartitionByRange(*self._order), "snapshot")
-
-    def _latest(self, narrow: Transform | None = None) -> DataFrame:
-        folders = self._live_folders()
-        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
-        if len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_age", VERSION)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _live_folders(self) -> list[str]:
-        folders = []
-        for name in reversed(self._folder_names()):
-            if filesystem.exists(self._spark, f"{self._path}/{name}/_SUCCESS"):
-                folders.append(f"{self._path}/{name}")
-                if name.endswith("snapshot"):
-                    break
-        return folders
-
-    def _folder_names(self) -> list[str]:
-        names = filesystem.child_names(self._spark, self._path)
-        return [name for name in names if name[0].isdigit()]
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        names = self._folder_names()
-        version = int(names[-1].split("-")[0]) + 1 if names else 0
+    def obsolete_folders(self) -> list[str]:
+        """Folded and abandoned folders. They may be removed once no earlier read is running."""
+        live = self._live_folders()
+        return [old.path for old in self._folders() if live and old < live[0] and old not in live]
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _fold_full_levels(self) -> None:
+        totals = {name: F.sum(name).over(Window.partitionBy(*self._key)) for name in self._summed}
+        while True:
+            live = self._live_folders()
+            recent = [folder for folder in live if folder.level == live[0].level]
+            if len(recent) < FOLDERS_PER_LEVEL:
+                return
+            folded = self._latest(self._scan(recent).withColumns(totals))
+            self._write(folded.repartitionByRange(*self._order), live[0].level + 1)
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+
+    def _folders(self) -> list[_Folder]:
+        """Every folder, the newest first."""
+        names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self._spark, self._path))
+        folders = (_Folder(int(n[1]), int(n[2]), f"{self._path}/{n[0]}") for n in names if n)
+        return sorted(folders, reverse=True)
+
+    def _live_folders(self) -> list[_Folder]:
+        """A finished folder stands for all earlier ones of lower levels."""
+        live: list[_Folder] = []
+        for folder in self._folders():
+            is_folded = live and folder.level < live[-1].level
+            if not is_folded and filesystem.exists(self._spark, f"{folder.path}/_SUCCESS"):
+                live.append(folder)
+        return live
+
+    def _write(self, rows: DataFrame, level: int) -> None:
+        version = max((folder.version + 1 for folder in self._folders()), default=0)
         columns = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema)
         (
             rows.withColumn(VERSION, F.lit(version))
             .selectExpr(*columns)
             .sortWithinPartitions(*self._order)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._path}/{version:010d}-{kind}")
+            .parquet(f"{self._path}/{version:010d}-level{level}")
         )

@@ -31,7 +31,8 @@ class OutputTable:
     """One kind of output. Saving replaces the symbols that are saved and leaves the others."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
-        self._table = KeyedTable(spark, path, ["symbol"], f"symbol string, {columns}, run string")
+        columns = f"symbol string, {columns}, run string"
+        self._table = KeyedTable(spark, path, ["symbol"], columns, keep_history=True)
 
     def save(self, rows: DataFrame, run: str | None = None) -> None:
         self._table.upsert(rows.withColumn("run", F.lit(run or uuid.uuid4().hex)))

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.schema import BAR_VALUES, doubles
 from candlewick.sources.csv_exports import CsvScan, load_files
-from candlewick.sources.folders import as_path, empty_files, file_names
+from candlewick.sources.folders import as_path, file_names
+from candlewick.storage import filesystem
 from candlewick.storage.keyed_table import KeyedTable
 from candlewick.streaming.feeds import landed_files
 from candlewick.streaming.jobs import follow
@@ -35,11 +36,10 @@ class CsvLanding:
         # The stream carries at most `files_per_batch` names; a batch scan then splits the files.
         # Spark repeats names when one of them looks like a glob pattern.
         uris = sorted({row.uri for row in arrivals.collect()})
-        unlisted = empty_files(self.spark, self.folder).join(
-            self.ledger.read(), "file_name", "left_anti"
-        )
+        # Scans never show an empty file, so those are looked up in the folder.
+        empty = file_names(self.spark, filesystem.empty_files(self.spark, self.folder))
+        unlisted = empty.join(self.ledger.read(), "file_name", "left_anti")
         scan = CsvScan.of(self.spark, [as_path(uri) for uri in uris])
         loaded = load_files(scan, file_names(self.spark, uris).unionByName(unlisted))
-        for table, rows in ((self.bars, loaded.bars), (self.ledger, loaded.ledger)):
-            table.upsert(rows)
-            table.compact()
+        self.bars.upsert(loaded.bars())
+        self.ledger.upsert(loaded.ledger)

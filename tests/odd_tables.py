@@ -46,7 +46,8 @@ def write_tables(folder, **rows):
     """Write all input tables to `folder`; those not given are empty."""
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def write_odd_tables(folder):
@@ -76,7 +77,8 @@ def raw_bars():
     add("HALT/USD", hours, random_bars(80, 5, 5.0) + [flat] * 900 + random_bars(60, 6, 5.0))
     add("FLAT/USD", hours, [flat] * 70)
     add(FUTURE, hours, [(1e4 + i, 1e4 + i + 2, 1e4 + i - 1, 1e4 + i + 1, 3.0) for i in range(570)])
-    add("TICK/USD", [START + timedelta(microseconds=700 * i) for i in range(450)], random_bars(450, 7))
+    ticks = [START + timedelta(microseconds=700 * i) for i in range(450)]
+    add("TICK/USD", ticks, random_bars(450, 7))
     add(" ", [hour(-500_000)], [(2.0, 1.0, 3.0, 2.0, 1.0)])
     add("", hours, random_bars(3, 8))
     add("DEAD/USD", hours, [(1.0, 1.0, 1.0, 1.0, 0.0)] * 5)

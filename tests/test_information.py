@@ -52,6 +52,7 @@ def frame():
             "telling": rng.normal(labels * 2.0),
             "separating": rng.random(n) + labels * 5,
             "idle": rng.normal(size=n) * 1e-6,
+            "huge": rng.uniform(-1, 1, n) * (0.7 + labels) * 1e308,
             "ticks": rng.poisson(2 + 3 * labels) * 0.01,
             "constant": np.zeros(n),
         }
@@ -59,7 +60,7 @@ def frame():
     return pd.concat(groups)
 
 
-FEATURES = ["telling", "separating", "idle", "ticks", "constant"]
+FEATURES = ["telling", "separating", "idle", "huge", "ticks", "constant"]
 
 
 def test_digamma_matches_harmonic_numbers():
@@ -71,8 +72,8 @@ def test_scores_match_the_definition(spark, frame):
     scores, rng = scores_of(spark, frame, FEATURES), np.random.default_rng(1)
     for symbol, rows in frame.groupby("symbol"):
         labels = rows["label"].to_numpy()
-        for feature in ("telling", "separating", "idle"):
-            expected = brute_force(rows[feature].to_numpy(), labels)
+        for feature in ("telling", "separating", "idle", "huge"):
+            expected = brute_force(rows[feature].to_numpy() / 4, labels)
             assert scores[symbol, feature] == pytest.approx(expected, abs=1e-9)
         for feature in ("ticks", "constant"):
             noisy = rows[feature].to_numpy() + 1e-12 * rng.normal(size=len(rows))
@@ -82,7 +83,7 @@ def test_scores_match_the_definition(spark, frame):
             )
 
 
-@pytest.mark.parametrize("task_rows", [15, 55, 280])
+@pytest.mark.parametrize("task_rows", [15, 48, 280])
 def test_sliced_groups_score_like_whole_ones(spark, frame, task_rows):
     whole = scores_of(spark, frame, FEATURES)
     with size_limits(spark, task_rows=task_rows):

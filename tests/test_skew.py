@@ -10,6 +10,7 @@ from candlewick.operators import skew
 from candlewick.operators.cleaning import clean_series
 from candlewick.operators.features import training_rows
 from candlewick.operators.series import Series
+from candlewick.schema import BAR_VALUES
 from tests.helpers import assert_same_rows, configured, plan_of, size_limits
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -22,7 +23,7 @@ def skewed(spark):
         "id AS seq",
         "if(id % 3 = 0, 'HOT', 'S' || id % 200) AS symbol",
         "timestamp_micros(id) AS ts",
-        *(f"2 + rand({i}) AS {name}" for i, name in enumerate("open high low close volume".split())),
+        *(f"2 + rand({i}) AS {name}" for i, name in enumerate(BAR_VALUES)),
     )
 
 
@@ -32,19 +33,19 @@ def most_hot_rows_in_a_task(rows):
 
 
 def test_keys_are_split_by_size(spark, skewed, monkeypatch):
-    assert skew.split_by_size(skewed, "symbol") == (skewed, None)
+    assert skew.split_by_size(skewed, "symbol") == (skewed, None, 30_000, 0)
     with size_limits(spark, task_rows=9_999):
-        small, large = skew.split_by_size(skewed, "symbol")
-        assert (small.count(), large.count()) == (20_000, 10_000)
+        small, large, *counts = skew.split_by_size(skewed, "symbol")
+        assert [small.count(), large.count()] == counts == [20_000, 10_000]
         monkeypatch.setattr(skew, "MAX_NAMED_KEYS", 0)
-        assert skew.split_by_size(skewed, "symbol") == (None, skewed)
+        assert skew.split_by_size(skewed, "symbol") == (None, skewed, 0, 30_000)
 
 
 def test_a_hot_symbol_is_windowed_in_even_segments(spark, skewed):
     whole = training_rows(clean_series(skewed)).rows()
     with size_limits(spark, task_rows=1_000):
         segmented = training_rows(clean_series(skewed)).rows()
-    assert most_hot_rows_in_a_task(segmented) == 1_000
+    assert most_hot_rows_in_a_task(segmented) <= 1_000
     assert_same_rows(segmented, whole)
 
 
@@ -54,7 +55,7 @@ def test_short_symbols_may_take_the_long_route_too(spark, skewed):
 
     rows = skewed.selectExpr("symbol", "ts", "if(seq % 7001 = 5, close, null) AS rare")
     with size_limits(spark, task_rows=500):
-        assert_same_rows(steps(Series(None, rows)), steps(Series(rows, None)))
+        assert_same_rows(steps(Series(None, rows, long_tasks=8)), steps(Series(rows)))
 
 
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed):

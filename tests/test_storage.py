@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from candlewick.operators.cleaning import clean
 from candlewick.operators.skew import union_all
-from candlewick.storage import days
+from candlewick.storage import days, keyed_table
 from candlewick.storage.bar_store import BarStore
 from candlewick.storage.exports import export_by_symbol, read_symbol
 from candlewick.storage.keyed_table import KeyedTable
@@ -31,7 +31,7 @@ def test_a_write_replaces_all_rows_of_its_own_keys_only(table, frame):
     table.upsert(frame(("a", 1), ("a", 2), ("b", 3), ("c", 4), ("d", 5)))
     earlier = table.read()
     table.upsert(frame(("a", 6)), removed=frame(("c", 0)))
-    table.replace(frame(("d", 0), ("e", 0)).select("key"), frame(("e", 7)))
+    table.upsert(frame(("e", 7)), removed=frame(("d", 0), ("e", 0)))
     assert sorted(table.read().collect()) == [("a", 6), ("b", 3), ("e", 7)]
     assert earlier.count() == 5
 
@@ -46,13 +46,15 @@ def test_an_unfinished_write_is_not_seen(table, frame, tmp_path):
     assert sorted(table.read().collect()) == [("a", 1), ("c", 4)]
 
 
-def test_a_snapshot_replaces_the_earlier_writes(table, frame):
-    for value in range(3):
-        table.upsert(frame(("a", value), (f"k{value}", value)), removed=frame((f"k{value - 1}", 0)))
-    table.compact(after=2)
-    assert all("snapshot" in name for name in table.read().inputFiles())
-    table.upsert(frame(("b", 9)))
-    assert sorted(table.read().collect()) == [("a", 2), ("b", 9), ("k2", 2)]
+def test_folding_keeps_the_rows_and_few_folders(table, frame, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_LEVEL", 2)
+    for value in range(7):
+        table.upsert(frame(("a", value), (f"k{value}", value)), removed=frame((f"k{value - 4}", 0)))
+    assert sorted(table.read().collect()) == [("a", 6), *((f"k{i}", i) for i in range(3, 7))]
+    read = {name.split("/")[-2] for name in table.read().inputFiles()}
+    assert sorted(name.split("-")[1] for name in read) == ["level0", "level1", "level2"]
+    obsolete = {path.split("/")[-1] for path in table.obsolete_folders()}
+    assert len(obsolete) == 8 and not obsolete & read
 
 
 BATCHES = (
@@ -63,14 +65,12 @@ BATCHES = (
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2], ids=str)
-def test_merges_can_be_reordered_repeated_and_compacted(spark, tmp_path, order):
+def test_merges_can_be_reordered_repeated_and_folded(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_LEVEL", 2)
     store = BarStore(spark, str(tmp_path))
     first, second, third = (feed_frame(spark, *BATCHES[i]) for i in order)
-    store.merge(first)
-    store.merge(second)
-    store.compact(after=1)
-    store.merge(third)
-    store.merge(first)
+    for batch in (first, first, first, first, second, third, first):
+        store.merge(batch)
     assert_same_rows(store.read().drop("seq"), clean(union_all(first, second, third)))
     assert sorted(store.daily_counts().collect()) == [
         ("A", hour(0).date(), 1),

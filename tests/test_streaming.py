@@ -1,5 +1,7 @@
 """Stored tables under corrections, stops and restarts."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -53,7 +55,8 @@ def test_a_refresh_rewrites_only_the_bars_after_a_change(spark, tmp_path):
     for batch in (first, second, second):
         stored.apply(batch)
     table = stored.table.read()
-    assert_same_rows(table.drop("refreshed"), feature_rows(clean_series(first.union(second))).rows())
+    from_scratch = feature_rows(clean_series(first.union(second))).rows()
+    assert_same_rows(table.drop("refreshed"), from_scratch)
     assert table.where("refreshed").count() == 20
     assert stored.table.history().count() == 2_501 + 2 * 21
 
@@ -87,9 +90,10 @@ def test_a_restarted_landing_loads_only_new_files(spark, tmp_path):
         {"empty.csv": ""},
         {"c.csv": HEADER + "1,3,3,3,3,3\n"},
     ]
-    for files in deliveries:
+    for years_old, files in enumerate(deliveries):
         for name, body in files.items():
             (folder / name).write_text(body)
+            os.utime(folder / name, (0, hour(-8_760 * years_old).timestamp()))
         landing = CsvLanding(spark, str(folder), str(tmp_path / "out"))
         landing.start().awaitTermination()
         assert landing.ledger.read().where(F.col("file_name").isin(*files)).count() == len(files)

@@ -31,7 +31,8 @@ SERIES = {"A": random_bars(400, 1), "B": random_bars(300, 2), "short": random_ba
 
 
 def train(spark, run, **series):
-    return records(run.from_bars(request_symbols(spark, series), bar_frame(spark, **series)), "symbol")
+    report = run.from_bars(request_symbols(spark, series), bar_frame(spark, **series))
+    return records(report, "symbol")
 
 
 def saved_trees(store):

@@ -95,7 +95,8 @@ def test_forest_nodes_take_the_best_allowed_cut(data, spec):
                 seen = inputs[feature, held]
                 drawn = [seen.min() + share * (seen.max() - seen.min())]
                 for cut in drawn if spec is EXTRA else outline.edges[feature]:
-                    gains.append(gain_of(labels, weight, held, held & (inputs[feature] <= cut), spec))
+                    below = held & (inputs[feature] <= cut)
+                    gains.append(gain_of(labels, weight, held, below, spec))
             assert_best_split(spec, node, held, left, gains, labels, weight)
             if left is None:
                 share = np.average(labels[held], weights=weight[held])
