@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cached_property
 
 import numpy as np
 
@@ -26,14 +27,20 @@ class StageRows:
     """A shard's rows under the stage being grown: their errors and the nodes they have reached."""
 
     def __init__(self, shard: Shard) -> None:
-        n_features, n_rows = shard.inputs.shape
-        feature_cells = (shard.labels[:, None] * n_features + np.arange(n_features)) * N_BINS
         self.shard = shard
-        self.cells = np.ascontiguousarray(feature_cells + shard.inputs.T, np.uint32)
-        self.index = np.arange(n_rows)
-        self.margins = np.zeros(n_rows) + shard.margins
+        self.index = np.arange(len(shard.labels))
+        self.margins = np.zeros(len(shard.labels)) + shard.margins
         self.stage: int | None = None
 
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """Where each row (axis 0) counts for each feature in a (label, feature, bin) histogram."""
+        n_features = len(self.shard.inputs)
+        first_cells = np.arange(2 * n_features, dtype=np.uint32).reshape(2, -1) * N_BINS
+        cells = first_cells.take(self.shard.labels, axis=0)
+        cells += np.ascontiguousarray(self.shard.inputs.T)
+        return cells
+
     def follow(self, spec: GradientBoosting, trees: np.ndarray, stage: int, depth: int) -> None:
         if self.stage != stage:
             if self.stage is not None:

@@ -58,30 +58,47 @@ def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = ENSEMBLE) -> DataFr
 
 
 def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    def fit_part(group: pa.Table) -> pa.Table:
-        symbol, fold, n_train, part, n_parts = (
-            group[name][0].as_py() for name in (*FOLD_KEY, "n_train", "part", "n_parts")
-        )
-        shards = unpack_shards(group)
+    def fit_share(group: pa.Table) -> pa.Table:
+        (share,) = group.drop_columns("rows").slice(0, 1).to_pylist()
+        n_train, shards = share["n_train"], unpack_shards(group)
         outline = FitOutline.of([shard.outline(n_train) for shard in shards])
         pieces = []
         for spec in specs:
-            if learners := make_learners(spec, outline, n_train, part, n_parts):
+            if not share["boosters" if isinstance(spec, GradientBoosting) else "forests"]:
+                continue
+            if learners := make_learners(spec, outline, n_train, share["part"], share["n_parts"]):
                 prepared = [learners[0].prepare(shard) for shard in shards]
                 trees = np.concatenate([grow(learner, prepared) for learner in learners])
-                place = {"symbol": symbol, "fold": fold, "first_tree": learners[0].first_tree}
+                place = share | {"first_tree": learners[0].first_tree}
                 pieces.append(place | encode_trees(spec.name, trees))
         return pa.Table.from_pylist(pieces, PIECES)
 
-    most_parts = 1 if all(isinstance(spec, GradientBoosting) for spec in specs) else MAX_PARTS
-    n_parts = F.least(ceil_div(F.col("n_train"), ROWS_PER_PART), F.lit(most_parts))
-    copies = (
-        pack_rows(rows, [*FOLD_KEY, "n_train"])
-        .withColumn("n_parts", n_parts)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    )
+    copies = _deal_out(pack_rows(rows, [*FOLD_KEY, "n_train"]), specs)
     groups = spread_largest_first(copies, "n_train", [*FOLD_KEY, "part"], per_core=3)
-    return groups.applyInArrow(fit_part, from_arrow_schema(PIECES))
+    return groups.applyInArrow(fit_share, from_arrow_schema(PIECES))
+
+
+def _deal_out(packed: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """A copy of a fit's rows for each `part`, which grows `forests`, `boosters` or both.
+
+    A small fit has a single part. Otherwise `n_parts` parts share the forests' trees, and the
+    boosters, which cannot be shared, get one more part to themselves.
+    """
+    is_booster = [isinstance(spec, GradientBoosting) for spec in specs]
+    part, n_parts = F.col("part"), F.col("n_parts")
+    booster_part = F.when(n_parts > 1, n_parts).otherwise(0)
+    wanted_parts = ceil_div(F.col("n_train"), ROWS_PER_PART)
+    return (
+        packed.withColumn("n_parts", F.least(wanted_parts, F.lit(MAX_PARTS)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), booster_part)))
+        .withColumns(
+            {
+                "forests": (part < n_parts) & F.lit(not all(is_booster)),
+                "boosters": (part == booster_part) & F.lit(any(is_booster)),
+            }
+        )
+        .where("forests OR boosters")
+    )
 
 
 def grow(learner: Learner, shards: Sequence[Shard]) -> np.ndarray:

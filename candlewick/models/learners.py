@@ -14,14 +14,21 @@ PAIRS_PER_LEARNER = 1 << 18
 def make_learners(
     spec: ModelSpec, outline: FitOutline, rows_held: int, part: int = 0, n_parts: int = 1
 ) -> list[Learner]:
-    """The learners for one of `n_parts` shares of a model, in a task that holds `rows_held` rows.
+    """The learners of a model, for a task that works on `rows_held` rows at a time.
 
-    A forest's trees are independent and are dealt out evenly. A booster's depend on each other, so
-    part 0 has them all.
+    A forest's trees are independent, so the learners may cover just one of `n_parts` even shares.
+    A booster's trees depend on each other and always have a single learner.
     """
     if isinstance(spec, GradientBoosting):
-        return [BoostingLearner(spec, outline)] if part == 0 else []
+        return [BoostingLearner(spec, outline)]
     learner = RandomForestLearner if isinstance(spec, RandomForest) else ExtraTreesLearner
     share = range(spec.n_trees * part // n_parts, spec.n_trees * (part + 1) // n_parts)
     step = max(PAIRS_PER_LEARNER // rows_held, 1)
     return [learner(spec, outline, share[i : i + step]) for i in range(0, len(share), step)]
+
+
+def passes_needed(spec: ModelSpec) -> int:
+    """The number of passes over the rows after which every learner of `spec` has finished."""
+    if isinstance(spec, GradientBoosting):
+        return spec.n_trees * (spec.max_depth + 1)
+    return spec.max_depth if isinstance(spec, RandomForest) else 2 * spec.max_depth

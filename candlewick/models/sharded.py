@@ -1,51 +1,69 @@
 """Growing trees on fits that are too large for one task.
 
-The rows are packed into blocks that stay on the executors. The learners are rows of a second, small
-table. Each pass joins the learners to their blocks, measures there, merges the summaries in a tree
-of shuffles and lets every learner take one step. All large fits advance in the same passes, so the
-number of Spark jobs depends on the depth of the model and not on the data.
+The rows are packed into blocks that stay cached on the executors. The learners are rows of a second,
+small table. In each pass the learners travel to the blocks of their fit and measure them, the
+summaries are merged in a tree of shuffles, and every learner takes one step. All large fits advance
+in the same passes, so the number of Spark jobs depends on the model and not on the data, and nothing
+passes through the Spark driver. Blocks and learners are checkpointed as they go, so a lost executor
+costs a few passes at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import batched, chain
 from typing import Any
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.cloudpickle import dumps, loads
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from candlewick.functions.arithmetic import div
-from candlewick.models.learners import make_learners
+from candlewick.models.learners import make_learners, passes_needed
 from candlewick.models.specs import ModelSpec
 from candlewick.models.splits import SHARD_ROWS, FitOutline, Learner
 from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
-from candlewick.operators.skew import task_count, union_all
+from candlewick.operators.skew import union_all
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS, pin
 
+log = logging.getLogger(__name__)
+
 # A block holds this fraction of the rows that a task may hold.
 BLOCKS_PER_TASK_LIMIT = 8
 
 # How many summaries one task merges.
 MERGE_FAN_IN = 32
 
+# The learners are checkpointed after this many passes.
+PASSES_PER_CHECKPOINT = 4
+
 # After this many passes a booster's finished trees are folded into its blocks.
-PASSES_PER_REFRESH = 60
+PASSES_PER_REFRESH = 48
+
+_FIT = {"symbol": pa.string(), "fold": pa.int32(), "n_blocks": pa.int64()}
+_OUTLINES = pa.schema(_FIT | {"outline": pa.binary()})
+_BLOCKS = pa.schema(_FIT | {"block": pa.int64(), "shards": pa.binary()})
+_LEARNERS = pa.schema(_FIT | {"learner": pa.binary(), "finished": pa.bool_()})
+_SUMMARIES = pa.schema(
+    _FIT
+    | {
+        "first_tree": pa.int32(),
+        "block": pa.int64(),
+        "summary": pa.binary(),
+        "learner": pa.binary(),
+    }
+)
 
 _BLOCK_KEY = [*FOLD_KEY, "block"]
-_LEARNER_KEY = [*FOLD_KEY, "n_blocks", "first_tree"]
-_BLOCKS = "symbol string, fold int, block bigint, shards binary"
-_LEARNERS = "symbol string, fold int, n_blocks bigint, first_tree int, learner binary"
-_STATES = f"{_LEARNERS}, finished boolean"
-_SUMMARIES = f"{_LEARNERS}, block bigint, summary binary"
+_LEARNER_KEY = [*FOLD_KEY, "first_tree"]
 
 Record = dict[str, Any]
 
@@ -57,128 +75,161 @@ def fit(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     blocks = pin(
         pack_rows(placed, [*_BLOCK_KEY, "n_train"])
         .groupBy(*_BLOCK_KEY)
-        .applyInArrow(_assemble, f"{_BLOCKS}, outline binary")
+        .applyInArrow(
+            _assemble_block, "symbol string, fold int, block bigint, shards binary, outline binary"
+        )
     )
-    return union_all(*(_grow(blocks, spec) for spec in specs))
-
-
-def _assemble(group: pa.Table) -> pa.Table:
+    outlines = pin(_reduce_records(blocks.drop("shards").groupBy(*FOLD_KEY), _outline, _OUTLINES))
+    layout = _Layout(*outlines.agg(F.sum("n_blocks"), F.max("n_blocks")).first())
+    log.info("Fits too large for a task are spread over %d blocks", layout.n_blocks)
+    return union_all(*(_grow(spec, blocks, outlines, layout) for spec in specs))
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Where the blocks lie: about one per task. `widest` is the most blocks that any fit has."""
+
+    n_blocks: int
+    widest: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Deal out each fit's blocks in turn, from a hashed first task."""
+        task = F.pmod(F.hash(*FOLD_KEY) + F.col("block"), F.lit(self.n_blocks)).cast("int")
+        return rows.withColumn("task", task).repartitionById(self.n_blocks, "task")
+
+    @contextmanager
+    def cached(self, blocks: DataFrame) -> Iterator[DataFrame]:
+        """Keep the blocks in place, so that a pass moves only learners and summaries."""
+        placed = self.place(blocks).persist()
+        try:
+            placed.count()
+            yield placed
+        finally:
+            placed.unpersist()
+
+    def visits(self, placed: DataFrame, learners: DataFrame) -> DataFrame:
+        """Each placed block with its fit's `learners`. A finished one goes to block 0 only."""
+        last_block = F.when(F.col("finished"), 0).otherwise(F.col("n_blocks") - 1)
+        copies = learners.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+        key = ["task", *_BLOCK_KEY]
+        visitors = (
+            self.place(copies)
+            .groupBy(*key, "n_blocks")
+            .agg(F.collect_list("learner").alias("learners"))
+        )
+        return placed.select(*key, "shards").join(visitors.hint("shuffle_hash"), key)
+
+
+def _grow(spec: ModelSpec, blocks: DataFrame, outlines: DataFrame, layout: _Layout) -> DataFrame:
+    def start(outline: Record) -> Iterator[Record]:
+        for learner in make_learners(spec, loads(outline["outline"]), SHARD_ROWS):
+            yield outline | _stored(learner)
+
+    def finish(stored: Record) -> Iterator[Record]:
+        learner: Learner = loads(stored["learner"])
+        trees = encode_trees(spec.name, learner.result())
+        yield stored | trees | {"first_tree": learner.first_tree}
+
+    learners, n_passes = pin(_map_records(outlines, start, _LEARNERS)), passes_needed(spec)
+    for until_refresh in batched(range(n_passes), PASSES_PER_REFRESH):
+        log.info("Growing %s: %d of %d passes done", spec.name, until_refresh[0], n_passes)
+        visits = layout.visits(layout.place(blocks), learners)
+        blocks = pin(_map_records(visits, _prepare, _BLOCKS))
+        with layout.cached(blocks) as placed:
+            for until_checkpoint in batched(until_refresh, PASSES_PER_CHECKPOINT):
+                for _ in until_checkpoint:
+                    learners = _one_pass(placed, learners, layout)
+                learners = pin(learners)
+    return _map_records(learners, finish, PIECES)
+
+
+def _one_pass(placed: DataFrame, learners: DataFrame, layout: _Layout) -> DataFrame:
+    summaries = _map_records(layout.visits(placed, learners), _measure, _SUMMARIES)
+    unmerged = layout.widest
+    while unmerged > MERGE_FAN_IN:
+        unmerged = -(-unmerged // MERGE_FAN_IN)
+        neighbours = summaries.withColumn("block", div(F.col("block"), MERGE_FAN_IN))
+        summaries = _reduce_records(neighbours.groupBy(*_LEARNER_KEY, "block"), _merge, _SUMMARIES)
+    return _reduce_records(summaries.groupBy(*_LEARNER_KEY), _learn, _LEARNERS)
+
+
+def _assemble_block(group: pa.Table) -> pa.Table:
     shards = unpack_shards(group)
     outline = [shard.outline(group["n_train"][0].as_py()) for shard in shards]
     key = {name: group[name].slice(0, 1) for name in _BLOCK_KEY}
     return pa.table({**key, "shards": [dumps(shards)], "outline": [dumps(outline)]})
 
 
-def _grow(blocks: DataFrame, spec: ModelSpec) -> DataFrame:
-    def start(group: pd.DataFrame) -> pd.DataFrame:
-        outline = FitOutline.of(list(chain.from_iterable(map(loads, group["outline"]))))
-        place = {**group.iloc[0], "n_blocks": len(group)}
-        return pd.DataFrame(_state(place, new) for new in make_learners(spec, outline, SHARD_ROWS))
-
-    def finish(state: Record) -> Record:
-        return state | encode_trees(spec.name, loads(state["learner"]).result())
-
-    states = pin(blocks.drop("shards").groupBy(*FOLD_KEY).applyInPandas(start, _STATES))
-    blocks, done = blocks.drop("outline"), []
-    widest = _set_aside_finished(states, done)
-    while widest:
-        blocks = pin(_prepare(blocks, states.where(~F.col("finished"))))
-        with _kept_in_place(blocks) as placed:
-            for _ in range(PASSES_PER_REFRESH):
-                states = pin(_one_pass(placed, states.where(~F.col("finished")), widest))
-                widest = _set_aside_finished(states, done)
-                if not widest:
-                    break
-    return _map_records(union_all(*done), finish, from_arrow_schema(PIECES))
-
-
-def _set_aside_finished(states: DataFrame, done: list[DataFrame]) -> int | None:
-    """Add the finished learners to `done`; return the most blocks that any other one has."""
-    busy_blocks = F.when(~F.col("finished"), F.col("n_blocks"))
-    some_finished, widest = states.agg(F.bool_or("finished"), F.max(busy_blocks)).first()
-    if some_finished:
-        done.append(states.where("finished"))
-    return widest
-
-
-@contextmanager
-def _kept_in_place(blocks: DataFrame) -> Iterator[DataFrame]:
-    """Cache the blocks partitioned by their key, so that joins move only the learners."""
-    placed = blocks.repartition(task_count(blocks.sparkSession, 1), *_BLOCK_KEY).persist()
-    try:
-        placed.count()
-        yield placed
-    finally:
-        placed.unpersist()
-
-
-def _meet(blocks: DataFrame, states: DataFrame) -> DataFrame:
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    return blocks.join(states.withColumn("block", every_block).hint("shuffle_hash"), _BLOCK_KEY)
-
-
-def _prepare(blocks: DataFrame, states: DataFrame) -> DataFrame:
-    def prepare(meeting: Record) -> Record:
-        learner = loads(meeting["learner"])
-        return meeting | {"shards": dumps([learner.prepare(s) for s in loads(meeting["shards"])])}
-
-    return _map_records(_meet(blocks, states.dropDuplicates(list(FOLD_KEY))), prepare, _BLOCKS)
-
-
-def _one_pass(blocks: DataFrame, states: DataFrame, widest: int) -> DataFrame:
-    summaries = _map_records(_meet(blocks, states), _measure, _SUMMARIES)
-    while widest > MERGE_FAN_IN:
-        widest = -(-widest // MERGE_FAN_IN)
-        summaries = (
-            summaries.withColumn("block", div(F.col("block"), MERGE_FAN_IN))
-            .groupBy(*_LEARNER_KEY, "block")
-            .applyInPandas(_merge, _SUMMARIES)
-        )
-    return summaries.groupBy(*_LEARNER_KEY).applyInPandas(_learn, _STATES)
+def _outline(blocks: list[Record]) -> Record:
+    parts = list(chain.from_iterable(loads(block["outline"]) for block in blocks))
+    return blocks[0] | {"n_blocks": len(blocks), "outline": dumps(FitOutline.of(parts))}
 
 
-def _measure(meeting: Record) -> Record:
-    """Block 0 passes the learner on with its summary, which saves joining it back later."""
-    learner: Learner = loads(meeting["learner"])
-    parts = (learner.measure(learner.visit(shard)) for shard in loads(meeting["shards"]))
-    return meeting | {
-        "summary": dumps((learner.merge, reduce(learner.merge, parts))),
-        "learner": meeting["learner"] if meeting["block"] == 0 else None,
-    }
+def _prepare(visit: Record) -> Iterator[Record]:
+    learner: Learner = loads(visit["learners"][0])
+    yield visit | {"shards": dumps([learner.prepare(shard) for shard in loads(visit["shards"])])}
 
 
-def _merge(group: pd.DataFrame) -> pd.DataFrame:
-    (merge, *_), parts = zip(*map(loads, group["summary"]))
-    learner = next(iter(group["learner"].dropna()), None)
-    return group.head(1).assign(summary=[dumps((merge, reduce(merge, parts)))], learner=[learner])
+def _measure(visit: Record) -> Iterator[Record]:
+    """Block 0 passes each learner on with its summary, which saves joining it back later."""
+    shards = loads(visit["shards"])
+    for stored in visit["learners"]:
+        learner: Learner = loads(stored)
+        result = {"first_tree": learner.first_tree, "learner": None if visit["block"] else stored}
+        if not learner.finished:
+            parts = (learner.measure(learner.visit(shard)) for shard in shards)
+            result["summary"] = _pack_summary(learner.merge, reduce(learner.merge, parts))
+        yield visit | result
 
 
-def _learn(group: pd.DataFrame) -> pd.DataFrame:
-    merged = _merge(group).iloc[0]
-    learner: Learner = loads(merged["learner"])
-    _, summary = loads(merged["summary"])
-    learner.learn(summary)
-    return pd.DataFrame([_state(dict(merged), learner)])
+def _merge(summaries: list[Record]) -> Record:
+    carrier = max(summaries, key=lambda row: row["learner"] is not None)
+    if len(summaries) == 1:
+        return carrier
+    return carrier | {"summary": _pack_summary(*_merged_summary(summaries))}
 
 
-def _state(place: Record, learner: Learner) -> Record:
-    return {name: place[name] for name in (*FOLD_KEY, "n_blocks")} | {
-        "first_tree": learner.first_tree,
-        "learner": dumps(learner),
-        "finished": learner.finished,
-    }
+def _learn(summaries: list[Record]) -> Record:
+    (learner,) = (loads(row["learner"]) for row in summaries if row["learner"])
+    if not learner.finished:
+        _, summary = _merged_summary(summaries)
+        learner.learn(summary)
+    return summaries[0] | _stored(learner)
+
+
+def _stored(learner: Learner) -> Record:
+    return {"learner": dumps(learner), "finished": learner.finished}
+
+
+def _pack_summary(merge: np.ufunc, summary: np.ndarray) -> bytes:
+    """Summaries that add up hold whole numbers, which travel in the smallest type that fits."""
+    if merge is np.add:
+        summary = summary.astype(np.min_scalar_type(int(summary.max())))
+    return dumps((merge, summary))
+
+
+def _merged_summary(summaries: list[Record]) -> tuple[np.ufunc, np.ndarray]:
+    (merge, *_), (first, *others) = zip(*(loads(row["summary"]) for row in summaries))
+    return merge, reduce(merge, others, first.astype(np.float64))
 
 
 def _map_records(
-    rows: DataFrame, step: Callable[[Record], Record], schema: StructType | str
+    rows: DataFrame, step: Callable[[Record], Iterable[Record]], schema: pa.Schema
 ) -> DataFrame:
-    """Apply `step` to rows that each hold a large piece of work, one row in memory at a time."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = schema.names
+    """Apply `step` to rows that each hold a large piece of work. Surplus fields are dropped."""
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for record in batch.to_dict("records"):
-                yield pd.DataFrame([step(record)], columns=names)
+            for result in chain.from_iterable(map(step, batch.to_pylist())):
+                yield pa.RecordBatch.from_pylist([result], schema)
+
+    return rows.mapInArrow(apply, from_arrow_schema(schema))
+
+
+def _reduce_records(
+    groups: GroupedData, step: Callable[[list[Record]], Record], schema: pa.Schema
+) -> DataFrame:
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([step(group.to_pylist())], schema)
 
-    return rows.mapInPandas(apply, schema)
+    return groups.applyInArrow(apply, from_arrow_schema(schema))

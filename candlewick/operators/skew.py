@@ -15,7 +15,7 @@ from candlewick.session import BROADCAST_ROWS, TASK_ROWS, pin
 MAX_NAMED_KEYS = 1_000
 JOIN_SALTS = 32
 MEDIAN_BUCKETS = 4_096
-SIZE_CLASS_BOUNDS = (12_000, 3_000)
+SIZE_CLASS_BOUNDS = (200_000, 12_000, 3_000)
 
 
 def union_all(*parts: DataFrame | None) -> DataFrame:
@@ -99,8 +99,8 @@ def spread_largest_first(
 ) -> GroupedData:
     """Group rows, whose group's row count is in the column `size`, for costly per-group work.
 
-    Large, medium and small groups are hashed into separate runs of partitions, in that order. The
-    small ones thus fill the gaps at the end, and no large one is left running alone.
+    Each size class is hashed into its own run of partitions, the largest class first. The small
+    groups thus fill the gaps at the end, and no large one is left running alone.
     """
     tasks = task_count(rows.sparkSession, per_core)
     size_class = sum((F.col(size) < bound).cast("int") for bound in SIZE_CLASS_BOUNDS)
