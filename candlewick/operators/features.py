@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,9 +55,14 @@ def labelled_rows(bars: Series, threshold: float = indicators.RISE_THRESHOLD) ->
     return computed.select(*BAR_COLUMNS, *FEATURES, "next_return", "label")
 
 
+def has_all_features() -> Column:
+    """Whether a row can be scored: it lies neither in the warm-up nor in a flat stretch."""
+    return all_finite(FEATURES)
+
+
 def is_sample() -> Column:
-    """Whether a labelled row is complete: no warm-up, no last bar and no flat stretch."""
-    return all_finite(FEATURES) & F.col("next_return").isNotNull()
+    """Whether a labelled row can be trained on: it has all features and a next bar."""
+    return has_all_features() & F.col("next_return").isNotNull()
 
 
 def training_rows(bars: Series, threshold: float = indicators.RISE_THRESHOLD) -> Series:
@@ -66,16 +70,12 @@ def training_rows(bars: Series, threshold: float = indicators.RISE_THRESHOLD) ->
     return labelled_rows(bars, threshold).where(is_sample())
 
 
-def null_count(columns: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
-
-
 def fill_features(features: Series) -> DataFrame:
     """Carry features forward over nulls and put 0 where nothing came before.
 
     `n_carried` and `n_zeroed` count the features of a row that were filled in each way.
     """
-    nulls = null_count(FEATURES)
+    nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in FEATURES))
     return (
         features.select(*BAR_KEY, *FEATURES, nulls.alias("_n_null"))
         .carry_forward(FEATURES)
@@ -98,6 +98,6 @@ def newest_bars(bars: DataFrame, count: int) -> DataFrame:
 
 def newest_features(bars: DataFrame) -> DataFrame:
     """The feature row of each symbol's newest bar, from only the bars that can affect it."""
-    recent = Series.of(pin(newest_bars(bars, FEATURE_MEMORY + 1)))
+    recent = Series.of_short(newest_bars(bars, FEATURE_MEMORY + 1))
     computed = recent.compute(feature_formula(indicators.next_bar_label()))
     return _feature_columns(computed.where("next_ts IS NULL")).rows()

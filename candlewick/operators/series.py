@@ -21,6 +21,7 @@ from candlewick.operators.skew import (
     number_slices,
     slice_by_range,
     split_by_size,
+    task_count,
     tasks_for,
     union_all,
 )
@@ -97,6 +98,11 @@ class Series:
             short = short.repartition(tasks_for(rows.sparkSession, n_short), "symbol")
         return cls(short, long, tasks_for(rows.sparkSession, n_long))
 
+    @classmethod
+    def of_short(cls, rows: DataFrame) -> Series:
+        """Skip the measuring, for rows whose number per symbol the caller has already limited."""
+        return cls(rows.repartition(task_count(rows.sparkSession, per_core=1), "symbol"))
+
     def rows(self) -> DataFrame:
         return union_all(self.short, None if self.long is None else self.long.drop("_segment"))
 

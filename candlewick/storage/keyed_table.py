@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,18 +14,22 @@ from pyspark.sql.types import StructType
 from candlewick.operators.series import Transform
 from candlewick.storage import filesystem
 
+log = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 VERSION = "_version"
 
-# This many folders of one level are folded into a single one of the next.
+# This many folders of changes of one level are folded into a single one of the next.
 FOLDERS_PER_LEVEL = 8
 
-_FOLDER_NAME = re.compile(r"(\d+)-level(\d+)")
+_FOLDER_NAME = re.compile(r"(\d+)-(?:base|level(\d+))")
 
 
 class _Folder(NamedTuple):
+    """`level` is None for a base, which holds the whole table."""
+
     version: int
-    level: int
+    level: int | None
     path: str
 
 
@@ -33,8 +38,9 @@ class KeyedTable:
 
     Every write is a new numbered folder, which counts once Spark has marked it successful. A write
     therefore takes effect wholly or not at all, and readers are never disturbed. One writer at a
-    time. Unless `keep_history` is set, recent folders are folded together as they pile up, and the
-    columns in `summed` are then added up over the folded versions.
+    time. The first folder is the base, which only `compact` rewrites. Later ones hold changes and,
+    unless `keep_history` is set, are folded together as they pile up. The columns in `summed` are
+    added up over the versions that are folded or compacted.
 
     Files are sorted by `order`, or else by the key, so that filters on it skip most of them.
     """
@@ -65,7 +71,7 @@ class KeyedTable:
 
     def change(self, rows: DataFrame) -> None:
         """Write rows that say in the column `DELETED` whether they replace or delete their key."""
-        self._write(rows, level=0)
+        self._write(rows, None if self.is_unwritten() else 0)
         if not self._keep_history:
             self._fold_full_levels()
 
@@ -78,7 +84,7 @@ class KeyedTable:
         folders = self._live_folders()
         rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
         latest = self._latest(rows) if len(folders) > 1 else rows
-        return latest.where(~F.col(DELETED)).drop(DELETED, VERSION)
+        return latest.where(f"NOT {DELETED}").drop(DELETED, VERSION)
 
     def history(self) -> DataFrame:
         """All versions that have not been folded away, with `DELETED` and `VERSION`."""
@@ -87,50 +93,67 @@ class KeyedTable:
     def is_unwritten(self) -> bool:
         return not self._live_folders()
 
+    def compact(self) -> None:
+        """Merge the changes into a new base, after which a full read needs no shuffle."""
+        if len(live := self._live_folders()) > 1:
+            self._fold(live, None)
+
     def obsolete_folders(self) -> list[str]:
         """Folded and abandoned folders. They may be removed once no earlier read is running."""
         live = self._live_folders()
-        return [old.path for old in self._folders() if live and old < live[0] and old not in live]
+        newest = live[0].version if live else 0
+        return [old.path for old in self._folders() if old.version < newest and old not in live]
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _fold_full_levels(self) -> None:
-        totals = {name: F.sum(name).over(Window.partitionBy(*self._key)) for name in self._summed}
         while True:
-            live = self._live_folders()
-            recent = [folder for folder in live if folder.level == live[0].level]
-            if len(recent) < FOLDERS_PER_LEVEL:
+            newest, *older = self._live_folders()
+            alike = [newest, *(folder for folder in older if folder.level == newest.level)]
+            if newest.level is None or len(alike) < FOLDERS_PER_LEVEL:
                 return
-            folded = self._latest(self._scan(recent).withColumns(totals))
-            self._write(folded.repartitionByRange(*self._order), live[0].level + 1)
+            self._fold(alike, newest.level + 1)
+
+    def _fold(self, folders: Sequence[_Folder], level: int | None) -> None:
+        log.info("Folding %d folders of %s", len(folders), self._path)
+        totals = {name: F.sum(name).over(Window.partitionBy(*self._key)) for name in self._summed}
+        folded = self._latest(self._scan(folders).withColumns(totals))
+        self._write(folded.repartitionByRange(*self._order), level)
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
     def _folders(self) -> list[_Folder]:
         """Every folder, the newest first."""
-        names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self._spark, self._path))
-        folders = (_Folder(int(n[1]), int(n[2]), f"{self._path}/{n[0]}") for n in names if n)
-        return sorted(folders, reverse=True)
+        names = sorted(filesystem.child_names(self._spark, self._path), reverse=True)
+        return [
+            _Folder(int(name[1]), name[2] and int(name[2]), f"{self._path}/{name[0]}")
+            for name in filter(None, map(_FOLDER_NAME.fullmatch, names))
+        ]
 
     def _live_folders(self) -> list[_Folder]:
-        """A finished folder stands for all earlier ones of lower levels."""
+        """A finished folder stands for the earlier ones of lower levels, and a base for all."""
         live: list[_Folder] = []
         for folder in self._folders():
-            is_folded = live and folder.level < live[-1].level
+            is_base = folder.level is None
+            is_folded = live and not is_base and folder.level < live[-1].level
             if not is_folded and filesystem.exists(self._spark, f"{folder.path}/_SUCCESS"):
                 live.append(folder)
+                if is_base:
+                    break
         return live
 
-    def _write(self, rows: DataFrame, level: int) -> None:
+    def _write(self, rows: DataFrame, level: int | None) -> None:
         version = max((folder.version + 1 for folder in self._folders()), default=0)
+        folder = f"{self._path}/{version:010d}-{'base' if level is None else f'level{level}'}"
         columns = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema)
         (
             rows.withColumn(VERSION, F.lit(version))
             .selectExpr(*columns)
             .sortWithinPartitions(*self._order)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._path}/{version:010d}-level{level}")
+            .parquet(folder)
         )
+        log.debug("Wrote %s", folder)

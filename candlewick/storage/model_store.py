@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.models.tables import MODEL_COLUMNS
+from candlewick.session import pin
 from candlewick.storage.keyed_table import DELETED, VERSION, KeyedTable
 
 FEATURE_COLUMNS = "feature_rank int, feature string, score double, n_samples bigint"
@@ -26,6 +27,10 @@ class TrainedSymbols:
     features: DataFrame
     records: DataFrame
 
+    def pinned(self) -> TrainedSymbols:
+        """The same outputs computed once, for a job that uses them again and again."""
+        return TrainedSymbols(pin(self.models), pin(self.features), pin(self.records))
+
 
 class OutputTable:
     """One kind of output. Saving replaces the symbols that are saved and leaves the others."""

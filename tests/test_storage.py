@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from candlewick.operators.cleaning import clean
 from candlewick.operators.skew import union_all
 from candlewick.storage import days, keyed_table
-from candlewick.storage.bar_store import BarStore
+from candlewick.storage.bar_store import BarStore, CountedBarStore
 from candlewick.storage.exports import export_by_symbol, read_symbol
 from candlewick.storage.keyed_table import KeyedTable
 from tests.helpers import assert_same_rows, bar_frame, feed_frame, hour, plan_of, random_bars
@@ -46,17 +46,37 @@ def test_an_unfinished_write_is_not_seen(table, frame, tmp_path):
     assert sorted(table.read().collect()) == [("a", 1), ("c", 4)]
 
 
+def folders_read(table):
+    return {name.split("/")[-2] for name in table.read().inputFiles()}
+
+
 def test_folding_keeps_the_rows_and_few_folders(table, frame, monkeypatch):
     monkeypatch.setattr(keyed_table, "FOLDERS_PER_LEVEL", 2)
+    table.upsert(frame(("a", -1), ("z", -1)))
     for value in range(7):
         table.upsert(frame(("a", value), (f"k{value}", value)), removed=frame((f"k{value - 4}", 0)))
-    assert sorted(table.read().collect()) == [("a", 6), *((f"k{i}", i) for i in range(3, 7))]
-    read = {name.split("/")[-2] for name in table.read().inputFiles()}
-    assert sorted(name.split("-")[1] for name in read) == ["level0", "level1", "level2"]
+    kept = [(f"k{i}", i) for i in range(3, 7)]
+    assert sorted(table.read().collect()) == [("a", 6), *kept, ("z", -1)]
+    read = folders_read(table)
+    assert sorted(name.split("-")[1] for name in read) == ["base", "level0", "level1", "level2"]
+    assert "0000000000-base" in read
     obsolete = {path.split("/")[-1] for path in table.obsolete_folders()}
     assert len(obsolete) == 8 and not obsolete & read
 
 
+def test_a_compacted_table_is_read_without_a_shuffle(table, frame):
+    table.compact()
+    table.upsert(frame(("a", 1), ("b", 2), ("c", 3)))
+    table.upsert(frame(("a", 4)), removed=frame(("b", 0)))
+    assert "Exchange" in plan_of(table.read())
+    table.compact()
+    assert "Exchange" not in plan_of(table.read())
+    assert folders_read(table) == {"0000000002-base"}
+    assert len(table.obsolete_folders()) == 2
+    table.upsert(frame(("d", 5)))
+    assert sorted(table.read().collect()) == [("a", 4), ("c", 3), ("d", 5)]
+
+
 BATCHES = (
     [(1, "A", 0, 10), (2, "A", 1, 11), (3, "A", 30, -1), (4, "B", 0, 5)],
     [(5, "A", 0, 0), (6, "A", 1, 12), (7, "A", 30, 13), (4, "B", 0, 5)],
@@ -67,7 +87,7 @@ BATCHES = (
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2], ids=str)
 def test_merges_can_be_reordered_repeated_and_folded(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(keyed_table, "FOLDERS_PER_LEVEL", 2)
-    store = BarStore(spark, str(tmp_path))
+    store = CountedBarStore(spark, str(tmp_path))
     first, second, third = (feed_frame(spark, *BATCHES[i]) for i in order)
     for batch in (first, first, first, first, second, third, first):
         store.merge(batch)
@@ -78,6 +98,33 @@ def test_merges_can_be_reordered_repeated_and_folded(spark, tmp_path, monkeypatc
     ]
 
 
+def test_daily_counts_need_no_bars_and_survive_a_stopped_merge(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    store = CountedBarStore(spark, str(tmp_path))
+    for rows in BATCHES[:2]:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(store.counts, "change", stop)
+            store.merge(feed_frame(spark, *rows))
+        store.merge(feed_frame(spark, *rows))
+    assert sorted(store.daily_counts().collect()) == [
+        ("A", hour(0).date(), 1),
+        ("A", hour(30).date(), 1),
+        ("B", hour(0).date(), 1),
+    ]
+    assert all("/daily_counts/" in name for name in store.daily_counts().inputFiles())
+
+
+def test_a_deleted_bar_stays_deleted_after_compaction(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path))
+    store.merge(feed_frame(spark, (1, "A", 0, 10), (2, "A", 1, 11)))
+    store.merge(feed_frame(spark, (5, "A", 0, 0)))
+    store.table.compact()
+    store.merge(feed_frame(spark, (4, "A", 0, 12)))
+    assert [row.close for row in store.read().collect()] == [11]
+
+
 @pytest.mark.parametrize(("named_dates", "pushed"), [(2, "In(bar_date"), (1, "OrEqual(bar_date")])
 def test_wanted_days_are_pushed_down_to_the_scan(spark, tmp_path, monkeypatch, named_dates, pushed):
     monkeypatch.setattr(days, "MAX_NAMED_DATES", named_dates)
