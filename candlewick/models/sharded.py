@@ -1,11 +1,11 @@
 """Growing trees on fits that are too large for one task.
 
-The rows are packed into blocks that stay cached on the executors. The learners are rows of a second,
-small table. In each pass the learners travel to the blocks of their fit and measure them, the
-summaries are merged in a tree of shuffles, and every learner takes one step. All large fits advance
-in the same passes, so the number of Spark jobs depends on the model and not on the data, and nothing
-passes through the Spark driver. Blocks and learners are checkpointed as they go, so a lost executor
-costs a few passes at most.
+The rows are packed into blocks that stay cached on the executors. The learners are rows of a
+second, small table. In each pass the learners travel to the blocks of their fit and measure them,
+the summaries are merged in a tree of shuffles, and every learner takes one step. All large fits
+advance in the same passes, so the number of Spark jobs depends on the model and not on the data,
+and nothing is collected. Blocks and learners are checkpointed as they go, so a lost executor costs
+a few passes at most.
 """
 
 from __future__ import annotations

@@ -7,8 +7,30 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 
+# Trees are stored complete, so their size doubles with every level.
+DEEPEST = 12
+
+
+class _TreeSettings:
+    """The settings that all members have, and their bounds."""
+
+    name: ClassVar[str]
+    n_trees: int
+    max_depth: int
+    min_rows_leaf: int
+
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.min_rows_leaf) < 1:
+            raise ValueError(f"{self.name} needs at least one tree and one row per leaf")
+        if not 1 <= self.max_depth <= DEEPEST:
+            raise ValueError(f"The max_depth of {self.name} must lie between 1 and {DEEPEST}")
+        for share in ("feature_share", "learning_rate", "subsample"):
+            if not 0 < getattr(self, share, 1) <= 1:
+                raise ValueError(f"The {share} of {self.name} must be above 0 and at most 1")
+
+
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(_TreeSettings):
     """Bootstrapped trees that take the best Gini cut of a few random features.
 
     Labels are balanced once over the training rows and, unless `balance_each_tree` is off, once
@@ -28,7 +50,7 @@ class RandomForest:
 
 
 @dataclass(frozen=True)
-class ExtraTrees:
+class ExtraTrees(_TreeSettings):
     """Bootstrapped trees that try one random cut per feature (Geurts, Ernst and Wehenkel, 2006)."""
 
     name: ClassVar[str] = "extra_trees"
@@ -45,7 +67,7 @@ class ExtraTrees:
 
 
 @dataclass(frozen=True)
-class GradientBoosting:
+class GradientBoosting(_TreeSettings):
     """Stochastic gradient boosting of the logistic loss (Friedman, 2002), a tree per stage."""
 
     name: ClassVar[str] = "gradient_boost"

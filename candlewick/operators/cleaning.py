@@ -34,6 +34,11 @@ def clean(feed: DataFrame, version: str = "seq") -> DataFrame:
     return latest_versions(feed, version).where(is_valid_bar()).select(*BAR_COLUMNS)
 
 
+def clean_requested(feed: DataFrame, requests: DataFrame) -> DataFrame:
+    """The clean bars of the symbols in `requests`. Spark applies a short list before cleaning."""
+    return lookup(clean(feed), requests.select("symbol"), ["symbol"], "left_semi")
+
+
 def clean_series(feed: DataFrame) -> Series:
     """The clean bars of a feed, ready for indicators. Short symbols are shuffled only once."""
     return Series.of(feed).transform(clean)

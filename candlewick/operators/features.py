@@ -11,7 +11,6 @@ from candlewick.functions.bars import all_finite, finite_or_null
 from candlewick.operators import indicators
 from candlewick.operators.series import Formula, Series
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FEATURES
-from candlewick.session import pin
 
 # Bars at the start of a series on which the longest moving average is still undefined.
 WARMUP_BARS = max(indicators.SMA_PERIODS) - 1

@@ -27,7 +27,7 @@ from candlewick.operators.series import Series
 from candlewick.operators.thresholds import TRADING_FEE, carry_thresholds, with_blend
 from candlewick.plans.reporting import write_reports
 from candlewick.schema import CANDIDATES, FOLD_KEY
-from candlewick.session import pin
+from candlewick.session import pin, step
 from candlewick.storage.exports import export
 from candlewick.storage.model_store import TrainedSymbols
 
@@ -60,7 +60,9 @@ class Experiment:
 
     def __init__(self, bars: Series, settings: TrainingSettings = DEFAULT_SETTINGS) -> None:
         self.settings, self.walk = settings, settings.walk
-        self._numbered = pin(number_samples(training_rows(bars, settings.rise_threshold)))
+        self._spark = bars.rows().sparkSession
+        with step(self._spark, "Preparing samples"):
+            self._numbered = pin(number_samples(training_rows(bars, settings.rise_threshold)))
         self.samples = self._numbered.where(F.col("n_samples") >= settings.min_samples)
 
     def sample_counts(self) -> DataFrame:
@@ -79,8 +81,9 @@ class Experiment:
     @cached_property
     def selection(self) -> DataFrame:
         """Each symbol's best candidates, with `feature_rank`, `score` and `n_samples`."""
-        best = top_features(self.feature_scores(), ["symbol"], self.settings.n_features)
-        return pin(best.select("symbol", "feature_rank", "feature", "score", "n_samples"))
+        with step(self._spark, "Selecting features"):
+            best = top_features(self.feature_scores(), ["symbol"], self.settings.n_features)
+            return pin(best.select("symbol", "feature_rank", "feature", "score", "n_samples"))
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -136,14 +139,18 @@ class Experiment:
 
         If a new `report_folder` is given, every report on the folds and the models goes there.
         """
-        models = pin(self.fit([*(folds or self.walk.folds), self.walk.refit]))
-        scored = pin(self.validate(models, folds))
+        training = self.training([*(folds or self.walk.folds), self.walk.refit])
+        with step(self._spark, "Fitting models"):
+            models = pin(fit_models(training, self.settings.models))
+        with step(self._spark, "Scoring validation rows"):
+            scored = pin(self.validate(models, folds))
         if report_folder is None:
             evaluation = reports.evaluate(scored, self.settings.fee)
         else:
-            evaluation = write_reports(scored, report_folder, self.settings.fee)
-            for name, report in self._model_reports(models, scored):
-                export(report, f"{report_folder}/{name}")
+            with step(self._spark, "Writing reports"):
+                evaluation = write_reports(scored, report_folder, self.settings.fee)
+                for name, report in self._model_reports(models, scored):
+                    export(report, f"{report_folder}/{name}")
         return TrainedSymbols(
             models.where(F.col("fold") == self.walk.refit).drop("fold"),
             self.selection,

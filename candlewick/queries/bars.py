@@ -1,4 +1,9 @@
-"""Cleaning, storing and profiling the raw bar feed."""
+"""Cleaning, storing and profiling the raw bar feed.
+
+The feed holds every version of a bar that a collector delivered, numbered by `seq`. The version
+with the highest number decides, and makes a clean bar only if its five values are finite and
+positive. Symbols are compared exactly.
+"""
 
 from __future__ import annotations
 
@@ -16,25 +21,41 @@ from candlewick.storage.exports import export, export_by_symbol
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one valid, numbered bar per symbol and time, with a folder per symbol."""
+    """Store one valid, numbered bar per symbol and time, with a folder per symbol.
+
+    `bar_no` counts from 0 in time order. `storage.exports.read_symbol` reads one symbol of such a
+    table without touching the others.
+    """
     numbered = inputs.bars(spark, data_dir).number("bar_no").rows()
     table = numbered.select(*BAR_KEY, "bar_no", *BAR_VALUES)
     return export_by_symbol(table, scratch_path(spark, "bars"))
 
 
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw rows that cleaning discards, and list them with the reason."""
+    """Quarantine the raw rows that cleaning discards, and list them with the reason.
+
+    The reason is the first that applies of 'no_time', 'superseded', 'missing_value' and
+    'not_positive'. Together with the clean bars these rows account for the whole feed.
+    """
     rejected = cleaning.rejected_rows(inputs.feed(spark, data_dir))
     return export(rejected, scratch_path(spark, "quarantine")).drop(*BAR_VALUES)
 
 
 def latest_n_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim each symbol's raw history to the number of rows that the watchlist asks for."""
+    """Trim each symbol's raw history to the number of rows that the watchlist asks for.
+
+    Nothing is cleaned first, so old versions and invalid rows use up places, as they do in a pull
+    from an exchange. `recency` is 1 on the newest row.
+    """
     return cleaning.latest_rows(inputs.feed(spark, data_dir), inputs.requests(spark, data_dir))
 
 
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the earlier half of the feed, merge the later half and show what each bar underwent."""
+    """Store the earlier half of the feed, merge the later half and show what each bar underwent.
+
+    The feed is halved at its median arrival number. `action` is 'insert', 'update', 'keep' or,
+    where a bad correction removed a stored bar, 'delete'. The values are those stored afterwards.
+    """
     earlier, later = inputs.feed_halves(spark, data_dir)
     store = BarStore(spark, scratch_path(spark, "bars"))
     store.merge(earlier)
@@ -44,7 +65,10 @@ def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each symbol's raw rows and clean bars, and give the dates that the bars cover."""
+    """Count each symbol's raw rows and clean bars, and give the dates that the bars cover.
+
+    A symbol whose rows were all rejected still gets a row, so dead feeds show up here.
+    """
     return profiling.profile_series(inputs.feed(spark, data_dir))
 
 
@@ -56,20 +80,35 @@ def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each series. A symbol that is not on the watchlist counts as hourly."""
+    """List the holes in each series. A symbol that is not on the watchlist counts as hourly.
+
+    Indicators count bars and would step over these holes unnoticed. A hole is given by the bars on
+    either side and the number missing between them; rejected bars count as missing.
+    """
     return _gaps(spark, data_dir).drop("step_ms")
 
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the holes into page requests, nearby holes sharing one."""
+    """Turn the holes into page requests, nearby holes sharing one.
+
+    No request asks for more than a page of bars, so the plan can go straight to an exchange.
+    """
     return plan_gap_pages(_gaps(spark, data_dir))
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size up the raw feed per symbol in a single scan, without shuffling its rows."""
+    """Size up the raw feed per symbol in a single scan, without shuffling its rows.
+
+    Row counts and the first and last time are exact. `n_times`, the number of distinct times, comes
+    from a sketch with a standard error under 1%.
+    """
     return profiling.sketch_feed(inputs.feed(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of next-bar returns, to show where the label's cut falls."""
+    """Estimate the spread of next-bar returns, to show where the label's cut falls.
+
+    One row per symbol and percentile from the 1st to the 99th. Each value is a real return whose
+    rank is off by at most 0.02% of the symbol's rows.
+    """
     return profiling.return_quantiles(inputs.bars(spark, data_dir))

@@ -1,4 +1,8 @@
-"""Training rows, folds, weights and feature selection."""
+"""Training rows, folds, weights and feature selection.
+
+A symbol is trainable if it has at least 500 training rows. Folds and feature choices exist only for
+such symbols.
+"""
 
 from __future__ import annotations
 
@@ -19,54 +23,89 @@ def _numbered_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete, labelled rows that feature selection and training use."""
+    """The complete, labelled rows that feature selection and training use.
+
+    Of the feature table this drops each symbol's first 49 bars, its last bar, and bars on which a
+    flat stretch leaves a feature undefined. Labels are taken before any row is dropped.
+    """
     return training_rows(inputs.bars(spark, data_dir)).rows()
 
 
 def min_samples_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which symbols have enough training rows, and where their other bars were lost."""
+    """Which symbols have enough training rows, and where their other bars were lost.
+
+    The bars lost to warm-up, to the missing last label and to undefined features add up, with the
+    samples, to all bars. Without flat stretches a symbol needs 550 bars to pass.
+    """
     symbols = inputs.feed(spark, data_dir).select("symbol").distinct()
     return samples.sample_gate(inputs.bars(spark, data_dir), symbols)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's training rows per label, and the weights that balance them."""
+    """Each symbol's training rows per label, and the weights that balance them.
+
+    Rises are rare, and an unweighted model would learn never to predict one. A label that does not
+    occur has no row.
+    """
     return samples.class_weights(training_table(spark, data_dir), ["symbol"])
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bounds and label counts of each trainable symbol's five expanding folds."""
+    """The bounds and label counts of each trainable symbol's five expanding folds.
+
+    A fold validates on a sixth of the rows and trains on all rows before them, so no model is
+    measured on its own past. The last fold ends at the newest row.
+    """
     return WalkForward().describe(_numbered_labels(spark, data_dir))
 
 
 def fold_sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training row of every fold, with the weight that balances that fold."""
+    """Every training row of every fold, with the weight that balances that fold.
+
+    A bar appears once per fold that trains on it. A fold's weights add up to its size and depend on
+    its training rows alone.
+    """
     walk = WalkForward()
     rows = walk.training(pin(_numbered_labels(spark, data_dir)), walk.folds)
     return samples.with_sample_weights(rows, FOLD_KEY).select(*FOLD_KEY, "ts", "label", "weight")
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each candidate input tells about the label, per trainable symbol."""
+    """How much each candidate input tells about the label, per trainable symbol.
+
+    The 23 candidates are the five bar values and the 18 features. Scores are in nats and estimated
+    from three nearest neighbours; 0 means that no dependence was found.
+    """
     scores = inputs.experiment(spark, data_dir).feature_scores()
     return scores.select("symbol", "feature", "n_rows", "score")
 
 
 def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each trainable symbol's 20 most informative inputs, and read the lists back."""
+    """Save each trainable symbol's 20 most informative inputs, and read the lists back.
+
+    `feature_rank` is the order in which a model takes its inputs: the highest score first, equal
+    scores by name. Saving replaces the lists of these symbols only.
+    """
     store = inputs.new_store(spark)
     store.features.save(inputs.experiment(spark, data_dir).selection)
     return store.features.read()
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's model input, in its own symbol's feature order."""
+    """Each training row's model input, in its own symbol's feature order.
+
+    `feature_values` holds the unscaled values of `feature_names`, position by position.
+    """
     matrix = inputs.experiment(spark, data_dir).matrix
     return matrix.select(*BAR_KEY, "label", "feature_names", "feature_values")
 
 
 def fold_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the candidates within each training fold, and show how stable the choice is."""
+    """Rank the candidates within each training fold, and show how stable the choice is.
+
+    Only a fold's training rows are scored, so no validation label can leak into its choice.
+    `n_folds_selected` counts the symbol's folds that would keep the feature.
+    """
     scores = inputs.experiment(spark, data_dir).fold_feature_scores()
     scores = scores.select(*FOLD_KEY, "feature", "n_train", "score")
     return selection.selection_stability(selection.rank_features(scores, FOLD_KEY))

@@ -1,4 +1,9 @@
-"""Reports on a log of the members' scores."""
+"""Reports on a log of the members' scores.
+
+The log holds each member's probability of a rise per symbol, fold and bar. Repeated rows count
+once, and rows without a label count in no measure. The ensemble predicts a rise where the blend
+strictly exceeds the threshold that was tuned for its symbol and fold.
+"""
 
 from __future__ import annotations
 
@@ -23,68 +28,114 @@ def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's blended probability and confidence, and how many members gave one."""
+    """Each row's blended probability and confidence, and how many members gave one.
+
+    The forest weighs 0.4, the extra trees 0.35 and the booster 0.25. An absent member adds nothing
+    and the others are not scaled up. Confidence is the distance from 0.5.
+    """
     n_members = F.size(F.array_compact(F.array(*MEMBER_COLUMNS.values()))).alias("n_members")
     return inputs.scored(spark, data_dir).select(*FOLD_KEY, "ts", n_members, "p", "confidence")
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's accuracy at 0.5 and exact ROC area, per symbol and fold."""
+    """Each member's accuracy at 0.5 and exact ROC area, per symbol and fold.
+
+    A member is measured on the rows that it scored. Tied probabilities count half, and a fold with
+    a single label has an area of 0.5.
+    """
     scorecard = reports.member_scorecard(inputs.scored(spark, data_dir))
     return scorecard.select(*FOLD_KEY, "model", "n_rows", "accuracy", "auc")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score of every candidate threshold that predicts both classes."""
+    """The score of every candidate threshold that predicts both classes.
+
+    Candidates run from 0.35 to 0.65. The score is the accuracy, less the fee divided by the error
+    rate, less a penalty for favouring one class. It is null where nothing is wrong.
+    """
     candidates = thresholds.sweep(inputs.scored(spark, data_dir))
     return candidates.where(scores.predicts_both_classes()).drop("threshold", *scores.OUTCOMES)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fee-aware decision threshold of each symbol and fold."""
+    """The fee-aware decision threshold of each symbol and fold.
+
+    The candidate with the highest positive score wins, the lowest among equals. If there is none,
+    the threshold stays at 0.5 and the score is null.
+    """
     return thresholds.tune(inputs.scored(spark, data_dir)).drop(*scores.OUTCOMES)
 
 
 def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored bar's signal under its fold's tuned threshold, and whether it was right."""
+    """Every scored bar's signal under its fold's tuned threshold, and whether it was right.
+
+    Bars without a label get a signal too; `correct` is null for them.
+    """
     correct = (F.col("prediction") == F.col("label")).alias("correct")
     predicted = _predicted(spark, data_dir)
     return predicted.select(*FOLD_KEY, "ts", "p", "threshold", "prediction", correct)
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the tuned ensemble predicts each class."""
+    """How often the tuned ensemble predicts each class.
+
+    Every fold has both rows, so a class that is never predicted shows as 0.
+    """
     return reports.prediction_shares(thresholds.tune(inputs.scored(spark, data_dir)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support of the tuned ensemble, per class and averaged."""
+    """Precision, recall, F1 and support of the tuned ensemble, per class and averaged.
+
+    `entry` is a class, 'accuracy', 'macro avg' or 'weighted avg'. The accuracy stands in
+    `f1_score`.
+    """
     return reports.class_report(thresholds.tune(inputs.scored(spark, data_dir)))
 
 
 def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage and accuracy when only ever more confident predictions are used."""
+    """Coverage and accuracy when only ever more confident predictions are used.
+
+    A band holds all rows whose confidence exceeds its level, from 0.05 to 0.25. Bands of fewer than
+    ten rows say too little and are left out.
+    """
     return reports.accuracy_by_confidence(_predicted(spark, data_dir))
 
 
 def high_confidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fold's most confident predictions, with their confusion matrix."""
+    """Each fold's most confident predictions, with their confusion matrix.
+
+    Confident means more than 0.2 away from even odds. The matrix is null unless both classes are
+    predicted among those rows.
+    """
     return reports.high_confidence(_predicted(spark, data_dir))
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full evaluation of every symbol and fold; the detailed reports are stored beside it."""
+    """The full evaluation of every symbol and fold; the detailed reports are stored beside it.
+
+    Gives the tuned threshold, its confusion matrix, the accuracy before and after the fee, and the
+    ROC area. The prediction shares, class report, confidence bands and high-confidence summary are
+    written as tables of their own.
+    """
     return write_reports(pin(inputs.scored(spark, data_dir)), scratch_path(spark, "reports"))
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's mean adjusted accuracy and ROC area, and its last fold's threshold."""
+    """Each symbol's mean adjusted accuracy and ROC area, and its last fold's threshold.
+
+    Every fold counts the same, whatever its size.
+    """
     summary = reports.summarize_folds(reports.evaluate(inputs.scored(spark, data_dir)))
     return summary.drop("fold_accuracies", "fold_aucs")
 
 
 def run_config_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a run record for each trainable symbol in the score log, and read the records back."""
+    """Save a run record for each trainable symbol in the score log, and read the records back.
+
+    A record holds the last fold's threshold, the feature and sample counts and each fold's adjusted
+    accuracy and ROC area. Saving again replaces the records of these symbols only.
+    """
     training = training_rows(inputs.bars(spark, data_dir)).rows()
     counts = training.groupBy("symbol").agg(F.count("*").alias("n_samples"))
     trainable = counts.where(F.col("n_samples") >= MIN_SAMPLES)
@@ -95,21 +146,36 @@ def run_config_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_fold_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much tuning on the scored rows flatters accuracy, against the previous fold's choice."""
+    """How much tuning on the scored rows flatters accuracy, against the previous fold's choice.
+
+    Only the earlier threshold could have been known in time; a first fold carries 0.5. `rows_lost`
+    counts the correct predictions that this costs, and may be negative.
+    """
     return thresholds.carry_thresholds(inputs.scored(spark, data_dir))
 
 
 def ensemble_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the tuned ensemble beats its members and the rule that never predicts a rise."""
+    """Whether the tuned ensemble beats its members and the rule that never predicts a rise.
+
+    Folds are pooled, and members decide at 0.5. Since rises are rare, 'always_zero' is often hard
+    to beat on accuracy. Equal accuracies share a rank.
+    """
     return reports.rank_against_baselines(_predicted(spark, data_dir))
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each model's probabilities lie from the share of bars that really rose."""
+    """How far each model's probabilities lie from the share of bars that really rose.
+
+    One row per symbol, model and tenth of the probability range. Balancing the labels inflates
+    probabilities, which explains why tuned thresholds tend to be high.
+    """
     return reports.calibration(inputs.scored(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC areas of the members and the blend over all folds, from fixed-size histograms."""
+    """ROC areas of the members and the blend over all folds, from fixed-size histograms.
+
+    Probabilities within the same 1/1024 of the range count as tied. The label counts are exact.
+    """
     rows = reports.by_model(inputs.scored(spark, data_dir), ["symbol"], reports.ALL_MODEL_COLUMNS)
     return roc.estimate(rows, ["symbol", "model"]).drop("n_rows", "accuracy")

@@ -1,4 +1,8 @@
-"""Bars from exchange pages and from CSV exports."""
+"""Bars from exchange pages and from CSV exports.
+
+The watchlist names the symbols that are wanted, with a timeframe (hourly unless given) and a number
+of bars (four years of hours unless given). One symbol's bad or absent data never affects another.
+"""
 
 from __future__ import annotations
 
@@ -16,59 +20,97 @@ from candlewick.storage.exports import export
 
 
 def candle_pages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candle of every page as a typed row, each symbol's pages lined up in one sequence."""
+    """Every candle of every page as a typed row, each symbol's pages lined up in one sequence.
+
+    Nothing is cleaned: repeated times and bad values stay, and absent or non-finite elements are
+    null. `line_no` runs from the oldest page to the newest.
+    """
     return pages.decode_pages(inputs.pages(spark, data_dir))
 
 
 def paged_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested symbol's latest bars, assembled from overlapping pages and cleaned."""
+    """Each requested symbol's latest bars, assembled from overlapping pages and cleaned.
+
+    A pull counts up to its first absent, failed or empty page. It is trimmed to the wanted number
+    of candles before cleaning, and where pages overlap the newer page wins.
+    """
     return pages.assemble_bars(inputs.pages(spark, data_dir), inputs.requests(spark, data_dir))
 
 
 def backfill_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The independent page requests that cover every requested history."""
+    """The independent page requests that cover every requested history.
+
+    Pages of at most 1,000 bars count back from the time of the request, in steps of the symbol's
+    own timeframe and without holes or overlap. An unknown timeframe gives no pages.
+    """
     return backfill.plan_pages(inputs.timed_requests(spark, data_dir))
 
 
 def backfill_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each page adds when the feed's times are paged backwards from answer to answer."""
+    """What each page adds when the feed's times are paged backwards from answer to answer.
+
+    Across gaps such pages overlap, and once the history is used up they repeat. `n_new` shows how
+    many requests a sequential client would waste.
+    """
     archive = inputs.feed(spark, data_dir)
     return backfill.walk_cursors(archive, inputs.timed_requests(spark, data_dir))
 
 
 def backfill_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each pull got, and the request with which a broken one restarts."""
+    """How far each pull got, and the request with which a broken one restarts.
+
+    A pull is 'complete', 'exhausted' if the exchange had no more history, or broke off at a page
+    that is 'missing' or 'failed'. Only the last two have a next request.
+    """
     requests = inputs.timed_requests(spark, data_dir)
     return pages.plan_resumption(inputs.pages(spark, data_dir), requests)
 
 
 def symbol_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing files, leftover files and symbols that collide on one file name."""
+    """Missing files, leftover files and symbols that collide on one file name.
+
+    A file is named after its symbol without slashes, so AB/C and A/BC would silently share one.
+    """
     files = read_table(spark, data_dir, "csv_files")
     sizes = files.select("file_name", F.octet_length("body").cast("long").alias("n_bytes"))
     return csv_exports.match_files(inputs.requests(spark, data_dir), sizes)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the six bar columns each file's header lacks or names twice."""
+    """Which of the six bar columns each file's header lacks or names twice.
+
+    Spellings must match exactly; `functions.csv_text.HEADER_SPELLINGS` lists them. Other columns
+    are counted and otherwise ignored.
+    """
     files = read_table(spark, data_dir, "csv_files")
     headers = files.select("file_name", csv_exports.first_line(F.col("body")).alias("header"))
     return csv_exports.check_headers(headers).drop("header", "layout")
 
 
 def csv_rows_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all files with a valid header as one typed table, malformed ones marked."""
+    """The rows of all files with a valid header as one typed table, malformed ones marked.
+
+    Each file is read by its own header. Times are epoch milliseconds or ISO text, in UTC unless
+    they carry an offset. Nothing is dropped, and `row_no` keeps the order of the file.
+    """
     return csv_exports.CsvScan.of(spark, [inputs.csv_folder(spark, data_dir)]).rows()
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each requested symbol's file is absent, refused or loaded, and why."""
+    """Whether each requested symbol's file is absent, refused or loaded, and why.
+
+    `reason` is 'bad_header', with the `missing` and `doubled` columns, or 'malformed'.
+    """
     folder = inputs.csv_folder(spark, data_dir)
     return csv_exports.load_symbols(inputs.requests(spark, data_dir), folder).report
 
 
 def csv_bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested symbol's clean bars from its file; a report on the files is stored."""
+    """Each requested symbol's clean bars from its file; a report on the files is stored.
+
+    A bad header or a single malformed row refuses the whole file. In a loaded file the last row of
+    each instant decides, and is kept if its values are finite and positive.
+    """
     folder = inputs.csv_folder(spark, data_dir)
     loaded = csv_exports.load_symbols(inputs.requests(spark, data_dir), folder)
     export(loaded.report, scratch_path(spark, "load-report"))
@@ -76,12 +118,19 @@ def csv_bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the CSV exports into a stored, labelled training table."""
+    """Turn the CSV exports into a stored, labelled training table.
+
+    The rows are those that `datasets.training_table` would make of the loaded bars.
+    """
     training = training_rows(Series.of(csv_bars_load(spark, data_dir))).rows()
     return export(training, scratch_path(spark, "training"))
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether files and pages give the same bars for each requested symbol."""
+    """Whether files and pages give the same bars for each requested symbol.
+
+    Bars agree if all five values differ by at most a billionth. The first disagreement is dated, as
+    a place to start looking.
+    """
     symbols = inputs.requests(spark, data_dir).select("symbol")
     return reconcile(symbols, csv_bars_load(spark, data_dir), paged_backfill(spark, data_dir))

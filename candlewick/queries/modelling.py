@@ -1,4 +1,8 @@
-"""Fitting, validating, saving and applying the models, at full size for every trainable symbol."""
+"""Fitting, validating, saving and applying the models, at full size for every trainable symbol.
+
+Each symbol has its own models and its own 20 inputs. A model whose training rows hold a single
+label predicts that label. All randomness is seeded, so a rerun gives the same rows.
+"""
 
 from __future__ import annotations
 
@@ -26,22 +30,36 @@ def _last_fold_scores(spark: SparkSession, data_dir: str, spec: ModelSpec) -> Da
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random forest's probability of a rise on the last sixth of each symbol's rows."""
+    """A random forest's probability of a rise on the last sixth of each symbol's rows.
+
+    300 bootstrapped trees of depth 8 are trained on all earlier rows. The labels are balanced
+    twice, overall and within each tree, so the probabilities run high.
+    """
     return _last_fold_scores(spark, data_dir, RandomForest())
 
 
 def fit_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extremely randomised trees' probability of a rise on the same held-out rows."""
+    """The extremely randomised trees' probability of a rise on the same held-out rows.
+
+    200 bootstrapped trees of depth 6 try one random cut on each of ten features per split.
+    """
     return _last_fold_scores(spark, data_dir, ExtraTrees())
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booster's probability of a rise on the same held-out rows."""
+    """The booster's probability of a rise on the same held-out rows.
+
+    150 trees of depth 3 are added at a rate of 0.05, each fitted to a fresh 80% of the rows.
+    """
     return _last_fold_scores(spark, data_dir, GradientBoosting())
 
 
 def fit_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's validation accuracy and ROC area on every walk-forward fold."""
+    """Each member's validation accuracy and ROC area on every walk-forward fold.
+
+    Each fold's models and class weights come from its training rows alone. Accuracy is taken at
+    0.5.
+    """
     experiment = inputs.experiment(spark, data_dir)
     scorecard = member_scorecard(experiment.validate(experiment.fit(experiment.walk.folds)))
     return scorecard.join(experiment.walk.sizes(experiment.samples), list(FOLD_KEY)).select(
@@ -50,7 +68,11 @@ def fit_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuned ensemble's quality on every fold; each row's prediction is stored as well."""
+    """The tuned ensemble's quality on every fold; each row's prediction is stored as well.
+
+    The features are chosen on all rows and the threshold is tuned on the rows that it is measured
+    on. Both flatter the result; `leak_free_walk_forward` does neither.
+    """
     experiment = inputs.experiment(spark, data_dir)
     scored = pin(experiment.validate(experiment.fit(experiment.walk.folds)))
     evaluation = pin(experiment.evaluate(scored))
@@ -68,12 +90,19 @@ def walk_forward_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_free_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ensemble's quality as it could be traded: nothing is chosen from later rows."""
+    """The ensemble's quality as it could be traded: nothing is chosen from later rows.
+
+    Each fold selects its features on its own training rows and takes over the previous fold's
+    threshold. The first fold decides at 0.5.
+    """
     return inputs.experiment(spark, data_dir).evaluate_without_leaks()
 
 
 def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit and save the members on all rows, and measure the reloaded models on those rows."""
+    """Refit and save the members on all rows, and measure the reloaded models on those rows.
+
+    These figures are in-sample. They show that the saved models work, not how well they predict.
+    """
     experiment, store = inputs.experiment(spark, data_dir), inputs.new_store(spark)
     store.models.save(experiment.fit([experiment.walk.refit]))
     rows = experiment.matrix.select(*BAR_KEY, "label", "feature_values")
@@ -90,7 +119,10 @@ def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_oob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forest's accuracy when a row is judged only by the trees that never drew it."""
+    """Each forest's accuracy when a row is judged only by the trees that never drew it.
+
+    This needs no held-out rows. The distance to `in_sample_accuracy` shows the overfitting.
+    """
     experiment, forest = inputs.experiment(spark, data_dir), RandomForest()
     refit = [experiment.walk.refit]
     models = experiment.fit(refit, [forest])
@@ -98,7 +130,11 @@ def forest_oob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booster's loss, stage by stage, on the rows that each stage left out."""
+    """The booster's loss, stage by stage, on the rows that each stage left out.
+
+    The loss is the class-weighted deviance, which is 1.386 at even odds and should fall from there.
+    Symbols with a single label have no stages.
+    """
     experiment, booster = inputs.experiment(spark, data_dir), GradientBoosting()
     refit = [experiment.walk.refit]
     models = experiment.fit(refit, [booster])
@@ -106,25 +142,42 @@ def boosting_holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features on which each fold's forest relies most."""
+    """The ten features on which each fold's forest relies most.
+
+    A feature's importance is its share of a tree's Gini decrease, averaged over the trees. The
+    shares of all 20 inputs add up to 1, or are all 0 if no tree splits.
+    """
     experiment = inputs.experiment(spark, data_dir)
     best = experiment.importances(experiment.fit(experiment.walk.folds, [RandomForest()]))
     return best.select(*FOLD_KEY, "feature_rank", "feature", "importance")
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save every symbol, then score all its bars with what is loaded back."""
+    """Train and save every symbol, then score all its bars with what is loaded back.
+
+    Any bar with all its features is scored, so the newest one, which has no label yet, gets a
+    signal too. The threshold is that of the symbol's last fold.
+    """
     saved = inputs.saved_models(spark, data_dir)
     return score_features(pin(feature_table(spark, data_dir)), saved).drop("close")
 
 
 def exchange_to_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: from candle pages to saved models for every symbol on the watchlist."""
+    """The main job: from candle pages to saved models for every symbol on the watchlist.
+
+    A symbol with 500 training rows is 'trained': its features are selected, five folds are
+    validated, and the refitted models are saved with their feature list and a run record. Others
+    are 'skipped'. The figures are read back from what was saved. `plans.training.TrainingRun` runs
+    the same job into a folder of your choice.
+    """
     run = TrainingRun(inputs.new_store(spark))
     return run.from_pages(inputs.requests(spark, data_dir), inputs.pages(spark, data_dir))
 
 
 def csv_to_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job on CSV exports instead of candle pages."""
+    """The main job on CSV exports instead of candle pages.
+
+    Whole files are used, without a bar limit. `status` may also be 'no_file' or 'refused'.
+    """
     run = TrainingRun(inputs.new_store(spark))
     return run.from_csv(inputs.requests(spark, data_dir), inputs.csv_folder(spark, data_dir))

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+JOB_DESCRIPTION = "spark.job.description"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -57,6 +63,35 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def step(spark: SparkSession, description: str) -> Iterator[None]:
+    """Name the Spark jobs that a block starts, for the event log, and log how long it took."""
+    context, started = spark.sparkContext, time.monotonic()
+    outer = context.getLocalProperty(JOB_DESCRIPTION)
+    context.setLocalProperty(JOB_DESCRIPTION, description)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(JOB_DESCRIPTION, outer)
+    log.info("%s took %.1f s", description, time.monotonic() - started)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that `spark.checkpoint.dir` names.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from datetime import UTC, datetime
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.schema import CANDLE_PAGES
@@ -17,6 +18,9 @@ from candlewick.sources.backfill import plan_pages
 from candlewick.sources.pages import PAGE_KEY
 from candlewick.storage.keyed_table import KeyedTable
 
+# The client options that are read from the executors' environment, and their variables.
+CREDENTIAL_VARIABLES = {"apiKey": "CANDLEWICK_API_KEY", "secret": "CANDLEWICK_API_SECRET"}
+
 _PAGE_SCHEMA = pa.schema(
     {
         "symbol": pa.string(),
@@ -51,18 +55,27 @@ class Exchange:
     attempts: int = 3
     backoff_seconds: float = 1.0
 
+    def __post_init__(self) -> None:
+        if min(self.requests_per_second, self.connections, self.attempts) <= 0:
+            raise ValueError("requests_per_second, connections and attempts must be positive")
+
 
 def ccxt_connector(
     name: str, options: Mapping[str, Any] | None = None
 ) -> Callable[[], CandleClient]:
-    """A `connect` function for a named exchange of the optional ccxt package."""
+    """A `connect` function for a named exchange of the optional ccxt package.
+
+    Credentials are read where the client runs, so they never travel with a task.
+    """
 
     def connect() -> CandleClient:
         try:
             import ccxt
         except ImportError as error:
             raise ImportError("Install ccxt on the executors to fetch from an exchange") from error
-        return getattr(ccxt, name)(dict(options or {}))
+        variables = CREDENTIAL_VARIABLES.items()
+        credentials = {option: os.environ[key] for option, key in variables if key in os.environ}
+        return getattr(ccxt, name)({**credentials, **(options or {})})
 
     return connect
 
@@ -83,12 +96,18 @@ def fetch_pages(plan: DataFrame, exchange: Exchange) -> DataFrame:
     return plan.repartition(exchange.connections, *PAGE_KEY).mapInArrow(fetch, CANDLE_PAGES)
 
 
+def page_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The pages that `pull_history` keeps at `path`."""
+    return KeyedTable(spark, path, PAGE_KEY, CANDLE_PAGES)
+
+
 def pull_history(requests: DataFrame, exchange: Exchange, path: str) -> DataFrame:
     """Store at `path` the pages that `requests` (with `step_ms`) call for, and return them.
 
-    Running the same pull again fetches only the pages that are missing or had failed.
+    Running the same pull again fetches only the pages that are missing or had failed. The pages
+    are `planned` in the sense of `pages.assemble_bars`.
     """
-    table = KeyedTable(requests.sparkSession, path, PAGE_KEY, CANDLE_PAGES)
+    table = page_table(requests.sparkSession, path)
     plan = plan_pages(requests).join(requests.select("symbol", "timeframe"), "symbol")
     request_key = [*PAGE_KEY, "since_ms"]
     answered = table.read().where(F.col("error_text").isNull())
@@ -96,6 +115,16 @@ def pull_history(requests: DataFrame, exchange: Exchange, path: str) -> DataFram
     return table.read().join(plan, request_key, "left_semi")
 
 
+def summarize_pull(pages: DataFrame) -> DataFrame:
+    """Per symbol: its pages and candles, and how many pages failed, with one of the errors."""
+    return pages.groupBy("symbol").agg(
+        F.count("*").alias("n_pages"),
+        F.zeroifnull(F.sum(F.array_size("candles"))).alias("n_candles"),
+        F.count("error_text").alias("n_failed"),
+        F.min("error_text").alias("error_text"),
+    )
+
+
 class _Connection:
     def __init__(self, exchange: Exchange) -> None:
         self._exchange = exchange

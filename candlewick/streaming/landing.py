@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.schema import BAR_VALUES, doubles
 from candlewick.sources.csv_exports import CsvScan, load_files
-from candlewick.sources.folders import as_path, file_names
+from candlewick.sources.folders import as_path, batched_listing, file_names
 from candlewick.storage import filesystem
 from candlewick.storage.keyed_table import KeyedTable
-from candlewick.streaming.feeds import landed_files
+from candlewick.streaming.feeds import FILES_PER_BATCH, landed_files
 from candlewick.streaming.jobs import follow
 
 _LEDGER = (
@@ -28,9 +28,13 @@ class CsvLanding:
         self.bars = KeyedTable(spark, f"{output}/bars", ["file_name", "ts"], _BARS)
         self.ledger = KeyedTable(spark, f"{output}/ledger", ["file_name"], _LEDGER)
 
-    def start(self, files_per_batch: int = 1_000, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    ) -> StreamingQuery:
+        """Load the files that have not been loaded yet; see `jobs.follow` for `interval`."""
         arrivals = landed_files(self.spark, self.folder, files_per_batch)
-        return follow(arrivals, self._load, f"{self.output}/checkpoint", interval)
+        with batched_listing(self.spark):
+            return follow(arrivals, self._load, f"{self.output}/checkpoint", interval)
 
     def _load(self, arrivals: DataFrame) -> None:
         # The stream carries at most `files_per_batch` names; a batch scan then splits the files.

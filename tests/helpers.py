@@ -1,6 +1,5 @@
 """Building small tables and comparing results."""
 
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from candlewick.schema import BAR_VALUES, RAW_BARS, doubles
-from candlewick.session import BROADCAST_ROWS, FIT_ROWS, TASK_ROWS
+from candlewick.session import BROADCAST_ROWS, FIT_ROWS, TASK_ROWS, configured
 from candlewick.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -46,21 +45,6 @@ def random_bars(n, seed, price=100.0):
     return [(*row, float(rng.integers(1, 500))) for row in prices.tolist()]
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def size_limits(spark, task_rows=None, fit_rows=None, broadcast_rows=None):
     """Lower the size limits, so that small data takes the routes meant for large data."""
     limits = {TASK_ROWS: task_rows, FIT_ROWS: fit_rows, BROADCAST_ROWS: broadcast_rows}

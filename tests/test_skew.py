@@ -11,7 +11,8 @@ from candlewick.operators.cleaning import clean_series
 from candlewick.operators.features import training_rows
 from candlewick.operators.series import Series
 from candlewick.schema import BAR_VALUES
-from tests.helpers import assert_same_rows, configured, plan_of, size_limits
+from candlewick.session import configured
+from tests.helpers import assert_same_rows, plan_of, size_limits
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

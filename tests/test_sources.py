@@ -1,5 +1,6 @@
 """CSV folders and the exchange fetcher. All files and exchange answers are made up."""
 
+import sys
 import time
 from types import SimpleNamespace
 
@@ -7,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick import cli
+from candlewick.session import configured
 from candlewick.sources import watchlist
 from candlewick.sources.csv_exports import CsvScan, load_symbols
-from candlewick.sources.exchange import Exchange, pull_history
+from candlewick.sources.exchange import Exchange, ccxt_connector, pull_history
 from candlewick.sources.pages import assemble_bars
-from tests.helpers import configured, hour, records
+from tests.helpers import hour, millis, records
 
 HOUR_MS = 3_600_000
 
@@ -69,7 +72,7 @@ def hourly_requests(spark, symbols, limit_bars):
     return watchlist.with_step(requests, watchlist.timeframe_table(spark, "1h"))
 
 
-def logging_exchange(log, unavailable=(), **pacing):
+def logging_exchange(log, unavailable=(), halted=range(0), **pacing):
     """An exchange that logs its calls and refuses the first attempt at every page."""
 
     def connect():
@@ -81,7 +84,8 @@ def logging_exchange(log, unavailable=(), **pacing):
             if symbol in unavailable or (symbol, since) not in tried:
                 tried.add((symbol, since))
                 raise ConnectionError("busy")
-            return [[since + i * HOUR_MS, 1, 2, 1, 2, 3] for i in range(limit + 5)]
+            times = (since + i * HOUR_MS for i in range(limit + 5))
+            return [[ms, 1, 2 + ms % 7, 1, 2 + ms % 7, 3] for ms in times if ms not in halted]
 
         return SimpleNamespace(fetch_ohlcv=fetch_ohlcv)
 
@@ -113,6 +117,31 @@ def test_all_connections_together_keep_to_the_rate_limit(spark, tmp_path):
     assert within_a_second.max() <= exchange.requests_per_second + exchange.connections
 
 
+def test_fetched_pages_feed_later_commands_across_a_long_halt(spark, tmp_path, monkeypatch, capsys):
+    halt = range(millis(hour(-2_100)), millis(hour(-900)))
+    connect = logging_exchange(tmp_path / "calls", halted=halt).connect
+    monkeypatch.setattr("candlewick.sources.exchange.ccxt_connector", lambda *_: connect)
+    settings = tmp_path / "fast.toml"
+    settings.write_text("[exchange]\nrequests_per_second = 500\nbackoff_seconds = 0")
+    wanted = ["--symbols", "A", "--limit-bars", "2700", "--until", "2024-01-01"]
+    pages, training = str(tmp_path / "pages"), str(tmp_path / "training")
+    for _ in range(2):
+        cli.main(["fetch", *wanted, f"--config={settings}", "--exchange", "any", "--output", pages])
+        assert "|A|3|1500|0|" in capsys.readouterr().out.replace(" ", "")
+    assert len(np.loadtxt(tmp_path / "calls")) == 2 * 3
+    cli.main(["prepare", *wanted, "--fetched", pages, "--output", training])
+    assert spark.read.parquet(training).count() == 1_450
+
+
+def test_credentials_are_read_only_when_connecting(monkeypatch):
+    connect = ccxt_connector("venue", {"timeout": 5})
+    monkeypatch.setitem(sys.modules, "ccxt", SimpleNamespace(venue=dict))
+    # This key is made up for the test.
+    monkeypatch.setenv("CANDLEWICK_API_KEY", "made-up-key")
+    monkeypatch.delenv("CANDLEWICK_API_SECRET", raising=False)
+    assert connect() == {"apiKey": "made-up-key", "timeout": 5}
+
+
 @pytest.mark.parametrize("timeframe", ["1H", "h", "0m", "", "1.5h"])
 def test_unknown_timeframes_are_refused(spark, timeframe):
     with pytest.raises(ValueError, match="Unknown timeframe"):

@@ -113,9 +113,12 @@ def test_a_stopped_run_resumes_and_a_rerun_replaces_only_its_symbols(
     assert sorted(symbol for (symbol, _), _ in unchanged) == ["B"] * 3
 
 
-def test_live_signals_equal_batch_scores_even_after_a_long_halt(spark, tmp_path, first_run):
+def test_live_signals_equal_batch_scores_even_after_a_long_halt(
+    spark, tmp_path, monkeypatch, first_run
+):
+    monkeypatch.setattr("candlewick.plans.upkeep.SEARCH_GROWTH", 2)
     saved = first_run[0].load()
-    halted = SERIES["B"] + [(100.0,) * 5] * 1_100
+    halted = SERIES["B"] + [(100.0,) * 5] * 1_800
     bars = bar_frame(spark, A=SERIES["A"], B=halted, untrained=SERIES["A"])
     feed = bars.withColumn("seq", F.xxhash64("symbol", "ts"))
     signals = LatestSignals(spark, str(tmp_path), saved)
