@@ -24,7 +24,7 @@ from candlewick.models.learners import make_learners
 from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec
 from candlewick.models.splits import FitOutline, Learner, Shard
 from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
-from candlewick.operators.skew import spread_largest_first
+from candlewick.operators.partitioning import spread_largest_first
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS
 

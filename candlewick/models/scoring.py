@@ -22,8 +22,9 @@ from candlewick.models import draws
 from candlewick.models.specs import Forest, GradientBoosting
 from candlewick.models.tables import decode_trees, read_inputs
 from candlewick.models.trees import leaf_values, logistic
+from candlewick.operators.partitioning import replicate, task_count
 from candlewick.operators.samples import class_weights
-from candlewick.operators.skew import Lookup, task_count
+from candlewick.operators.skew import Lookup
 from candlewick.schema import FOLD_KEY, MEMBER_COLUMNS
 from candlewick.session import TASK_ROWS
 
@@ -173,9 +174,8 @@ def _apply(
     sizes = Lookup(rows.groupBy(*keys).agg(n_blocks), keys)
     identity = F.xxhash64(*(name for name in rows.columns if name != "feature_values"))
     blocks = sizes.join(rows).withColumn("_block", F.pmod(identity, F.col("_n_blocks")))
-    copies = sizes.join(models).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1))
-    )
+    (most_blocks,) = sizes.facts.selectExpr("coalesce(max(_n_blocks), 0)").first()
+    copies = replicate(sizes.join(models), keys, "_n_blocks", "_block", most_blocks)
     arrow_schema = to_arrow_schema(schema)
 
     def score_block(block: pa.Table, copy: pa.Table) -> pa.Table:

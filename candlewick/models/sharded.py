@@ -30,6 +30,7 @@ from candlewick.models.learners import make_learners, passes_needed
 from candlewick.models.specs import ModelSpec
 from candlewick.models.splits import SHARD_ROWS, FitOutline, Learner
 from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
+from candlewick.operators.partitioning import replicate
 from candlewick.operators.skew import union_all
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS, pin
@@ -109,8 +110,8 @@ class _Layout:
 
     def visits(self, placed: DataFrame, learners: DataFrame) -> DataFrame:
         """Each placed block with its fit's `learners`. A finished one goes to block 0 only."""
-        last_block = F.when(F.col("finished"), 0).otherwise(F.col("n_blocks") - 1)
-        copies = learners.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+        counted = learners.selectExpr("*", "if(finished, 1, n_blocks) AS n_visits")
+        copies = replicate(counted, FOLD_KEY, "n_visits", "block", self.widest)
         key = ["task", *_BLOCK_KEY]
         visitors = (
             self.place(copies)

@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import Lookup, spread_largest_first
+from candlewick.operators.partitioning import spread_largest_first
+from candlewick.operators.skew import Lookup
 from candlewick.session import TASK_ROWS, pin
 
 NEIGHBOURS = 3

@@ -16,15 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
-from candlewick.operators.skew import (
-    lookup,
-    number_slices,
-    slice_by_range,
-    split_by_size,
-    task_count,
-    tasks_for,
-    union_all,
-)
+from candlewick.operators.ordering import number_slices, slice_by_range
+from candlewick.operators.partitioning import task_count, tasks_for
+from candlewick.operators.skew import lookup, split_by_size, union_all
 from candlewick.session import TASK_ROWS, pin
 
 Transform = Callable[[DataFrame], DataFrame]

@@ -1,4 +1,4 @@
-"""Building blocks for tables in which one key may hold a large share of the rows."""
+"""Splitting and joining tables in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -6,16 +6,21 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from candlewick.functions.arithmetic import div
+from candlewick.functions.arithmetic import ceil_div
 from candlewick.session import BROADCAST_ROWS, TASK_ROWS, pin
 
+# The most large keys that are named in a filter.
 MAX_NAMED_KEYS = 1_000
-JOIN_SALTS = 32
-MEDIAN_BUCKETS = 4_096
-SIZE_CLASS_BOUNDS = (200_000, 12_000, 3_000)
+
+# The largest this many keys of a join are salted. Any other holds less than that share of the rows.
+MAX_SALTED_KEYS = 100_000
+
+# Against the broadcast limit, a row with arrays or structs counts as this many plain ones.
+NESTED_ROW_WEIGHT = 10
 
 
 def union_all(*parts: DataFrame | None) -> DataFrame:
@@ -60,20 +65,21 @@ def split_by_size(rows: DataFrame, key: str) -> SizeSplit:
 class Lookup:
     """A narrow table with one row per key, ready to be joined to rows whose keys may be skewed.
 
-    The facts are computed once and counted. If they are few they are broadcast; otherwise the
-    join is salted, so that neither it nor a later step gathers a hot key in one task.
+    The facts are computed once and counted. They are broadcast if they are few, and otherwise go
+    through `salted_join`.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
         self.facts, self._keys = pin(facts), list(keys)
-        self._is_small = self.facts.offset(BROADCAST_ROWS.of(facts.sparkSession)).isEmpty()
+        is_flat = all(isinstance(field.dataType, AtomicType) for field in self.facts.schema)
+        limit = BROADCAST_ROWS.of(facts.sparkSession) // (1 if is_flat else NESTED_ROW_WEIGHT)
+        self._is_small = self.facts.offset(limit).isEmpty()
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the facts to `rows`; `how` is "inner", "left" or "left_semi"."""
         if self._is_small:
             return rows.join(F.broadcast(self.facts), self._keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(JOIN_SALTS)))
-        copies = self.facts.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
-        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.facts, self._keys, how)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,113 +87,20 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(facts, keys).join(rows, how)
 
 
-def task_count(spark: SparkSession, per_core: int) -> int:
-    """A partition count that gives each core several tasks, so that uneven ones even out."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, per_core * spark.sparkContext.defaultParallelism)
-
-
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """A partition count for window work, which costs far more per byte than Spark assumes."""
-    limit = TASK_ROWS.of(spark)
-    keeping_cores_busy = min(2 * spark.sparkContext.defaultParallelism, n_rows * 16 // limit)
-    return max(keeping_cores_busy, n_rows // (16 * limit), 1)
-
-
-def spread_largest_first(
-    rows: DataFrame, size: str, keys: Sequence[str], per_core: int
-) -> GroupedData:
-    """Group rows, whose group's row count is in the column `size`, for costly per-group work.
-
-    Each size class is hashed into its own run of partitions, the largest class first. The small
-    groups thus fill the gaps at the end, and no large one is left running alone.
-    """
-    tasks = task_count(rows.sparkSession, per_core)
-    size_class = sum((F.col(size) < bound).cast("int") for bound in SIZE_CLASS_BOUNDS)
-    placed = rows.withColumn("_task", size_class * tasks + F.pmod(F.hash(*keys), F.lit(tasks)))
-    n_partitions = (len(SIZE_CLASS_BOUNDS) + 1) * tasks
-    return placed.repartitionById(n_partitions, "_task").groupBy("_task", *keys)
-
-
-def slice_by_range(rows: DataFrame, order: Sequence[Column | str], n_slices: int) -> DataFrame:
-    """Cut the sorted rows into slices of even size, however their values are spread.
-
-    Adds a rising `_slice` and a consecutive `_place` within it, for `number_slices`.
-    """
-    ordered = rows.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return ordered.withColumns(places)
-
-
-def number_slices(rows: DataFrame, keys: Sequence[str], number: str, total: str) -> DataFrame:
-    """Number each key's sliced rows from 0 and count them, without gathering a key in one task.
-
-    The rows are pinned, because sampled slice bounds would differ if they were computed again.
-    """
-    sliced, of_key = pin(rows), Window.partitionBy(*keys)
-    earlier = F.sum("_rows").over(of_key.orderBy("_slice")) - F.col("_rows")
-    shifts = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
-        .select(
-            *keys,
-            "_slice",
-            (earlier - F.col("_first_place")).alias("_shift"),
-            F.sum("_rows").over(of_key).alias(total),
-        )
-    )
-    return (
-        lookup(sliced, shifts, [*keys, "_slice"])
-        .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(number), total)
-        .drop("_slice", "_place")
-    )
-
-
-def with_total_before(
-    rows: DataFrame, keys: Sequence[str], order: Column, amount: str, name: str
-) -> DataFrame:
-    """Add the sum of `amount` over the key's earlier rows, by a unique 32-bit `order`.
+def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join in which each hot key of the distinct `rows` is spread over many tasks.
 
-    The order's low and high halves are summed in turn, so no window exceeds 2^16 rows.
+    The keys are counted first. A key gets one salt for each task-sized share of its rows, and only
+    the facts of such keys are copied.
     """
+    n_salts = ceil_div(F.count("*"), TASK_ROWS.of(rows.sparkSession)).alias("_n_salts")
+    sizes = rows.groupBy(*keys).agg(n_salts).where("_n_salts > 1")
+    hot = F.broadcast(pin(sizes.orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS)))
 
-    def before(column: str, partition: Sequence[str], by: Column | str) -> Column:
-        return F.sum(column).over(Window.partitionBy(*partition).orderBy(by)) - F.col(column)
-
-    run = [*keys, "_run"]
-    rows = rows.withColumn("_run", F.shiftright(order, 16))
-    totals = rows.groupBy(*run).agg(F.sum(amount).alias("_total"))
-    offsets = totals.select(*run, before("_total", keys, "_run").alias("_offset"))
-    return (
-        rows.join(offsets, run)
-        .withColumn(name, F.col("_offset") + before(amount, run, order))
-        .drop("_run", "_offset")
-    )
-
-
-def lower_median(rows: DataFrame, column: str) -> int | None:
-    """The exact lower median of an integer column's distinct values; None if there are none.
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.join(hot, list(keys), "left").fillna({"_n_salts": 1})
+        return sized.withColumn("_salt", F.expr(salt)).drop("_n_salts")
 
-    Each pass counts the values in a fixed number of buckets and narrows the search to the bucket
-    that holds the median, so nothing is sorted globally.
-    """
-    value = F.col(column)
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    skip = None
-    while low != high:
-        width = (high - low) // MEDIAN_BUCKETS + 1
-        buckets = (
-            rows.where(value.between(low, high))
-            .select(value)
-            .distinct()
-            .groupBy(div(value, width).alias("bucket"))
-            .agg(F.min(value), F.max(value), F.count("*").alias("size"))
-            .collect()
-        )
-        if skip is None:
-            skip = (sum(bucket.size for bucket in buckets) - 1) // 2
-        for _, low, high, size in sorted(buckets):
-            if skip < size:
-                break
-            skip -= size
-    return low
+    salted = with_salt(rows, "pmod(xxhash64(*), _n_salts)")
+    copies = with_salt(facts, "explode(sequence(0, _n_salts - 1))")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

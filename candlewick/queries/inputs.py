@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import clean_series
+from candlewick.operators.ordering import lower_median
 from candlewick.operators.series import Series
-from candlewick.operators.skew import lower_median
 from candlewick.operators.thresholds import with_blend
 from candlewick.plans.experiment import Experiment
 from candlewick.session import scratch_path

@@ -47,7 +47,7 @@ TASK_ROWS = Limit("spark.candlewick.taskRows", 100_000)
 FIT_ROWS = Limit("spark.candlewick.fitRows", 4_000_000)
 """Most training rows that a single task holds while it grows trees (about 400 bytes each)."""
 
-BROADCAST_ROWS = Limit("spark.candlewick.broadcastRows", 100_000)
+BROADCAST_ROWS = Limit("spark.candlewick.broadcastRows", 1_000_000)
 """Most rows of a narrow lookup table that are broadcast."""
 
 

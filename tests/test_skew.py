@@ -1,12 +1,13 @@
 """No task receives a hot key whole, and the results are those of the plain operators."""
 
 import random
+import re
 from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import skew
+from candlewick.operators import ordering, partitioning, skew
 from candlewick.operators.cleaning import clean_series
 from candlewick.operators.features import training_rows
 from candlewick.operators.series import Series
@@ -33,6 +34,11 @@ def most_hot_rows_in_a_task(rows):
     return placed.query("symbol == 'HOT'")["task"].value_counts().max()
 
 
+def broadcast_columns(rows):
+    scans = re.findall(r"BroadcastExchange.*?Scan ExistingRDD\[(.*?)\]", plan_of(rows), re.DOTALL)
+    return set(re.findall(r"(\w+)#", ",".join(scans)))
+
+
 def test_keys_are_split_by_size(spark, skewed, monkeypatch):
     assert skew.split_by_size(skewed, "symbol") == (skewed, None, 30_000, 0)
     with size_limits(spark, task_rows=9_999):
@@ -64,19 +70,45 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed):
     no_automatic = {"spark.sql.autoBroadcastJoinThreshold": -1, **UNMERGED}
     with configured(spark, no_automatic):
         with size_limits(spark, broadcast_rows=200):
-            assert "BroadcastHashJoin" in plan_of(skew.lookup(skewed, facts, ["symbol"]))
-        with size_limits(spark, broadcast_rows=199):
+            assert broadcast_columns(skew.lookup(skewed, facts, ["symbol"])) == {"symbol", "count"}
+        with size_limits(spark, broadcast_rows=199, task_rows=200):
             salted = skew.lookup(skewed, facts, ["symbol"], "left")
-        assert "Broadcast" not in plan_of(salted)
+        assert broadcast_columns(salted) == {"symbol", "_n_salts"}
         assert most_hot_rows_in_a_task(salted) < 3_000
     assert_same_rows(salted, skewed.join(facts, "symbol", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_join_is_whole_when_more_keys_are_hot_than_get_salted(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 5)
+    facts = skewed.groupBy("symbol").count().where("symbol <> 'S1'")
+    with size_limits(spark, task_rows=30):
+        salted = skew.salted_join(skewed, facts, ["symbol"], how)
+    assert_same_rows(salted, skewed.join(facts, "symbol", how))
+
+
+def test_wide_facts_reach_the_broadcast_limit_sooner(spark, skewed):
+    facts = skewed.groupBy("symbol").agg(F.array(F.count("*")).alias("counts"))
+    with size_limits(spark, broadcast_rows=2_000):
+        assert "counts" not in broadcast_columns(skew.lookup(skewed, facts, ["symbol"]))
+
+
+def test_many_copies_of_a_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "FAN_OUT", 10)
+    wanted = {"HOT": 1_234, "exact": 100, "few": 3, "one": 1}
+    rows = spark.createDataFrame(list(wanted.items()), "symbol string, n int")
+    copies = partitioning.replicate(rows, ["symbol"], "n", "copy", most=1_234)
+    expected = [(symbol, n, i) for symbol, n in wanted.items() for i in range(n)]
+    assert sorted(copies.collect()) == expected
+    assert most_hot_rows_in_a_task(copies) < 300
+
+
 def test_totals_before_run_across_the_whole_int_range(spark):
     orders = [-(2**31), -65_537, -1, 0, 1, 65_535, 65_536, 2**31 - 1]
     rows = [(key, order, 2**i) for key in "AB" for i, order in enumerate(orders)]
     frame = spark.createDataFrame(rows, "key string, place int, amount int")
-    totals = skew.with_total_before(frame, ["key"], F.col("place"), "amount", "before").collect()
+    totals = ordering.with_total_before(frame, ["key"], F.col("place"), "amount", "before")
+    totals = totals.collect()
     assert len(totals) == len(rows)
     assert all(row.before == row.amount - 1 for row in totals)
 
@@ -95,4 +127,4 @@ def test_totals_before_run_across_the_whole_int_range(spark):
 )
 def test_lower_median_of_distinct_values(spark, values):
     rows = spark.createDataFrame([(value,) for value in values], "seq bigint")
-    assert skew.lower_median(rows, "seq") == (median_low(set(values)) if values else None)
+    assert ordering.lower_median(rows, "seq") == (median_low(set(values)) if values else None)
