@@ -17,7 +17,7 @@ from candlewick.models.splits import (
     best_splits,
     split_tallies,
 )
-from candlewick.models.trees import blank_trees, leaf_values, logistic
+from candlewick.models.trees import BATCH_CELLS, blank_trees, leaf_values, logistic
 
 # Errors are summed as whole multiples of one over this, which keeps the sums exact.
 ERROR_SCALE = 2.0**19
@@ -31,6 +31,7 @@ class StageRows:
         self.index = np.arange(len(shard.labels))
         self.margins = np.zeros(len(shard.labels)) + shard.margins
         self.stage: int | None = None
+        self._subsamples: dict[int, np.ndarray] = {}
 
     @cached_property
     def cells(self) -> np.ndarray:
@@ -56,9 +57,11 @@ class StageRows:
     def _begin(self, spec: GradientBoosting, stage: int) -> None:
         shard = self.shard
         self.stage, self.depth, self.node = stage, 0, np.zeros_like(self.index)
-        (self.fitted,) = draws.in_subsample(
-            spec.seed, np.array([stage]), shard.sample_nos, spec.subsample
-        )
+        if stage not in self._subsamples:
+            stages = np.arange(stage, spec.n_trees)[: max(BATCH_CELLS // len(self.index), 1)]
+            drawn = draws.in_subsample(spec.seed, stages, shard.sample_nos, spec.subsample)
+            self._subsamples = dict(zip(stages.tolist(), drawn))
+        self.fitted = self._subsamples[stage]
         self.errors = np.abs(shard.labels - logistic(self.margins)) * self.fitted
         self.tallies = np.rint(self.errors * ERROR_SCALE) + self.fitted * ROW_TALLY
 
@@ -131,9 +134,11 @@ class BoostingLearner:
 
     def _split(self, summary: np.ndarray) -> None:
         if self.depth:
-            measured, summary = summary, (self.parents - summary).repeat(2, axis=1)
-            summary[:, self.smaller_child] = measured
-        (counts, errors), (weight_0, weight_1) = summary, self.class_weights
+            measured, summary = summary, np.empty((2, 1 << self.depth, *summary.shape[2:]))
+            for parent, child in enumerate(self.smaller_child.tolist()):
+                summary[:, child] = measured[:, parent]
+                np.subtract(self.parents[:, parent], measured[:, parent], out=summary[:, child ^ 1])
+        (counts, errors), (weight_0, weight_1) = summary, self.class_weights.tolist()
         rows = counts[:, 0] + counts[:, 1]
         weight = counts[:, 0] * weight_0 + counts[:, 1] * weight_1
         residual = errors[:, 1] * weight_1 - errors[:, 0] * weight_0

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.bars import all_finite, finite_or_null
 from candlewick.operators import indicators
-from candlewick.operators.series import Formula, Series
+from candlewick.operators.formulas import Formula
+from candlewick.operators.series import Series
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FEATURES
 
 # Bars at the start of a series on which the longest moving average is still undefined.
@@ -18,10 +17,11 @@ WARMUP_BARS = max(indicators.SMA_PERIODS) - 1
 
 def feature_formula(*extra: Formula) -> Formula:
     """Every indicator of the feature table at its standard periods, and any `extra` formulas."""
-    windowed = Formula.together(
+    return Formula.together(
         indicators.price_returns(),
         indicators.moving_averages(),
         indicators.rsi(),
+        indicators.macd(),
         indicators.bollinger_position(),
         indicators.volume_ratio(),
         indicators.atr(),
@@ -29,10 +29,6 @@ def feature_formula(*extra: Formula) -> Formula:
         indicators.rate_of_change(),
         *extra,
     )
-    # MACD alternates between windows across and within blocks. Sitting out its second layer lets
-    # the other indicators share all their window operators with it.
-    first, *later = windowed.layers
-    return Formula.together(indicators.macd(), replace(windowed, layers=[first, {}, *later]))
 
 
 # How many earlier bars can still affect a bar's features.

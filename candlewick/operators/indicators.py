@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from candlewick.operators.series import BLOCK, IN_BLOCK, IN_SERIES, Formula
+from candlewick.operators.formulas import BLOCK, IN_BLOCK, IN_SERIES, POSITION, Formula, Layer
 
 # A bar is labelled 1 when the next close is more than this fraction higher.
 RISE_THRESHOLD = 0.005
@@ -22,88 +22,83 @@ NEGLIGIBLE_WEIGHT = 2.0**-80
 # Exponential means can share blocks while the fastest one's scale stays far from overflowing.
 MAX_SPAN_RATIO = 10
 
-_POSITION = f"(row_number() OVER ({IN_SERIES}) - 1)"
-
-
-def previous(column: str, bars: int = 1) -> str:
-    return f"lag({column}, {bars}) OVER ({IN_SERIES})"
-
-
-def rolling(function: str, column: str, period: int, starts_at: int = 0) -> str:
-    """An aggregate over `period` bars up to this one, of a column filled from bar `starts_at`."""
-    aggregate = f"{function}({column}) OVER ({IN_SERIES} ROWS {period - 1} PRECEDING)"
-    return f"if({_POSITION} >= {starts_at + period - 1}, {aggregate}, null)"
-
-
-def rolling_mean(column: str, period: int, starts_at: int = 0) -> str:
-    return f"({rolling('sum', column, period, starts_at)} / {period})"
-
-
-_TRUE_RANGE = (
-    f"greatest(high - low, abs(high - {previous('close')}), abs(low - {previous('close')}))"
-)
+_TRUE_RANGE = "greatest(high - low, abs(high - _previous_close), abs(low - _previous_close))"
 
 
 def price_returns() -> Formula:
     """Price change, simple and logarithmic return, and the high-to-low ratio."""
     changes = {
-        "close_change": "close - prev_close",
-        "returns": "close / prev_close - 1",
-        "log_returns": "ln(close / prev_close)",
+        "prev_close": "_previous_close",
+        "close_change": "close - _previous_close",
+        "returns": "close / _previous_close - 1",
+        "log_returns": "ln(close / _previous_close)",
         "hl_ratio": "high / low",
     }
-    return Formula([{"prev_close": previous("close")}, changes], before=1)
+    return Formula([Layer(in_series=_previous("close"), in_row=changes)], before=1)
 
 
 def moving_averages(periods: Sequence[int] = SMA_PERIODS) -> Formula:
     """Simple moving averages of the close, and the close relative to each."""
-    means = {f"sma_{n}": rolling_mean("close", n) for n in periods}
-    ratios = {f"close_to_{mean}": f"try_divide(close, {mean})" for mean in means}
-    return Formula([means, ratios], before=max(periods) - 1)
+
+    def average(period: int) -> Formula:
+        mean = _mean("close", period)
+        columns = {f"sma_{period}": mean, f"close_to_sma_{period}": f"try_divide(close, {mean})"}
+        return Formula([Layer(in_series=_sums(period, "close"), in_row=columns)], period - 1)
+
+    return Formula.together(*map(average, periods))
 
 
 def rate_of_change(periods: Sequence[int] = (5, 20)) -> Formula:
     """Percentage change of the close over each period."""
-    changes = {f"roc_{n}": f"100 * (close / {previous('close', n)} - 1)" for n in periods}
-    return Formula([changes], before=max(periods))
+    rates = {f"roc_{n}": f"100 * (close / lag(close, {n}) OVER ({IN_SERIES}) - 1)" for n in periods}
+    return Formula([Layer(in_series=rates)], before=max(periods))
 
 
 def rsi(period: int = 14) -> Formula:
     """Relative strength index from plain means. The first bar counts as unchanged."""
+    changes = {
+        "_gain": "greatest(close - _previous_close, 0)",
+        "_loss": "greatest(_previous_close - close, 0)",
+    }
+    gain, loss = _mean("_gain", period), _mean("_loss", period)
+    means = {
+        "avg_gain": gain,
+        "avg_loss": loss,
+        f"rsi_{period}": f"100 * try_divide({gain}, {gain} + {loss})",
+    }
     layers = [
-        {
-            "_gain": f"greatest(close - {previous('close')}, 0)",
-            "_loss": f"greatest({previous('close')} - close, 0)",
-        },
-        {"avg_gain": rolling_mean("_gain", period), "avg_loss": rolling_mean("_loss", period)},
-        {f"rsi_{period}": "100 * try_divide(avg_gain, avg_gain + avg_loss)"},
+        Layer(in_series=_previous("close"), in_row=changes),
+        Layer(in_series=_sums(period, *changes), in_row=means),
     ]
     return Formula(layers, before=period)
 
 
 def bollinger_position(period: int = 20, deviations: float = 2.0) -> Formula:
     """Where the close lies between the bands: 0 on the lower, 1 on the upper, not clipped."""
-    mean, std = f"sma_{period}", f"std_{period}"
-    layers = [
-        {mean: rolling_mean("close", period), std: rolling("stddev_samp", "close", period)},
-        {"bb_position": f"0.5D + try_divide(close - {mean}, {2 * deviations}D * {std})"},
-    ]
-    return Formula(layers, before=period - 1)
+    windows = _sums(period, "close") | {"_deviation": _rolling("stddev_samp", "close", period)}
+    mean, std = _mean("close", period), _from_bar(period - 1, "_deviation")
+    columns = {
+        f"sma_{period}": mean,
+        f"std_{period}": std,
+        "bb_position": f"0.5D + try_divide(close - {mean}, {2 * deviations}D * {std})",
+    }
+    return Formula([Layer(in_series=windows, in_row=columns)], before=period - 1)
 
 
 def volume_ratio(period: int = 20) -> Formula:
     """Volume relative to its moving average, which includes the bar itself."""
-    mean = f"mean_volume_{period}"
-    layers = [
-        {mean: rolling_mean("volume", period)},
-        {"volume_ratio": f"try_divide(volume, {mean})"},
-    ]
-    return Formula(layers, before=period - 1)
+    mean = _mean("volume", period)
+    columns = {f"mean_volume_{period}": mean, "volume_ratio": f"try_divide(volume, {mean})"}
+    return Formula([Layer(in_series=_sums(period, "volume"), in_row=columns)], before=period - 1)
 
 
 def atr(period: int = 14) -> Formula:
     """True range and its plain mean. A first bar's true range is its high minus its low."""
-    layers = [{"true_range": _TRUE_RANGE}, {"atr": rolling_mean("true_range", period)}]
+    columns = {"true_range": "_range", "atr": _mean("_range", period)}
+    layers = [
+        Layer(in_series=_previous("close"), in_row={"_range": _TRUE_RANGE}),
+        Layer(in_series=_sums(period, "_range"), in_row=columns),
+    ]
     return Formula(layers, before=period)
 
 
@@ -112,24 +107,27 @@ def adx(period: int = 14) -> Formula:
 
     All means are plain, and on a bar that exceeds both earlier extremes both movements count.
     """
-
-    def movement(change: str) -> str:
-        return f"if({_POSITION} > 0, greatest({change}, 0), null)"
-
-    def indicator(moves: str) -> str:
-        mean_range = rolling_mean("_range", period)
-        return f"100 * try_divide({rolling_mean(moves, period, starts_at=1)}, {mean_range})"
-
-    all_defined = f"{rolling('count', 'dx', period)} = {period}"
+    moves = {
+        "plus_dm": _from_bar(1, "greatest(high - _previous_high, 0)"),
+        "minus_dm": _from_bar(1, "greatest(_previous_low - low, 0)"),
+        "_range": _TRUE_RANGE,
+    }
+    plus, minus = (
+        f"(100 * try_divide({_mean(move, period, starts_at=1)}, {_mean('_range', period)}))"
+        for move in ("plus_dm", "minus_dm")
+    )
+    directions = {
+        "plus_di": plus,
+        "minus_di": minus,
+        "dx": f"100 * try_divide(abs({plus} - {minus}), {plus} + {minus})",
+    }
+    index = {"adx": f"if(_n_dx = {period}, {_mean('dx', period)}, null)"}
     layers = [
-        {
-            "plus_dm": movement(f"high - {previous('high')}"),
-            "minus_dm": movement(f"{previous('low')} - low"),
-            "_range": _TRUE_RANGE,
-        },
-        {"plus_di": indicator("plus_dm"), "minus_di": indicator("minus_dm")},
-        {"dx": "100 * try_divide(abs(plus_di - minus_di), plus_di + minus_di)"},
-        {"adx": f"if({all_defined}, {rolling_mean('dx', period)}, null)"},
+        Layer(in_series=_previous("high", "low", "close"), in_row=moves),
+        Layer(in_series=_sums(period, *moves), in_row=directions),
+        Layer(
+            in_series=_sums(period, "dx") | {"_n_dx": _rolling("count", "dx", period)}, in_row=index
+        ),
     ]
     return Formula(layers, before=2 * period - 1)
 
@@ -157,10 +155,41 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Formula:
     return (
         _blocks(length)
         .then(Formula.together(*means))
-        .then(Formula.together(Formula([{"macd": line}]), smoothed))
+        .then(Formula.together(Formula([Layer(in_row={"macd": line})]), smoothed))
     )
 
 
+def next_bar_label(threshold: float = RISE_THRESHOLD) -> Formula:
+    """The next bar's time and return, and whether that return exceeds `threshold`."""
+    following = {
+        "next_ts": f"lead(ts) OVER ({IN_SERIES})",
+        "next_return": f"lead(close) OVER ({IN_SERIES}) / close - 1",
+    }
+    label = {"label": f"if(next_return > {threshold}D, 1, 0)"}
+    return Formula([Layer(in_series=following, in_row=label)], after=1)
+
+
+def _previous(*columns: str) -> dict[str, str]:
+    return {f"_previous_{column}": f"lag({column}) OVER ({IN_SERIES})" for column in columns}
+
+
+def _rolling(function: str, column: str, period: int) -> str:
+    return f"{function}({column}) OVER ({IN_SERIES} ROWS {period - 1} PRECEDING)"
+
+
+def _sums(period: int, *columns: str) -> dict[str, str]:
+    return {f"_{column}_sum_{period}": _rolling("sum", column, period) for column in columns}
+
+
+def _mean(column: str, period: int, starts_at: int = 0) -> str:
+    """The mean behind one of `_sums`, for a column that has values from bar `starts_at` on."""
+    return _from_bar(starts_at + period - 1, f"_{column}_sum_{period} / {period}")
+
+
+def _from_bar(first: int, value: str) -> str:
+    return f"if({POSITION} >= {first}, {value}, null)"
+
+
 def _decay_rate(span: int) -> float:
     if span < 2:
         raise ValueError("An exponential mean needs a span of at least 2 bars")
@@ -172,27 +201,19 @@ def _memory(span: int) -> int:
 
 
 def _blocks(length: int) -> Formula:
-    return Formula([{"_position": _POSITION, BLOCK: f"{_POSITION} div {length}"}])
+    return Formula([Layer(in_row={BLOCK: f"{POSITION} div {length}"})])
 
 
 def _ema_in_blocks(value: str, span: int, name: str, length: int) -> Formula:
-    rate, running = f"{_decay_rate(span)}D", f"_{name}_sum"
-    scale = f"exp(_position % {length} * {rate})"
-    block_total = f"if(_position % {length} = {length - 1}, {running}, null)"
+    rate, running, carried = f"{_decay_rate(span)}D", f"_{name}_sum", f"_{name}_carried"
+    scale = f"exp({POSITION} % {length} * {rate})"
+    block_total = f"if({POSITION} % {length} = {length - 1}, {running}, null)"
     earlier = f"{IN_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = f"coalesce(last({block_total}, true) OVER ({earlier}), 0) * exp(-{length} * {rate})"
-    weight_sum = f"expm1(-(_position + 1) * {rate}) / expm1(-{rate})"
-    layers = [
-        {running: f"sum({value} * {scale}) OVER ({IN_BLOCK} ROWS UNBOUNDED PRECEDING)"},
-        {name: f"({running} + {carried}) / {scale} / ({weight_sum})"},
-    ]
-    return Formula(layers, before=_memory(span))
-
-
-def next_bar_label(threshold: float = RISE_THRESHOLD) -> Formula:
-    """The next bar's time and return, and whether that return exceeds `threshold`."""
-    following = {
-        "next_ts": f"lead(ts) OVER ({IN_SERIES})",
-        "next_return": f"lead(close) OVER ({IN_SERIES}) / close - 1",
-    }
-    return Formula([following, {"label": f"if(next_return > {threshold}D, 1, 0)"}], after=1)
+    total = f"{running} + coalesce({carried}, 0) * exp(-{length} * {rate})"
+    weight_sum = f"expm1(-({POSITION} + 1) * {rate}) / expm1(-{rate})"
+    layer = Layer(
+        in_block={running: f"sum({value} * {scale}) OVER ({IN_BLOCK} ROWS UNBOUNDED PRECEDING)"},
+        in_series={carried: f"last({block_total}, true) OVER ({earlier})"},
+        in_row={name: f"({total}) / {scale} / ({weight_sum})"},
+    )
+    return Formula([layer], before=_memory(span))

@@ -37,11 +37,11 @@ def spread_largest_first(
     Each size class is hashed into its own run of partitions, the largest class first. The small
     groups thus fill the gaps at the end, and no large one is left running alone.
     """
-    tasks = task_count(rows.sparkSession, per_core)
+    n_classes = len(SIZE_CLASS_BOUNDS) + 1
+    tasks = task_count(rows.sparkSession, per_core * n_classes) // n_classes
     size_class = sum((F.col(size) < bound).cast("int") for bound in SIZE_CLASS_BOUNDS)
     placed = rows.withColumn("_task", size_class * tasks + F.pmod(F.hash(*keys), F.lit(tasks)))
-    n_partitions = (len(SIZE_CLASS_BOUNDS) + 1) * tasks
-    return placed.repartitionById(n_partitions, "_task").groupBy("_task", *keys)
+    return placed.repartitionById(n_classes * tasks, "_task").groupBy("_task", *keys)
 
 
 def replicate(rows: DataFrame, keys: Sequence[str], count: str, index: str, most: int) -> DataFrame:

@@ -8,16 +8,16 @@ again afterwards. Both kinds run the same window expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
+from candlewick.operators.formulas import Formula
 from candlewick.operators.ordering import number_slices, slice_by_range
-from candlewick.operators.partitioning import task_count, tasks_for
+from candlewick.operators.partitioning import tasks_for
 from candlewick.operators.skew import lookup, split_by_size, union_all
 from candlewick.session import TASK_ROWS, pin
 
@@ -28,50 +28,6 @@ SEGMENT_KEY = ("symbol", "_segment")
 # A segment is this fraction of what a task may hold, so even a barely long symbol spreads well.
 SEGMENTS_PER_TASK_LIMIT = 4
 
-# A formula may divide a series into consecutive blocks by setting this column. It is part of the
-# time order, so windows within blocks and windows across them need no sort between them.
-BLOCK = "_block"
-
-# The windows over which a formula sees a symbol's rows.
-IN_SERIES = f"PARTITION BY symbol, _segment ORDER BY {BLOCK}, ts"
-IN_BLOCK = f"PARTITION BY symbol, _segment, {BLOCK} ORDER BY ts"
-
-
-@dataclass(frozen=True)
-class Formula:
-    """Columns computed from a row, up to `before` earlier rows and up to `after` later ones.
-
-    A layer maps column names to SQL expressions, which may use the columns of earlier layers. Names
-    that start with an underscore are intermediate and do not reach the result.
-    """
-
-    layers: Sequence[Mapping[str, str]]
-    before: int = 0
-    after: int = 0
-
-    @classmethod
-    def together(cls, *formulas: Formula) -> Formula:
-        """Independent formulas side by side, so that their layers share window operators."""
-        layers = []
-        for parts in zip_longest(*(formula.layers for formula in formulas), fillvalue={}):
-            merged: dict[str, str] = {}
-            for name, expression in (item for part in parts for item in part.items()):
-                if merged.setdefault(name, expression) != expression:
-                    raise ValueError(f"The formulas disagree on {name}; chain them with `then`")
-            layers.append(merged)
-        return cls(layers, max(f.before for f in formulas), max(f.after for f in formulas))
-
-    def then(self, later: Formula) -> Formula:
-        """This formula followed by one that may read its columns."""
-        layers = [*self.layers, *later.layers]
-        return Formula(layers, self.before + later.before, self.after + later.after)
-
-    def add_to(self, segments: DataFrame) -> DataFrame:
-        layers = [{BLOCK: "0"}, *filter(None, self.layers)]
-        for layer in layers:
-            segments = segments.withColumns({name: F.expr(sql) for name, sql in layer.items()})
-        return segments.drop(*(name for layer in layers for name in layer if name[0] == "_"))
-
 
 @dataclass(frozen=True)
 class Series:
@@ -95,7 +51,7 @@ class Series:
     @classmethod
     def of_short(cls, rows: DataFrame) -> Series:
         """Skip the measuring, for rows whose number per symbol the caller has already limited."""
-        return cls(rows.repartition(task_count(rows.sparkSession, per_core=1), "symbol"))
+        return cls(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "symbol"))
 
     def rows(self) -> DataFrame:
         return union_all(self.short, None if self.long is None else self.long.drop("_segment"))

@@ -24,7 +24,12 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The feature windows alone generate about as many classes as Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Enough rows for a segment of a long series to be windowed without a spillable buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

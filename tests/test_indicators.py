@@ -15,7 +15,8 @@ from candlewick.operators.features import (
     newest_features,
     training_rows,
 )
-from candlewick.operators.series import Formula, Series
+from candlewick.operators.formulas import Formula
+from candlewick.operators.series import Series
 from candlewick.schema import FEATURES
 from candlewick.sources.tables import read_table
 from tests.helpers import assert_same_rows, bar_frame, plan_of, random_bars, size_limits
@@ -104,6 +105,12 @@ def test_the_label_threshold_is_strict(spark):
     assert list(result["label"]) == [0, 1, 0, 0]
 
 
+def test_a_chained_formula_does_not_read_its_predecessors_namesakes(spark):
+    bars = Series.of(bar_frame(spark, A=random_bars(60, 6)))
+    chained = bars.compute(indicators.rsi(5).then(indicators.rsi(21))).rows()
+    assert_same_rows(chained.drop("rsi_5"), bars.compute(indicators.rsi(21)).rows())
+
+
 def test_unusable_formulas_are_refused():
     with pytest.raises(ValueError, match="disagree"):
         Formula.together(indicators.ema("close", 3, "a"), indicators.ema("close", 30, "b"))
@@ -117,4 +124,5 @@ def test_short_symbols_reach_the_training_table_in_one_shuffle(spark, sample_dir
     plan = plan_of(training_rows(clean_series(read_table(spark, sample_dir, "raw_bars"))).rows())
     assert plan.count("Exchange") == 1
     assert plan.count("Window [") == 5
+    assert plan.count("row_number()") == plan.count("sum(_range") == 1
     assert "Python" not in plan and "Arrow" not in plan
