@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from candlewick.session import TASK_ROWS
 
+# Spark plans a single partition differently, and small input should get the same plan as large.
+FEWEST_TASKS = 2
+
+# A window task may be this many times smaller or larger than the limit for a single symbol.
+TASK_SIZE_RANGE = 16
+
 # The row counts that separate groups into size classes.
 SIZE_CLASS_BOUNDS = (200_000, 12_000, 3_000)
 
@@ -24,9 +30,9 @@ def task_count(spark: SparkSession, per_core: int) -> int:
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """A partition count for window work, which costs far more per byte than Spark assumes."""
-    limit = TASK_ROWS.of(spark)
-    keeping_cores_busy = min(2 * spark.sparkContext.defaultParallelism, n_rows * 16 // limit)
-    return max(keeping_cores_busy, n_rows // (16 * limit), 1)
+    limit, cores = TASK_ROWS.of(spark), spark.sparkContext.defaultParallelism
+    keeping_cores_busy = min(2 * cores, n_rows * TASK_SIZE_RANGE // limit)
+    return max(keeping_cores_busy, n_rows // (TASK_SIZE_RANGE * limit), FEWEST_TASKS)
 
 
 def spread_largest_first(

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from candlewick.functions.scores import NEUTRAL_THRESHOLD, decision
 from candlewick.operators.thresholds import labelled
 
-# The exact area is assembled from this many cells of the probability range.
-EXACT_CELLS = 2**16
-
 # The approximate area treats probabilities as equal within bins narrower than 0.001.
 APPROXIMATE_BINS = 2**10
 
@@ -20,18 +17,19 @@ APPROXIMATE_BINS = 2**10
 def measure(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of scored rows: `n_rows`, `n_positives`, untuned `accuracy` and exact `auc`.
 
-    No pairs are formed and no group is sorted as a whole. Equal probabilities are counted
-    together, pairs are then counted inside narrow cells, and last between the cells.
+    No pairs are formed and no group is sorted by one task. Equal probabilities are counted
+    together and the counts are cut into ranges of even size, however closely the probabilities
+    cluster. Pairs are then counted inside each range, and last between the ranges.
     """
-    ties = _count_ties(scored, keys).withColumn("_cell", F.floor(F.col("p") * EXACT_CELLS))
-    cells = _merge_in_order(ties, [*keys, "_cell"], "p")
-    return _finish(_merge_in_order(cells, keys, "_cell"), keys)
+    ties = _count_ties(scored, keys).repartitionByRange(*keys, "p")
+    ranges = _merge_in_order(ties.withColumn("_range", F.spark_partition_id()), [*keys, "_range"])
+    return _finish(_merge_in_order(ranges, keys, "_range"), keys)
 
 
 def estimate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `measure`, but from a histogram of fixed size, so that almost nothing is shuffled."""
     histogram = _count_ties(scored, keys, bins=APPROXIMATE_BINS)
-    return _finish(_merge_in_order(histogram, keys, "p"), keys)
+    return _finish(_merge_in_order(histogram, keys), keys)
 
 
 def _count_ties(scored: DataFrame, keys: Sequence[str], bins: int | None = None) -> DataFrame:
@@ -49,7 +47,7 @@ def _count_ties(scored: DataFrame, keys: Sequence[str], bins: int | None = None)
     )
 
 
-def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str = "p") -> DataFrame:
     """Merge parts of disjoint score ranges: a part's positives beat all lower parts' negatives."""
     lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("n_negatives").over(lower).cast("double"), F.lit(0.0))

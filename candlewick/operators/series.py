@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
@@ -53,7 +53,12 @@ class Series:
         """Skip the measuring, for rows whose number per symbol the caller has already limited."""
         return cls(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "symbol"))
 
+    @property
+    def spark(self) -> SparkSession:
+        return (self.long if self.short is None else self.short).sparkSession
+
     def rows(self) -> DataFrame:
+        """All rows as one DataFrame, in no particular order."""
         return union_all(self.short, None if self.long is None else self.long.drop("_segment"))
 
     def transform(self, step: Transform) -> Series:

@@ -60,7 +60,7 @@ class Experiment:
 
     def __init__(self, bars: Series, settings: TrainingSettings = DEFAULT_SETTINGS) -> None:
         self.settings, self.walk = settings, settings.walk
-        self._spark = bars.rows().sparkSession
+        self._spark = bars.spark
         with step(self._spark, "Preparing samples"):
             self._numbered = pin(number_samples(training_rows(bars, settings.rise_threshold)))
         self.samples = self._numbered.where(F.col("n_samples") >= settings.min_samples)

@@ -14,6 +14,9 @@ from candlewick.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# Keeps Spark from merging the small partitions of a test into one.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # Differences of nearly equal numbers keep only an absolute precision.
 ABSOLUTE_TOLERANCE = {
     "macd": 1e-9,

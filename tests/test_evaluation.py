@@ -7,7 +7,9 @@ import pytest
 from candlewick.operators import reports, roc, thresholds
 from candlewick.queries import bars, evaluation, indicators_sql
 from candlewick.schema import FOLD_KEY
-from tests.helpers import records, run_sql
+from candlewick.session import configured
+from tests.brute_force import pair_gaps, pairwise_auc
+from tests.helpers import UNMERGED, records, run_sql
 
 SIX_ROWS = [(0.205, 0), (0.405, 0), (0.455, 1), (0.555, 0), (0.555, 1), (0.805, 1)]
 
@@ -18,15 +20,6 @@ def scored(spark, *folds):
     return frame.selectExpr("*", "abs(p - 0.5D) AS confidence")
 
 
-def pair_gaps(p, label):
-    return (p[label == 1][:, None] - p[label == 0]).ravel()
-
-
-def pairwise_auc(p, label):
-    gaps = pair_gaps(p, label)
-    return (np.sign(gaps).mean() + 1) / 2 if len(gaps) else 0.5
-
-
 def test_the_sweep_scores_all_31_thresholds(spark):
     sweep = records(thresholds.sweep(scored(spark, SIX_ROWS)), "threshold_pct")
     expected = [0.5964] * 6 + [0.7928] * 5 + [0.663067] * 10 + [0.5964] * 10
@@ -47,12 +40,14 @@ def test_a_probability_on_a_threshold_does_not_exceed_it(spark):
         assert row.n_positive == sum(p > row.threshold for p, _ in rows)
 
 
-def test_the_exact_area_counts_pairs(spark):
+@pytest.mark.parametrize("settings", [{}, UNMERGED], ids=["one range", "many ranges"])
+def test_the_exact_area_counts_pairs(spark, settings):
     rng = np.random.default_rng(0)
     spreads = [rng.random(300), rng.random(300).round(1), 0.5 + rng.random(300) * 1e-9]
     folds = [list(zip(p.tolist(), rng.integers(0, 2, 300).tolist())) for p in spreads]
     folds += [SIX_ROWS, [(0.0, 1), (1.0, 1)], [(0.0, 1), (1.0, 0)]]
-    areas = records(roc.measure(scored(spark, *folds), FOLD_KEY), "fold")
+    with configured(spark, settings):
+        areas = records(roc.measure(scored(spark, *folds), FOLD_KEY), "fold")
     expected = [pairwise_auc(*np.array(rows).T) for rows in folds]
     assert [row["auc"] for row in areas] == pytest.approx(expected, abs=1e-14)
     assert expected[3:] == pytest.approx([5 / 6, 0.5, 0])
@@ -94,21 +89,26 @@ def test_estimated_areas_err_only_on_close_pairs(spark, odd_dir):
         assert row.auc == pytest.approx(pairwise_auc(p, label), abs=close_share / 2 + 1e-12)
 
 
-def test_the_feed_sketch_is_close_to_the_exact_count(spark, sample_dir):
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_the_feed_sketch_is_close_to_the_exact_count(spark, any_dir):
     exact = run_sql(
         "SELECT symbol, count(ts) AS n_raw, count(DISTINCT ts) AS n_times FROM raw_bars "
         "WHERE ts IS NOT NULL GROUP BY symbol ORDER BY symbol",
-        sample_dir,
+        any_dir,
     )
-    sketched = pd.DataFrame(records(bars.approx_feed_profile(spark, sample_dir), "symbol"))
+    sketched = pd.DataFrame(records(bars.approx_feed_profile(spark, any_dir), "symbol"))
     np.testing.assert_array_equal(sketched["n_raw"], exact["n_raw"])
     np.testing.assert_allclose(sketched["n_times"], exact["n_times"], rtol=0.03)
 
 
-def test_estimated_quantiles_are_returns_of_nearly_the_right_rank(spark, sample_dir):
-    returns = run_sql(indicators_sql.SETTLED_LABELS, sample_dir).to_pandas()
+def test_estimated_quantiles_are_returns_of_nearly_the_right_rank(spark, any_dir):
+    returns = run_sql(indicators_sql.SETTLED_LABELS, any_dir).to_pandas()
     ordered = {symbol: np.sort(rows) for symbol, rows in returns.groupby("symbol")["next_return"]}
-    quantiles = bars.approx_return_quantiles(spark, sample_dir).collect()
+    quantiles = bars.approx_return_quantiles(spark, any_dir).collect()
     assert len(quantiles) == 7 * len(ordered)
     for row in quantiles:
         ranks = 1 + np.flatnonzero(ordered[row.symbol] == row.next_return)

@@ -11,24 +11,10 @@ from candlewick.operators.selection import (
     selection_stability,
     with_feature_values,
 )
+from tests.brute_force import exact_digamma, neighbour_information
 from tests.helpers import START, records, size_limits
 
 
-def exact_digamma(n):
-    return np.concatenate([[0], np.cumsum(1 / np.arange(1, np.max(n) + 1))])[n - 1] - np.euler_gamma
-
-
-def brute_force(values, labels):
-    class_sizes = np.bincount(labels, minlength=2)[labels]
-    values, labels, class_sizes = (a[class_sizes > 1] for a in (values, labels, class_sizes))
-    distances = np.abs(values[:, None] - values)
-    k = np.minimum(3, class_sizes - 1)
-    to_same_label = np.sort(np.where(labels[:, None] == labels, distances, np.inf), axis=1)
-    within = (distances < to_same_label[np.arange(len(k)), k][:, None]).sum(axis=1)
-    terms = exact_digamma(k) - exact_digamma(class_sizes) - exact_digamma(within)
-    return len(values), max(exact_digamma(len(values)) + terms.mean(), 0)
-
-
 def group(symbol, labels, **features):
     times = pd.date_range(START, periods=len(labels), freq="s")
     columns = {"symbol": symbol, "ts": times, "n": len(labels), "label": labels.astype("int32")}
@@ -73,13 +59,13 @@ def test_scores_match_the_definition(spark, frame):
     for symbol, rows in frame.groupby("symbol"):
         labels = rows["label"].to_numpy()
         for feature in ("telling", "separating", "idle", "huge"):
-            expected = brute_force(rows[feature].to_numpy() / 4, labels)
+            expected = neighbour_information(rows[feature].to_numpy() / 4, labels)
             assert scores[symbol, feature] == pytest.approx(expected, abs=1e-9)
         for feature in ("ticks", "constant"):
             noisy = rows[feature].to_numpy() + 1e-12 * rng.normal(size=len(rows))
             sampling_error = 2 / np.sqrt(len(rows))
             assert scores[symbol, feature] == pytest.approx(
-                brute_force(noisy, labels), abs=sampling_error
+                neighbour_information(noisy, labels), abs=sampling_error
             )
 
 

@@ -13,9 +13,7 @@ from candlewick.operators.features import training_rows
 from candlewick.operators.series import Series
 from candlewick.schema import BAR_VALUES
 from candlewick.session import configured
-from tests.helpers import assert_same_rows, plan_of, size_limits
-
-UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.helpers import UNMERGED, assert_same_rows, plan_of, size_limits
 
 
 @pytest.fixture
