@@ -107,6 +107,7 @@ class ForestLearner:
         return Bags(shard, self.spec.seed, self.first_tree + np.arange(len(self.trees)))
 
     def _open(self, tree: np.ndarray, node: np.ndarray) -> None:
+        """Make these nodes the next level, and draw the features that each may split on."""
         n_features = len(self.outline.edges)
         n_slots = self.spec.features_per_split(n_features)
         chance = draws.node_uniforms(
@@ -117,38 +118,53 @@ class ForestLearner:
         self.cut_shares = chance[:, n_features:]
 
     def _split(self, summary: np.ndarray, cuts: np.ndarray) -> None:
-        spec, depth, each = self.spec, len(self.levels), np.arange(len(self.node))
+        """Split each open node at the best of its `cuts`, and open the children that may split."""
+        spec, each = self.spec, np.arange(len(self.node))
         rows, drawn = summary
-        if depth == 0 and spec.balance_each_tree:
-            self.class_weights = self.class_weights * balancing_weights(drawn[:, :, 0, -1])
+        if not self.levels and spec.balance_each_tree:
+            self.class_weights = self.class_weights * balancing_weights(_totals(drawn))
         weight = drawn * self.class_weights[:, self.tree, None, None]
         slot, cut, gain = best_splits(
             rows[0] + rows[1], weight[0] + weight[1], weight[1], spec.min_rows_leaf
         )
-        feature, cut_value = self.features[each, slot], cuts[each, slot, cut]
-        splits = (gain > 0) & (rows[:, :, 0, -1].sum(axis=0) >= spec.min_rows_split)
+        splits = (gain > 0) & (_totals(rows).sum(axis=0) >= spec.min_rows_split)
 
-        tree, node = self.tree[splits], self.node[splits]
-        self.trees["feature"][tree, node] = feature[splits]
-        self.trees["cut"][tree, node] = cut_value[splits]
-        np.add.at(self.trees["decrease"], (tree, feature[splits]), 2 * gain[splits])
-
-        def by_side(left_of_cut: np.ndarray) -> np.ndarray:
+        def by_child(left_of_cut: np.ndarray) -> np.ndarray:
+            """Indexed by (label, side, node). A node that is not split sends everything left."""
             left = left_of_cut[:, each, slot, np.where(splits, cut, -1)]
-            return np.stack([left, left_of_cut[:, :, 0, -1] - left], axis=1)
-
-        # From here on arrays are indexed by (side, node); an unsplit node sends everything left.
-        child_rows, child_weight = by_side(rows), by_side(weight)
-        child, owner = 2 * self.node + [[0], [1]], np.stack([self.tree, self.tree])
-        leaf = (child << (spec.max_depth - depth - 1)) - (1 << spec.max_depth)
-        total = child_weight.sum(axis=0)
-        self.trees["leaf"][owner, leaf] = child_weight[1] / np.where(total > 0, total, 1)
-
-        can_split = (child_rows.sum(axis=0) >= spec.min_rows_split) & child_rows.all(axis=0)
-        stays_open = splits & can_split & (depth + 1 < spec.max_depth)
-        self.levels.append(Level(feature, cut_value, stays_open))
+            return np.stack([left, _totals(left_of_cut) - left], axis=1)
+
+        stays_open = splits & self._may_split(by_child(rows))
+        level = Level(self.features[each, slot], cuts[each, slot, cut], stays_open)
+        owner, child = np.stack([self.tree, self.tree]), 2 * self.node + [[0], [1]]
+        self._record_splits(level, splits, gain)
+        self._record_values(owner, child, by_child(weight))
+        self.levels.append(level)
         self._open(owner[stays_open], child[stays_open])
 
+    def _may_split(self, child_rows: np.ndarray) -> np.ndarray:
+        """A child needs enough rows, both labels and another level below it."""
+        has_enough = child_rows.sum(axis=0) >= self.spec.min_rows_split
+        return has_enough & child_rows.all(axis=0) & (len(self.levels) + 1 < self.spec.max_depth)
+
+    def _record_splits(self, level: Level, splits: np.ndarray, gain: np.ndarray) -> None:
+        tree, node, feature = self.tree[splits], self.node[splits], level.feature[splits]
+        self.trees["feature"][tree, node] = feature
+        self.trees["cut"][tree, node] = level.cut[splits]
+        np.add.at(self.trees["decrease"], (tree, feature), 2 * gain[splits])
+
+    def _record_values(self, tree: np.ndarray, child: np.ndarray, weight: np.ndarray) -> None:
+        """Put each child's share of rises in its leftmost leaf, until a split replaces it."""
+        levels_below = self.spec.max_depth - len(self.levels) - 1
+        leaf = (child << levels_below) - (1 << self.spec.max_depth)
+        total = weight.sum(axis=0)
+        self.trees["leaf"][tree, leaf] = weight[1] / np.where(total > 0, total, 1)
+
+
+def _totals(left_of_cut: np.ndarray) -> np.ndarray:
+    """Each (label, node) in all: what lies left of the last cut of any feature."""
+    return left_of_cut[:, :, 0, -1]
+
 
 class RandomForestLearner(ForestLearner):
     """Tries every bin edge of a node's features, from one histogram pass per level."""

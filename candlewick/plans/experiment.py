@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.models import scoring
+from candlewick.models import diagnostics, scoring
 from candlewick.models.fitting import fit_models
 from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec, RandomForest
 from candlewick.operators import reports, roc
@@ -159,7 +159,7 @@ class Experiment:
 
     def importances(self, models: DataFrame, count: int = N_IMPORTANCES) -> DataFrame:
         """The `count` features on which each model relies most."""
-        shares = scoring.importances(models, feature_lists(self.selection, ["symbol"]))
+        shares = diagnostics.importances(models, feature_lists(self.selection, ["symbol"]))
         return top_features(shares, [*FOLD_KEY, "model"], count, by="importance")
 
     def _model_reports(
@@ -175,9 +175,9 @@ class Experiment:
         for spec in self.settings.models:
             own = models.where(F.col("model") == spec.name)
             if isinstance(spec, RandomForest):
-                yield "forest_oob_accuracy", scoring.out_of_bag_accuracy(training, own, spec)
+                yield "forest_oob_accuracy", diagnostics.out_of_bag_accuracy(training, own, spec)
             elif isinstance(spec, GradientBoosting):
-                yield "boosting_holdout_loss", scoring.holdout_losses(training, own, spec)
+                yield "boosting_holdout_loss", diagnostics.holdout_losses(training, own, spec)
 
 
 def run_records(evaluation: DataFrame, sample_counts: DataFrame, n_features: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.models import scoring
+from candlewick.models import diagnostics, scoring
 from candlewick.models.specs import ExtraTrees, GradientBoosting, ModelSpec, RandomForest
 from candlewick.operators.reports import member_scorecard
 from candlewick.operators.thresholds import with_prediction
@@ -126,7 +126,7 @@ def forest_oob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     experiment, forest = inputs.experiment(spark, data_dir), RandomForest()
     refit = [experiment.walk.refit]
     models = experiment.fit(refit, [forest])
-    return scoring.out_of_bag_accuracy(experiment.training(refit), models, forest).drop("fold")
+    return diagnostics.out_of_bag_accuracy(experiment.training(refit), models, forest).drop("fold")
 
 
 def boosting_holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def boosting_holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     experiment, booster = inputs.experiment(spark, data_dir), GradientBoosting()
     refit = [experiment.walk.refit]
     models = experiment.fit(refit, [booster])
-    return scoring.holdout_losses(experiment.training(refit), models, booster).drop("fold")
+    return diagnostics.holdout_losses(experiment.training(refit), models, booster).drop("fold")
 
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlewick.operators.information import digamma, mutual_information
+from candlewick.operators.information import mutual_information
+from candlewick.operators.information.estimator import digamma
 from candlewick.operators.selection import (
     feature_lists,
     rank_features,

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.models import draws, fitting, scoring, sharded
+from candlewick.models import diagnostics, draws, fitting, scoring, sharded
 from candlewick.models.fitting import fit_models
 from candlewick.models.specs import ExtraTrees, GradientBoosting, RandomForest
 from candlewick.models.tables import decode_trees
@@ -121,7 +121,8 @@ def test_out_of_bag_accuracy_uses_only_trees_that_missed_a_row(models, training)
     values, labels = walk_trees(models, FOREST.name)
     missed = draws.bootstrap_counts(FOREST.seed, np.arange(len(values)), np.arange(N_ROWS)) == 0
     p_missed = (values * missed).sum(axis=0) / missed.sum(axis=0)
-    result = {r.symbol: r for r in scoring.out_of_bag_accuracy(training, models, FOREST).collect()}
+    accuracies = diagnostics.out_of_bag_accuracy(training, models, FOREST)
+    result = {row.symbol: row for row in accuracies.collect()}
     planted = result["planted"]
     assert (planted.n_samples, planted.n_scored) == (N_ROWS, N_ROWS)
     assert planted.oob_accuracy == pytest.approx(((p_missed > 0.5) == labels).mean())
@@ -136,7 +137,7 @@ def test_holdout_loss_is_the_weighted_deviance_of_rows_left_out(models, training
     deviance = -2 * np.log(np.where(labels == 1, p, 1 - p))
     expected = np.average(deviance, axis=1, weights=left_out / np.bincount(labels)[labels])
 
-    losses = scoring.holdout_losses(training, models, BOOSTER).toPandas().sort_values("stage")
+    losses = diagnostics.holdout_losses(training, models, BOOSTER).toPandas().sort_values("stage")
     assert set(losses["symbol"]) == {"planted", "shuffled"}
     planted = losses.query("symbol == 'planted'")
     np.testing.assert_allclose(planted["holdout_loss"], expected, rtol=1e-8)
@@ -149,7 +150,7 @@ def test_importances_single_out_the_driving_feature(spark, models):
     lists = spark.createDataFrame(
         [("planted", names), ("never", names)], "symbol string, feature_names array<string>"
     )
-    shares = scoring.importances(models, lists).toPandas()
+    shares = diagnostics.importances(models, lists).toPandas()
     assert (shares.query("symbol == 'never'")["importance"] == 0).all()
     for _, rows in shares.query("symbol == 'planted'").groupby("model"):
         assert rows["importance"].sum() == pytest.approx(1)
