@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.scores import NEUTRAL_THRESHOLD, decision
 from candlewick.models import draws
 from candlewick.models.scoring import Models, apply_models
-from candlewick.models.specs import Forest, GradientBoosting
+from candlewick.models.specs import Forest, GradientBoosting, ModelSpec
 from candlewick.models.tables import decode_trees, read_inputs
 from candlewick.models.trees import leaf_values
 from candlewick.operators.samples import class_weights
@@ -42,9 +42,8 @@ def out_of_bag_accuracy(training: DataFrame, models: DataFrame, spec: Forest) ->
     def share_correct(p: str) -> Column:
         return F.avg((decision(F.col(p), NEUTRAL_THRESHOLD) == F.col("label")).cast("int"))
 
-    rows = training.select(*FOLD_KEY, "sample_no", "label", "feature_values")
     return (
-        apply_models(rows, models, FOLD_KEY, score, _BY_LABEL, "p double, p_unseen double")
+        _apply_to_own_rows(training, models, spec, score, "p double, p_unseen double")
         .groupBy(*FOLD_KEY)
         .agg(
             F.count("*").alias("n_samples"),
@@ -76,14 +75,13 @@ def holdout_losses(training: DataFrame, models: DataFrame, spec: GradientBoostin
         cells = {"label": np.repeat([0, 1], len(stages)), "stage": np.tile(stages + 1, 2)}
         return pa.table({**key, **cells, "n_left_out": counts.ravel(), "nanos": losses.ravel()})
 
-    rows = training.select(*FOLD_KEY, "sample_no", "label", "feature_values")
     sums = "stage int, n_left_out bigint, nanos double"
-    weights = class_weights(rows, FOLD_KEY).where(F.col("share") < 1)
+    weights = class_weights(training, FOLD_KEY).where(F.col("share") < 1)
     weight = F.col("class_weight")
     # Losses travel as whole billionths, so that their sum does not depend on its order.
     loss = F.sum(F.col("nanos").cast("decimal(28)")).cast("double") / 1e9
     return (
-        apply_models(rows, models, FOLD_KEY, score, _BY_LABEL, sums)
+        _apply_to_own_rows(training, models, spec, score, sums)
         .groupBy(*_BY_LABEL, "stage")
         .agg(F.sum("n_left_out").alias("n_left_out"), loss.alias("loss"))
         .join(weights, _BY_LABEL)
@@ -122,3 +120,15 @@ def importances(models: DataFrame, lists: DataFrame) -> DataFrame:
         .join(lists.withColumnRenamed("feature_names", "feature"), keys)
         .select(*FOLD_KEY, "model", F.inline(F.arrays_zip("feature", "importance")))
     )
+
+
+def _apply_to_own_rows(
+    training: DataFrame,
+    models: DataFrame,
+    spec: ModelSpec,
+    score: Callable[[pa.Table, Models], pa.Table],
+    added: str,
+) -> DataFrame:
+    rows = training.select(*_BY_LABEL, "sample_no", "feature_values")
+    members = models.where(F.col("model") == spec.name)
+    return apply_models(rows, members, FOLD_KEY, score, _BY_LABEL, added)

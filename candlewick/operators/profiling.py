@@ -72,6 +72,16 @@ def return_quantiles(bars: Series, percentiles: Sequence[int] = RETURN_PERCENTIL
     return rows.select("symbol", "pct", "n_returns", "next_return")
 
 
+def find_inconsistencies(bars: DataFrame) -> DataFrame:
+    """The bars whose prices contradict each other, with the first `problem` that applies."""
+    problem = (
+        F.when(F.expr("high < low"), "high_below_low")
+        .when(F.expr("open NOT BETWEEN low AND high"), "open_outside_range")
+        .when(F.expr("close NOT BETWEEN low AND high"), "close_outside_range")
+    )
+    return bars.withColumn("problem", problem).where("problem IS NOT NULL")
+
+
 def find_gaps(bars: Series, steps: DataFrame) -> DataFrame:
     """Neighbouring bars that lie more than their symbol's `step_ms` apart."""
     neighbours = bars.compute(next_bar_label()).rows().select(*BAR_KEY, "next_ts")

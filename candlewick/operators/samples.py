@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
@@ -116,9 +116,7 @@ class WalkForward:
             F.max("ts").alias("val_end_ts"),
             F.sum("label").alias("val_positives"),
         )
-        earlier = (
-            Window.partitionBy("symbol").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = _earlier_stretches()
         return stretches.select(
             *FOLD_KEY,
             F.sum("n_val").over(earlier).alias("n_train"),
@@ -130,6 +128,35 @@ class WalkForward:
             "val_positives",
         ).where(F.col("fold") >= 1)
 
+    def drift(self, samples: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Per fold and `feature`: the validation rows below and above all its training values.
+
+        `samples` are read twice.
+        """
+
+        def in_training(extreme: Callable[[Column | str], Column]) -> Column:
+            return F.array(*(extreme(extreme(name)).over(earlier) for name in features))
+
+        earlier = _earlier_stretches()
+        ranges = (
+            samples.withColumn("fold", self._stretch())
+            .groupBy(*FOLD_KEY)
+            .agg(in_training(F.min).alias("_lowest"), in_training(F.max).alias("_highest"))
+        )
+        tallies = (
+            f"struct('{name}' AS feature, count(*) AS n_val, "
+            f"count_if({name} < _lowest[{i}]) AS n_below, "
+            f"count_if({name} > _highest[{i}]) AS n_above)"
+            for i, name in enumerate(features)
+        )
+        return (
+            lookup(self.validation(samples), ranges, FOLD_KEY)
+            .groupBy(*FOLD_KEY)
+            .agg(F.array(*map(F.expr, tallies)).alias("tallies"))
+            .select(*FOLD_KEY, F.inline("tallies"))
+            .withColumn("outside_share", F.expr("(n_below + n_above) / n_val"))
+        )
+
     def _per_fold(self, rows: DataFrame, folds: Sequence[int]) -> DataFrame:
         copies = rows.withColumn("fold", F.explode(F.lit(list(folds))))
         return copies.withColumn("n_train", self._n_train())
@@ -144,3 +171,8 @@ class WalkForward:
 
     def _n_train(self) -> Column:
         return F.col("n_samples") - (self.refit - F.col("fold")) * self._n_val()
+
+
+def _earlier_stretches() -> WindowSpec:
+    """Over one row per symbol and stretch: the stretches that the row's fold trains on."""
+    return Window.partitionBy("symbol").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)

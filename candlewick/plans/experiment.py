@@ -173,11 +173,10 @@ class Experiment:
         yield "model_scorecard", reports.member_scorecard(scored.unionByName(in_sample))
         yield "top_importances", self.importances(models)
         for spec in self.settings.models:
-            own = models.where(F.col("model") == spec.name)
             if isinstance(spec, RandomForest):
-                yield "forest_oob_accuracy", diagnostics.out_of_bag_accuracy(training, own, spec)
+                yield "forest_oob_accuracy", diagnostics.out_of_bag_accuracy(training, models, spec)
             elif isinstance(spec, GradientBoosting):
-                yield "boosting_holdout_loss", diagnostics.holdout_losses(training, own, spec)
+                yield "boosting_holdout_loss", diagnostics.holdout_losses(training, models, spec)
 
 
 def run_records(evaluation: DataFrame, sample_counts: DataFrame, n_features: int) -> DataFrame:

@@ -72,6 +72,15 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_series(inputs.feed(spark, data_dir))
 
 
+def inconsistent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the clean bars whose high lies below their low, or whose open or close lies outside.
+
+    Cleaning only asks for positive values, so these bars reach the indicators and distort the
+    range-based ones. Send a correction or a bad version of a bar to fix or remove it.
+    """
+    return profiling.find_inconsistencies(cleaning.clean(inputs.feed(spark, data_dir)))
+
+
 def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     symbols = inputs.feed(spark, data_dir).select("symbol").distinct()
     listed = symbols.join(read_table(spark, data_dir, "watchlist"), "symbol", "left")

@@ -27,6 +27,15 @@ SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS ba
 FROM ({BARS})
 """
 
+INCONSISTENT_BARS = f"""
+SELECT *, CASE
+    WHEN high < low THEN 'high_below_low'
+    WHEN open < low OR open > high THEN 'open_outside_range'
+    ELSE 'close_outside_range'
+END AS problem
+FROM ({BARS}) WHERE least(open, close) < low OR greatest(open, close) > high
+"""
+
 REJECTED_ROWS = f"""
 SELECT seq, symbol, ts,
     CASE WHEN ts IS NULL THEN 'no_time'

@@ -13,7 +13,7 @@ from candlewick.operators import samples, selection
 from candlewick.operators.features import training_rows
 from candlewick.operators.samples import MIN_SAMPLES, WalkForward
 from candlewick.queries import inputs
-from candlewick.schema import BAR_KEY, FOLD_KEY
+from candlewick.schema import BAR_KEY, CANDIDATES, FOLD_KEY
 from candlewick.session import pin
 
 
@@ -109,3 +109,13 @@ def fold_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = inputs.experiment(spark, data_dir).fold_feature_scores()
     scores = scores.select(*FOLD_KEY, "feature", "n_train", "score")
     return selection.selection_stability(selection.rank_features(scores, FOLD_KEY))
+
+
+def fold_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each fold's validation rows on which a candidate leaves the range it had in training.
+
+    Trees cannot extrapolate: all values beyond that range look alike to them. Price levels such as
+    `close` and `sma_50` often drift out entirely, and then tell the models nothing.
+    """
+    experiment = inputs.experiment(spark, data_dir)
+    return experiment.walk.drift(experiment.samples, CANDIDATES)

@@ -141,6 +141,23 @@ def boosting_holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.holdout_losses(experiment.training(refit), models, booster).drop("fold")
 
 
+def fold_out_of_bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold's out-of-bag forest accuracy, and its booster's left-out loss at the last stage.
+
+    Both come from the training rows alone. Set against `fit_ensemble`, they show how much quality
+    is lost between random rows of the past and the rows that really follow. The loss is null if
+    the training rows hold a single label.
+    """
+    experiment = inputs.experiment(spark, data_dir)
+    forest, booster, folds = RandomForest(), GradientBoosting(), experiment.walk.folds
+    training, models = experiment.training(folds), pin(experiment.fit(folds, [forest, booster]))
+    accuracies = diagnostics.out_of_bag_accuracy(training, models, forest)
+    losses = diagnostics.holdout_losses(training, models, booster).where("is_final")
+    return accuracies.join(losses.drop("n_samples"), list(FOLD_KEY), "left").selectExpr(
+        *FOLD_KEY, "n_samples AS n_train", "oob_accuracy", "holdout_loss"
+    )
+
+
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features on which each fold's forest relies most.
 

@@ -80,6 +80,7 @@ def raw_bars():
     ticks = [START + timedelta(microseconds=700 * i) for i in range(450)]
     add("TICK/USD", ticks, random_bars(450, 7))
     add(" ", [hour(-500_000)], [(2.0, 1.0, 3.0, 2.0, 1.0)])
+    add("WIDE/USD", hours, [(4.0, 3.0, 1.0, 5.0, 1.0), (3.0, 3.0, 1.0, 0.5, 1.0)])
     add("", hours, random_bars(3, 8))
     add("DEAD/USD", hours, [(1.0, 1.0, 1.0, 1.0, 0.0)] * 5)
     add("NOTIME/USD", [None, None], random_bars(2, 9))
