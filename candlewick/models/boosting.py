@@ -66,6 +66,16 @@ class StageRows:
         self.tallies = np.rint(self.errors * ERROR_SCALE) + self.fitted * ROW_TALLY
 
 
+def _add_up(cells: np.ndarray, tallies: np.ndarray, n_cells: int) -> np.ndarray:
+    """Add each row's tally to all of its cells, in batches that stay in the processor's cache."""
+    n_rows, n_features = cells.shape
+    sums, step = np.zeros(n_cells), BATCH_CELLS // n_features
+    for start in range(0, n_rows, step):
+        batch = slice(start, start + step)
+        sums += np.bincount(cells[batch].ravel(), tallies[batch].repeat(n_features), n_cells)
+    return sums
+
+
 class BoostingLearner:
     """Fits each tree to the residuals by least squares, and sets its leaves by one Newton step.
 
@@ -129,7 +139,7 @@ class BoostingLearner:
             chosen = np.flatnonzero((self.smaller_child.take(parent) == rows.node) & rows.fitted)
             cells, tallies = cells.take(chosen, axis=0), tallies.take(chosen)
             cells += (parent.take(chosen) * node_cells).astype(cells.dtype)[:, None]
-        sums = np.bincount(cells.ravel(), tallies.repeat(n_features), n_nodes * node_cells)
+        sums = _add_up(cells, tallies, n_nodes * node_cells)
         return split_tallies(sums.reshape(n_nodes, 2, n_features, N_BINS).cumsum(axis=3))
 
     def _split(self, summary: np.ndarray) -> None:
