@@ -74,7 +74,7 @@ def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
         return pa.Table.from_pylist(pieces, PIECES)
 
     copies = _deal_out(pack_rows(rows, [*FOLD_KEY, "n_train"]), specs)
-    groups = spread_largest_first(copies, "n_train", [*FOLD_KEY, "part"], per_core=3)
+    groups = spread_largest_first(copies, "n_train", FOLD_KEY, "part", per_core=3)
     return groups.applyInArrow(fit_share, from_arrow_schema(PIECES))
 
 

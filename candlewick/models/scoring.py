@@ -19,7 +19,7 @@ from candlewick.functions.arithmetic import ceil_div
 from candlewick.models.specs import GradientBoosting
 from candlewick.models.tables import decode_trees, read_inputs
 from candlewick.models.trees import leaf_values, logistic
-from candlewick.operators.partitioning import replicate, task_count
+from candlewick.operators.partitioning import replicate, task_count, task_in_turn
 from candlewick.operators.skew import Lookup
 from candlewick.schema import FOLD_KEY, MEMBER_COLUMNS
 from candlewick.session import TASK_ROWS
@@ -63,12 +63,16 @@ def apply_models(
     The result has the `kept` columns of `rows` and those of the schema text `added`.
     """
     schema = StructType([*rows.select(*kept).schema, *StructType.fromDDL(added)]).toNullable()
-    spark, block_key = rows.sparkSession, [*keys, "_block"]
+    spark = rows.sparkSession
     block_rows = max(TASK_ROWS.of(spark) // BLOCKS_PER_TASK_LIMIT, 1)
     n_blocks = ceil_div(F.count("*"), block_rows).alias("_n_blocks")
     sizes = Lookup(rows.groupBy(*keys).agg(n_blocks), keys)
     identity = F.xxhash64(*(name for name in rows.columns if name != "feature_values"))
-    blocks = sizes.join(rows).withColumn("_block", F.pmod(identity, F.col("_n_blocks")))
+    # Trees compare in single precision, so that is all that needs to be shuffled.
+    values = F.col("feature_values").cast("array<float>")
+    blocks = sizes.join(rows).withColumns(
+        {"_block": F.pmod(identity, F.col("_n_blocks")), "feature_values": values}
+    )
     (most_blocks,) = sizes.facts.selectExpr("coalesce(max(_n_blocks), 0)").first()
     copies = replicate(sizes.join(models), keys, "_n_blocks", "_block", most_blocks)
     arrow_schema = to_arrow_schema(schema)
@@ -83,7 +87,10 @@ def apply_models(
     typed_key = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     tasks = task_count(spark, per_core=3)
     left, right = (
-        side.withColumns(typed_key).repartition(tasks, *block_key).groupBy(*block_key)
+        side.withColumns(typed_key)
+        .withColumn("_task", task_in_turn(keys, "_block", tasks))
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", *keys, "_block")
         for side in (blocks, copies)
     )
     return left.cogroup(right).applyInArrow(score_block, schema)

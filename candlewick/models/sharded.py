@@ -30,7 +30,7 @@ from candlewick.models.learners import make_learners, passes_needed
 from candlewick.models.specs import ModelSpec
 from candlewick.models.splits import SHARD_ROWS, FitOutline, Learner
 from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
-from candlewick.operators.partitioning import replicate
+from candlewick.operators.partitioning import replicate, task_in_turn
 from candlewick.operators.skew import union_all
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS, pin
@@ -94,8 +94,8 @@ class _Layout:
     widest: int
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Deal out each fit's blocks in turn, from a hashed first task."""
-        task = F.pmod(F.hash(*FOLD_KEY) + F.col("block"), F.lit(self.n_blocks)).cast("int")
+        """Send each row to the task of its block."""
+        task = task_in_turn(FOLD_KEY, "block", self.n_blocks)
         return rows.withColumn("task", task).repartitionById(self.n_blocks, "task")
 
     @contextmanager

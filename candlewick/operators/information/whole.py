@@ -50,5 +50,5 @@ def score(
         return to_scores(pd.DataFrame({**first[group], **totals}))
 
     pieces = rows.mapInPandas(pack, f"{group_schema}, bundle int, rows binary")
-    by_bundle = spread_largest_first(pieces, size, [*group, "bundle"], per_core=1)
+    by_bundle = spread_largest_first(pieces, size, group, "bundle", per_core=1)
     return by_bundle.applyInPandas(score_bundle, f"{group_schema}, feature string, {SCORE_COLUMNS}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.session import TASK_ROWS
@@ -35,19 +35,27 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(keeping_cores_busy, n_rows // (TASK_SIZE_RANGE * limit), FEWEST_TASKS)
 
 
+def task_in_turn(keys: Sequence[str], piece: str, n_tasks: int) -> Column:
+    """The task of a key's numbered `piece`. Pieces follow each other from a hashed first task.
+
+    Hashing the pieces themselves would often put two of a large key's in the same task.
+    """
+    return F.expr(f"int(pmod(bigint(hash({', '.join(keys)})) + {piece}, {n_tasks}))")
+
+
 def spread_largest_first(
-    rows: DataFrame, size: str, keys: Sequence[str], per_core: int
+    rows: DataFrame, size: str, keys: Sequence[str], piece: str, per_core: int
 ) -> GroupedData:
-    """Group rows, whose group's row count is in the column `size`, for costly per-group work.
+    """Group rows by `keys` and `piece` for costly work. The column `size` is the key's row count.
 
-    Each size class is hashed into its own run of partitions, the largest class first. The small
+    Each size class is dealt out over its own run of partitions, the largest class first. The small
     groups thus fill the gaps at the end, and no large one is left running alone.
     """
     n_classes = len(SIZE_CLASS_BOUNDS) + 1
     tasks = task_count(rows.sparkSession, per_core * n_classes) // n_classes
     size_class = sum((F.col(size) < bound).cast("int") for bound in SIZE_CLASS_BOUNDS)
-    placed = rows.withColumn("_task", size_class * tasks + F.pmod(F.hash(*keys), F.lit(tasks)))
-    return placed.repartitionById(n_classes * tasks, "_task").groupBy("_task", *keys)
+    placed = rows.withColumn("_task", size_class * tasks + task_in_turn(keys, piece, tasks))
+    return placed.repartitionById(n_classes * tasks, "_task").groupBy("_task", *keys, piece)
 
 
 def replicate(rows: DataFrame, keys: Sequence[str], count: str, index: str, most: int) -> DataFrame:
