@@ -28,6 +28,9 @@ from candlewick.session import TASK_ROWS, pin
 BLOCK_WORDS = 2_048
 MAX_EPOCHS = 3
 
+# A source's shuffled documents are added up in runs of this fraction of what a task may hold.
+_RUNS_PER_TASK_LIMIT = 16
+
 Weighting = Callable[[Column, Column], Column]
 """A source's weight, from its name and its rank: from 0 by code point, with null last."""
 
@@ -187,9 +190,10 @@ def _cut_into_blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame
     stream = sized.where("size > 0 AND quota > 0").withColumn(
         "epoch", F.explode(F.sequence(F.expr("0L"), n_epochs - 1))
     )
-    draw = F.xxhash64(F.lit(seed), "epoch", "row_key")
-    n_runs = ceil_div(F.col("n_documents"), TASK_ROWS.of(sized.sparkSession) // 16 + 1)
-    run = F.col("epoch") * n_runs + F.pmod(draw, n_runs)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "row_key"), 12) / 2.0**52
+    run_rows = TASK_ROWS.of(sized.sparkSession) // _RUNS_PER_TASK_LIMIT + 1
+    n_runs = ceil_div(F.col("n_documents"), run_rows)
+    run = F.col("epoch") * n_runs + F.floor(draw * n_runs)
     placed = scan_before(stream, "rank", run, [draw, "row_key"], {"start": total("size")})
 
     start, stop = F.col("start"), F.least(F.col("start") + F.col("size"), F.col("quota"))
