@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import div
+from candlewick.operators.partitioning import FEWEST_TASKS
 from candlewick.operators.skew import lookup
-from candlewick.session import pin
+from candlewick.session import TASK_ROWS, pin
 
 MEDIAN_BUCKETS = 4_096
 
@@ -48,6 +49,14 @@ def number_slices(rows: DataFrame, keys: Sequence[str], number: str, total: str)
     )
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
+    """Number all rows from 0 by a unique `order`, without gathering them in one task."""
+    rows = pin(rows)
+    n_slices = rows.count() // TASK_ROWS.of(rows.sparkSession) + FEWEST_TASKS
+    sliced = slice_by_range(rows, order, n_slices).withColumn("_all", F.lit(0))
+    return number_slices(sliced, ["_all"], number, "_n_rows").drop("_all", "_n_rows")
+
+
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Column, amount: str, name: str
 ) -> DataFrame:

@@ -66,11 +66,11 @@ class Lookup:
     """A narrow table with one row per key, ready to be joined to rows whose keys may be skewed.
 
     The facts are computed once and counted. They are broadcast if they are few, and otherwise go
-    through `salted_join`.
+    through `salted_join`. `size` may name a column that tells how many rows each key will meet.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
-        self.facts, self._keys = pin(facts), list(keys)
+    def __init__(self, facts: DataFrame, keys: Sequence[str], size: str | None = None) -> None:
+        self.facts, self._keys, self._size = pin(facts), list(keys), size
         is_flat = all(isinstance(field.dataType, AtomicType) for field in self.facts.schema)
         limit = BROADCAST_ROWS.of(facts.sparkSession) // (1 if is_flat else NESTED_ROW_WEIGHT)
         self._is_small = self.facts.offset(limit).isEmpty()
@@ -79,7 +79,7 @@ class Lookup:
         """Join the facts to `rows`; `how` is "inner", "left" or "left_semi"."""
         if self._is_small:
             return rows.join(F.broadcast(self.facts), self._keys, how)
-        return salted_join(rows, self.facts, self._keys, how)
+        return salted_join(rows, self.facts, self._keys, how, self._size)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,14 +87,17 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(facts, keys).join(rows, how)
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, size: str | None = None
+) -> DataFrame:
     """A shuffle join in which each hot key of the distinct `rows` is spread over many tasks.
 
-    The keys are counted first. A key gets one salt for each task-sized share of its rows, and only
-    the facts of such keys are copied.
+    The keys are counted first, unless the facts hold their `size`. A key gets one salt for each
+    task-sized share of its rows, and only the facts of such keys are copied.
     """
-    n_salts = ceil_div(F.count("*"), TASK_ROWS.of(rows.sparkSession)).alias("_n_salts")
-    sizes = rows.groupBy(*keys).agg(n_salts).where("_n_salts > 1")
+    counts = facts if size else rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    n_salts = ceil_div(F.col(size or "_size"), TASK_ROWS.of(rows.sparkSession))
+    sizes = counts.select(*keys, n_salts.alias("_n_salts")).where("_n_salts > 1")
     hot = F.broadcast(pin(sizes.orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS)))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
