@@ -21,7 +21,7 @@ from candlewick.functions.arithmetic import ceil_div, div
 from candlewick.llm.prefix_scan import scan_before, total
 from candlewick.llm.rows import join_side, row_key
 from candlewick.llm.text import whole_text, word_count
-from candlewick.operators.ordering import number_slices, slice_by_range
+from candlewick.operators.ordering import number_rows
 from candlewick.operators.skew import lookup
 from candlewick.session import TASK_ROWS, pin
 
@@ -121,14 +121,10 @@ def _document_key() -> Column:
 
 
 def _rank_sources(sized: DataFrame, weighting: Weighting) -> DataFrame:
-    sources = pin(
-        sized.groupBy("source", "source_key").agg(
-            F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
-        )
+    sources = sized.groupBy("source", "source_key").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
     )
-    n_slices = sources.count() // TASK_ROWS.of(sized.sparkSession) + 1
-    in_order = slice_by_range(sources, [F.asc_nulls_last("source")], n_slices)
-    ranked = number_slices(in_order.withColumn("all", F.lit(0)), ["all"], "rank", "n_sources")
+    ranked = number_rows(sources, [F.asc_nulls_last("source")], "rank")
     weight = F.greatest(weighting(F.col("source"), F.col("rank")).cast("double"), F.lit(0.0))
     return pin(ranked.withColumn("weight", weight))
 
@@ -160,7 +156,8 @@ def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
     """Each used `slot`, the `rank` of its source, and which `block` of that source it takes."""
     spark = sources.sparkSession
     run_rows = TASK_ROWS.of(spark)
-    shares = sources.select("all", "rank", ceil_div(F.col("quota"), block_words).alias("width"))
+    width = ceil_div(F.col("quota"), block_words).alias("width")
+    shares = sources.select(F.lit(0).alias("all"), "rank", width)
     n_blocks = shares.agg(F.sum("width")).first()[0] or 0
     n_bits = max(n_blocks - 1, 1).bit_length()
 
