@@ -30,6 +30,7 @@ SMOOTHING = 0.5
 # The broadcast part of the lexicon: at most this many words, of at most this many bytes.
 FREQUENT_WORDS = 250_000
 _FREQUENT_WORD_BYTES = 64
+_CONTENDERS_PER_PLACE = 32
 
 _TEXT_BYTES = 8 << 20
 _LATTICE_BYTES = 128 << 10
@@ -162,8 +163,11 @@ def _sum_over_words(texts: DataFrame, lexicon: DataFrame, frequent_words: int) -
         "given": F.col("given"),
         "adapted": F.col("adapted"),
     }
+    # Only so many words can reach this count, which bounds what is ranked in one task.
+    (n_words,) = lexicon.agg(F.zeroifnull(F.sum("n_all"))).first()
+    contenders = lexicon.where(F.col("n_all") >= n_words / (_CONTENDERS_PER_PLACE * frequent_words))
     most_frequent = (
-        lexicon.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+        contenders.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
         .orderBy(F.desc("n_all"), "word")
         .limit(frequent_words)
         .select("word", *(term.alias(name) for name, term in terms.items()))
