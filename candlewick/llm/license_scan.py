@@ -63,7 +63,7 @@ def scan_licenses(
     verified = _verify(F.col("words"), F.coalesce("spans", F.array()), catalog)
     return (
         texts.join(join_side(by_text, weight=F.size("spans")), "row_key", "left")
-        .select("doc_id", "spans", F.regexp_extract_all("text", F.lit(_CASED_WORD), 0).alias("words"))
+        .withColumn("words", F.regexp_extract_all("text", F.lit(_CASED_WORD), 0))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), verified.alias("matches"))
     )
 

@@ -28,9 +28,9 @@ def character_kinds() -> np.ndarray:
     """The kind of each code point, as tiktoken's own Unicode tables have it; 0 for all others."""
     kinds = np.zeros(_CODE_POINTS, np.uint8)
     everything = np.arange(_CODE_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    only_bytes = {bytes([byte]): byte for byte in range(256)}
+    bytewise = {bytes([byte]): byte for byte in range(256)}
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
-        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=only_bytes, special_tokens={})
+        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=bytewise, special_tokens={})
         matched = bytes(sieve.encode_ordinary(everything)).decode()
         kinds[np.frombuffer(matched.encode("utf-32-le"), "<u4")] = kind
     return kinds
