@@ -1,4 +1,4 @@
-"""Growing a booster: per stage, one pass over the shards for each level and one for the leaves."""
+"""Growing a booster, with one pass over the shards for each level of each stage's tree."""
 
 from __future__ import annotations
 
@@ -9,15 +9,8 @@ import numpy as np
 
 from candlewick.models import draws
 from candlewick.models.specs import GradientBoosting
-from candlewick.models.splits import (
-    N_BINS,
-    ROW_TALLY,
-    FitOutline,
-    Shard,
-    best_splits,
-    split_tallies,
-)
-from candlewick.models.trees import BATCH_CELLS, blank_trees, leaf_values, logistic
+from candlewick.models.splits import ROW_TALLY, FitOutline, Shard, best_splits, split_tallies
+from candlewick.models.trees import BATCH_CELLS, blank_trees, depth_of, logistic
 
 # Errors are summed as whole multiples of one over this, which keeps the sums exact.
 ERROR_SCALE = 2.0**19
@@ -26,8 +19,8 @@ ERROR_SCALE = 2.0**19
 class StageRows:
     """A shard's rows under the stage being grown: their errors and the nodes they have reached."""
 
-    def __init__(self, shard: Shard) -> None:
-        self.shard = shard
+    def __init__(self, shard: Shard, n_bins: int) -> None:
+        self.shard, self.n_bins = shard, n_bins
         self.index = np.arange(len(shard.labels))
         self.margins = np.zeros(len(shard.labels)) + shard.margins
         self.stage: int | None = None
@@ -37,7 +30,7 @@ class StageRows:
     def cells(self) -> np.ndarray:
         """Where each row (axis 0) counts for each feature in a (label, feature, bin) histogram."""
         n_features = len(self.shard.inputs)
-        first_cells = np.arange(2 * n_features, dtype=np.uint32).reshape(2, -1) * N_BINS
+        first_cells = np.arange(2 * n_features, dtype=np.uint32).reshape(2, -1) * self.n_bins
         cells = first_cells.take(self.shard.labels, axis=0)
         cells += np.ascontiguousarray(self.shard.inputs.T)
         return cells
@@ -76,6 +69,18 @@ def _add_up(cells: np.ndarray, tallies: np.ndarray, n_cells: int) -> np.ndarray:
     return sums
 
 
+def _leaves(tree: np.void, bins: np.ndarray) -> np.ndarray:
+    """Each row's leaf. In a shallow tree, testing every split on all rows beats gathering."""
+    node = np.zeros(bins.shape[1], np.min_scalar_type(len(tree["leaf"])))
+    splits = list(zip(tree["feature"].tolist(), np.minimum(tree["cut"], 255).astype(np.uint8)))
+    for level in range(depth_of(tree)):
+        goes_right = np.zeros(len(node), bool)
+        for place, (feature, cut) in enumerate(splits[1 << level : 2 << level]):
+            goes_right |= (node == place) & (bins[feature] > cut)
+        node += node + goes_right.view(np.uint8)
+    return node
+
+
 class BoostingLearner:
     """Fits each tree to the residuals by least squares, and sets its leaves by one Newton step.
 
@@ -104,13 +109,12 @@ class BoostingLearner:
         if shard.n_stages == self.stage:
             return shard
         margins = np.zeros(len(shard.labels)) + shard.margins
-        for batch, values in leaf_values(self.trees[shard.n_stages : self.stage], shard.inputs):
-            for stage_values in values:
-                margins[batch] += stage_values
+        for tree in self.trees[shard.n_stages : self.stage]:
+            margins += tree["leaf"].astype(np.float64).take(_leaves(tree, shard.inputs))
         return replace(shard, margins=margins, n_stages=self.stage)
 
     def visit(self, shard: Shard) -> StageRows:
-        return StageRows(self.prepare(shard))
+        return StageRows(self.prepare(shard), self.outline.n_bins)
 
     def measure(self, rows: StageRows) -> np.ndarray:
         rows.follow(self.spec, self.trees, self.stage, self.depth)
@@ -131,8 +135,7 @@ class BoostingLearner:
 
     def _histograms(self, rows: StageRows) -> np.ndarray:
         """Indexed by (rows or error, measured node, label, feature, cut)."""
-        n_features, n_nodes = len(self.outline.edges), max((1 << self.depth) // 2, 1)
-        node_cells = 2 * n_features * N_BINS
+        n_nodes, node_cells = max((1 << self.depth) // 2, 1), 2 * self.outline.edges.size
         cells, tallies = rows.cells, rows.tallies
         if self.depth:
             parent = rows.node >> 1
@@ -140,7 +143,7 @@ class BoostingLearner:
             cells, tallies = cells.take(chosen, axis=0), tallies.take(chosen)
             cells += (parent.take(chosen) * node_cells).astype(cells.dtype)[:, None]
         sums = _add_up(cells, tallies, n_nodes * node_cells)
-        return split_tallies(sums.reshape(n_nodes, 2, n_features, N_BINS).cumsum(axis=3))
+        return split_tallies(sums.reshape(n_nodes, 2, *self.outline.edges.shape).cumsum(axis=3))
 
     def _split(self, summary: np.ndarray) -> None:
         if self.depth:
@@ -176,3 +179,36 @@ class BoostingLearner:
         curvature = curvatures.sum(axis=1)
         step = (errors[:, 1] - errors[:, 0]) / np.where(curvature > 0, curvature, np.inf)
         self.trees["leaf"][self.stage] = self.spec.learning_rate * step
+
+
+class SpreadBoostingLearner(BoostingLearner):
+    """Grows the same trees without a pass for the leaves, for rows that are costly to reach.
+
+    The last level's pass also sums the curvature for every cut that might be chosen.
+    """
+
+    def measure(self, rows: StageRows) -> np.ndarray:
+        histograms = super().measure(rows)
+        if self.depth < self.spec.max_depth - 1:
+            return histograms
+        node_cells = 2 * self.outline.edges.size
+        cells = rows.cells + (rows.node * node_cells).astype(rows.cells.dtype)[:, None]
+        amounts = np.rint(rows.errors * (1 - rows.errors) * ERROR_SCALE)
+        by_node = (-1, *histograms.shape[2:])
+        curvatures = _add_up(cells, amounts, node_cells << self.depth).reshape(by_node)
+        return np.concatenate([histograms.reshape(by_node), curvatures.cumsum(axis=3)])
+
+    def learn(self, summary: np.ndarray) -> None:
+        if self.depth < self.spec.max_depth - 1:
+            super().learn(summary)
+            return
+        n_nodes = 1 << self.depth
+        histograms, curvatures = np.split(summary, [-n_nodes])
+        super().learn(histograms.reshape(2, -1, *summary.shape[1:]))
+
+        tree, left_of_cut = self.trees[self.stage], np.stack([self.parents[1], curvatures], axis=1)
+        cut = np.minimum(tree["cut"][n_nodes:], self.outline.n_bins - 1).astype(np.intp)
+        left = left_of_cut[np.arange(n_nodes), :, :, tree["feature"][n_nodes:], cut]
+        by_leaf = np.stack([left, left_of_cut[..., 0, -1] - left], axis=1).reshape(-1, 2, 2)
+        super().learn(by_leaf.swapaxes(0, 1))
+        self.parents = np.empty(0)

@@ -8,47 +8,88 @@ bigger fit stays spread over the cluster and is grown by `sharded`. Both give id
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from candlewick.functions.arithmetic import ceil_div
 from candlewick.models import sharded
+from candlewick.models.bins import outline_of
 from candlewick.models.learners import make_learners
 from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec
-from candlewick.models.splits import FitOutline, Learner, Shard
+from candlewick.models.splits import Learner, Shard, first_rows
 from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
 from candlewick.operators.partitioning import spread_largest_first
+from candlewick.operators.skew import union_all
 from candlewick.schema import FOLD_KEY
 from candlewick.session import FIT_ROWS
 
-TRAINING_ROWS = (
-    "symbol string, fold int, n_train bigint, sample_no bigint, label int, "
-    "feature_values array<float>"
-)
-
-# A fit gets one more task for each of this many rows, up to a limit, as each needs a copy of them.
+# Forests get one more task for each of this many rows, up to a limit, as each needs a copy of them.
 ROWS_PER_PART = 25_000
-MAX_PARTS = 8
+MAX_PARTS = 16
+
+# A spread forest takes a few passes and a booster hundreds, so forests are spread this much sooner.
+FOREST_LIMIT_DIVISOR = 4
+
+
+class Fits(NamedTuple):
+    """Which fits are made of each set of rows that agree in `keys`, the first being `symbol`.
+
+    `each` makes an array of (`fold`, `n_train`) from the keys. Such a fit takes the rows whose
+    `sample_no` lies below its `n_train`, so nested folds share one copy of their rows.
+    """
+
+    keys: Sequence[str]
+    each: Column
+
 
+class _Family(NamedTuple):
+    """The forests or the boosters, and the most rows on which they are grown within a task."""
 
-def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = ENSEMBLE) -> DataFrame:
+    name: str
+    specs: Sequence[ModelSpec]
+    task_rows: int
+
+    def fits_in_task(self, fits: Fits) -> Column:
+        limit = self.task_rows if self.specs else 0
+        return F.filter(fits.each, lambda fit: fit.n_train <= limit)
+
+
+def fit_models(
+    rows: DataFrame,
+    specs: Sequence[ModelSpec] = ENSEMBLE,
+    fits: Fits | None = None,
+    most_rows: int | None = None,
+) -> DataFrame:
     """One model row per `symbol`, `fold` and spec.
 
-    `rows` need the columns of `TRAINING_ROWS`, with `sample_no` running from 0 to `n_train` - 1.
-    They are read more than once.
+    `rows` need the keys of `fits`, `sample_no` from 0, `label` and `feature_values`, and may be
+    read more than once. Without `fits`, every `symbol`, `fold` and `n_train` has rows of its own.
+    `most_rows` is the largest `n_train`; if it is not given, it is measured.
     """
-    rows = rows.to(StructType.fromDDL(TRAINING_ROWS))
-    fits_task = F.col("n_train") <= FIT_ROWS.of(rows.sparkSession)
-    pieces = _fit_in_tasks(rows.where(fits_task), specs)
-    if not rows.where(~fits_task).isEmpty():
-        pieces = pieces.unionByName(sharded.fit(rows.where(~fits_task), specs))
+    fits = fits or Fits([*FOLD_KEY, "n_train"], F.array(F.struct("fold", "n_train")))
+    rows = rows.selectExpr(*fits.keys, "sample_no", "label", "CAST(feature_values AS array<float>)")
+    if most_rows is None:
+        most_rows = rows.agg(F.max(F.array_max(fits.each.n_train))).first()[0] or 0
+    limit = FIT_ROWS.of(rows.sparkSession)
+    boosters = [spec for spec in specs if isinstance(spec, GradientBoosting)]
+    families = (
+        _Family("forests", [s for s in specs if s not in boosters], limit // FOREST_LIMIT_DIVISOR),
+        _Family("boosters", boosters, limit),
+    )
+    by_fit = rows.select("symbol", F.inline(fits.each), *rows.drop(*fits.keys).columns)
+    spread = (
+        sharded.fit(by_fit.where(f"sample_no < n_train AND n_train > {task_rows}"), of_family)
+        for _, of_family, task_rows in families
+        if of_family and most_rows > task_rows
+    )
+    pieces = union_all(_fit_in_tasks(rows, fits, families), *spread)
 
     in_order = F.sort_array(F.collect_list(F.struct("first_tree", "trees")))["trees"]
     return pieces.groupBy(*FOLD_KEY, "model", "depth", "n_features").agg(
@@ -57,50 +98,59 @@ def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = ENSEMBLE) -> DataFr
     )
 
 
-def _fit_in_tasks(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    def fit_share(group: pa.Table) -> pa.Table:
-        (share,) = group.drop_columns("rows").slice(0, 1).to_pylist()
-        n_train, shards = share["n_train"], unpack_shards(group)
-        outline = FitOutline.of([shard.outline(n_train) for shard in shards])
-        pieces = []
-        for spec in specs:
-            if not share["boosters" if isinstance(spec, GradientBoosting) else "forests"]:
-                continue
-            if learners := make_learners(spec, outline, n_train, share["part"], share["n_parts"]):
-                prepared = [learners[0].prepare(shard) for shard in shards]
-                trees = np.concatenate([grow(learner, prepared) for learner in learners])
-                place = share | {"first_tree": learners[0].first_tree}
-                pieces.append(place | encode_trees(spec.name, trees))
+def _fit_in_tasks(rows: DataFrame, fits: Fits, families: Sequence[_Family]) -> DataFrame:
+    def fit_part(group: pa.Table) -> pa.Table:
+        (part,) = group.drop_columns("rows").slice(0, 1).to_pylist()
+        shards = unpack_shards(group)
+        pieces = [
+            part | fit | piece
+            for family in families
+            for fit in part[family.name]
+            for piece in _grow_part(first_rows(shards, fit["n_train"]), family.specs, part)
+        ]
         return pa.Table.from_pylist(pieces, PIECES)
 
-    copies = _deal_out(pack_rows(rows, [*FOLD_KEY, "n_train"]), specs)
-    groups = spread_largest_first(copies, "n_train", FOLD_KEY, "part", per_core=3)
-    return groups.applyInArrow(fit_share, from_arrow_schema(PIECES))
+    wanted = {family.name: family.fits_in_task(fits) for family in families}
+    packed = pack_rows(rows, fits.keys).withColumns(wanted)
+    groups = spread_largest_first(_deal_out(packed), "work", fits.keys, "part", per_core=3)
+    return groups.applyInArrow(fit_part, from_arrow_schema(PIECES))
 
 
-def _deal_out(packed: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """A copy of a fit's rows for each `part`, which grows `forests`, `boosters` or both.
+def _deal_out(packed: DataFrame) -> DataFrame:
+    """A copy of the rows for each `part`, with the fits of `forests` and `boosters` that it grows.
 
-    A small fit has a single part. Otherwise `n_parts` parts share the forests' trees, and the
-    boosters, which cannot be shared, get one more part to themselves.
+    Little work makes a single part. Otherwise `n_parts` parts share the trees of every forest, and
+    each booster, which cannot be shared, gets a part that is sent only the rows of its own fit.
     """
-    is_booster = [isinstance(spec, GradientBoosting) for spec in specs]
     part, n_parts = F.col("part"), F.col("n_parts")
-    booster_part = F.when(n_parts > 1, n_parts).otherwise(0)
-    wanted_parts = ceil_div(F.col("n_train"), ROWS_PER_PART)
+    sizes = F.concat("forests", "boosters").n_train
+    work = F.aggregate(F.array_distinct(sizes), F.expr("0L"), lambda total, n: total + n)
+    last_part = F.when(n_parts > 1, n_parts + F.size("boosters") - 1).otherwise(0)
+    own_fits = {
+        "forests": F.filter("forests", lambda _: part < n_parts),
+        "boosters": F.filter("boosters", lambda _, i: (n_parts == 1) | (part == n_parts + i)),
+    }
     return (
-        packed.withColumn("n_parts", F.least(wanted_parts, F.lit(MAX_PARTS)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), booster_part)))
-        .withColumns(
-            {
-                "forests": (part < n_parts) & F.lit(not all(is_booster)),
-                "boosters": (part == booster_part) & F.lit(any(is_booster)),
-            }
-        )
-        .where("forests OR boosters")
+        packed.withColumn("work", work)
+        .withColumn("n_parts", F.least(ceil_div(F.col("work"), ROWS_PER_PART), F.lit(MAX_PARTS)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+        .withColumns(own_fits)
+        .where(F.col("first_sample_no") < F.array_max(sizes))
     )
 
 
+def _grow_part(
+    shards: Sequence[Shard], specs: Sequence[ModelSpec], part: dict[str, Any]
+) -> Iterator[dict[str, Any]]:
+    n_rows = sum(len(shard.labels) for shard in shards)
+    for spec in specs:
+        outline = outline_of(shards, spec.n_bins)
+        if learners := make_learners(spec, outline, n_rows, part["part"], part["n_parts"]):
+            prepared = [learners[0].prepare(shard) for shard in shards]
+            trees = np.concatenate([grow(learner, prepared) for learner in learners])
+            yield {"first_tree": learners[0].first_tree} | encode_trees(spec.name, trees)
+
+
 def grow(learner: Learner, shards: Sequence[Shard]) -> np.ndarray:
     """Run a learner to its end on prepared shards that are all at hand."""
     visits = [learner.visit(shard) for shard in shards]

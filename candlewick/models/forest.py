@@ -10,7 +10,6 @@ import numpy as np
 from candlewick.models import draws
 from candlewick.models.specs import Forest
 from candlewick.models.splits import (
-    N_BINS,
     ROW_TALLY,
     FitOutline,
     Shard,
@@ -176,17 +175,18 @@ class RandomForestLearner(ForestLearner):
 
     def measure(self, bags: Bags) -> np.ndarray:
         bags.descend(self.levels)
-        n_nodes, n_slots = self.features.shape
-        first_cells = np.arange(2 * n_nodes).reshape(2, n_nodes).T * N_BINS
+        (n_nodes, n_slots), n_bins = self.features.shape, self.outline.n_bins
+        first_cells = np.arange(2 * n_nodes).reshape(2, n_nodes).T * n_bins
         base = first_cells.ravel().repeat(bags.run_sizes.ravel())
-        row_tallies, tallies = bags.draws + ROW_TALLY, np.empty((2, n_nodes, n_slots, N_BINS))
+        row_tallies, tallies = bags.draws + ROW_TALLY, np.empty((2, n_nodes, n_slots, n_bins))
         for slot, bins in bags.candidates(self.features):
-            histogram = np.bincount(base + bins, row_tallies, 2 * n_nodes * N_BINS)
-            histogram.reshape(2, n_nodes, N_BINS).cumsum(axis=2, out=tallies[:, :, slot])
+            histogram = np.bincount(base + bins, row_tallies, 2 * n_nodes * n_bins)
+            histogram.reshape(2, n_nodes, n_bins).cumsum(axis=2, out=tallies[:, :, slot])
         return split_tallies(tallies)
 
     def learn(self, summary: np.ndarray) -> None:
-        self._split(summary, np.broadcast_to(np.arange(N_BINS, dtype=np.uint8), summary.shape[2:]))
+        bins = np.arange(self.outline.n_bins).astype(np.uint8)
+        self._split(summary, np.broadcast_to(bins, summary.shape[2:]))
 
     def result(self) -> np.ndarray:
         return self.outline.in_value_space(self.trees)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from candlewick.models.boosting import BoostingLearner
+from candlewick.models.boosting import BoostingLearner, SpreadBoostingLearner
 from candlewick.models.forest import ExtraTreesLearner, RandomForestLearner
 from candlewick.models.specs import GradientBoosting, ModelSpec, RandomForest
-from candlewick.models.splits import FitOutline, Learner
+from candlewick.models.splits import SHARD_ROWS, FitOutline, Learner
 
 # A forest learner takes as many trees as make about this many (tree, row) pairs in one task.
 PAIRS_PER_LEARNER = 1 << 18
@@ -27,8 +27,15 @@ def make_learners(
     return [learner(spec, outline, share[i : i + step]) for i in range(0, len(share), step)]
 
 
+def make_spread_learners(spec: ModelSpec, outline: FitOutline) -> list[Learner]:
+    """The learners of a model whose rows are spread over the cluster."""
+    if isinstance(spec, GradientBoosting):
+        return [SpreadBoostingLearner(spec, outline)]
+    return make_learners(spec, outline, SHARD_ROWS)
+
+
 def passes_needed(spec: ModelSpec) -> int:
-    """The number of passes over the rows after which every learner of `spec` has finished."""
+    """The number of passes after which every spread learner of `spec` has finished."""
     if isinstance(spec, GradientBoosting):
-        return spec.n_trees * (spec.max_depth + 1)
+        return spec.n_trees * spec.max_depth
     return spec.max_depth if isinstance(spec, RandomForest) else 2 * spec.max_depth

@@ -3,9 +3,9 @@
 The rows are packed into blocks that stay cached on the executors. The learners are rows of a
 second, small table. In each pass the learners travel to the blocks of their fit and measure them,
 the summaries are merged in a tree of shuffles, and every learner takes one step. All large fits
-advance in the same passes, so the number of Spark jobs depends on the model and not on the data,
-and nothing is collected. Blocks and learners are checkpointed as they go, so a lost executor costs
-a few passes at most.
+advance in the same passes, one for each level of a tree, and several passes make one Spark job.
+Nothing is collected. Blocks and learners are checkpointed as they go, so a lost executor costs a
+few passes at most.
 """
 
 from __future__ import annotations
@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlewick.functions.arithmetic import div
-from candlewick.models.learners import make_learners, passes_needed
+from candlewick.models.bins import QuantileSearch
+from candlewick.models.learners import make_spread_learners, passes_needed
 from candlewick.models.specs import ModelSpec
-from candlewick.models.splits import SHARD_ROWS, FitOutline, Learner
+from candlewick.models.splits import Learner
 from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
 from candlewick.operators.partitioning import replicate, task_in_turn
 from candlewick.operators.skew import union_all
 from candlewick.schema import FOLD_KEY
-from candlewick.session import FIT_ROWS, pin
+from candlewick.session import FIT_ROWS, configured, pin
 
 log = logging.getLogger(__name__)
 
@@ -44,14 +45,20 @@ BLOCKS_PER_TASK_LIMIT = 8
 MERGE_FAN_IN = 32
 
 # The learners are checkpointed after this many passes.
-PASSES_PER_CHECKPOINT = 4
+PASSES_PER_CHECKPOINT = 5
 
 # After this many passes a booster's finished trees are folded into its blocks.
-PASSES_PER_REFRESH = 48
+PASSES_PER_REFRESH = 75
 
-_FIT = {"symbol": pa.string(), "fold": pa.int32(), "n_blocks": pa.int64()}
-_OUTLINES = pa.schema(_FIT | {"outline": pa.binary()})
-_BLOCKS = pa.schema(_FIT | {"block": pa.int64(), "shards": pa.binary()})
+# Every pass has the same known sizes. Planning it adaptively would cost a job for each shuffle, and
+# compiling it would take longer than running it.
+_PASS_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.wholeStage": False}
+
+_FOLD = {"symbol": pa.string(), "fold": pa.int32()}
+_FIT = _FOLD | {"n_blocks": pa.int64()}
+_BLOCK = {"block": pa.int64(), "shards": pa.binary()}
+_NEW_BLOCKS = pa.schema(_FOLD | {"n_train": pa.int64(), "n_features": pa.int32()} | _BLOCK)
+_BLOCKS = pa.schema(_FIT | _BLOCK)
 _LEARNERS = pa.schema(_FIT | {"learner": pa.binary(), "finished": pa.bool_()})
 _SUMMARIES = pa.schema(
     _FIT
@@ -76,20 +83,21 @@ def fit(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     blocks = pin(
         pack_rows(placed, [*_BLOCK_KEY, "n_train"])
         .groupBy(*_BLOCK_KEY)
-        .applyInArrow(
-            _assemble_block, "symbol string, fold int, block bigint, shards binary, outline binary"
-        )
+        .applyInArrow(_assemble_block, from_arrow_schema(_NEW_BLOCKS))
     )
-    outlines = pin(_reduce_records(blocks.drop("shards").groupBy(*FOLD_KEY), _outline, _OUTLINES))
-    layout = _Layout(*outlines.agg(F.sum("n_blocks"), F.max("n_blocks")).first())
-    log.info("Fits too large for a task are spread over %d blocks", layout.n_blocks)
-    return union_all(*(_grow(spec, blocks, outlines, layout) for spec in specs))
+    of_fit = blocks.groupBy(*FOLD_KEY, "n_train", "n_features")
+    fits = pin(of_fit.agg(F.count("*").alias("n_blocks")))
+    layout = _Layout(*fits.agg(F.count("*"), F.sum("n_blocks"), F.max("n_blocks")).first())
+    log.info("%d large fits are spread over %d blocks", layout.n_fits, layout.n_blocks)
+    with configured(rows.sparkSession, _PASS_SETTINGS):
+        return union_all(*(_grow(spec, blocks, fits, layout) for spec in specs))
 
 
 @dataclass(frozen=True)
 class _Layout:
     """Where the blocks lie: about one per task. `widest` is the most blocks that any fit has."""
 
+    n_fits: int
     n_blocks: int
     widest: int
 
@@ -121,49 +129,60 @@ class _Layout:
         return placed.select(*key, "shards").join(visitors.hint("shuffle_hash"), key)
 
 
-def _grow(spec: ModelSpec, blocks: DataFrame, outlines: DataFrame, layout: _Layout) -> DataFrame:
-    def start(outline: Record) -> Iterator[Record]:
-        for learner in make_learners(spec, loads(outline["outline"]), SHARD_ROWS):
-            yield outline | _stored(learner)
+def _grow(spec: ModelSpec, blocks: DataFrame, fits: DataFrame, layout: _Layout) -> DataFrame:
+    def start_search(fit: Record) -> Iterator[Record]:
+        yield fit | _stored(QuantileSearch(fit["n_train"], fit["n_features"], spec.n_bins))
+
+    def start_growth(search: Record) -> Iterator[Record]:
+        for learner in make_spread_learners(spec, loads(search["learner"]).result()):
+            yield search | _stored(learner)
 
     def finish(stored: Record) -> Iterator[Record]:
         learner: Learner = loads(stored["learner"])
         trees = encode_trees(spec.name, learner.result())
         yield stored | trees | {"first_tree": learner.first_tree}
 
-    learners, n_passes = pin(_map_records(outlines, start, _LEARNERS)), passes_needed(spec)
+    searches = pin(_map_records(fits, start_search, _LEARNERS))
+    searches = _run_passes(blocks, searches, QuantileSearch.N_PASSES, layout)
+    learners, n_passes = pin(_map_records(searches, start_growth, _LEARNERS)), passes_needed(spec)
     for until_refresh in batched(range(n_passes), PASSES_PER_REFRESH):
         log.info("Growing %s: %d of %d passes done", spec.name, until_refresh[0], n_passes)
         visits = layout.visits(layout.place(blocks), learners)
         blocks = pin(_map_records(visits, _prepare, _BLOCKS))
-        with layout.cached(blocks) as placed:
-            for until_checkpoint in batched(until_refresh, PASSES_PER_CHECKPOINT):
-                for _ in until_checkpoint:
-                    learners = _one_pass(placed, learners, layout)
-                learners = pin(learners)
+        learners = _run_passes(blocks, learners, len(until_refresh), layout)
     return _map_records(learners, finish, PIECES)
 
 
-def _one_pass(placed: DataFrame, learners: DataFrame, layout: _Layout) -> DataFrame:
+def _run_passes(blocks: DataFrame, learners: DataFrame, count: int, layout: _Layout) -> DataFrame:
+    n_learners = learners.count()
+    with layout.cached(blocks) as placed:
+        for until_checkpoint in batched(range(count), PASSES_PER_CHECKPOINT):
+            for _ in until_checkpoint:
+                learners = _one_pass(placed, learners, n_learners, layout)
+            learners = pin(learners)
+    return learners
+
+
+def _one_pass(
+    placed: DataFrame, learners: DataFrame, n_learners: int, layout: _Layout
+) -> DataFrame:
+    def gathered(rows: DataFrame, keys: Sequence[str], per_learner: int) -> GroupedData:
+        n_tasks = min(n_learners * per_learner, layout.n_blocks)
+        return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
     summaries = _map_records(layout.visits(placed, learners), _measure, _SUMMARIES)
     unmerged = layout.widest
     while unmerged > MERGE_FAN_IN:
         unmerged = -(-unmerged // MERGE_FAN_IN)
         neighbours = summaries.withColumn("block", div(F.col("block"), MERGE_FAN_IN))
-        summaries = _reduce_records(neighbours.groupBy(*_LEARNER_KEY, "block"), _merge, _SUMMARIES)
-    return _reduce_records(summaries.groupBy(*_LEARNER_KEY), _learn, _LEARNERS)
+        groups = gathered(neighbours, [*_LEARNER_KEY, "block"], unmerged)
+        summaries = _reduce_records(groups, _merge, _SUMMARIES)
+    return _reduce_records(gathered(summaries, _LEARNER_KEY, 1), _learn, _LEARNERS)
 
 
 def _assemble_block(group: pa.Table) -> pa.Table:
-    shards = unpack_shards(group)
-    outline = [shard.outline(group["n_train"][0].as_py()) for shard in shards]
-    key = {name: group[name].slice(0, 1) for name in _BLOCK_KEY}
-    return pa.table({**key, "shards": [dumps(shards)], "outline": [dumps(outline)]})
-
-
-def _outline(blocks: list[Record]) -> Record:
-    parts = list(chain.from_iterable(loads(block["outline"]) for block in blocks))
-    return blocks[0] | {"n_blocks": len(blocks), "outline": dumps(FitOutline.of(parts))}
+    (block,) = group.drop_columns("rows").slice(0, 1).to_pylist()
+    return pa.Table.from_pylist([block | {"shards": dumps(unpack_shards(group))}], _NEW_BLOCKS)
 
 
 def _prepare(visit: Record) -> Iterator[Record]:

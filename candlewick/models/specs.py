@@ -6,10 +6,12 @@ import math
 from dataclasses import dataclass
 from typing import ClassVar
 
-
 # Trees are stored complete, so their size doubles with every level.
 DEEPEST = 12
 
+# A row's bin of each feature is kept in one byte.
+MOST_BINS = 256
+
 
 class _TreeSettings:
     """The settings that all members have, and their bounds."""
@@ -18,12 +20,15 @@ class _TreeSettings:
     n_trees: int
     max_depth: int
     min_rows_leaf: int
+    n_bins: int
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.min_rows_leaf) < 1:
             raise ValueError(f"{self.name} needs at least one tree and one row per leaf")
         if not 1 <= self.max_depth <= DEEPEST:
             raise ValueError(f"The max_depth of {self.name} must lie between 1 and {DEEPEST}")
+        if not 2 <= self.n_bins <= MOST_BINS:
+            raise ValueError(f"The n_bins of {self.name} must lie between 2 and {MOST_BINS}")
         for share in ("feature_share", "learning_rate", "subsample"):
             if not 0 < getattr(self, share, 1) <= 1:
                 raise ValueError(f"The {share} of {self.name} must be above 0 and at most 1")
@@ -31,7 +36,7 @@ class _TreeSettings:
 
 @dataclass(frozen=True)
 class RandomForest(_TreeSettings):
-    """Bootstrapped trees that take the best Gini cut of a few random features.
+    """Bootstrapped trees that take the best Gini cut between `n_bins` quantiles of a few features.
 
     Labels are balanced once over the training rows and, unless `balance_each_tree` is off, once
     more within each tree's sample. Twice strongly favours the rare label.
@@ -43,6 +48,7 @@ class RandomForest(_TreeSettings):
     min_rows_split: int = 50
     min_rows_leaf: int = 20
     balance_each_tree: bool = True
+    n_bins: int = 64
     seed: int = 42
 
     def features_per_split(self, n_features: int) -> int:
@@ -54,6 +60,8 @@ class ExtraTrees(_TreeSettings):
     """Bootstrapped trees that try one random cut per feature (Geurts, Ernst and Wehenkel, 2006)."""
 
     name: ClassVar[str] = "extra_trees"
+    # Cuts are drawn among the raw values, so the fewest bins will do.
+    n_bins: ClassVar[int] = 2
     n_trees: int = 200
     max_depth: int = 6
     min_rows_split: int = 40
@@ -68,7 +76,10 @@ class ExtraTrees(_TreeSettings):
 
 @dataclass(frozen=True)
 class GradientBoosting(_TreeSettings):
-    """Stochastic gradient boosting of the logistic loss (Friedman, 2002), a tree per stage."""
+    """Stochastic gradient boosting of the logistic loss (Friedman, 2002), a tree per stage.
+
+    Trees cut between `n_bins` quantiles of each feature.
+    """
 
     name: ClassVar[str] = "gradient_boost"
     n_trees: int = 150
@@ -77,6 +88,7 @@ class GradientBoosting(_TreeSettings):
     min_rows_leaf: int = 20
     learning_rate: float = 0.05
     subsample: float = 0.8
+    n_bins: int = 64
     seed: int = 44
 
 

@@ -15,10 +15,6 @@ import numpy as np
 
 SHARD_ROWS = 1 << 16
 
-# Cuts are sought between this many quantile bins, placed from this many evenly spaced rows.
-N_BINS = 64
-BIN_PLACING_ROWS = 1 << 14
-
 # A row's tally is this plus an amount below 2^20. One exact sum of tallies over a shard then
 # yields both the number of rows and their total amount.
 ROW_TALLY = 2.0**36
@@ -39,12 +35,6 @@ class Shard:
     margins: np.ndarray | float = 0.0
     n_stages: int = 0
 
-    def outline(self, n_train: int) -> tuple[np.ndarray, np.ndarray]:
-        """This shard's part of a `FitOutline`: its label counts and its bin-placing rows."""
-        stride = -(-n_train // BIN_PLACING_ROWS)
-        start = -int(self.sample_nos[0]) % stride
-        return np.bincount(self.labels, minlength=2), self.inputs[:, start::stride]
-
     def binned(self, edges: np.ndarray) -> Shard:
         if self.inputs.dtype == np.uint8:
             return self
@@ -52,6 +42,16 @@ class Shard:
         return replace(self, inputs=np.array(bins, np.uint8))
 
 
+def first_rows(shards: Sequence[Shard], n_rows: int) -> list[Shard]:
+    """The unprepared shards of the samples that are numbered below `n_rows`."""
+    counts = (np.searchsorted(shard.sample_nos, n_rows) for shard in shards)
+    return [
+        Shard(shard.sample_nos[:n], shard.labels[:n], np.ascontiguousarray(shard.inputs[:, :n]))
+        for shard, n in zip(shards, counts)
+        if n
+    ]
+
+
 @dataclass(frozen=True)
 class FitOutline:
     """What a learner must know before it starts. Bin b holds the values up to `edges[:, b]`."""
@@ -59,17 +59,9 @@ class FitOutline:
     label_counts: np.ndarray
     edges: np.ndarray
 
-    @classmethod
-    def of(cls, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> FitOutline:
-        counts, rows = zip(*parts)
-        ordered = np.sort(np.concatenate(rows, axis=1), axis=1).astype(np.float64)
-        ranks = np.arange(1, N_BINS) * ordered.shape[1] // N_BINS
-        edges = np.full((len(ordered), N_BINS), np.inf, np.float32)
-        for cuts, values in zip(edges, ordered):
-            below = values[ranks]
-            above = values.take(np.searchsorted(values, below, "right"), mode="clip")
-            cuts[:-1] = (below + above) / 2
-        return cls(np.sum(counts, axis=0), edges)
+    @property
+    def n_bins(self) -> int:
+        return self.edges.shape[1]
 
     @property
     def class_weights(self) -> np.ndarray:
@@ -78,7 +70,7 @@ class FitOutline:
     def in_value_space(self, trees: np.ndarray) -> np.ndarray:
         """Trees that cut between bins, as trees that cut between values."""
         converted = trees.copy()
-        bins = np.minimum(trees["cut"], N_BINS - 1).astype(np.intp)
+        bins = np.minimum(trees["cut"], self.n_bins - 1).astype(np.intp)
         converted["cut"] = self.edges[trees["feature"], bins]
         return converted
 

@@ -16,7 +16,7 @@ from candlewick.models.trees import as_inputs, depth_of, tree_type
 
 MODEL_COLUMNS = "model string, n_trees int, depth int, n_features int, trees binary"
 
-_PACKED = "n_features int, rows binary"
+_PACKED = "first_sample_no bigint, n_features int, rows binary"
 
 # Some consecutive trees of a model, as one task grew them.
 PIECES = pa.schema(
@@ -78,6 +78,7 @@ def pack_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield (
                 batch.select(names)
                 .take([members[0] for members in groups])
+                .append_column("first_sample_no", [packed.sample_no[m].min() for m in groups])
                 .append_column("n_features", pa.array([values.shape[1]] * len(groups), pa.int32()))
                 .append_column("rows", pa.array([packed[members].tobytes() for members in groups]))
             )

@@ -108,6 +108,17 @@ def test_models_do_not_depend_on_row_order_parts_or_other_symbols(models, traini
     assert tree_bytes(fit_models(rows, SPECS)) == tree_bytes(models.where("symbol = 'planted'"))
 
 
+@pytest.mark.parametrize(("rows_per_part", "fit_rows"), [(10**6, None), (900, 5_000)])
+def test_nested_folds_may_share_their_rows(spark, training, monkeypatch, rows_per_part, fit_rows):
+    rows, specs = training.where("symbol = 'planted'"), (RandomForest(7, 3), GradientBoosting(3))
+    each = F.expr("transform(array(1, 2, 3), fold -> struct(fold, 500L * fold AS n_train))")
+    copied = rows.drop("fold", "n_train").select("*", F.inline(each)).where("sample_no < n_train")
+    expected = sorted(fit_models(copied, specs).collect())
+    monkeypatch.setattr(fitting, "ROWS_PER_PART", rows_per_part)
+    with size_limits(spark, fit_rows=fit_rows):
+        assert sorted(fit_models(rows, specs, fitting.Fits(["symbol"], each)).collect()) == expected
+
+
 def test_sharded_fits_grow_identical_trees(spark, training, monkeypatch):
     monkeypatch.setattr(sharded, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(sharded, "PASSES_PER_REFRESH", 5)

@@ -6,14 +6,17 @@ import numpy as np
 import pytest
 
 from candlewick.models import draws
+from candlewick.models.bins import QuantileSearch, outline_of
 from candlewick.models.fitting import grow
-from candlewick.models.learners import make_learners
+from candlewick.models.learners import make_learners, make_spread_learners, passes_needed
 from candlewick.models.specs import ExtraTrees, GradientBoosting, RandomForest
-from candlewick.models.splits import FitOutline, Shard
+from candlewick.models.splits import Shard
 from candlewick.models.trees import as_inputs, leaf_values
+from tests.brute_force import pairwise_auc
 
 N_ROWS, N_FEATURES = 700, 9
 FOREST, EXTRA, BOOSTER = RandomForest(n_trees=6), ExtraTrees(n_trees=6), GradientBoosting(n_trees=8)
+FORESTS = [FOREST, replace(FOREST, balance_each_tree=False), RandomForest(2, n_bins=256), EXTRA]
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +29,22 @@ def data():
     return as_inputs(values), labels
 
 
-def fit(spec, inputs, labels, n_shards=1, rows_held=N_ROWS):
+def shards_of(inputs, labels, n_shards):
     parts = np.array_split(np.arange(len(labels)), n_shards)
-    shards = [Shard(part, labels[part], inputs[:, part].copy()) for part in parts]
-    outline = FitOutline.of([shard.outline(len(labels)) for shard in shards])
-    learners = make_learners(spec, outline, rows_held)
-    trees = [grow(each, [each.prepare(shard) for shard in shards]) for each in learners]
-    return np.concatenate(trees), outline
+    return [Shard(part, labels[part], inputs[:, part].copy()) for part in parts]
+
+
+def fit(spec, inputs, labels, n_shards=1, rows_held=N_ROWS):
+    shards = shards_of(inputs, labels, n_shards)
+    learners = make_learners(spec, outline_of(shards, spec.n_bins), rows_held)
+    return np.concatenate([grow(each, list(map(each.prepare, shards))) for each in learners])
+
+
+def quantile_cuts(values, spec):
+    """The midpoints that leave one, two and so on of `n_bins` equal shares of all rows below."""
+    ordered = np.sort(values).astype(float)
+    n_below = [len(values) * share // spec.n_bins for share in range(1, spec.n_bins)]
+    return [(ordered[n - 1] + ordered[n]) / 2 for n in n_below]
 
 
 def values_of(trees, inputs):
@@ -76,10 +88,10 @@ def balanced(labels, counts):
     return (totals.sum() / (2 * totals))[labels]
 
 
-@pytest.mark.parametrize("spec", [FOREST, replace(FOREST, balance_each_tree=False), EXTRA])
+@pytest.mark.parametrize("spec", FORESTS)
 def test_forest_nodes_take_the_best_allowed_cut(data, spec):
     inputs, labels = data
-    trees, outline = fit(spec, inputs, labels)
+    trees = fit(spec, inputs, labels)
     n_slots = spec.features_per_split(N_FEATURES)
     bags = draws.bootstrap_counts(spec.seed, np.arange(len(trees)), np.arange(N_ROWS))
     for index, (tree, counts, values) in enumerate(zip(trees, bags, values_of(trees, inputs))):
@@ -94,7 +106,7 @@ def test_forest_nodes_take_the_best_allowed_cut(data, spec):
             for feature, share in zip(chance[:N_FEATURES].argsort(), chance[N_FEATURES:]):
                 seen = inputs[feature, held]
                 drawn = [seen.min() + share * (seen.max() - seen.min())]
-                for cut in drawn if spec is EXTRA else outline.edges[feature]:
+                for cut in drawn if spec is EXTRA else quantile_cuts(inputs[feature], spec):
                     below = held & (inputs[feature] <= cut)
                     gains.append(gain_of(labels, weight, held, below, spec))
             assert_best_split(spec, node, held, left, gains, labels, weight)
@@ -108,7 +120,7 @@ def test_forest_nodes_take_the_best_allowed_cut(data, spec):
 
 def test_booster_stages_fit_the_residuals_with_newton_leaves(data):
     inputs, labels = data
-    trees, outline = fit(BOOSTER, inputs, labels)
+    trees = fit(BOOSTER, inputs, labels)
     weight, margin = balanced(labels, np.ones(N_ROWS)), np.zeros(N_ROWS)
     samples = draws.in_subsample(BOOSTER.seed, np.arange(len(trees)), np.arange(N_ROWS), 0.8)
     for tree, fitted, values in zip(trees, samples, values_of(trees, inputs)):
@@ -116,8 +128,8 @@ def test_booster_stages_fit_the_residuals_with_newton_leaves(data):
         for node, held, left in nodes_of(tree, inputs, fitted):
             gains = [
                 gain_of(labels - p, weight, held, held & (row <= cut), BOOSTER)
-                for row, cuts in zip(inputs, outline.edges)
-                for cut in cuts
+                for row in inputs
+                for cut in quantile_cuts(row, BOOSTER)
             ]
             assert_best_split(BOOSTER, node, held, left, gains, labels - p, weight)
             if left is None:
@@ -128,18 +140,47 @@ def test_booster_stages_fit_the_residuals_with_newton_leaves(data):
 
 @pytest.mark.parametrize("spec", [FOREST, EXTRA, BOOSTER])
 def test_trees_do_not_depend_on_shards_or_batches(data, spec):
-    whole, _ = fit(spec, *data)
-    pieced, _ = fit(spec, *data, n_shards=23, rows_held=100_000)
+    whole = fit(spec, *data)
+    pieced = fit(spec, *data, n_shards=23, rows_held=100_000)
     assert whole.tobytes() == pieced.tobytes()
 
 
 @pytest.mark.parametrize("spec", [FOREST, EXTRA, BOOSTER])
 def test_too_few_rows_are_not_split(data, spec):
     inputs, labels = data
-    trees, _ = fit(replace(spec, min_rows_leaf=1), inputs[:, :39], labels[:39])
+    trees = fit(replace(spec, min_rows_leaf=1), inputs[:, :39], labels[:39])
     assert np.isinf(trees["cut"]).all()
 
 
+@pytest.mark.parametrize("n_rows", [16_384, 16_386, 50_000])
+@pytest.mark.parametrize("spec", [FOREST, BOOSTER], ids=lambda spec: spec.name)
+def test_a_periodic_series_is_separated_at_any_size(spec, n_rows):
+    u, is_odd = np.random.default_rng(1).random(n_rows), np.arange(n_rows) % 2
+    inputs, labels = as_inputs((u + 10 * is_odd)[:, None]), is_odd * (u > 0.5)
+    scores = values_of(fit(spec, inputs, labels), inputs).sum(axis=0)
+    assert pairwise_auc(scores[-4_000:], labels[-4_000:]) > 0.99
+
+
+@pytest.mark.parametrize(("n_rows", "n_bins"), [(N_ROWS, 64), (N_ROWS, 256), (3, 64), (1, 2)])
+def test_counting_finds_the_same_edges_as_sorting(data, n_rows, n_bins):
+    shards = shards_of(data[0][:, :n_rows], data[1][:n_rows], min(n_rows, 7))
+    counted = grow(QuantileSearch(n_rows, N_FEATURES, n_bins), shards)
+    by_sorting = outline_of(shards, n_bins)
+    assert counted.edges.tobytes() == by_sorting.edges.tobytes()
+    assert counted.label_counts.tolist() == by_sorting.label_counts.tolist()
+
+
+@pytest.mark.parametrize("spec", [GradientBoosting(), GradientBoosting(9, 1, n_bins=256)])
+def test_a_spread_booster_takes_one_pass_per_level_and_grows_the_same_trees(data, spec):
+    shards = shards_of(*data, 2)
+    (learner,) = make_spread_learners(spec, outline_of(shards, spec.n_bins))
+    assert passes_needed(spec) == spec.n_trees * spec.max_depth
+    for number in range(passes_needed(spec)):
+        shards = shards if number % 10 else [learner.prepare(shard) for shard in shards]
+        learner.learn(sum(learner.measure(learner.visit(shard)) for shard in shards))
+    assert learner.finished and learner.result().tobytes() == fit(spec, *data).tobytes()
+
+
 def test_draws_have_the_stated_distributions():
     trees, rows = np.arange(200), np.arange(5_000)
     counts = draws.bootstrap_counts(1, trees, rows).astype(float)
