@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,17 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def _listing(spark: SparkSession, folder: str) -> Iterable[JavaObject]:
-    system, location = _resolve(spark, folder)
-    return system.listStatus(location) if system.exists(location) else []
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if the folder does not exist."""
-    return [entry.getPath().getName() for entry in _listing(spark, folder)]
+    """The names in a folder that has few; none if the folder does not exist."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The URIs of a folder's empty files, without the hidden ones that Spark would ignore."""
-    empty = (e.getPath() for e in _listing(spark, folder) if e.getLen() == 0 and e.isFile())
-    return [path.toUri().toString() for path in empty if not path.getName().startswith(("_", "."))]
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for `scan`. The names never enter Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")

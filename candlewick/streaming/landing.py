@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.schema import BAR_VALUES, doubles
 from candlewick.sources.csv_exports import CsvScan, load_files
-from candlewick.sources.folders import as_path, batched_listing, file_names
-from candlewick.storage import filesystem
+from candlewick.sources.folders import as_path, batched_listing, decode_name, empty_files
 from candlewick.storage.keyed_table import KeyedTable
 from candlewick.streaming.feeds import FILES_PER_BATCH, landed_files
 from candlewick.streaming.jobs import follow
@@ -37,13 +37,12 @@ class CsvLanding:
             return follow(arrivals, self._load, f"{self.output}/checkpoint", interval)
 
     def _load(self, arrivals: DataFrame) -> None:
-        # The stream carries at most `files_per_batch` names; a batch scan then splits the files.
         # Spark repeats names when one of them looks like a glob pattern.
-        uris = sorted({row.uri for row in arrivals.collect()})
-        # Scans never show an empty file, so those are looked up in the folder.
-        empty = file_names(self.spark, filesystem.empty_files(self.spark, self.folder))
-        unlisted = empty.join(self.ledger.read(), "file_name", "left_anti")
-        scan = CsvScan.of(self.spark, [as_path(uri) for uri in uris])
-        loaded = load_files(scan, file_names(self.spark, uris).unionByName(unlisted))
+        files = arrivals.distinct().withColumn("file_name", decode_name(F.col("uri")))
+        # The stream carries at most `files_per_batch` names; a batch scan then splits the files.
+        scan = CsvScan.of(self.spark, sorted(as_path(row.uri) for row in files.collect()))
+        empty = empty_files(self.spark, self.folder)
+        unlisted = empty.join(self.ledger.history(), "file_name", "left_anti")
+        loaded = load_files(scan, files.select("file_name").union(unlisted))
         self.bars.upsert(loaded.bars())
         self.ledger.upsert(loaded.ledger)
