@@ -42,7 +42,8 @@ class KeyedTable:
     unless `keep_history` is set, are folded together as they pile up. The columns in `summed` are
     added up over the versions that are folded or compacted.
 
-    Files are sorted by `order`, or else by the key, so that filters on it skip most of them.
+    Files are sorted by `order`, or else by the key. Given an `order`, each file of the base and of
+    a large change also holds its own range of it, so that a filter on it skips the other files.
     """
 
     def __init__(
@@ -57,7 +58,7 @@ class KeyedTable:
         keep_history: bool = False,
     ) -> None:
         self._spark, self._path = spark, path
-        self._key, self._order = list(key), list(order or key)
+        self._key, self._order, self._is_ranged = list(key), list(order or key), bool(order)
         self._summed, self._keep_history = summed, keep_history
         self._schema = StructType.fromDDL(f"{columns}, {DELETED} boolean, {VERSION} int")
 
@@ -69,9 +70,12 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self.change(changes)
 
-    def change(self, rows: DataFrame) -> None:
+    def change(self, rows: DataFrame, large: bool = False) -> None:
         """Write rows that say in the column `DELETED` whether they replace or delete their key."""
-        self._write(rows, None if self.is_unwritten() else 0)
+        is_base = self.is_unwritten()
+        if self._is_ranged and (is_base or large):
+            rows = rows.repartitionByRange(*self._order)
+        self._write(rows, None if is_base else 0)
         if not self._keep_history:
             self._fold_full_levels()
 

@@ -2,16 +2,27 @@
 
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from candlewick.operators.cleaning import clean
 from candlewick.operators.skew import union_all
+from candlewick.session import configured
 from candlewick.storage import days, keyed_table
 from candlewick.storage.bar_store import BarStore, CountedBarStore
 from candlewick.storage.exports import export_by_symbol, read_symbol
 from candlewick.storage.keyed_table import KeyedTable
-from tests.helpers import assert_same_rows, bar_frame, feed_frame, hour, plan_of, random_bars
+from tests.helpers import (
+    UNMERGED,
+    assert_same_rows,
+    bar_frame,
+    feed_frame,
+    hour,
+    plan_of,
+    random_bars,
+    size_limits,
+)
 
 COLUMNS = "key string, value int"
 
@@ -136,6 +147,38 @@ def test_wanted_days_are_pushed_down_to_the_scan(spark, tmp_path, monkeypatch, n
     assert sorted(row.close for row in bars.collect()) == [1, 6]
 
 
+def test_a_day_lies_in_one_file_of_the_base_and_of_a_large_change(spark, tmp_path):
+    def files_with(day, folder):
+        dates = (pq.read_table(file)["bar_date"].to_pylist() for file in folder.glob("*.parquet"))
+        return [min(held) <= day <= max(held) for held in dates]
+
+    feed = feed_frame(spark, *[(i, "ABC"[i % 3], 8 * i, 1) for i in range(4_000)])
+    store = BarStore(spark, str(tmp_path))
+    with configured(spark, UNMERGED), size_limits(spark, task_rows=1_000):
+        store.merge(feed)
+        store.merge(feed.withColumn("seq", feed.seq + 4_000))
+    for folder in tmp_path.iterdir():
+        assert sorted(files_with(hour(10_000).date(), folder)) == [False] * 7 + [True]
+
+
+def test_daily_counts_are_narrowed_before_their_versions_are_compared(spark, tmp_path):
+    store = CountedBarStore(spark, str(tmp_path))
+    for rows in BATCHES[:2]:
+        store.merge(feed_frame(spark, *rows))
+    counts = store.daily_counts(spark.createDataFrame([("B",)], "symbol string"))
+    assert plan_of(counts).rindex("Window") < plan_of(counts).index("LeftSemi")
+    assert counts.collect() == [("B", hour(0).date(), 1)]
+
+
+def test_a_filled_bar_gives_way_only_to_a_new_version(spark, tmp_path):
+    store, feed = CountedBarStore(spark, str(tmp_path)), [(1, "A", 0, 10), (2, "A", 1, 0)]
+    store.merge(feed_frame(spark, *feed))
+    store.fill(feed_frame(spark, *[(0, "A", at, 50) for at in range(3)]).drop("seq"))
+    store.merge(feed_frame(spark, *feed, (-7, "A", 2, 12)))
+    assert [row.close for row in store.read().sort("ts").collect()] == [10, 50, 12]
+    assert [row.n_bars for row in store.daily_counts().collect()] == [3]
+
+
 def test_one_symbol_can_be_read_on_its_own(spark, tmp_path):
     symbols = ["A/B", "a/b", "AB", "", " ", "1e3", "X:Y=%" * 80]
     bars = bar_frame(spark, **{symbol: random_bars(3, i) for i, symbol in enumerate(symbols)})
