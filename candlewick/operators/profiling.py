@@ -6,10 +6,10 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.arithmetic import ceil_div
+from candlewick.functions.arithmetic import ceil_div, div
 from candlewick.functions.bars import is_valid_bar
 from candlewick.operators.indicators import next_bar_label
 from candlewick.operators.series import Series
@@ -24,6 +24,9 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 5_000
 
+# Bars are matched with holes within stretches of this many bar lengths.
+STRETCH_BARS = 128
+
 
 def profile_series(feed: DataFrame) -> DataFrame:
     """Per symbol: its raw rows, its clean bars and the times that those cover."""
@@ -100,6 +103,27 @@ def find_gaps(bars: Series, steps: DataFrame) -> DataFrame:
     )
 
 
+def inside_gaps(bars: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The bars that lie strictly within one of their symbol's `gaps`, which are read twice.
+
+    A bar meets only the holes of its own short stretch of time, however many its symbol has.
+    """
+
+    def stretch_of(time: str) -> Column:
+        millis, span = F.unix_millis(time), F.col("step_ms") * STRETCH_BARS
+        return div(millis - F.pmod(millis, span), span)
+
+    stretches = F.explode(F.sequence(stretch_of("before_ts"), stretch_of("after_ts")))
+    holes = gaps.select("symbol", "before_ts", "after_ts", stretches.alias("_stretch"))
+    return (
+        lookup(bars, gaps.select("symbol", "step_ms").distinct(), ["symbol"])
+        .withColumn("_stretch", stretch_of("ts"))
+        .join(holes, ["symbol", "_stretch"])
+        .where("ts > before_ts AND ts < after_ts")
+        .select(*bars.columns)
+    )
+
+
 def reconcile(
     symbols: DataFrame, from_csv: DataFrame, from_pages: DataFrame, tolerance: float = 1e-9
 ) -> DataFrame:

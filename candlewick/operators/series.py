@@ -107,8 +107,10 @@ class Series:
         numbered = self._each(lambda rows: rows.withColumns(columns), segmented)
         return numbered.transform(lambda rows: rows.drop("_n_rows"))
 
-    def segments(self, order: Sequence[Column | str], before: int, after: int) -> DataFrame:
-        """The rows in task-sized segments that also hold copies of their neighbours' rows.
+    def segments(
+        self, order: Sequence[Column | str], before: int, after: int, size: int | None = None
+    ) -> DataFrame:
+        """The rows in segments, task-sized or of `size`, with copies of their neighbours' rows.
 
         Adds `_row_no`, a rising `_segment` and `_own`, which is false for the borrowed copies.
         """
@@ -116,7 +118,7 @@ class Series:
         single = {"_row_no": row_no, "_segment": F.lit(0), "_own": F.lit(True)}
         both = self._each(
             lambda rows: rows.withColumns(single),
-            lambda rows: self._cut(rows, order, before, after),
+            lambda rows: self._cut(rows, order, before, after, size),
         )
         return union_all(both.short, both.long)
 
@@ -159,9 +161,14 @@ class Series:
         return number_slices(sliced, ["symbol"], name, total)
 
     def _cut(
-        self, rows: DataFrame, order: Sequence[Column | str], before: int = 0, after: int = 0
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        before: int = 0,
+        after: int = 0,
+        size: int | None = None,
     ) -> DataFrame:
-        size = max(TASK_ROWS.of(rows.sparkSession) // SEGMENTS_PER_TASK_LIMIT, 1)
+        size = size or max(TASK_ROWS.of(rows.sparkSession) // SEGMENTS_PER_TASK_LIMIT, 1)
         row_no = F.col("_row_no")
         # Segments count from a hashed start, so that dealing them out in turn loads tasks evenly.
         start = F.pmod(F.hash("symbol"), F.lit(self.long_tasks))

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.series import Series
 from candlewick.operators.skew import union_all
-from candlewick.session import pin
+from candlewick.session import TASK_ROWS, pin
 from candlewick.sources.pages import PAGE_SIZE, pages_wanted
 
+# What every planner gives and `exchange.pull_pages` takes. Both ends of the span are inclusive.
+REQUEST_COLUMNS = ("symbol", "timeframe", "page_no", "since_ms", "until_ms", "n_bars")
+
+# A walk needs only the times of the bars, so its segments hold this many times a task's rows.
+WALKED_ROWS_FACTOR = 10
+
 _WALKED_PAGES = (
     "symbol string, page_no int, since_ms bigint, depth bigint, first_us bigint, last_us bigint, "
     "resume_ms bigint"
@@ -23,36 +29,33 @@ _WALKED_PAGES = (
 def plan_pages(requests: DataFrame) -> DataFrame:
     """Independent page requests that cover exactly the wanted opening times, newest first.
 
-    Both `since_ms` and `until_ms` are inclusive. No request depends on another's answer, so they
-    can be sent side by side.
+    No request depends on another's answer, so they can be sent side by side.
     """
     step, skipped = F.col("step_ms"), F.col("page_no").cast("long") * PAGE_SIZE
     now = F.unix_millis("requested_at")
     until = now - F.pmod(now, step) - skipped * step
     n_bars = F.least(F.lit(PAGE_SIZE), F.col("limit_bars") - skipped)
+    since = until - (n_bars - 1) * step
     return (
         _answerable(requests)
         .withColumn("page_no", F.explode(F.sequence(F.lit(0), pages_wanted() - 1)))
-        .select(
-            "symbol",
-            "page_no",
-            (until - (n_bars - 1) * step).alias("since_ms"),
-            until.alias("until_ms"),
-            n_bars.cast("int").alias("n_bars"),
-        )
+        .withColumns({"since_ms": since, "until_ms": until, "n_bars": n_bars.cast("int")})
+        .select(*REQUEST_COLUMNS)
     )
 
 
-def plan_gap_pages(gaps: DataFrame) -> DataFrame:
-    """Page requests for the missing bars that `profiling.find_gaps` reports.
+def plan_gap_pages(gaps: DataFrame, requests: DataFrame) -> DataFrame:
+    """Page requests for the missing bars that `profiling.find_gaps` reports, newest first.
 
     Time is divided into page-sized stretches, and all the holes within one stretch share a request.
+    `requests` gives each symbol's `timeframe`.
     """
     step, first_missing = F.col("step_ms"), F.unix_millis("before_ts") + F.col("step_ms")
     last_missing = first_missing + (F.col("n_missing") - 1) * step
     span, start = step * PAGE_SIZE, F.col("_start_ms")
     stretches = F.sequence(first_missing - F.pmod(first_missing, span), last_missing, span)
     first_inside = start + F.pmod(first_missing, step)
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("since_ms"))
     return (
         gaps.withColumn("_start_ms", F.explode(stretches))
         .groupBy("symbol", "step_ms", "_start_ms")
@@ -60,9 +63,10 @@ def plan_gap_pages(gaps: DataFrame) -> DataFrame:
             F.min(F.greatest(first_missing, first_inside)).alias("since_ms"),
             F.max(F.least(last_missing, first_inside + span - step)).alias("until_ms"),
         )
-        .selectExpr(
-            "symbol", "since_ms", "until_ms", "int((until_ms - since_ms) div step_ms + 1) AS n_bars"
-        )
+        .join(requests.select("symbol", "timeframe"), "symbol")
+        .withColumn("page_no", F.row_number().over(newest_first) - 1)
+        .withColumn("n_bars", F.expr("int((until_ms - since_ms) div step_ms + 1)"))
+        .select(*REQUEST_COLUMNS)
     )
 
 
@@ -114,11 +118,11 @@ def _pack_times(archive: DataFrame) -> DataFrame:
     Neighbouring segments overlap by a page, so every page lies wholly within one of them.
     """
     times = archive.where(F.col("ts").isNotNull()).select("symbol", "ts")
-    micros = F.unix_micros("ts")
+    micros, size = F.unix_micros("ts"), WALKED_ROWS_FACTOR * TASK_ROWS.of(archive.sparkSession)
     return (
         Series.of(times)
         .transform(DataFrame.distinct)
-        .segments([F.desc("ts")], before=0, after=PAGE_SIZE)
+        .segments([F.desc("ts")], before=0, after=PAGE_SIZE, size=size)
         .groupBy("symbol", "_segment")
         .agg(
             F.sort_array(F.collect_list(micros)).alias("times"),

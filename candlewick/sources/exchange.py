@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators.ordering import number_rows
 from candlewick.schema import CANDLE_PAGES
+from candlewick.session import pin, step
 from candlewick.sources.backfill import plan_pages
 from candlewick.sources.pages import PAGE_KEY
 from candlewick.storage.keyed_table import KeyedTable
@@ -46,7 +48,8 @@ class Exchange:
     """How to reach an exchange, and how hard it may be pressed.
 
     `connect` is called on the executors, once per connection. Every connection gets an equal share
-    of the rate limit, so the limit holds without the tasks having to coordinate.
+    of the rate limit, so the limit holds without the tasks having to coordinate. Answers are
+    stored after every `pages_per_commit` requests, which bounds what a stop can lose.
     """
 
     connect: Callable[[], CandleClient]
@@ -54,10 +57,12 @@ class Exchange:
     connections: int = 4
     attempts: int = 3
     backoff_seconds: float = 1.0
+    pages_per_commit: int = 1_000
 
     def __post_init__(self) -> None:
-        if min(self.requests_per_second, self.connections, self.attempts) <= 0:
-            raise ValueError("requests_per_second, connections and attempts must be positive")
+        for name in ("requests_per_second", "connections", "attempts", "pages_per_commit"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
 
 
 def ccxt_connector(
@@ -81,7 +86,7 @@ def ccxt_connector(
 
 
 def fetch_pages(plan: DataFrame, exchange: Exchange) -> DataFrame:
-    """Answer planned page requests, which also carry `timeframe`, with one candle page each.
+    """Answer planned page requests with one candle page each.
 
     A request that still fails after its last attempt yields a page with `error_text`, so one bad
     symbol does not stop the others. Every action on the result sends the requests again.
@@ -97,21 +102,36 @@ def fetch_pages(plan: DataFrame, exchange: Exchange) -> DataFrame:
 
 
 def page_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The pages that `pull_history` keeps at `path`."""
+    """The pages that `pull_pages` keeps at `path`."""
     return KeyedTable(spark, path, PAGE_KEY, CANDLE_PAGES)
 
 
 def pull_history(requests: DataFrame, exchange: Exchange, path: str) -> DataFrame:
-    """Store at `path` the pages that `requests` (with `step_ms`) call for, and return them.
+    """Pull the pages that `requests` (with `step_ms`) call for.
 
-    Running the same pull again fetches only the pages that are missing or had failed. The pages
-    are `planned` in the sense of `pages.assemble_bars`.
+    They are `planned` in the sense of `pages.assemble_bars`.
     """
-    table = page_table(requests.sparkSession, path)
-    plan = plan_pages(requests).join(requests.select("symbol", "timeframe"), "symbol")
-    request_key = [*PAGE_KEY, "since_ms"]
+    return pull_pages(plan_pages(requests), exchange, path)
+
+
+def pull_pages(plan: DataFrame, exchange: Exchange, path: str) -> DataFrame:
+    """Store at `path` the answers to any plan of `backfill.REQUEST_COLUMNS`, and return them.
+
+    The requests go out in rounds, the newest pages first, and each round is committed on its own.
+    Running the same plan again, after a stop or not, requests only the pages that were not
+    committed or had failed.
+    """
+    spark, request_key = plan.sparkSession, [*PAGE_KEY, "since_ms"]
+    table, plan = page_table(spark, path), pin(plan)
     answered = table.read().where(F.col("error_text").isNull())
-    table.upsert(fetch_pages(plan.join(answered, request_key, "left_anti"), exchange))
+    unanswered = plan.join(answered, request_key, "left_anti")
+    pending = number_rows(unanswered, ["page_no", "symbol"], "_request_no")
+    n_pending = pending.count()
+    for first in range(0, n_pending, exchange.pages_per_commit):
+        stop = min(first + exchange.pages_per_commit, n_pending)
+        with step(spark, f"Fetching pages {first + 1} to {stop} of {n_pending}"):
+            requests = pending.where(F.col("_request_no").between(first, stop - 1))
+            table.upsert(fetch_pages(requests, exchange))
     return table.read().join(plan, request_key, "left_semi")
 
 
