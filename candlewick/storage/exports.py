@@ -14,6 +14,12 @@ def export(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def export_by(rows: DataFrame, column: str, path: str) -> DataFrame:
+    """Write `rows` with a folder for each of the few values of `column`, and read them back."""
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def export_by_symbol(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` with a folder per symbol, each file in time order, and read them back.
 
