@@ -20,13 +20,18 @@ SLICES_PER_TASK_LIMIT = 2
 
 
 def mutual_information(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], size: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    size: str,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """The `score`, in nats, of every `feature` in every group, and the `n_rows` behind it.
 
     `rows` need `label`, a `ts` that is unique in the group, and the group's row count in the column
     `size`, which is passed on. They are read several times. A row alone in its label is ignored.
     Ties are broken by noise that is hashed from the time, so a rerun gives the same scores.
+    `groups`, with one row and `size` per group, spares a scan of the rows.
     """
     noise = (F.xxhash64("ts") / 2.0**62).alias("_noise")
     noisy = rows.select(*keys, size, "label", noise, *features)
@@ -35,7 +40,8 @@ def mutual_information(
 
     scores = whole.score(noisy.where(fits_task), keys, size, features, task_values)
     large = noisy.where(~fits_task)
-    if n_large := large.count():
+    groups = rows.select(*keys, size).distinct() if groups is None else groups
+    if n_large := groups.where(~fits_task).agg(F.sum(size)).first()[0]:
         n_slices = SLICES_PER_TASK_LIMIT * n_large * len(features) // task_values
         scores = scores.unionByName(sliced.score(large, keys, size, features, n_slices))
     return scores

@@ -23,6 +23,16 @@ def number_samples(training: Series) -> DataFrame:
     return training.number("sample_no", total="n_samples").rows()
 
 
+def summarize_samples(training: DataFrame) -> DataFrame:
+    """Per symbol: its `n_samples` and `n_positives`, and the times `trained_from` and until."""
+    return training.groupBy("symbol").agg(
+        F.count("*").alias("n_samples"),
+        F.sum("label").alias("n_positives"),
+        F.min("ts").alias("trained_from"),
+        F.max("ts").alias("trained_until"),
+    )
+
+
 def sample_gate(bars: Series, symbols: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """For each of `symbols`: where its bars were lost, and whether enough remain to train on."""
     counts = (
@@ -99,11 +109,20 @@ class WalkForward:
     def validation(self, samples: DataFrame) -> DataFrame:
         """The samples that some fold validates on; adds that `fold` and its `n_train`."""
         rows = samples.withColumn("fold", self._stretch()).where(F.col("fold") >= 1)
-        return rows.withColumn("n_train", self._n_train())
+        return rows.withColumn("n_train", self._n_train(F.col("fold")))
+
+    def n_train(self, n_samples: int, fold: int) -> int:
+        return n_samples - (self.refit - fold) * (n_samples // self.refit)
+
+    def fits(self, folds: Sequence[int]) -> Column:
+        """The `fold` and `n_train` of each of `folds`, from a symbol's `n_samples`."""
+        return F.transform(
+            F.lit(list(folds)),
+            lambda fold: F.struct(fold.alias("fold"), self._n_train(fold).alias("n_train")),
+        )
 
-    def sizes(self, samples: DataFrame) -> DataFrame:
-        """`n_train` and `n_val` of every symbol and fold."""
-        symbols = samples.where(F.col("sample_no") == 0).select("symbol", "n_samples")
+    def sizes(self, symbols: DataFrame) -> DataFrame:
+        """`n_train` and `n_val` of every fold, from one row with `n_samples` per symbol."""
         return self._per_fold(symbols, self.folds).select(
             *FOLD_KEY, "n_train", self._n_val().alias("n_val")
         )
@@ -159,7 +178,7 @@ class WalkForward:
 
     def _per_fold(self, rows: DataFrame, folds: Sequence[int]) -> DataFrame:
         copies = rows.withColumn("fold", F.explode(F.lit(list(folds))))
-        return copies.withColumn("n_train", self._n_train())
+        return copies.withColumn("n_train", self._n_train(F.col("fold")))
 
     def _stretch(self) -> Column:
         later_rows = F.col("n_samples") - F.col("sample_no") - 1
@@ -169,8 +188,8 @@ class WalkForward:
     def _n_val(self) -> Column:
         return div(F.col("n_samples"), self.n_folds + 1)
 
-    def _n_train(self) -> Column:
-        return F.col("n_samples") - (self.refit - F.col("fold")) * self._n_val()
+    def _n_train(self, fold: Column) -> Column:
+        return F.col("n_samples") - (self.refit - fold) * self._n_val()
 
 
 def _earlier_stretches() -> WindowSpec:

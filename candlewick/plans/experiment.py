@@ -5,18 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.models import diagnostics, scoring
-from candlewick.models.fitting import fit_models
+from candlewick.models.fitting import Fits, fit_models
 from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec, RandomForest
 from candlewick.operators import reports, roc
 from candlewick.operators.features import training_rows
 from candlewick.operators.indicators import RISE_THRESHOLD
 from candlewick.operators.information import mutual_information
-from candlewick.operators.samples import MIN_SAMPLES, WalkForward, class_weights, number_samples
+from candlewick.operators.samples import (
+    MIN_SAMPLES,
+    WalkForward,
+    class_weights,
+    number_samples,
+    summarize_samples,
+)
 from candlewick.operators.selection import (
     N_FEATURES,
     feature_lists,
@@ -24,7 +31,12 @@ from candlewick.operators.selection import (
     with_feature_values,
 )
 from candlewick.operators.series import Series
-from candlewick.operators.thresholds import TRADING_FEE, carry_thresholds, with_blend
+from candlewick.operators.thresholds import (
+    TRADING_FEE,
+    carry_thresholds,
+    with_blend,
+    with_prediction,
+)
 from candlewick.plans.reporting import write_reports
 from candlewick.schema import CANDIDATES, FOLD_KEY
 from candlewick.session import pin, step
@@ -55,28 +67,52 @@ class TrainingSettings:
 DEFAULT_SETTINGS = TrainingSettings()
 
 
+class LeakFreeFolds(NamedTuple):
+    """Per fold its `feature_names`, its `scored` validation rows and its carried `thresholds`."""
+
+    features: DataFrame
+    scored: DataFrame
+    thresholds: DataFrame
+
+    def signals(self) -> DataFrame:
+        """The scored rows with the `threshold` that was known in time, and its `prediction`."""
+        carried = self.thresholds.withColumnRenamed("carried_threshold", "threshold")
+        return with_prediction(self.scored, carried)
+
+
 class Experiment:
-    """The symbols of `bars` that have enough samples. Shared steps are computed once, on demand."""
+    """The symbols of `bars` that have enough samples. Shared steps are computed once, on demand.
+
+    `summary` describes the samples of every symbol that has any, and `symbols` is its part with
+    enough of them. All sizes are taken from this small table, not from the samples.
+    """
 
     def __init__(self, bars: Series, settings: TrainingSettings = DEFAULT_SETTINGS) -> None:
         self.settings, self.walk = settings, settings.walk
         self._spark = bars.spark
         with step(self._spark, "Preparing samples"):
-            self._numbered = pin(number_samples(training_rows(bars, settings.rise_threshold)))
-        self.samples = self._numbered.where(F.col("n_samples") >= settings.min_samples)
+            numbered = pin(number_samples(training_rows(bars, settings.rise_threshold)))
+            self.summary = pin(summarize_samples(numbered))
+        has_enough = F.col("n_samples") >= settings.min_samples
+        self.samples, self.symbols = numbered.where(has_enough), self.summary.where(has_enough)
 
-    def sample_counts(self) -> DataFrame:
-        """`n_samples` of every symbol that has any, even too few."""
-        return self._numbered.where(F.col("sample_no") == 0).select("symbol", "n_samples")
+    @cached_property
+    def most_samples(self) -> int:
+        """The largest trainable symbol's number of samples; 0 if there is none."""
+        return self.symbols.agg(F.max("n_samples")).first()[0] or 0
+
+    def fold_sizes(self) -> DataFrame:
+        """`n_train` and `n_val` of every trainable symbol and fold."""
+        return self.walk.sizes(self.symbols)
 
     def feature_scores(self) -> DataFrame:
         """Every candidate's information about the label, over all of a symbol's samples."""
-        return mutual_information(self.samples, ["symbol"], CANDIDATES, "n_samples")
+        return mutual_information(self.samples, ["symbol"], CANDIDATES, "n_samples", self.symbols)
 
     def fold_feature_scores(self) -> DataFrame:
         """The same over each fold's training rows alone, so that no later label counts."""
         training = self.walk.training(self.samples, self.walk.folds)
-        return mutual_information(training, FOLD_KEY, CANDIDATES, "n_train")
+        return mutual_information(training, FOLD_KEY, CANDIDATES, "n_train", self.fold_sizes())
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -95,7 +131,9 @@ class Experiment:
 
     def fit(self, folds: Sequence[int], specs: Sequence[ModelSpec] | None = None) -> DataFrame:
         """The models of `folds`; `walk.refit` stands for the fit on all samples."""
-        return fit_models(self.training(folds), specs or self.settings.models)
+        fits = Fits(["symbol", "n_samples"], self.walk.fits(folds))
+        most_rows = self.walk.n_train(self.most_samples, max(folds))
+        return fit_models(self.matrix, specs or self.settings.models, fits, most_rows)
 
     def validate(self, models: DataFrame, folds: Sequence[int] | None = None) -> DataFrame:
         """The validation rows of `folds`, or of all, scored by their own fold's models."""
@@ -104,21 +142,28 @@ class Experiment:
 
     def evaluate(self, scored: DataFrame) -> DataFrame:
         """The quality of each fold, with the threshold tuned on the rows it is measured on."""
-        evaluation = reports.evaluate(scored, self.settings.fee)
-        return self.walk.sizes(self.samples).join(evaluation, list(FOLD_KEY))
+        return self.fold_sizes().join(reports.evaluate(scored, self.settings.fee), list(FOLD_KEY))
 
-    def evaluate_without_leaks(self) -> DataFrame:
-        """The quality of each fold when features and threshold come from earlier rows only."""
+    @cached_property
+    def leak_free(self) -> LeakFreeFolds:
+        """The folds with features and thresholds that come from earlier rows only."""
         best = top_features(self.fold_feature_scores(), FOLD_KEY, self.settings.n_features)
         lists = pin(feature_lists(best, FOLD_KEY))
         training = with_feature_values(self.walk.training(self.samples, self.walk.folds), lists)
         validation = with_feature_values(self.walk.validation(self.samples), lists)
-        scored = pin(_score(validation, fit_models(training, self.settings.models)))
+        most_rows = self.walk.n_train(self.most_samples, self.walk.n_folds)
+        models = fit_models(training, self.settings.models, most_rows=most_rows)
+        scored = pin(_score(validation, models, "close", "next_return"))
+        return LeakFreeFolds(lists, scored, carry_thresholds(scored, self.settings.fee))
+
+    def evaluate_without_leaks(self) -> DataFrame:
+        """The quality of each of the `leak_free` folds."""
+        lists, scored, thresholds = self.leak_free
         accuracy = F.col("carried_accuracy")
         return (
-            self.walk.sizes(self.samples)
+            self.fold_sizes()
             .join(lists, list(FOLD_KEY))
-            .join(carry_thresholds(scored, self.settings.fee), list(FOLD_KEY))
+            .join(thresholds, list(FOLD_KEY))
             .join(roc.measure(scored, FOLD_KEY).select(*FOLD_KEY, "auc"), list(FOLD_KEY))
             .select(
                 *FOLD_KEY,
@@ -132,20 +177,17 @@ class Experiment:
             )
         )
 
-    def train(
-        self, folds: Sequence[int] | None = None, report_folder: str | None = None
-    ) -> TrainedSymbols:
-        """Validate every symbol on `folds`, or on all, and refit it. The fits share one Spark job.
+    def train(self, report_folder: str | None = None) -> TrainedSymbols:
+        """Validate every symbol on all folds and refit it. The fits share one Spark job.
 
         If a new `report_folder` is given, every report on the folds and the models goes there.
         """
-        training = self.training([*(folds or self.walk.folds), self.walk.refit])
         with step(self._spark, "Fitting models"):
-            models = pin(fit_models(training, self.settings.models))
+            models = pin(self.fit([*self.walk.folds, self.walk.refit]))
         with step(self._spark, "Scoring validation rows"):
-            scored = pin(self.validate(models, folds))
+            scored = pin(self.validate(models))
         if report_folder is None:
-            evaluation = reports.evaluate(scored, self.settings.fee)
+            evaluation = pin(reports.evaluate(scored, self.settings.fee))
         else:
             with step(self._spark, "Writing reports"):
                 evaluation = write_reports(scored, report_folder, self.settings.fee)
@@ -154,7 +196,8 @@ class Experiment:
         return TrainedSymbols(
             models.where(F.col("fold") == self.walk.refit).drop("fold"),
             self.selection,
-            run_records(evaluation, self.sample_counts(), self.settings.n_features),
+            run_records(evaluation, self.symbols, self.settings.n_features),
+            with_prediction(scored, evaluation),
         )
 
     def importances(self, models: DataFrame, count: int = N_IMPORTANCES) -> DataFrame:
@@ -179,22 +222,14 @@ class Experiment:
                 yield "boosting_holdout_loss", diagnostics.holdout_losses(training, models, spec)
 
 
-def run_records(evaluation: DataFrame, sample_counts: DataFrame, n_features: int) -> DataFrame:
-    """One record per symbol in both tables: its fold results and its last fold's threshold."""
-    return (
-        reports.summarize_folds(evaluation)
-        .join(sample_counts, "symbol")
-        .select(
-            "symbol",
-            "optimal_threshold",
-            F.lit(n_features).alias("n_features"),
-            "n_samples",
-            "fold_accuracies",
-            "fold_aucs",
-        )
+def run_records(evaluation: DataFrame, summary: DataFrame, n_features: int) -> DataFrame:
+    """Per symbol in both tables: its fold results, last threshold and `summary` of its samples."""
+    results = reports.summarize_folds(evaluation).select(
+        "symbol", "optimal_threshold", "fold_accuracies", "fold_aucs"
     )
+    return results.join(summary, "symbol").withColumn("n_features", F.lit(n_features))
 
 
-def _score(rows: DataFrame, models: DataFrame) -> DataFrame:
-    inputs = rows.select(*FOLD_KEY, "ts", "label", "feature_values")
+def _score(rows: DataFrame, models: DataFrame, *carried: str) -> DataFrame:
+    inputs = rows.select(*FOLD_KEY, "ts", "label", *carried, "feature_values")
     return with_blend(scoring.predict(inputs, models))

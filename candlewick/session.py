@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+OUTPUT_DIR = "spark.candlewick.outputDir"
 JOB_DESCRIPTION = "spark.job.description"
 
 SESSION_DEFAULTS = {
@@ -121,10 +123,32 @@ def _temporary_folder() -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder, for a job that was given no output folder."""
+    """A new path in the shared folder, for an intermediate result."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str, reused: bool = False) -> str:
+    """Where a ready-made query stores its output `name`. The path is logged.
+
+    It lies in the folder that `spark.candlewick.outputDir` names: a new, dated path, or for a
+    `reused` table the same one every time. Without that setting it is a new scratch path.
+    """
+    folder = spark.conf.get(OUTPUT_DIR, None)
+    if not folder:
+        path = scratch_path(spark, name)
+        log.info("Storing %s at %s; set %s to keep it", name, path, OUTPUT_DIR)
+        return path
+    path = f"{folder.rstrip('/')}/{name}"
+    path = path if reused else dated_path(path)
+    log.info("Storing %s at %s", name, path)
+    return path
+
+
+def dated_path(folder: str) -> str:
+    """A new path in `folder` that sorts after those made earlier."""
+    return f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and checkpoint them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)

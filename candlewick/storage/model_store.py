@@ -1,12 +1,13 @@
-"""The output folder of training runs: per symbol, its models, its feature list and a run record."""
+"""The output folder of training runs: per symbol, its models and all that is known about them."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.models.tables import MODEL_COLUMNS
 from candlewick.session import pin
@@ -15,68 +16,122 @@ from candlewick.storage.keyed_table import DELETED, VERSION, KeyedTable
 FEATURE_COLUMNS = "feature_rank int, feature string, score double, n_samples bigint"
 RECORD_COLUMNS = (
     "optimal_threshold double, n_features int, n_samples bigint, "
-    "fold_accuracies array<double>, fold_aucs array<double>"
+    "fold_accuracies array<double>, fold_aucs array<double>, n_positives bigint, "
+    "first_ts timestamp, last_ts timestamp, trained_from timestamp, trained_until timestamp"
 )
+PREDICTION_COLUMNS = (
+    "fold int, ts timestamp, label int, p_rf double, p_et double, p_gb double, p double, "
+    "confidence double, threshold double, prediction int"
+)
+OUTCOME_COLUMNS = (
+    "symbol string, status string, reason string, missing array<string>, doubled array<string>, "
+    "n_bars bigint, first_ts timestamp, last_ts timestamp, n_samples bigint"
+)
+_RELEASE_COLUMNS = "symbol string, fit string, validation string, fingerprint string"
 
 
 @dataclass(frozen=True)
 class TrainedSymbols:
-    """The three outputs that belong together, for any number of symbols."""
+    """The outputs that belong together, for any number of symbols."""
 
     models: DataFrame
     features: DataFrame
     records: DataFrame
+    predictions: DataFrame
 
     def pinned(self) -> TrainedSymbols:
-        """The same outputs computed once, for a job that uses them again and again."""
-        return TrainedSymbols(pin(self.models), pin(self.features), pin(self.records))
+        """What scoring needs computed once, for a job that uses it again and again."""
+        return replace(
+            self, models=pin(self.models), features=pin(self.features), records=pin(self.records)
+        )
 
 
 class OutputTable:
-    """One kind of output. Saving replaces the symbols that are saved and leaves the others."""
+    """One kind of output, of which every saved `version` is kept."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
-        columns = f"symbol string, {columns}, run string"
-        self._table = KeyedTable(spark, path, ["symbol"], columns, keep_history=True)
+        self._columns = f"symbol string, {columns}, version string"
+        self._table = KeyedTable(spark, path, ["symbol"], self._columns, keep_history=True)
 
-    def save(self, rows: DataFrame, run: str | None = None) -> None:
-        self._table.upsert(rows.withColumn("run", F.lit(run or uuid.uuid4().hex)))
+    def save(self, rows: DataFrame, version: str | None = None) -> None:
+        """Save a new version for the symbols of `rows`. Columns that they lack are null."""
+        versioned = rows.withColumn("version", F.lit(version or uuid.uuid4().hex))
+        self._table.upsert(_completed(versioned, self._columns))
 
     def read(self) -> DataFrame:
-        """What was last saved for each symbol."""
-        return self._table.read().drop("run")
-
-    def runs(self) -> DataFrame:
-        """The `run` that last saved each symbol."""
-        return self._table.read().select("symbol", "run")
+        """What was last saved for each symbol, published or not."""
+        return self._table.read().drop("version")
 
-    def read_runs(self, runs: DataFrame) -> DataFrame:
-        """What the given run of each symbol saved, even if a later one has saved since."""
-        rows = self._table.history().join(runs, ["symbol", "run"], "left_semi")
-        return rows.drop("run", DELETED, VERSION)
+    def read_versions(self, versions: DataFrame) -> DataFrame:
+        """The rows of each `symbol` and `version`, even if a later one has been saved since."""
+        rows = self._table.history().join(versions, ["symbol", "version"], "left_semi")
+        return rows.drop("version", DELETED, VERSION)
 
 
 class ModelStore:
     """Saves and loads trained symbols.
 
-    The record is saved last and names the run that it belongs to. A run that stops halfway thus
-    publishes nothing: loading gives the symbol's previous complete outputs, or none.
+    A symbol's release names two versions: the `fit`, that is, models with the feature list that
+    they take, and the `validation`, a record with its predictions. Only what a release names is
+    loaded, and the release is written last. So neither a run that stops halfway nor saving one kind
+    of output can break what is published.
+
+    `outcomes` tells what became of each symbol in the last run that was asked for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.models = OutputTable(spark, f"{folder}/models", MODEL_COLUMNS)
         self.features = OutputTable(spark, f"{folder}/features", FEATURE_COLUMNS)
         self.records = OutputTable(spark, f"{folder}/records", RECORD_COLUMNS)
+        self.predictions = OutputTable(spark, f"{folder}/predictions", PREDICTION_COLUMNS)
+        self.releases = KeyedTable(spark, f"{folder}/releases", ["symbol"], _RELEASE_COLUMNS)
+        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["symbol"], OUTCOME_COLUMNS)
 
     def publish(self, trained: TrainedSymbols) -> None:
-        run = uuid.uuid4().hex
-        self.models.save(trained.models, run)
-        self.features.save(trained.features, run)
-        self.records.save(trained.records, run)
+        """Publish all outputs. A `fingerprint` in the records says what they were made from."""
+        version, records = uuid.uuid4().hex, pin(trained.records)
+        self.models.save(trained.models, version)
+        self.features.save(trained.features, version)
+        self.predictions.save(trained.predictions, version)
+        self.records.save(records, version)
+        releases = records.withColumns({"fit": F.lit(version), "validation": F.lit(version)})
+        self.releases.upsert(_completed(releases, _RELEASE_COLUMNS))
+
+    def publish_models(self, models: DataFrame, features: DataFrame) -> None:
+        """Publish refitted models with their feature lists. The symbols keep their records."""
+        version = uuid.uuid4().hex
+        self.models.save(models, version)
+        self.features.save(features, version)
+        self._amend_releases(features, "fit", version)
+
+    def publish_records(self, records: DataFrame) -> None:
+        """Publish records, and so thresholds, without predictions. The models stay."""
+        version, records = uuid.uuid4().hex, pin(records)
+        self.records.save(records, version)
+        self._amend_releases(records, "validation", version)
+
+    def save_outcomes(self, outcomes: DataFrame) -> None:
+        self.outcomes.upsert(_completed(outcomes, OUTCOME_COLUMNS))
 
     def load(self) -> TrainedSymbols:
         """The published outputs as of now; later runs do not change the result."""
-        runs = self.records.runs()
+        releases = self.releases.read()
+        fits = releases.selectExpr("symbol", "fit AS version")
+        validations = releases.selectExpr("symbol", "validation AS version")
         return TrainedSymbols(
-            self.models.read_runs(runs), self.features.read_runs(runs), self.records.read()
+            self.models.read_versions(fits),
+            self.features.read_versions(fits),
+            self.records.read_versions(validations),
+            self.predictions.read_versions(validations),
         )
+
+    def _amend_releases(self, saved: DataFrame, part: str, version: str) -> None:
+        """Such a release is no longer the work of one run, and so loses its fingerprint."""
+        releases = saved.select("symbol").distinct().join(self.releases.read(), "symbol", "left")
+        amended = {part: F.lit(version), "fingerprint": F.lit(None)}
+        self.releases.upsert(releases.withColumns(amended))
+
+
+def _completed(rows: DataFrame, columns: str) -> DataFrame:
+    absent = set(StructType.fromDDL(columns).names) - set(rows.columns)
+    return rows.withColumns(dict.fromkeys(sorted(absent), F.lit(None)))

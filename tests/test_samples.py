@@ -19,7 +19,7 @@ def numbered(spark, n):
 def test_the_remainder_goes_to_training(spark):
     walk, samples = WalkForward(), numbered(spark, 631)
     expected = [(n_train, 105) for n_train in (106, 211, 316, 421, 526)]
-    for folds in (walk.describe(samples), walk.sizes(samples)):
+    for folds in (walk.describe(samples), walk.sizes(samples.where("sample_no = 0"))):
         assert [(row["n_train"], row["n_val"]) for row in records(folds, "fold")] == expected
 
 

@@ -13,7 +13,7 @@ from candlewick.operators.features import feature_rows
 from candlewick.operators.samples import WalkForward
 from candlewick.plans.experiment import TrainingSettings
 from candlewick.plans.signals import score_features
-from candlewick.plans.training import TrainingRun, inventory
+from candlewick.plans.training import TrainingRun, inventory, run_report
 from candlewick.plans.upkeep import LatestSignals
 from candlewick.queries import inputs
 from candlewick.session import pin
@@ -94,12 +94,12 @@ def test_a_stopped_run_resumes_and_a_rerun_replaces_only_its_symbols(
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_on_call(patch, store.records, 2)
         train(spark, run, **SERIES)
-    (finished,) = store.records.runs().collect()
+    (finished,) = store.releases.read().collect()
     assert store.models.read().count() == 6
     assert {symbol for symbol, _ in saved_trees(store)} == {finished.symbol}
 
     assert train(spark, replace(run, waves=1, resume=True), **SERIES, unknown=[]) == first_run[1]
-    assert finished in store.records.runs().collect()
+    assert finished in store.releases.read().collect()
     complete = saved_trees(store)
     assert complete == saved_trees(first_run[0])
 
@@ -113,6 +113,39 @@ def test_a_stopped_run_resumes_and_a_rerun_replaces_only_its_symbols(
     assert sorted(symbol for (symbol, _), _ in unchanged) == ["B"] * 3
 
 
+@pytest.mark.parametrize(
+    ("earlier_bars", "earlier_settings"),
+    [(SERIES["A"][:300], SMALL), (SERIES["A"], replace(SMALL, rise_threshold=0.001))],
+    ids=["other bars", "other settings"],
+)
+def test_resuming_never_keeps_what_an_earlier_run_saved(
+    spark, tmp_path, monkeypatch, first_run, earlier_bars, earlier_settings
+):
+    store = ModelStore(spark, str(tmp_path))
+    train(spark, TrainingRun(store, earlier_settings), A=earlier_bars)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_on_call(patch, store.records, 1)
+        train(spark, TrainingRun(store, SMALL), A=SERIES["A"])
+    assert train(spark, TrainingRun(store, SMALL, resume=True), A=SERIES["A"]) == first_run[1][:1]
+    assert saved_trees(store).items() <= saved_trees(first_run[0]).items()
+    for output in (run_report, lambda folder: folder.load().predictions):
+        assert_same_rows(output(store), output(first_run[0]).where("symbol = 'A'"))
+
+
+def test_saving_one_kind_of_output_leaves_the_others_in_use(spark, tmp_path, first_run):
+    saved, store = first_run[0].load(), ModelStore(spark, str(tmp_path))
+    store.publish(saved)
+    store.publish_records(saved.records.withColumn("optimal_threshold", F.lit(0.9)))
+    store.features.save(saved.features.withColumn("feature", F.lit("close")))
+    assert saved_trees(store) == saved_trees(first_run[0])
+    assert_same_rows(store.load().features, saved.features)
+
+    only_a = "symbol = 'A'"
+    store.publish_models(saved.models.where(only_a).limit(1), saved.features.where(only_a))
+    published = inventory(store.load()).select("symbol", "n_models", "optimal_threshold")
+    assert sorted(published.collect()) == [("A", 1, 0.9), ("B", 3, 0.9)]
+
+
 def test_live_signals_equal_batch_scores_even_after_a_long_halt(
     spark, tmp_path, monkeypatch, first_run
 ):
@@ -139,6 +172,7 @@ def test_the_command_line_trains_and_scores(spark, odd_dir, tmp_path, capsys):
     shown = capsys.readouterr().out.replace(" ", "")
     for line in ("PASS/USD|trained|550|500|20|", "_BAD/USD|refused|0|", "NONE/USD|no_file|0|"):
         assert line in shown
+    assert "|malformed|[]|[]|" in shown
 
     signals = str(tmp_path / "signals")
     source = ["--pages", f"{odd_dir}/candle_pages.parquet", "--limit-bars", "100"]
