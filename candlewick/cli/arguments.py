@@ -38,13 +38,17 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     train = command(commands.train, _request_options, _source_options, _model_folder)
     train.add_argument("--waves", type=_count, default=1, help="save in this many instalments")
-    train.add_argument("--resume", action="store_true", help="skip symbols that are saved")
+    train.add_argument("--resume", action="store_true", help="skip what this run has saved")
     train.add_argument("--reports", metavar="FOLDER", help="also store the detailed reports")
 
     score = command(commands.score, _request_options, _source_options, _model_folder)
     score.add_argument("--signals", required=True, metavar="PATH", help="a new Parquet table")
 
     command(commands.models, _model_folder)
+    command(commands.outcomes, _model_folder)
+
+    predictions = command(commands.predictions, _model_folder)
+    predictions.add_argument("--output", required=True, metavar="PATH", help="a new Parquet table")
 
     evaluate = command(commands.evaluate)
     evaluate.add_argument("--scores", required=True, metavar="PATH", help="the members' scores")
@@ -60,6 +64,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     command(commands.compact, _kept_table_options).set_defaults(column_width=0)
 
+    repair = command(commands.repair, _request_options)
+    repair.add_argument("--exchange", required=True, metavar="NAME", help="a ccxt exchange")
+    repair.add_argument("--folder", required=True, help="where `follow bars` keeps its table")
+
     land = command(commands.land)
     land.add_argument("--input", required=True, metavar="FOLDER", help="where CSV files land")
     land.add_argument("--folder", required=True, help="where bars and ledger are kept")
@@ -70,6 +78,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER", help="holds <table>.parquet")
     query.add_argument("--output", metavar="PATH", help="store the result as a new Parquet table")
+    query.add_argument("--side-outputs", metavar="FOLDER", help="keep what else the query stores")
 
     options = parser.parse_args(argv)
     given = vars(options).get
@@ -114,6 +123,7 @@ def _source_options(parser: Parser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", metavar="FOLDER", help="read one CSV export per symbol")
     source.add_argument("--feed", metavar="PATH", help="read a Parquet table of raw bars")
+    source.add_argument("--bars", metavar="PATH", help="read a Parquet table of clean bars")
     source.add_argument("--pages", metavar="PATH", help="read a Parquet table of candle pages")
     source.add_argument("--fetched", metavar="FOLDER", help="read what `fetch` has stored")
     source.add_argument("--exchange", metavar="NAME", help="fetch pages from a ccxt exchange")

@@ -12,13 +12,15 @@ from candlewick.operators.features import feature_rows, training_rows
 from candlewick.operators.reports import summarize_folds
 from candlewick.operators.samples import class_weights
 from candlewick.operators.series import Series
+from candlewick.operators.skew import lookup
 from candlewick.operators.thresholds import with_blend
 from candlewick.plans import upkeep
+from candlewick.plans.repair import GapRepair
 from candlewick.plans.reporting import write_reports
 from candlewick.plans.signals import score_features
-from candlewick.plans.training import TrainingRun, inventory
+from candlewick.plans.training import TrainingRun, inventory, run_report
 from candlewick.queries.catalog import all_queries
-from candlewick.session import pin, scratch_path
+from candlewick.session import OUTPUT_DIR, configured, pin, scratch_path
 from candlewick.sources import exchange, watchlist
 from candlewick.sources.csv_exports import load_symbols
 from candlewick.sources.pages import assemble_bars
@@ -73,6 +75,16 @@ def models(spark: SparkSession, options: Namespace) -> DataFrame:
     return inventory(ModelStore(spark, options.models).load()).orderBy("symbol")
 
 
+def outcomes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Tell what became of each symbol that a model folder's runs were asked to train."""
+    return run_report(ModelStore(spark, options.models)).orderBy("symbol")
+
+
+def predictions(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the validation predictions of a model folder to plain Parquet."""
+    return export(ModelStore(spark, options.models).load().predictions, options.output)
+
+
 def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Tune thresholds on a log of the members' scores and store all validation reports."""
     scored = pin(with_blend(_read(spark, options.scores, schema.MEMBER_SCORES).distinct()))
@@ -99,6 +111,14 @@ def compact(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.createDataFrame([(path,) for path in obsolete], "obsolete_folder string")
 
 
+def repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fill the holes of a bar table that is not being followed, and list those that remain."""
+    bars = upkeep.BarTable(spark, options.folder).bars
+    job = GapRepair(bars, _timed(_requests(spark, options), options))
+    job.from_exchange(_exchange(options), f"{options.folder}/repair_pages")
+    return job.gaps().drop("step_ms").orderBy("symbol", "before_ts")
+
+
 def land(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load each CSV file that lands in a folder once, and keep a ledger of them."""
     landing = CsvLanding(spark, options.input, options.folder)
@@ -108,7 +128,8 @@ def land(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a folder of input tables."""
-    result = all_queries()[options.name](spark, options.data)
+    with configured(spark, {OUTPUT_DIR: options.side_outputs} if options.side_outputs else {}):
+        result = all_queries()[options.name](spark, options.data)
     return export(result, options.output) if options.output else result
 
 
@@ -150,6 +171,9 @@ def _typed_bars(requests: DataFrame, options: Namespace) -> DataFrame:
     spark = requests.sparkSession
     if options.feed:
         return clean_requested(_read(spark, options.feed, schema.RAW_BARS), requests)
+    if options.bars:
+        bars = _read(spark, options.bars, schema.RAW_BARS).drop("seq")
+        return lookup(bars, requests.select("symbol"), ["symbol"], "left_semi")
     if options.pages:
         return assemble_bars(_read(spark, options.pages, schema.CANDLE_PAGES), requests)
     if options.fetched:

@@ -8,16 +8,18 @@ positive. Symbols are compared exactly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators import cleaning, profiling
+from candlewick.operators.resampling import resample
+from candlewick.plans.repair import GapRepair
 from candlewick.queries import inputs
 from candlewick.schema import BAR_KEY, BAR_VALUES
-from candlewick.session import scratch_path
+from candlewick.session import output_path
 from candlewick.sources.backfill import plan_gap_pages
 from candlewick.sources.tables import read_table
-from candlewick.sources.watchlist import resolve_requests, with_step
 from candlewick.storage.bar_store import BarStore, compare_states
-from candlewick.storage.exports import export, export_by_symbol
+from candlewick.storage.exports import export, export_by, export_by_symbol
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     numbered = inputs.bars(spark, data_dir).number("bar_no").rows()
     table = numbered.select(*BAR_KEY, "bar_no", *BAR_VALUES)
-    return export_by_symbol(table, scratch_path(spark, "bars"))
+    return export_by_symbol(table, output_path(spark, "bars"))
 
 
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     'not_positive'. Together with the clean bars these rows account for the whole feed.
     """
     rejected = cleaning.rejected_rows(inputs.feed(spark, data_dir))
-    return export(rejected, scratch_path(spark, "quarantine")).drop(*BAR_VALUES)
+    return export(rejected, output_path(spark, "quarantine")).drop(*BAR_VALUES)
 
 
 def latest_n_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     where a bad correction removed a stored bar, 'delete'. The values are those stored afterwards.
     """
     earlier, later = inputs.feed_halves(spark, data_dir)
-    store = BarStore(spark, scratch_path(spark, "bars"))
+    store = BarStore(spark, output_path(spark, "merged-bars"))
     store.merge(earlier)
     before = store.read()
     store.merge(later)
@@ -81,28 +83,52 @@ def inconsistent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.find_inconsistencies(cleaning.clean(inputs.feed(spark, data_dir)))
 
 
-def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    symbols = inputs.feed(spark, data_dir).select("symbol").distinct()
-    listed = symbols.join(read_table(spark, data_dir, "watchlist"), "symbol", "left")
-    steps = with_step(resolve_requests(listed), read_table(spark, data_dir, "timeframes"))
-    return profiling.find_gaps(inputs.bars(spark, data_dir), steps)
-
-
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each series. A symbol that is not on the watchlist counts as hourly.
 
     Indicators count bars and would step over these holes unnoticed. A hole is given by the bars on
     either side and the number missing between them; rejected bars count as missing.
     """
-    return _gaps(spark, data_dir).drop("step_ms")
+    steps = inputs.feed_steps(spark, data_dir)
+    return profiling.find_gaps(inputs.bars(spark, data_dir), steps).drop("step_ms")
 
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the holes into page requests, nearby holes sharing one.
 
-    No request asks for more than a page of bars, so the plan can go straight to an exchange.
+    No request exceeds a page of bars, so the plan can go straight to `exchange.pull_pages`.
+    """
+    steps = inputs.feed_steps(spark, data_dir)
+    return plan_gap_pages(profiling.find_gaps(inputs.bars(spark, data_dir), steps), steps)
+
+
+def gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean bars, fill their holes from the candle pages, and read the table back.
+
+    `repaired` marks the inserted bars, and `n_missing_after` counts those still missing after a
+    bar. Stored bars never change. The page requests for the remaining holes are stored as well.
+    """
+    store = BarStore(spark, output_path(spark, "repaired-bars"), extra={"repaired": "boolean"})
+    store.merge(inputs.feed(spark, data_dir).withColumn("repaired", F.lit(False)))
+    repair = GapRepair(store, inputs.feed_steps(spark, data_dir))
+    repair.from_pages(inputs.pages(spark, data_dir), repair.gaps())
+
+    remaining = repair.gaps()
+    export(repair.requests(remaining), output_path(spark, "refetch-plan"))
+    holes = remaining.selectExpr("symbol", "before_ts AS ts", "n_missing AS n_missing_after")
+    stored = store.read().select(*BAR_KEY, *BAR_VALUES, "repaired")
+    return stored.join(holes, list(BAR_KEY), "left").fillna(0, "n_missing_after")
+
+
+def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the clean bars up to every longer timeframe, and store them with a folder for each.
+
+    A symbol gets the timeframes that are whole multiples of its own. One such folder is a table of
+    clean bars, which the commands read with `--bars`.
     """
-    return plan_gap_pages(_gaps(spark, data_dir))
+    bars, steps = inputs.bars(spark, data_dir).rows(), inputs.feed_steps(spark, data_dir)
+    longer = resample(bars, steps, read_table(spark, data_dir, "timeframes"))
+    return export_by(longer, "timeframe", output_path(spark, "resampled-bars"))
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

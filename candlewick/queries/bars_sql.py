@@ -73,25 +73,50 @@ LEFT JOIN ({BARS}) USING (symbol)
 GROUP BY symbol, n_raw
 """
 
-_GAPS = f"""
-SELECT symbol, before_ts, after_ts, step_ms,
+_OWN_TIMEFRAME = """
+LEFT JOIN (SELECT DISTINCT symbol, timeframe AS listed FROM watchlist) USING (symbol)
+JOIN timeframes ON timeframe = coalesce(listed, '1h')
+"""
+
+
+def gaps_of(bars: str) -> str:
+    return f"""
+SELECT symbol, timeframe, before_ts, after_ts, step_ms,
     ceil((epoch_us(after_ts) - epoch_us(before_ts)) / 1000 / step_ms)::BIGINT - 1 AS n_missing
 FROM (
     SELECT symbol, ts AS before_ts, lead(ts) OVER (PARTITION BY symbol ORDER BY ts) AS after_ts
-    FROM ({BARS})
-)
-LEFT JOIN (SELECT DISTINCT symbol, timeframe FROM watchlist) listed USING (symbol)
-JOIN timeframes ON timeframes.timeframe = coalesce(listed.timeframe, '1h')
+    FROM ({bars})
+) {_OWN_TIMEFRAME}
 WHERE epoch_us(after_ts) - epoch_us(before_ts) > step_ms * 1000
 """
 
-GAPS = f"SELECT * EXCLUDE (step_ms) FROM ({_GAPS})"
 
-GAP_PAGES = f"""
-SELECT symbol, min(ms) AS since_ms, max(ms) AS until_ms,
-    ((until_ms - since_ms) // step_ms + 1)::INT AS n_bars
+def gap_pages_of(bars: str) -> str:
+    return f"""
+SELECT symbol, timeframe,
+    row_number() OVER (PARTITION BY symbol ORDER BY min(ms) DESC)::INT - 1 AS page_no,
+    min(ms) AS since_ms, max(ms) AS until_ms, ((until_ms - since_ms) // step_ms + 1)::INT AS n_bars
 FROM (
-    SELECT *, epoch_ms(before_ts) + step_ms * unnest(range(1, n_missing + 1)) AS ms FROM ({_GAPS})
+    SELECT *, epoch_ms(before_ts) + step_ms * unnest(range(1, n_missing + 1)) AS ms
+    FROM ({gaps_of(bars)})
 )
-GROUP BY symbol, step_ms, floor(ms / (1000 * step_ms))
+GROUP BY symbol, timeframe, step_ms, floor(ms / (1000 * step_ms))
+"""
+
+
+GAPS = f"SELECT * EXCLUDE (timeframe, step_ms) FROM ({gaps_of(BARS)})"
+GAP_PAGES = gap_pages_of(BARS)
+
+RESAMPLED_BARS = f"""
+SELECT symbol, target.timeframe,
+    make_timestamptz(floor(ms / target.step_ms)::BIGINT * target.step_ms * 1000) AS ts,
+    arg_min(open, opened) AS open, max(high) AS high, min(low) AS low,
+    arg_max(close, opened) AS close, sum(volume) AS volume, count(*) AS n_bars,
+    count(*) * own.step_ms >= target.step_ms AS complete
+FROM (
+    SELECT symbol, ts AS opened, epoch_ms(ts) AS ms, {VALUES}, step_ms
+    FROM ({BARS}) {_OWN_TIMEFRAME}
+) own
+JOIN timeframes target ON target.step_ms > own.step_ms AND target.step_ms % own.step_ms = 0
+GROUP BY symbol, target.timeframe, ts, own.step_ms, target.step_ms
 """

@@ -84,9 +84,10 @@ def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each trainable symbol's 20 most informative inputs, and read the lists back.
 
     `feature_rank` is the order in which a model takes its inputs: the highest score first, equal
-    scores by name. Saving replaces the lists of these symbols only.
+    scores by name. Saving replaces the lists of these symbols only. Published models go on taking
+    the list that they were fitted with.
     """
-    store = inputs.new_store(spark)
+    store = inputs.model_store(spark)
     store.features.save(inputs.experiment(spark, data_dir).selection)
     return store.features.read()
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from candlewick.functions import scores
 from candlewick.operators import reports, roc, thresholds
 from candlewick.operators.features import training_rows
-from candlewick.operators.samples import MIN_SAMPLES
+from candlewick.operators.samples import MIN_SAMPLES, summarize_samples
 from candlewick.operators.selection import N_FEATURES
 from candlewick.plans.experiment import run_records
 from candlewick.plans.reporting import write_reports
 from candlewick.queries import inputs
 from candlewick.schema import FOLD_KEY, MEMBER_COLUMNS
-from candlewick.session import pin, scratch_path
+from candlewick.session import output_path, pin
 
 
 def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ROC area. The prediction shares, class report, confidence bands and high-confidence summary are
     written as tables of their own.
     """
-    return write_reports(pin(inputs.scored(spark, data_dir)), scratch_path(spark, "reports"))
+    return write_reports(pin(inputs.scored(spark, data_dir)), output_path(spark, "reports"))
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,15 +134,17 @@ def run_config_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a run record for each trainable symbol in the score log, and read the records back.
 
     A record holds the last fold's threshold, the feature and sample counts and each fold's adjusted
-    accuracy and ROC area. Saving again replaces the records of these symbols only.
+    accuracy and ROC area. Saving again replaces the records of these symbols only, and leaves
+    their models in use.
     """
     training = training_rows(inputs.bars(spark, data_dir)).rows()
-    counts = training.groupBy("symbol").agg(F.count("*").alias("n_samples"))
-    trainable = counts.where(F.col("n_samples") >= MIN_SAMPLES)
+    trainable = summarize_samples(training).where(F.col("n_samples") >= MIN_SAMPLES)
     evaluation = reports.evaluate(inputs.scored(spark, data_dir))
-    store = inputs.new_store(spark)
-    store.records.save(run_records(evaluation, trainable, N_FEATURES))
-    return store.records.read()
+    store = inputs.model_store(spark)
+    store.publish_records(run_records(evaluation, trainable, N_FEATURES))
+    return store.load().records.select(
+        "symbol", "optimal_threshold", "n_features", "n_samples", "fold_accuracies", "fold_aucs"
+    )
 
 
 def previous_fold_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

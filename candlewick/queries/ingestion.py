@@ -13,7 +13,7 @@ from candlewick.operators.features import training_rows
 from candlewick.operators.profiling import reconcile
 from candlewick.operators.series import Series
 from candlewick.queries import inputs
-from candlewick.session import scratch_path
+from candlewick.session import output_path
 from candlewick.sources import backfill, csv_exports, pages
 from candlewick.sources.tables import read_table
 from candlewick.storage.exports import export
@@ -43,7 +43,7 @@ def backfill_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages of at most 1,000 bars count back from the time of the request, in steps of the symbol's
     own timeframe and without holes or overlap. An unknown timeframe gives no pages.
     """
-    return backfill.plan_pages(inputs.timed_requests(spark, data_dir))
+    return backfill.plan_pages(inputs.timed_requests(spark, data_dir)).drop("timeframe")
 
 
 def backfill_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def csv_bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = inputs.csv_folder(spark, data_dir)
     loaded = csv_exports.load_symbols(inputs.requests(spark, data_dir), folder)
-    export(loaded.report, scratch_path(spark, "load-report"))
+    export(loaded.report, output_path(spark, "load-report"))
     return loaded.bars
 
 
@@ -123,7 +123,7 @@ def csv_to_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows are those that `datasets.training_table` would make of the loaded bars.
     """
     training = training_rows(Series.of(csv_bars_load(spark, data_dir))).rows()
-    return export(training, scratch_path(spark, "training"))
+    return export(training, output_path(spark, "training"))
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `ingestion` in plain DuckDB SQL."""
 
-from candlewick.queries.bars_sql import VALID, VALUES
+from candlewick.queries.bars_sql import BARS, GAPS, VALID, VALUES, gaps_of
 from candlewick.queries.datasets_sql import training_rows_of
 from candlewick.schema import BAR_VALUES
 
@@ -55,6 +55,20 @@ SELECT symbol, ts, page_no, {VALUES} FROM (
 ) WHERE {VALID}
 """
 
+_FILLED_BARS = f"""
+SELECT *, false AS repaired FROM ({BARS})
+UNION ALL
+SELECT symbol, ts, {VALUES}, true FROM ({MERGED_CANDLES}) JOIN ({GAPS}) USING (symbol)
+WHERE ts > before_ts AND ts < after_ts
+"""
+
+REPAIRED_BARS = f"""
+WITH filled AS ({_FILLED_BARS})
+SELECT filled.*, coalesce(n_missing, 0) AS n_missing_after
+FROM filled LEFT JOIN ({gaps_of("FROM filled")}) holes
+    ON filled.symbol = holes.symbol AND ts = before_ts
+"""
+
 PAGE_PLAN = f"""
 SELECT symbol, page_no::INT AS page_no, until_ms - (n_bars - 1) * step_ms AS since_ms, until_ms,
     n_bars
@@ -241,3 +255,24 @@ FROM ({_REQUESTS}) LEFT JOIN (
 ) USING (symbol)
 GROUP BY symbol
 """
+
+RUN_OUTCOMES = f"""
+WITH samples AS (
+    SELECT symbol, count(*) AS n_samples, sum(label)::BIGINT AS n_positives,
+        min(ts) AS trained_from, max(ts) AS trained_until
+    FROM ({CSV_TRAINING_ROWS}) GROUP BY symbol
+)
+SELECT symbol,
+    CASE WHEN status <> 'loaded' THEN status WHEN n_samples >= 500 THEN 'trained'
+         ELSE 'skipped' END AS status,
+    reason, missing, doubled, coalesce(n_bars, 0) AS n_bars, first_ts, last_ts,
+    coalesce(n_samples, 0) AS n_samples, n_positives, trained_from, trained_until,
+    if(n_positives IS NULL, 0, 3) AS n_models
+FROM ({LOAD_REPORT})
+LEFT JOIN (
+    SELECT symbol, count(*) AS n_bars, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM ({CSV_BARS}) GROUP BY symbol
+) USING (symbol)
+LEFT JOIN (SELECT symbol, n_samples FROM samples) USING (symbol)
+LEFT JOIN (SELECT * EXCLUDE (n_samples) FROM samples WHERE n_samples >= 500) USING (symbol)
+"""

@@ -10,7 +10,7 @@ from candlewick.operators.ordering import lower_median
 from candlewick.operators.series import Series
 from candlewick.operators.thresholds import with_blend
 from candlewick.plans.experiment import Experiment
-from candlewick.session import scratch_path
+from candlewick.session import output_path, pin, scratch_path
 from candlewick.sources.folders import unpack_files
 from candlewick.sources.tables import read_table
 from candlewick.sources.watchlist import resolve_requests, with_step
@@ -44,6 +44,13 @@ def timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_step(requests(spark, data_dir), read_table(spark, data_dir, "timeframes"))
 
 
+def feed_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `timeframe` and `step_ms` of every symbol of the feed; hourly if it is not listed."""
+    symbols = feed(spark, data_dir).select("symbol").distinct()
+    listed = symbols.join(read_table(spark, data_dir, "watchlist"), "symbol", "left")
+    return pin(with_step(resolve_requests(listed), read_table(spark, data_dir, "timeframes")))
+
+
 def csv_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the archived CSV exports as real files."""
     folder = scratch_path(spark, "csv")
@@ -60,12 +67,12 @@ def experiment(spark: SparkSession, data_dir: str) -> Experiment:
     return Experiment(bars(spark, data_dir))
 
 
-def new_store(spark: SparkSession) -> ModelStore:
-    return ModelStore(spark, scratch_path(spark, "models"))
+def model_store(spark: SparkSession) -> ModelStore:
+    return ModelStore(spark, output_path(spark, "models", reused=True))
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> TrainedSymbols:
     """Train on the feed, publish the result and load it back. The last fold sets the threshold."""
-    store, training = new_store(spark), experiment(spark, data_dir)
-    store.publish(training.train(folds=[training.walk.n_folds]))
+    store = model_store(spark)
+    store.publish(experiment(spark, data_dir).train())
     return store.load()

@@ -11,16 +11,30 @@ from pyspark.sql import functions as F
 
 from candlewick.models import diagnostics, scoring
 from candlewick.models.specs import ExtraTrees, GradientBoosting, ModelSpec, RandomForest
+from candlewick.operators import backtest
 from candlewick.operators.reports import member_scorecard
+from candlewick.operators.series import Series
 from candlewick.operators.thresholds import with_prediction
 from candlewick.plans.signals import score_features
-from candlewick.plans.training import TrainingRun
+from candlewick.plans.training import TrainingRun, run_report
 from candlewick.queries import inputs
 from candlewick.queries.indicators import feature_table
 from candlewick.schema import BAR_KEY, FOLD_KEY, MEMBER_COLUMNS
-from candlewick.session import pin, scratch_path
+from candlewick.session import output_path, pin
 from candlewick.storage.exports import export
 
+_RUN_FIGURES = (
+    "symbol",
+    "status",
+    "n_bars",
+    "n_samples",
+    "n_features",
+    "features",
+    "mean_adjusted_accuracy",
+    "mean_auc",
+    "optimal_threshold",
+)
+
 
 def _last_fold_scores(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     experiment = inputs.experiment(spark, data_dir)
@@ -62,7 +76,7 @@ def fit_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     experiment = inputs.experiment(spark, data_dir)
     scorecard = member_scorecard(experiment.validate(experiment.fit(experiment.walk.folds)))
-    return scorecard.join(experiment.walk.sizes(experiment.samples), list(FOLD_KEY)).select(
+    return scorecard.join(experiment.fold_sizes(), list(FOLD_KEY)).select(
         *FOLD_KEY, "model", "n_train", "n_val", "accuracy", "auc"
     )
 
@@ -76,7 +90,7 @@ def walk_forward_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     experiment = inputs.experiment(spark, data_dir)
     scored = pin(experiment.validate(experiment.fit(experiment.walk.folds)))
     evaluation = pin(experiment.evaluate(scored))
-    export(with_prediction(scored, evaluation), scratch_path(spark, "predictions"))
+    export(with_prediction(scored, evaluation), output_path(spark, "predictions"))
     return evaluation.select(
         *FOLD_KEY,
         "n_train",
@@ -98,15 +112,28 @@ def leak_free_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.experiment(spark, data_dir).evaluate_without_leaks()
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade the leak-free folds' signals on paper, bar by bar; a summary per symbol is stored.
+
+    A signal buys one stake at the close and sells it at the next, and pays the fee of 0.12%.
+    Returns add up without compounding, beside their drawdown and the return of simply holding.
+    """
+    signals = inputs.experiment(spark, data_dir).leak_free.signals()
+    account = backtest.trade(Series.of(signals))
+    export(backtest.summarize_trades(account), output_path(spark, "backtest-summary"))
+    returns = ("next_return", "net_return", "cum_return", "drawdown", "hold_return")
+    return account.select(*BAR_KEY, "fold", "p", "threshold", "traded", *returns)
+
+
 def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and save the members on all rows, and measure the reloaded models on those rows.
 
     These figures are in-sample. They show that the saved models work, not how well they predict.
     """
-    experiment, store = inputs.experiment(spark, data_dir), inputs.new_store(spark)
-    store.models.save(experiment.fit([experiment.walk.refit]))
+    experiment, store = inputs.experiment(spark, data_dir), inputs.model_store(spark)
+    store.publish_models(experiment.fit([experiment.walk.refit]), experiment.selection)
     rows = experiment.matrix.select(*BAR_KEY, "label", "feature_values")
-    scored = scoring.predict(rows, store.models.read(), ["symbol"])
+    scored = scoring.predict(rows, store.load().models, ["symbol"])
     return member_scorecard(scored, ["symbol"]).select(
         "symbol",
         "model",
@@ -187,8 +214,9 @@ def exchange_to_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
     are 'skipped'. The figures are read back from what was saved. `plans.training.TrainingRun` runs
     the same job into a folder of your choice.
     """
-    run = TrainingRun(inputs.new_store(spark))
-    return run.from_pages(inputs.requests(spark, data_dir), inputs.pages(spark, data_dir))
+    run = TrainingRun(inputs.model_store(spark))
+    report = run.from_pages(inputs.requests(spark, data_dir), inputs.pages(spark, data_dir))
+    return report.select(*_RUN_FIGURES)
 
 
 def csv_to_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,5 +224,28 @@ def csv_to_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Whole files are used, without a bar limit. `status` may also be 'no_file' or 'refused'.
     """
-    run = TrainingRun(inputs.new_store(spark))
-    return run.from_csv(inputs.requests(spark, data_dir), inputs.csv_folder(spark, data_dir))
+    run = TrainingRun(inputs.model_store(spark))
+    report = run.from_csv(inputs.requests(spark, data_dir), inputs.csv_folder(spark, data_dir))
+    return report.select(*_RUN_FIGURES)
+
+
+def training_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on CSV exports, and tell from its folder alone what became of each symbol.
+
+    Gives the reason for a refused file, the dates of the bars, and for a trained symbol the dates
+    and rises of the samples that its models were fitted on.
+    """
+    run = TrainingRun(inputs.model_store(spark))
+    run.from_csv(inputs.requests(spark, data_dir), inputs.csv_folder(spark, data_dir))
+    return run_report(run.store)
+
+
+def training_run_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on candle pages, and read back the predictions that it stored.
+
+    Every validation row is there, scored by its own fold's models, so the figures of the saved
+    records can be audited without training again.
+    """
+    run = TrainingRun(inputs.model_store(spark))
+    run.from_pages(inputs.requests(spark, data_dir), inputs.pages(spark, data_dir))
+    return run.store.load().predictions

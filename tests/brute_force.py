@@ -25,3 +25,15 @@ def neighbour_information(values, labels):
     within = (distances < to_same_label[np.arange(len(k)), k][:, None]).sum(axis=1)
     terms = exact_digamma(k) - exact_digamma(class_sizes) - exact_digamma(within)
     return len(values), max(exact_digamma(len(values)) + terms.mean(), 0)
+
+
+def best_threshold(p, label):
+    best, best_score = 0.5, 0
+    for threshold in np.arange(35, 66) / 100:
+        predicted = p > threshold
+        accuracy, share = (predicted == label).mean(), predicted.mean()
+        if 0 < share < 1 and accuracy < 1:
+            fee_term = 0.0012 * len(p) / (predicted != label).sum()
+            if (score := accuracy - fee_term - 0.2 * abs(share - 0.5)) > best_score:
+                best, best_score = threshold, score
+    return best

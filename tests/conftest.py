@@ -1,8 +1,14 @@
 import os
+from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from candlewick.session import CHECKPOINT_DIR, build_session
+from candlewick.storage.keyed_table import KeyedTable
+from candlewick.streaming import jobs, landing
+from tests.helpers import plan_of
 from tests.odd_tables import write_odd_tables
 
 
@@ -30,3 +36,48 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all that is pinned or written, which a result's own plan no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def noting_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def noting_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(frame, "checkpoint", noting_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
+@pytest.fixture
+def interrupted_streams(monkeypatch):
+    """Stop every stream right after the first write of its second batch, and start it again."""
+    stopped, follow, change = [], jobs.follow, KeyedTable.change
+
+    def change_then_stop(*arguments):
+        change(*arguments)
+        raise OSError("stopped for the test")
+
+    def follow_twice(stream, apply, checkpoint, interval):
+        def doomed(batch):
+            if next(batches) == 2:
+                patch.setattr(KeyedTable, "change", change_then_stop)
+            apply(batch)
+
+        batches, stop = count(1), pytest.raises(StreamingQueryException, match="stopped for")
+        with monkeypatch.context() as patch, stop:
+            follow(stream, doomed, checkpoint, interval).awaitTermination()
+        stopped.append(checkpoint)
+        return follow(stream, apply, checkpoint, interval)
+
+    for module in (jobs, landing):
+        monkeypatch.setattr(module, "follow", follow_twice)
+    return stopped

@@ -3,6 +3,8 @@
 import logging
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from candlewick import cli
@@ -44,6 +46,10 @@ def test_a_watchlist_is_trained_with_the_settings_of_a_file(run, odd_dir, tmp_pa
     assert "Fitting models took" in caplog.text
     listed = run("models", "--models", tmp_path / "models")
     assert "|PASS/USD|500|2|1|" in listed and "PAS/SUSD" not in listed
+    outcomes = run("outcomes", "--models", tmp_path / "models")
+    assert "|PAS/SUSD|skipped|NULL|NULL|NULL|549|" in outcomes
+    run("predictions", "--models", tmp_path / "models", "--output", tmp_path / "copy")
+    assert pq.read_table(tmp_path / "copy")["symbol"].to_pylist().count("PASS/USD") == 2 * 166
 
 
 def test_prepare_stores_only_the_requested_symbols(run, spark, odd_dir, tmp_path):
@@ -103,6 +109,19 @@ def test_a_query_is_run_by_name(run, spark, odd_dir, tmp_path):
     assert_same_rows(stored, run_sql(bars_sql.SERIES_PROFILE, odd_dir))
 
 
+def test_a_resampled_timeframe_is_kept_and_prepared(run, spark, odd_dir, tmp_path, caplog):
+    data = shutil.copytree(odd_dir, tmp_path / "data")
+    lengths = {"timeframe": ["1h", "2h", "3h"], "step_ms": [3_600_000, 7_200_000, 10_800_000]}
+    pq.write_table(pa.table(lengths), data / "timeframes.parquet")
+    run("query", "resample_bars", "--data", data, "--side-outputs", tmp_path / "side")
+    (stored,) = (tmp_path / "side" / "resampled-bars").iterdir()
+    assert str(stored) in caplog.text
+
+    source = ("--symbols", "PASS/USD", "--bars", stored / "timeframe=2h")
+    run("prepare", *source, "--output", tmp_path / "training")
+    assert spark.read.parquet(str(tmp_path / "training")).count() == 550 // 2 - 50
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in all_queries().items() if not query.__doc__] == []
 

@@ -2,6 +2,7 @@
 
 import sys
 import time
+from itertools import count
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,12 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick import cli
+from candlewick.plans.repair import GapRepair
+from candlewick.plans.upkeep import BarTable
+from candlewick.queries import ingestion, ingestion_sql
 from candlewick.session import configured
 from candlewick.sources import watchlist
 from candlewick.sources.csv_exports import CsvScan, load_symbols
-from candlewick.sources.exchange import Exchange, ccxt_connector, pull_history
+from candlewick.sources.exchange import Exchange, ccxt_connector, fetch_pages, pull_history
+from candlewick.sources.folders import list_files
 from candlewick.sources.pages import assemble_bars
-from tests.helpers import hour, millis, records
+from tests.helpers import assert_same_rows, feed_frame, hour, millis, records, run_sql, size_limits
 
 HOUR_MS = 3_600_000
 
@@ -62,11 +67,29 @@ def test_rows_keep_their_numbers_across_input_splits(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n" * 3_000 + "time,o,h,l,c,v\n" + lines, newline="")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 1_500}):
         scan = CsvScan.of(spark, [str(tmp_path)])
-    assert scan.splits.count() > 20
-    numbers = scan.rows().select("row_no", F.unix_millis("ts")).collect()
+        assert scan.lines.select("_split").distinct().count() > 20
+        numbers = scan.rows().select("row_no", F.unix_millis("ts")).collect()
     assert sorted(numbers) == [(i, i) for i in range(1, 2_001)]
 
 
+def test_the_last_row_of_an_instant_wins_across_input_splits(spark, tmp_path):
+    lines = "".join(f"{i % 3},1,1,1,{i},1\n" for i in range(1, 2_001))
+    (tmp_path / "A_1h_data.csv").write_text("time,o,h,l,c,v\n" + lines)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1_500}):
+        loaded = load_symbols(watchlist.request_symbols(spark, ["A"]), str(tmp_path))
+    assert sorted(row.close for row in loaded.bars.collect()) == [1_998, 1_999, 2_000]
+
+
+@pytest.mark.parametrize("named_files", [10, 1])
+def test_unrequested_files_are_never_parsed(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr("candlewick.sources.csv_exports.MAX_NAMED_FILES", named_files)
+    for name in ("a é%.csv", "b.csv", "unwanted.csv"):
+        (tmp_path / name).write_text(DIRTY_EXPORT)
+    wanted = list_files(spark, str(tmp_path)).where("file_name <> 'unwanted.csv'")
+    scan = CsvScan.of(spark, [str(tmp_path)], only=wanted)
+    assert scan.lines.count() == scan.typed_lines().count() == 2 * DIRTY_EXPORT.count("\n")
+
+
 def hourly_requests(spark, symbols, limit_bars):
     requests = watchlist.request_symbols(spark, symbols, "1h", limit_bars, hour(0.5))
     return watchlist.with_step(requests, watchlist.timeframe_table(spark, "1h"))
@@ -108,6 +131,46 @@ def test_a_pull_retries_isolates_failures_and_resumes(spark, tmp_path):
     assert [row["ts"] for row in bars] == [hour(i) for i in range(-2_499, 1)] * 2
 
 
+def test_a_stopped_pull_requests_only_its_uncommitted_pages_again(spark, tmp_path, monkeypatch):
+    def fetch_twice_then_stop(plan, exchange):
+        if next(rounds) > 2:
+            raise OSError("stopped for the test")
+        return fetch_pages(plan, exchange)
+
+    def pull(log):
+        exchange = logging_exchange(tmp_path / log, requests_per_second=1_000, pages_per_commit=4)
+        return pull_history(hourly_requests(spark, "AB", 5_000), exchange, str(tmp_path / "pages"))
+
+    rounds = count(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("candlewick.sources.exchange.fetch_pages", fetch_twice_then_stop)
+        pull("first")
+    assert pull("second").where("size(candles) = 1000").count() == 10
+    assert [len(np.loadtxt(tmp_path / log)) for log in ("first", "second")] == [2 * 8, 2 * 2]
+
+
+def test_holes_are_planned_fetched_and_gone(spark, tmp_path, monkeypatch):
+    hours = [0, 1, 5, 6, 2_500, 2_501]
+    bars = BarTable(spark, str(tmp_path / "kept")).bars
+    bars.merge(feed_frame(spark, *[(at, "A", at, 99) for at in hours], (9_000, "A", 5, 0)))
+    repair = GapRepair(bars, hourly_requests(spark, ["A"], 1))
+    assert sorted(row.n_missing for row in repair.gaps().collect()) == [4, 2_493]
+
+    connect = logging_exchange(tmp_path / "calls").connect
+    monkeypatch.setattr("candlewick.sources.exchange.ccxt_connector", lambda *_: connect)
+    cli.main(["repair", "--symbols", "A", "--exchange", "any", "--folder", str(tmp_path / "kept")])
+    stored = records(bars.read(), "ts")
+    assert repair.gaps().isEmpty()
+    assert [row["ts"] for row in stored] == [hour(at) for at in range(2_502)]
+    assert [at for at, row in enumerate(stored) if row["close"] == 99] == [0, 1, 6, 2_500, 2_501]
+
+
+def test_a_cursor_walks_on_from_segment_to_segment(spark, odd_dir):
+    with size_limits(spark, task_rows=60):
+        walked = ingestion.backfill_cursor_walk(spark, odd_dir)
+    assert_same_rows(walked, run_sql(ingestion_sql.CURSOR_WALK, odd_dir))
+
+
 def test_all_connections_together_keep_to_the_rate_limit(spark, tmp_path):
     exchange = logging_exchange(tmp_path / "calls", requests_per_second=20, connections=3)
     pull_history(hourly_requests(spark, list("ABCDEFGH"), 3_000), exchange, str(tmp_path / "pages"))
