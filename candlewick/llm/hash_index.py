@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import slices
+from candlewick.llm.batches import offsets_of, slices
 from candlewick.operators.partitioning import task_count
 from candlewick.operators.skew import union_all
 from candlewick.session import pin
@@ -168,8 +168,7 @@ def _merge_by_owner(entries: DataFrame, directory: Directory, buckets: list[int]
     owned = np.array(buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Copies that lie together are merged first, so a very common text cannot flood its owner.
-        for rows in directory.route(map(_merge_equal, slices(batches, limit=_MERGED_BYTES))):
+        for rows in directory.route(_merge_before_sending(batches)):
             owner = np.searchsorted(owned, rows["bucket"].to_numpy())
             yield rows.append_column("owner", pa.array(owner, pa.int32()))
 
@@ -192,6 +191,18 @@ def _merge_by_owner(entries: DataFrame, directory: Directory, buckets: list[int]
     )
 
 
+def _merge_before_sending(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold back the most repeated texts, so that a task sends even a very common one only once."""
+    held: list[pa.RecordBatch] = []
+    for rows in slices(batches, limit=_MERGED_BYTES):
+        merged = _merge_equal(pa.concat_batches([*held, rows])).sort_by([("n_rows", "descending")])
+        has_room = offsets_of(merged["n_bytes"].to_numpy())[:-1] < _MERGED_BYTES
+        n_held = np.count_nonzero(has_room & (merged["n_rows"].to_numpy() > 1))
+        yield merged.slice(n_held)
+        held = [merged.slice(0, n_held)]
+    yield from held
+
+
 def _merge_equal(entries: pa.RecordBatch) -> pa.RecordBatch:
     """Merge the entries that hold the same bytes, in the order of their first appearance."""
     texts, heads = entries["text"], []
