@@ -14,7 +14,7 @@ _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:
