@@ -63,17 +63,24 @@ class ShingleSets:
         return [xxhash.xxh3_128_digest(self[text]) for text in range(len(self.sizes))]
 
     def n_shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The intersection size of pairs of numbered sets; fastest if equal `left` are adjacent."""
-        shared, marked = np.zeros(len(left), np.int64), None
-        for pair, (one, other) in enumerate(zip(left.tolist(), right.tolist())):
-            if one != marked:
-                self._last_holder[self[one]] = marked = one
-            shared[pair] = np.count_nonzero(self._last_holder[self[other]] == one)
+        """The intersection size of each pair of numbered sets, none of which may be empty.
+
+        Adjacent pairs with the same `left` take one sweep over the sets that their `right` span.
+        """
+        shared = np.zeros(len(left), np.int64)
+        for first, stop in pairwise([*np.flatnonzero(np.diff(left, prepend=-1)), len(left)]):
+            own, others = self[left[first]], right[first:stop]
+            bounds = self.offsets[others.min() : others.max() + 2]
+            self._is_marked[own] = True
+            hits = self._is_marked.take(self.members[bounds[0] : bounds[-1]])
+            self._is_marked[own] = False
+            counts = np.add.reduceat(hits, bounds[:-1] - bounds[0], dtype=np.int32)
+            shared[first:stop] = counts[others - others.min()]
         return shared
 
     @cached_property
-    def _last_holder(self) -> np.ndarray:
-        return np.full(self.members.max() + 1, -1, np.int32)
+    def _is_marked(self) -> np.ndarray:
+        return np.zeros(self.members.max() + 1, bool)
 
 
 def _word_columns(
