@@ -154,7 +154,7 @@ def test_a_day_lies_in_one_file_of_the_base_and_of_a_large_change(spark, tmp_pat
 
     feed = feed_frame(spark, *[(i, "ABC"[i % 3], 8 * i, 1) for i in range(4_000)])
     store = BarStore(spark, str(tmp_path))
-    with configured(spark, UNMERGED), size_limits(spark, task_rows=1_000):
+    with configured(spark, UNMERGED), size_limits(spark, task_rows=300):
         store.merge(feed)
         store.merge(feed.withColumn("seq", feed.seq + 4_000))
     for folder in tmp_path.iterdir():
