@@ -29,7 +29,7 @@ from candlewick.llm.batches import (
     places_in_runs,
     slices,
 )
-from candlewick.llm.text import whole_text
+from candlewick.llm.text import valid_text
 from candlewick.session import pin
 
 UNDETERMINED = "und"
@@ -130,7 +130,7 @@ def fit_language_classifier(
     language or without a letter teach nothing, and a repeated text counts once. If no row is left,
     the classifier knows no language.
     """
-    usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
+    usable = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER)
     )
     sample = pin(_sample(usable, rows_per_language))
@@ -222,7 +222,7 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
             languages, scores = classifier.predict(rows["text"])
             yield pa.StructArray.from_arrays([languages, pa.array(scores)], ["lang_pred", "score"])
 
-    prediction = predict(whole_text())
+    prediction = predict(valid_text())
     return docs.withColumns({"lang_pred": prediction.lang_pred, "score": prediction.score})
 
 
@@ -232,7 +232,7 @@ def keep_identified(docs: DataFrame, classifier: LanguageClassifier, min_score:
     A classifier that knows no language has no grounds to reject any text that has a letter.
     """
     if not classifier.languages:
-        return docs.where(whole_text().rlike(_LETTER))
+        return docs.where(valid_text().rlike(_LETTER))
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), classifier)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(accepted).select("row.*")

@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text with bytes that are no UTF-8 replaced, for code that must decode it."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other letters alone."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
