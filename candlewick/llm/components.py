@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.skew import Lookup, lookup
 from candlewick.session import Limit, pin
 
 TASK_LINKS = Limit("spark.candlewick.taskLinks", 2_000_000)
@@ -36,7 +37,7 @@ def label_components(links: DataFrame, _level: int = 0) -> DataFrame:
     """
     links = pin(links.select("node", "other").where("node != other"))
     if links.count() <= TASK_LINKS.of(links.sparkSession):
-        return pin(links.repartition(1).mapInArrow(_label_in_task, "node long, label long"))
+        return links.repartition(1).mapInArrow(_label_in_task, "node long, label long")
 
     ends = F.array("node", "other")
     around = links.select(F.explode(ends).alias("node"), ends.alias("ends"))
@@ -52,9 +53,9 @@ def label_components(links: DataFrame, _level: int = 0) -> DataFrame:
         .toDF("node", "other")
         .distinct()
     )
-    of_parents = label_components(contracted, _level + 1).toDF("parent", "label")
+    of_parents = pin(label_components(contracted, _level + 1)).toDF("parent", "label")
     labelled = parents.join(of_parents, "parent", "left")
-    return pin(labelled.select("node", F.coalesce("label", "parent").alias("label")))
+    return labelled.select("node", F.coalesce("label", "parent").alias("label"))
 
 
 def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,14 +69,15 @@ def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def with_shared_nodes(members: DataFrame) -> DataFrame:
     """Let the members with one `digest` share a `node`, the least of their unique `row` numbers.
 
-    Adds `n_alike`, the number of those members. A member without a digest is a node of its own.
+    Adds `n_alike`, the number of those members.
     """
-    comparable = members.where("digest IS NOT NULL")
-    nodes = comparable.groupBy("digest").agg(
-        F.min("row").alias("node"), F.count("*").alias("n_alike")
+    shared = (
+        members.groupBy("digest")
+        .agg(F.min("row").alias("node"), F.count("*").alias("n_alike"))
+        .where("n_alike > 1")
     )
-    alone = members.where("digest IS NULL").selectExpr("*", "row AS node", "1L AS n_alike")
-    return comparable.join(nodes, "digest").unionByName(alone)
+    own = {"node": F.coalesce("node", "row"), "n_alike": F.coalesce("n_alike", F.lit(1))}
+    return Lookup(shared, ["digest"], size="n_alike").join(members, "left").withColumns(own)
 
 
 def with_components(members: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
@@ -84,15 +86,17 @@ def with_components(members: DataFrame, links: DataFrame, id_column: str) -> Dat
     One member of each component is kept: the one with that id, and among ties the one with the
     smallest `row_key`. A member without an id comes last.
     """
-    labelled = pin(
-        members.join(label_components(links), "node", "left").withColumn(
-            "label", F.coalesce("label", "node")
-        )
+    found = lookup(members, label_components(links), ["node"], "left")
+    labelled = found.withColumn("label", F.coalesce("label", "node"))
+    keeper = F.min(F.struct(F.col(id_column).isNull(), id_column, "row_key"))
+    components = labelled.groupBy("label").agg(
+        keeper[id_column].alias("kept_id"),
+        keeper.row_key.alias("kept_key"),
+        F.count("*").alias("n_members"),
     )
-    precedence = F.struct(F.col(id_column).isNull(), id_column, "row_key")
-    keepers = labelled.groupBy("label").agg(F.min(precedence).alias("keeper"))
-    return labelled.join(keepers, "label").select(
+    keepers = Lookup(components.where("n_members > 1"), ["label"], size="n_members")
+    return keepers.join(labelled, "left").select(
         *members.columns,
-        F.col("keeper")[id_column].alias("component_id"),
-        (F.col("keeper.row_key") == F.col("row_key")).alias("kept"),
+        F.coalesce("kept_id", id_column).alias("component_id"),
+        (F.coalesce("kept_key", "row_key") == F.col("row_key")).alias("kept"),
     )

@@ -20,7 +20,7 @@ from candlewick.llm.components import smallest_reachable, with_components, with_
 from candlewick.llm.projections import CollisionSearch, unit_rows
 from candlewick.llm.rows import store
 from candlewick.operators.partitioning import task_count
-from candlewick.operators.skew import lookup
+from candlewick.operators.skew import Lookup, lookup
 from candlewick.session import Limit, pin
 
 BLOCK_VECTORS = Limit("spark.candlewick.blockVectors", 4_096)
@@ -28,6 +28,7 @@ BLOCK_VECTORS = Limit("spark.candlewick.blockVectors", 4_096)
 
 _CELL = ["group", "n_cuts", "division", "cell"]
 _TILE = [*_CELL, "block", "other_block"]
+_FOUND = "node long, other long, n_found long"
 
 
 def find_embedding_duplicates(
@@ -48,7 +49,7 @@ def find_embedding_duplicates(
     numbered = pin(distinct.withColumn("row", F.monotonically_increasing_id()))
     members = pin(with_shared_nodes(numbered))
     nodes = store(
-        vectors.where("digest IS NOT NULL")
+        vectors.where("is_usable")
         .dropDuplicates(["digest"])
         .join(members.where("row = node").select("digest", "node", "n_alike"), "digest")
         .select("node", "n_alike", "label", F.size("embedding").alias("n_dims"), "embedding"),
@@ -58,17 +59,17 @@ def find_embedding_duplicates(
         _tiles(nodes, search)
         .repartition(task_count(embeddings.sparkSession, per_core=4), *_TILE)
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _search_tile(tile, search), "node long, other long, n_found long")
+        .applyInArrow(lambda tile: _search_tile(tile, search), _FOUND)
     )
     totals = found.groupBy("node").agg(F.sum("n_found").alias("n_found"))
     n_links = F.coalesce("n_found", F.lit(0)) + F.col("n_alike") - 1
-    linked = members.join(totals, "node", "left").withColumn("n_links", n_links)
+    linked = lookup(members, totals, ["node"], "left").withColumn("n_links", n_links)
     named = with_components(linked, found.select("node", "other").distinct(), "vec_id")
     return named.select("vec_id", "n_links", "component_id", "kept")
 
 
 def _with_digests(embeddings: DataFrame) -> DataFrame:
-    """Add a 128-bit `digest` of label and vector, null if it cannot link, and a `row_key`."""
+    """Add `is_usable`, a `row_key`, and a 128-bit `digest` that equal usable vectors share."""
     is_usable = (
         F.col("label").isNotNull()
         & F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -76,12 +77,11 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     )
     halves = (F.hex(F.xxhash64(F.lit(half), "label", "embedding")) for half in (0, 1))
     content = F.concat_ws(":", *halves)
-    return embeddings.select(
-        F.col("vec_id").cast("long"),
-        "label",
-        "embedding",
-        F.when(is_usable, content).alias("digest"),
-        F.concat_ws(":", "vec_id", content, is_usable).alias("row_key"),
+    return (
+        embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
+        .withColumns({"is_usable": is_usable, "digest": content})
+        .withColumn("row_key", F.concat_ws(":", "vec_id", "digest", "is_usable"))
+        .withColumn("digest", F.expr("if(is_usable, digest, row_key)"))
     )
 
 
@@ -112,7 +112,8 @@ def _tiles(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     cells = placed.groupBy(*_CELL).count().where("count > 1")
     n_blocks = ceil_div(F.col("count"), block_rows)
     return (
-        placed.join(cells, _CELL)
+        Lookup(cells, _CELL, size="count")
+        .join(placed)
         .join(nodes.select("node", "n_alike", "embedding"), "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.expr("0L"), n_blocks - 1)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.arithmetic import ceil_div
 from candlewick.llm.batches import even_ranges, group_starts, whole_groups
 from candlewick.operators.partitioning import task_count
+from candlewick.operators.skew import Lookup, lookup
 from candlewick.session import pin
 
 Matches = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -46,7 +47,8 @@ def link_groups(
     every_block = F.sequence(F.expr("0L"), F.col("n_blocks") - 1)
     blocks = F.when(F.col("node") == F.col("pivot"), every_block)
     dealt = (
-        members.join(sizes.where("n_members > 1"), "group")
+        Lookup(sizes.where("n_members > 1"), ["group"], size="n_members")
+        .join(members)
         .withColumn("block", F.explode(blocks.otherwise(F.array(_block_among("n_blocks")))))
         .withColumns({"other_block": F.col("block"), "settled": F.col("node") == F.col("pivot")})
     )
@@ -79,7 +81,7 @@ def _tiles_with_unsettled(members: DataFrame, block_weight: int) -> DataFrame:
     own = F.when(settled, F.col("n_open") + _block_among("n_settled"))
     n_partners = F.col("n_open") + F.when(settled, 0).otherwise(F.col("n_settled"))
     return (
-        members.join(sizes.where("n_open > 0"), "group")
+        lookup(members, sizes.where("n_open > 0"), ["group"])
         .repartition(task_count(members.sparkSession, per_core=2), "node")
         .withColumn("own", own.otherwise(_block_among("n_open")))
         .withColumn("partner", F.explode(F.sequence(F.expr("0L"), n_partners - 1)))

@@ -24,6 +24,7 @@ from candlewick.llm.odd_sketch import Sketcher
 from candlewick.llm.rows import join_side, keep_documents, row_key, store
 from candlewick.llm.shingles import ShingleSets
 from candlewick.llm.text import whole_text
+from candlewick.operators.skew import Lookup
 from candlewick.session import Limit, pin
 
 SHINGLE_WORDS = 5
@@ -106,13 +107,16 @@ class _Comparison:
                         "doc_id": rows["doc_id"],
                         "row_key": rows["row_key"],
                         "n_shingles": sets.sizes,
-                        "digest": pa.array(sets.digests(), pa.binary(), mask=sets.sizes == 0),
+                        "digest": sets.digests(),
                         "bands": matrix_rows(self.sketcher.bands(samples)),
                         "sketch": matrix_rows(self.sketcher.sketches(samples)),
                     }
                 )
 
-        return texts.mapInArrow(sign, _SIGNED).withColumn("row", F.monotonically_increasing_id())
+        # Empty sets link with nothing, so they must not share a digest.
+        digest = F.expr("if(n_shingles > 0, digest, binary(row_key))")
+        numbered = {"digest": digest, "row": F.monotonically_increasing_id()}
+        return texts.mapInArrow(sign, _SIGNED).withColumns(numbered)
 
     def by_sketch(self, rows: pa.RecordBatch) -> Matches:
         sketches, estimate = as_matrix(rows["sketch"]), self.sketcher.similarity
@@ -139,7 +143,7 @@ def _likely_links(nodes: DataFrame, comparison: _Comparison) -> DataFrame:
     """Connect the nodes that share a band and whose sketches are close."""
     in_buckets = nodes.select(F.explode("bands").alias("group"), "node")
     shared = in_buckets.groupBy("group").count().where("count > 1")
-    members = pin(in_buckets.join(shared, "group", "left_semi"))
+    members = pin(Lookup(shared, ["group"], size="count").join(in_buckets, "left_semi"))
     return link_groups(
         members.withColumn("weight", F.expr("1L")),
         nodes.select("node", "sketch"),
