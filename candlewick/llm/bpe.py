@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from candlewick.llm.batches import as_lists, flat_bytes, offsets_of, slices
 from candlewick.llm.pre_tokens import LOOKAHEAD_BYTES, boundaries, character_kinds
 from candlewick.llm.rows import row_key
-from candlewick.llm.text import whole_text
+from candlewick.llm.text import valid_text
 from candlewick.llm.vocabularies import Ranks
 
 CHUNK_BYTES = 32_768
@@ -42,20 +42,24 @@ def encode(
     ranks: Ranks,
     chunk_bytes: int = CHUNK_BYTES,
     overlap_bytes: int = OVERLAP_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The `doc_id` and token `ids` of every row, as if each text had been encoded in one go.
 
     A text that fits one chunk has nothing to stitch and is encoded where it lies; only longer ones
     are shuffled. The chunk sizes never change the ids, even if a piece is longer than a chunk.
+    With `round_trip`, the same tasks also add `decoded`, as `decode` gives it for those ids.
+
     Strings of special tokens are ordinary text. A null or empty text has no ids. Rows with a null
     or repeated id are encoded like any other, and an empty table gives an empty result.
     """
     if chunk_bytes < 4 or overlap_bytes < 0:
         raise ValueError("A chunk must hold any character, and the overlap must not be negative")
-    steps = _EncodingSteps(ranks, chunk_bytes, overlap_bytes)
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    steps = _EncodingSteps(ranks, chunk_bytes, overlap_bytes, round_trip)
+    results = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     is_long = F.octet_length("text") > chunk_bytes + overlap_bytes
-    single = texts.where(~is_long).mapInArrow(steps.encode_whole, "doc_id long, ids array<int>")
+    single = texts.where(~is_long).mapInArrow(steps.encode_whole, f"doc_id long, {results}")
     stitched = (
         texts.where(is_long)
         .select(row_key(), "doc_id", "text")
@@ -67,24 +71,27 @@ def encode(
         .repartition("row_key")
         .groupBy("row_key", "doc_id", "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("start", "text", "lengths"))).alias("chunks"))
-        .mapInArrow(steps.stitch_and_encode, "doc_id long, n_rows long, ids array<int>")
-        .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "n_rows")))
+        .mapInArrow(steps.stitch_and_encode, f"doc_id long, n_rows long, {results}")
+        .withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows")))
     )
-    return single.unionByName(stitched.select("doc_id", "ids"))
+    return single.unionByName(stitched.drop("n_rows"))
 
 
 class _EncodingSteps:
     """The steps of encoding that run in tasks."""
 
-    def __init__(self, ranks: Ranks, chunk_bytes: int, overlap_bytes: int) -> None:
+    def __init__(
+        self, ranks: Ranks, chunk_bytes: int, overlap_bytes: int, round_trip: bool
+    ) -> None:
         self._ranks, self._kinds = ranks, character_kinds()
         self._chunk_bytes, self._overlap_bytes = chunk_bytes, overlap_bytes
+        self._decoder = _Decoder(ranks) if round_trip else None
 
     def encode_whole(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, limit=_ENCODED_AT_ONCE):
             data, offsets = flat_bytes(rows["text"])
             ids = self._encode_pieces(data, offsets, boundaries(data, offsets, self._kinds))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+            yield self._with_results(rows.drop_columns("text"), ids)
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -110,7 +117,11 @@ class _EncodingSteps:
             texts, lengths = zip(*(self._stitch(chunks.values) for chunks in rows["chunks"]))
             data, offsets = flat_bytes(pa.array(texts, pa.large_binary()))
             ids = self._encode_pieces(data, offsets, offsets_of(np.concatenate(lengths)))
-            yield rows.select(["doc_id", "n_rows"]).append_column("ids", ids)
+            yield self._with_results(rows.select(["doc_id", "n_rows"]), ids)
+
+    def _with_results(self, rows: pa.RecordBatch, ids: pa.Array) -> pa.RecordBatch:
+        encoded = rows.append_column("ids", ids)
+        return self._decoder.add_bytes(encoded) if self._decoder else encoded
 
     def _stitch(self, chunks: pa.StructArray) -> tuple[bytes, np.ndarray]:
         """A whole text and its pieces' lengths. The `scan` always begins at a true boundary."""
@@ -167,17 +178,28 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {rank: token for token, rank in ranks.items()}
-        unknown = max(by_id) + 1
-        tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
-        for rows in slices(batches, "ids"):
-            ids = rows["ids"].flatten().fill_null(unknown).to_numpy()
-            spelled = tokens.take(np.minimum(ids.view(np.uint32), unknown))
-            lengths = pc.list_value_length(rows["ids"]).fill_null(0).to_numpy()
-            joined = pc.binary_join(as_lists(spelled, offsets_of(lengths)), b"")
-            decoded = pc.if_else(rows["ids"].is_valid(), joined, None)
-            yield rows.append_column("decoded", decoded).drop_columns("ids")
+        decoder = _Decoder(ranks)
+        return (decoder.add_bytes(rows).drop_columns("ids") for rows in slices(batches, "ids"))
 
     rows = encoded.drop("decoded").withColumn("ids", F.col("ids").cast("array<int>"))
     schema = StructType([*rows.drop("ids").schema, StructField("decoded", BinaryType())])
     return rows.mapInArrow(concatenate, schema)
+
+
+class _Decoder:
+    def __init__(self, ranks: Ranks) -> None:
+        self._ranks = ranks
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """Each id's bytes, followed by a null that stands for all unknown ids."""
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+    def add_bytes(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        unknown = len(self._tokens) - 1
+        ids = rows["ids"].flatten().fill_null(unknown).to_numpy()
+        spelled = self._tokens.take(np.minimum(ids.view(np.uint32), unknown))
+        lengths = pc.list_value_length(rows["ids"]).fill_null(0).to_numpy()
+        joined = pc.binary_join(as_lists(spelled, offsets_of(lengths)), b"")
+        return rows.append_column("decoded", pc.if_else(rows["ids"].is_valid(), joined, None))

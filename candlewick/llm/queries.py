@@ -31,12 +31,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and the digests of its ids and of the bytes they decode to."""
     ranks = read_ranks(tokenizer_file(RANK_FILE))
-    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
-    encoded = bpe.encode(read_corpus_table(spark, data_dir), ranks).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
-    )
-    return bpe.decode(encoded, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    encoded = bpe.encode(read_corpus_table(spark, data_dir), ranks, round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

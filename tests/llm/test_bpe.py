@@ -31,8 +31,10 @@ def test_no_chunk_size_changes_the_ids(spark, ranks, encode_whole, chunk, overla
     soups = ["".join(rng.choices(TRICKY, k=rng.randint(1, 150))) for _ in range(150)]
     runs = ["a" * 300, " " * 200 + "x", "x" + "\n" * 200, "'" * 99 + "s", "😀" * 80, "<|a1|>" * 30]
     texts = [*ODD_TEXTS, *soups, *runs, "we're I'll it's " * 20]
-    encoded = bpe.encode(documents(spark, texts), ranks, chunk, overlap)
-    assert in_order(encoded) == [(i, encode_whole(text)) for i, text in enumerate(texts)]
+    encoded = bpe.encode(documents(spark, texts), ranks, chunk, overlap, round_trip=True)
+    assert in_order(encoded) == [
+        (i, encode_whole(text), (text or "").encode()) for i, text in enumerate(texts)
+    ]
 
 
 def test_long_texts_and_pieces_make_the_round_trip(spark, ranks, encode_whole):
