@@ -2,11 +2,14 @@
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
 last return whole, unchanged rows of `docs` with every column that they came with, and all give an
-empty result for an empty table.
+empty result for an empty table. To run it: `spark-submit corpus_pipeline.py DATA OUTPUT`.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from candlewick.llm.near_dedup import drop_near_duplicates
 from candlewick.llm.queries import RANK_FILE, SOURCE_WEIGHTS, read_corpus_table
 from candlewick.llm.rows import store
 from candlewick.llm.vocabularies import read_ranks, tokenizer_file
-from candlewick.session import step
+from candlewick.session import build_session, step
 
 MIN_LANGUAGE_SCORE = 0.35
 
@@ -49,11 +52,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The `doc_id`, token `ids` and `n_tokens` of every row, and the digest of the decoded ids."""
     ranks = read_ranks(tokenizer_file(RANK_FILE))
-    encoded = bpe.encode(docs, ranks).withColumn("tokens", F.col("ids"))
-    return bpe.decode(encoded, ranks).select(
+    return bpe.encode(docs, ranks, round_trip=True).select(
         "doc_id",
-        F.col("tokens").alias("ids"),
-        F.size("tokens").cast("long").alias("n_tokens"),
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -74,3 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with step(spark, name):
             docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet table for the token ids")
+    options = parser.parse_args()
+    logging.basicConfig()
+    logging.getLogger("candlewick").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
