@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from candlewick.llm.rows import store
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
 
 CLEAN = [
@@ -38,7 +38,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, encode_whole):
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "alone", None, None), (None, None, None, None)]])
-def test_a_whole_run_takes_empty_tables_and_nulls(spark, tmp_path, encode_whole, rows):
+def test_a_whole_run_takes_empty_tables_and_nulls(spark, tmp_path, monkeypatch, encode_whole, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    encoded = run(spark, str(tmp_path)).collect()
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "out")])
+    main()
+    encoded = spark.read.parquet(str(tmp_path / "out")).collect()
     assert [row.ids for row in encoded] == [encode_whole(text) for _, text, *_ in rows if text]
