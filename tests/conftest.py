@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The jobs are many and tiny, so optimising their code would take longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
