@@ -112,7 +112,7 @@ def _fit_in_tasks(rows: DataFrame, fits: Fits, families: Sequence[_Family]) -> D
 
     wanted = {family.name: family.fits_in_task(fits) for family in families}
     packed = pack_rows(rows, fits.keys).withColumns(wanted)
-    groups = spread_largest_first(_deal_out(packed), "work", fits.keys, "part", per_core=3)
+    groups = spread_largest_first(_deal_out(packed), "work", fits.keys, "part", per_core=6)
     return groups.applyInArrow(fit_part, from_arrow_schema(PIECES))
 
 
