@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.hash_index import HashIndex, text_key
 from candlewick.llm.rows import keep_documents, row_key
 from candlewick.llm.text import collapse_spaces, whole_text
+from candlewick.operators.skew import Lookup
 from candlewick.session import pin, scratch_path
 
 
@@ -42,11 +43,7 @@ def find_exact_duplicates(
     )
     members = pin(_members(described))
     new_entries = described.withColumns({"first_id": F.col("doc_id"), "n_rows": F.expr("1L")})
-    groups = index.insert(new_entries, sizes=members).select(
-        "key", "digest", F.col("first_id").alias("keep_id"), F.col("n_rows").alias("group_size")
-    )
-    # A member finds its link of the chain by digest, so a group's ids never meet in one task.
-    return members.join(groups, ["key", "digest"]).select(
+    return _with_groups(members, index.insert(new_entries, sizes=members)).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -67,6 +64,23 @@ def _members(described: DataFrame) -> DataFrame:
     )
 
 
+def _with_groups(members: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the `keep_id` and `group_size` of each member's entry in the index.
+
+    A member finds its link of the chain by digest. Only the entries of repeated texts are joined,
+    by broadcast or with salts, so a large group's ids never meet in one task.
+    """
+    repeated = entries.where("n_rows > 1").selectExpr(
+        "key", "digest", "first_id AS keep_id", "n_rows AS group_size"
+    )
+    own = {
+        "keep_id": F.expr("if(group_size IS NULL, doc_id, keep_id)"),
+        "group_size": F.coalesce("group_size", F.lit(1)),
+    }
+    groups = Lookup(repeated, ["key", "digest"], size="group_size")
+    return groups.join(members, "left").withColumns(own)
+
+
 def drop_exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
     """The rows that `find_exact_duplicates` keeps, with all their columns unchanged."""
     return keep_documents(docs, find_exact_duplicates(docs, index))

@@ -1,7 +1,7 @@
 """Exact deduplication and the extendible-hash index behind it."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from candlewick.llm.hash_index import KEY_BITS, Directory, HashIndex, text_key
 from candlewick.session import configured
-from tests.helpers import size_limits
+from tests.helpers import UNMERGED, size_limits
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
 RESULT = ("doc_id", "keep_id", "group_size", "kept")
@@ -42,6 +42,15 @@ def test_groups_follow_the_bytes_even_if_keys_collide(spark, key):
         assert in_order(result, *RESULT) == expected(texts)
 
 
+def test_a_large_group_of_copies_is_spread_over_tasks(spark):
+    texts = ["common"] * 900 + [prose(5, i) for i in range(100)]
+    with size_limits(spark, task_rows=20, broadcast_rows=0), configured(spark, UNMERGED):
+        result = find_exact_duplicates(documents(spark, texts))
+        found = in_order(result, *RESULT, F.spark_partition_id())
+    assert [row[:-1] for row in found] == expected(texts)
+    assert max(Counter(task for *_, task in found).values()) < len(texts) / 3
+
+
 def test_a_split_doubles_the_directory_only_when_it_must():
     directory = Directory([2, 3])
     directory.split(3, times=2)
