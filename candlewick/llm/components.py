@@ -32,8 +32,8 @@ def label_components(links: DataFrame, _level: int = 0) -> DataFrame:
     """Each linked `node` with a `label`, one of the nodes of its component.
 
     `links` has the longs `node` and `other`. While they are too many for a task, every node joins
-    its neighbour with the lowest hash. That removes a constant share of the nodes per round, and a
-    node with very many neighbours costs only a partial aggregate.
+    its neighbour with the lowest hash. That removes a constant share of the nodes per round. A
+    node with very many neighbours costs a partial aggregate, and its links are joined with salts.
     """
     links = pin(links.select("node", "other").where("node != other"))
     if links.count() <= TASK_LINKS.of(links.sparkSession):
@@ -41,20 +41,22 @@ def label_components(links: DataFrame, _level: int = 0) -> DataFrame:
 
     ends = F.array("node", "other")
     around = links.select(F.explode(ends).alias("node"), ends.alias("ends"))
-    parents = pin(
+    lowest = F.min_by("neighbour", F.xxhash64(F.lit(_level), "neighbour")).alias("parent")
+    choices = (
         around.select("node", F.explode("ends").alias("neighbour"))
         .groupBy("node")
-        .agg(F.min_by("neighbour", F.xxhash64(F.lit(_level), "neighbour")).alias("parent"))
+        .agg(lowest, F.count_if(F.col("neighbour") != F.col("node")).alias("degree"))
     )
+    parents = Lookup(choices, ["node"], size="degree")
+    turned = parents.join(links).selectExpr("other AS node", "node AS other", "parent AS opposite")
     contracted = (
-        links.join(parents, "node")
-        .join(parents.toDF("other", "other_parent"), "other")
-        .select(F.least("parent", "other_parent"), F.greatest("parent", "other_parent"))
+        parents.join(turned)
+        .select(F.least("parent", "opposite"), F.greatest("parent", "opposite"))
         .toDF("node", "other")
         .distinct()
     )
-    of_parents = pin(label_components(contracted, _level + 1)).toDF("parent", "label")
-    labelled = parents.join(of_parents, "parent", "left")
+    of_parents = label_components(contracted, _level + 1).toDF("parent", "label")
+    labelled = lookup(parents.facts, of_parents, ["parent"], "left")
     return labelled.select("node", F.coalesce("label", "parent").alias("label"))
 
 

@@ -15,7 +15,7 @@ from candlewick.llm.near_dedup import (
 )
 from candlewick.llm.odd_sketch import Sketcher
 from candlewick.llm.shingles import ShingleSets
-from candlewick.session import BROADCAST_ROWS, configured
+from candlewick.session import BROADCAST_ROWS, TASK_ROWS, configured
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -90,11 +90,12 @@ def test_sketches_estimate_high_similarities_within_their_stated_error(n_shared)
     assert (bands[::2] == bands[1::2]).mean() == pytest.approx(similarity**6, abs=0.015)
 
 
-def test_a_graph_too_large_for_a_task_is_contracted_first(spark):
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_ROWS.key: 0, TASK_ROWS.key: 10}], ids=str)
+def test_a_graph_too_large_for_a_task_is_contracted_first(spark, limits):
     rng = random.Random(0)
     path, star = [(i, i + 1) for i in range(60)], [(100, i) for i in range(101, 160)]
     links = path + star + [tuple(rng.sample(range(200, 300), 2)) for _ in range(50)]
-    with configured(spark, {TASK_LINKS.key: 25}):
+    with configured(spark, {TASK_LINKS.key: 25} | limits):
         labels = dict(label_components(spark.createDataFrame(links, ["node", "other"])).collect())
     roots = smallest_reachable(300, links)
     assert set(labels) == {node for link in links for node in link}
