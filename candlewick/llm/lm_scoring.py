@@ -2,8 +2,8 @@
 
 No piece crosses white space, so a text's lattice is a chain of its words' lattices and its log
 probability is the sum of theirs. Each distinct word of the corpus is therefore solved once, into a
-lexicon. The lexicon's most frequent words are broadcast; all others, none of which can be a hot
-key, reach their documents through a join.
+lexicon. The lexicon's most frequent words are broadcast, and all others reach their documents
+through a join. Only a word that is too long to be broadcast can be a hot key there; it is salted.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from candlewick.llm.rows import store
 from candlewick.llm.text import whole_text
 from candlewick.llm.vocabularies import UnigramVocabulary
 from candlewick.operators.partitioning import task_count
+from candlewick.operators.skew import salted_join
 
 # What the word-level base model adds to every count.
 SMOOTHING = 0.5
@@ -166,8 +167,9 @@ def _sum_over_words(texts: DataFrame, lexicon: DataFrame, frequent_words: int) -
     # Only so many words can reach this count, which bounds what is ranked in one task.
     (n_words,) = lexicon.agg(F.zeroifnull(F.sum("n_all"))).first()
     contenders = lexicon.where(F.col("n_all") >= n_words / (_CONTENDERS_PER_PLACE * frequent_words))
+    is_long = F.octet_length("word") > _FREQUENT_WORD_BYTES
     most_frequent = (
-        contenders.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+        contenders.where(~is_long)
         .orderBy(F.desc("n_all"), "word")
         .limit(frequent_words)
         .select("word", *(term.alias(name) for name, term in terms.items()))
@@ -195,9 +197,10 @@ def _sum_over_words(texts: DataFrame, lexicon: DataFrame, frequent_words: int) -
     partial = texts.mapInArrow(add_frequent, schema + "".join(f", {n} double" for n in names))
     # The row numbers are stored before they are used, so retries cannot change them.
     partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    uses = partial.select("row", F.explode("rare_words").alias("word"))
+    sized = lexicon.withColumn("n_uses", F.when(is_long, F.col("n_all")).otherwise(0))
     of_rare = (
-        partial.select("row", F.explode("rare_words").alias("word"))
-        .join(lexicon, "word")
+        salted_join(uses, sized, ["word"], "inner", size="n_uses")
         .select("row", "n_train", "given", "adapted")
         # The join has scattered each row's words, so summing before this shuffle saves nothing.
         .repartition("row")

@@ -13,6 +13,7 @@ from candlewick.llm.lattice import Lattice, PieceTrie
 from candlewick.llm.lm_scoring import score_documents
 from candlewick.llm.queries import PIECE_FILE
 from candlewick.llm.vocabularies import UnigramVocabulary, tokenizer_file
+from tests.helpers import size_limits
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words_of
 
 WEIGHTS = {" ka": 9, "ka": 7, "karo": 2, "ro": 5, "a": 8, "aa": 3, " ": 4, "ß": 2, "z": 0.1}
@@ -67,6 +68,17 @@ def test_all_scores_match_their_definitions(spark, frequent_words):
         assert found[5:] == pytest.approx((base, *marginals), rel=1e-9)
 
 
+def test_a_common_word_too_long_to_broadcast_counts_once_per_use(spark):
+    word, uses = "z" * 70, [i % 4 for i in range(60)]
+    docs = documents(spark, [f"{word} " * n for n in uses])
+    with size_limits(spark, task_rows=7):
+        scored = in_order(score_documents(docs, SMALL, F.lit(False)))
+    each, end = log_marginal(word, SMALL.scores), SMALL.scores[0]
+    assert [row[3] for row in scored] == [n + 1 for n in uses]
+    expected = [(n * each + end) / math.log(10) for n in uses]
+    assert [row[-1] for row in scored] == pytest.approx(expected)
+
+
 def test_a_very_long_word_does_not_underflow():
     one, two = np.exp(SMALL.scores[[IDS[b"a"], IDS[b"aa"]]])
     growth = (one + math.sqrt(one**2 + 4 * two)) / 2
