@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from candlewick.llm.batches import as_lists, flat_bytes, offsets_of, slices
+from candlewick.llm.batches import as_lists, bound_batches, flat_bytes, offsets_of, slices
 from candlewick.llm.pre_tokens import LOOKAHEAD_BYTES, boundaries, character_kinds
 from candlewick.llm.rows import row_key
 from candlewick.llm.text import valid_text
@@ -55,6 +55,7 @@ def encode(
     """
     if chunk_bytes < 4 or overlap_bytes < 0:
         raise ValueError("A chunk must hold any character, and the overlap must not be negative")
+    bound_batches(docs.sparkSession)
     steps = _EncodingSteps(ranks, chunk_bytes, overlap_bytes, round_trip)
     results = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import offsets_of, slices
+from candlewick.llm.batches import bound_batches, offsets_of, slices
 from candlewick.operators.partitioning import task_count
 from candlewick.operators.skew import union_all
 from candlewick.session import pin
@@ -105,6 +105,7 @@ class HashIndex:
         `sizes` holds the same rows' `key` and `n_bytes`. Splits are planned from it, so that the
         texts are read once and go straight to their final owners.
         """
+        bound_batches(self._spark)
         directory = self.directory
         new_keys = pin(sizes.select("key", "n_bytes").distinct())
         touched = _loads(new_keys, directory)["bucket"].to_pylist()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import as_matrix, matrix_rows, slices
+from candlewick.llm.batches import as_matrix, bound_batches, matrix_rows, slices
 from candlewick.llm.components import label_components, with_components, with_shared_nodes
 from candlewick.llm.group_links import Matches, link_groups
 from candlewick.llm.odd_sketch import Sketcher
@@ -63,6 +63,7 @@ def find_near_duplicates(
     only if its whole component has none, and where ids tie, still only one row is kept. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), row_key(), whole_text().alias("text"))
     comparison = _Comparison(shingle_words, similarity, sketcher)
     signed = store(comparison.sign(texts), "signatures")
