@@ -16,6 +16,8 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Task counts follow this, so the plans are the same on a machine with few cores.
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
