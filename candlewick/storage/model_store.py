@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick.models.tables import MODEL_COLUMNS
-from candlewick.session import pin
+from candlewick.session import pin, side_by_side
 from candlewick.storage.keyed_table import DELETED, VERSION, KeyedTable
 
 FEATURE_COLUMNS = "feature_rank int, feature string, score double, n_samples bigint"
@@ -89,10 +89,14 @@ class ModelStore:
 
     def publish(self, trained: TrainedSymbols) -> None:
         """Publish all outputs. A `fingerprint` in the records says what they were made from."""
-        version, records = uuid.uuid4().hex, pin(trained.records)
-        self.models.save(trained.models, version)
-        self.features.save(trained.features, version)
-        self.predictions.save(trained.predictions, version)
+        version = uuid.uuid4().hex
+        records, *_ = side_by_side(
+            trained.records.sparkSession,
+            lambda: pin(trained.records),
+            lambda: self.models.save(trained.models, version),
+            lambda: self.features.save(trained.features, version),
+            lambda: self.predictions.save(trained.predictions, version),
+        )
         self.records.save(records, version)
         releases = records.withColumns({"fit": F.lit(version), "validation": F.lit(version)})
         self.releases.upsert(_completed(releases, _RELEASE_COLUMNS))

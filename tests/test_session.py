@@ -1,10 +1,19 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and how independent actions share a session."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
-from candlewick.session import CHECKPOINT_DIR, pin, scratch_path, shared_folder
+from candlewick.session import (
+    CHECKPOINT_DIR,
+    JOB_DESCRIPTION,
+    pin,
+    scratch_path,
+    shared_folder,
+    side_by_side,
+    step,
+)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -21,3 +30,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
     )
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
         shared_folder(session)
+
+
+def test_actions_run_at_once_under_the_name_of_their_step(spark):
+    both_started = Barrier(2, timeout=60)
+
+    def count(n_rows):
+        both_started.wait()
+        return spark.range(n_rows).count(), spark.sparkContext.getLocalProperty(JOB_DESCRIPTION)
+
+    with step(spark, "Counting"):
+        results = side_by_side(spark, lambda: count(3), lambda: count(5))
+    assert results == [(3, "Counting"), (5, "Counting")]
+
+
+def test_a_failed_action_is_reported_after_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(4).count()))
+    assert counts == [4]
