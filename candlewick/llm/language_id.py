@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.batches import (
     as_matrix,
+    bound_batches,
     flat_bytes,
     matrix_rows,
     offsets_of,
@@ -130,6 +131,7 @@ def fit_language_classifier(
     language or without a letter teach nothing, and a repeated text counts once. If no row is left,
     the classifier knows no language.
     """
+    bound_batches(labelled.sparkSession)
     usable = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER)
     )
@@ -222,6 +224,7 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
             languages, scores = classifier.predict(rows["text"])
             yield pa.StructArray.from_arrays([languages, pa.array(scores)], ["lang_pred", "score"])
 
+    bound_batches(docs.sparkSession)
     prediction = predict(valid_text())
     return docs.withColumns({"lang_pred": prediction.lang_pred, "score": prediction.score})
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from candlewick.llm.batches import BATCH_BYTES, BATCH_SETTING
 from candlewick.llm.language_id import (
     SpectrumKernel,
     fit_language_classifier,
@@ -73,3 +74,10 @@ def test_without_labels_nothing_is_identified_and_no_prose_is_rejected(spark):
     assert in_order(identify_languages(docs, ignorant), "lang_pred", "score") == [("und", 0)] * 2
     assert in_order(keep_identified(docs, ignorant, 0.35), "text") == [("some prose",)]
     assert identify_languages(empty, ignorant).collect() == []
+
+
+def test_texts_are_judged_in_small_batches_in_a_new_session(spark, classifier):
+    session, rows = spark.newSession(), labelled([139])
+    judged = identify_languages(documents(session, rows), classifier)
+    assert session.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
+    assert judged.where("lang_pred = lang").count() == len(rows)
