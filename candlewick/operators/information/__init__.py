@@ -7,9 +7,9 @@ same score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.information import sliced, whole
@@ -33,8 +33,7 @@ def mutual_information(
     Ties are broken by noise that is hashed from the time, so a rerun gives the same scores.
     `groups`, with one row and `size` per group, spares a scan of the rows.
     """
-    noise = (F.xxhash64("ts") / 2.0**62).alias("_noise")
-    noisy = rows.select(*keys, size, "label", noise, *features)
+    noisy = rows.select(*keys, size, "label", _noise(), *features)
     task_values = TASK_ROWS.of(rows.sparkSession) * len(features)
     fits_task = F.col(size) <= task_values
 
@@ -45,3 +44,19 @@ def mutual_information(
         n_slices = SLICES_PER_TASK_LIMIT * n_large * len(features) // task_values
         scores = scores.unionByName(sliced.score(large, keys, size, features, n_slices))
     return scores
+
+
+def prefix_information(
+    samples: DataFrame, features: Sequence[str], sizes: Callable[[int], Mapping[int, int]]
+) -> DataFrame:
+    """The same scores per `symbol` and `fold`, for symbols that are known to fit a task.
+
+    From a symbol's number of samples, `sizes` tells the `n_train` of each fold, which takes that
+    many from `sample_no` 0 on. `samples` are read once, and not shuffled if they lie by symbol.
+    """
+    noisy = samples.select("symbol", "sample_no", "label", _noise(), *features)
+    return whole.score_prefixes(noisy.where("symbol IS NOT NULL"), features, sizes)
+
+
+def _noise() -> Column:
+    return (F.xxhash64("ts") / 2.0**62).alias("_noise")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,16 +39,41 @@ def score(
         names = bundles(first[size])[first["bundle"]]
         table = np.frombuffer(b"".join(pieces["rows"])).reshape(-1, len(names) + 2)
         labels, noise, *columns = np.ascontiguousarray(table.T)
-        rises = labels == 1
-        points = (as_points(values, noise) for values in columns)
-        totals = {
-            "feature": names,
-            "n_0": (~rises).sum(),
-            "n_1": rises.sum(),
-            "crowding": [crowding(np.sort(of[~rises]), np.sort(of[rises])) for of in points],
-        }
+        totals = _totals(names, columns, labels, noise)
         return to_scores(pd.DataFrame({**first[group], **totals}))
 
     pieces = rows.mapInPandas(pack, f"{group_schema}, bundle int, rows binary")
     by_bundle = spread_largest_first(pieces, size, group, "bundle", per_core=1)
     return by_bundle.applyInPandas(score_bundle, f"{group_schema}, feature string, {SCORE_COLUMNS}")
+
+
+def score_prefixes(
+    rows: DataFrame, features: Sequence[str], sizes: Callable[[int], Mapping[int, int]]
+) -> DataFrame:
+    """Give each task whole symbols, and score all their folds from that one copy of the rows."""
+
+    def score_symbol(samples: pd.DataFrame) -> pd.DataFrame:
+        in_order = samples.sort_values("sample_no")
+        labels, noise, *columns = (in_order[c].to_numpy() for c in ("label", "_noise", *features))
+        folds = (
+            {"symbol": samples["symbol"].iloc[0], "fold": fold, "n_train": n}
+            | _totals(features, (values[:n] for values in columns), labels[:n], noise[:n])
+            for fold, n in sizes(len(samples)).items()
+        )
+        return to_scores(pd.concat(map(pd.DataFrame, folds), ignore_index=True))
+
+    schema = f"symbol string, fold int, n_train bigint, feature string, {SCORE_COLUMNS}"
+    return rows.groupBy("symbol").applyInPandas(score_symbol, schema)
+
+
+def _totals(
+    names: Sequence[str], columns: Iterable[np.ndarray], labels: np.ndarray, noise: np.ndarray
+) -> dict[str, object]:
+    rises = labels == 1
+    points = (as_points(values, noise) for values in columns)
+    return {
+        "feature": list(names),
+        "n_0": (~rises).sum(),
+        "n_1": rises.sum(),
+        "crowding": [crowding(np.sort(of[~rises]), np.sort(of[rises])) for of in points],
+    }

@@ -18,9 +18,14 @@ from candlewick.schema import FOLD_KEY
 MIN_SAMPLES = 500
 
 
-def number_samples(training: Series) -> DataFrame:
+def sample_series(training: Series) -> Series:
     """Training rows with `sample_no`, from 0 in time order, and their symbol's `n_samples`."""
-    return training.number("sample_no", total="n_samples").rows()
+    return training.number("sample_no", total="n_samples")
+
+
+def number_samples(training: Series) -> DataFrame:
+    """The rows of `sample_series`."""
+    return sample_series(training).rows()
 
 
 def summarize_samples(training: DataFrame) -> DataFrame:
@@ -111,8 +116,10 @@ class WalkForward:
         rows = samples.withColumn("fold", self._stretch()).where(F.col("fold") >= 1)
         return rows.withColumn("n_train", self._n_train(F.col("fold")))
 
-    def n_train(self, n_samples: int, fold: int) -> int:
-        return n_samples - (self.refit - fold) * (n_samples // self.refit)
+    def training_sizes(self, folds: Sequence[int]) -> Callable[[int], dict[int, int]]:
+        """For use in tasks: from a symbol's number of samples to `n_train` of each of `folds`."""
+        refit = self.refit
+        return lambda n: {fold: n - (refit - fold) * (n // refit) for fold in folds}
 
     def fits(self, folds: Sequence[int]) -> Column:
         """The `fold` and `n_train` of each of `folds`, from a symbol's `n_samples`."""

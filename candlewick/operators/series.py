@@ -19,7 +19,7 @@ from candlewick.operators.formulas import Formula
 from candlewick.operators.ordering import number_slices, slice_by_range
 from candlewick.operators.partitioning import tasks_for
 from candlewick.operators.skew import lookup, split_by_size, union_all
-from candlewick.session import TASK_ROWS, pin
+from candlewick.session import TASK_ROWS, configured, pin
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -61,6 +61,16 @@ class Series:
         """All rows as one DataFrame, in no particular order."""
         return union_all(self.short, None if self.long is None else self.long.drop("_segment"))
 
+    def pin_short(self) -> Series:
+        """Compute the short series once. Grouping them by symbol afterwards needs no shuffle."""
+
+        def pin_in_place(rows: DataFrame) -> DataFrame:
+            # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
+            with configured(self.spark, {"spark.sql.adaptive.enabled": False}):
+                return pin(rows)
+
+        return self._each(pin_in_place, lambda rows: rows)
+
     def transform(self, step: Transform) -> Series:
         """Apply any step that needs no order and keeps symbols apart."""
         return self._each(step, lambda rows: step(rows.drop("_segment")))

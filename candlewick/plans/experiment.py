@@ -16,12 +16,12 @@ from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec, Rando
 from candlewick.operators import reports, roc
 from candlewick.operators.features import training_rows
 from candlewick.operators.indicators import RISE_THRESHOLD
-from candlewick.operators.information import mutual_information
+from candlewick.operators.information import mutual_information, prefix_information
 from candlewick.operators.samples import (
     MIN_SAMPLES,
     WalkForward,
     class_weights,
-    number_samples,
+    sample_series,
     summarize_samples,
 )
 from candlewick.operators.selection import (
@@ -31,6 +31,7 @@ from candlewick.operators.selection import (
     with_feature_values,
 )
 from candlewick.operators.series import Series
+from candlewick.operators.skew import union_all
 from candlewick.operators.thresholds import (
     TRADING_FEE,
     carry_thresholds,
@@ -83,18 +84,32 @@ class LeakFreeFolds(NamedTuple):
 class Experiment:
     """The symbols of `bars` that have enough samples. Shared steps are computed once, on demand.
 
-    `summary` describes the samples of every symbol that has any, and `symbols` is its part with
-    enough of them. All sizes are taken from this small table, not from the samples.
+    The samples take about ten times the space of the bars. A job that reads them only once or
+    twice can turn off `keep_samples`; those of short symbols are then computed for each use.
     """
 
-    def __init__(self, bars: Series, settings: TrainingSettings = DEFAULT_SETTINGS) -> None:
+    def __init__(
+        self, bars: Series, settings: TrainingSettings = DEFAULT_SETTINGS, keep_samples: bool = True
+    ) -> None:
         self.settings, self.walk = settings, settings.walk
         self._spark = bars.spark
         with step(self._spark, "Preparing samples"):
-            numbered = pin(number_samples(training_rows(bars, settings.rise_threshold)))
-            self.summary = pin(summarize_samples(numbered))
-        has_enough = F.col("n_samples") >= settings.min_samples
-        self.samples, self.symbols = numbered.where(has_enough), self.summary.where(has_enough)
+            numbered = sample_series(training_rows(bars, settings.rise_threshold))
+            # Numbering has already pinned the long symbols.
+            self._numbered = numbered.pin_short() if keep_samples else numbered
+        self._has_enough = F.col("n_samples") >= settings.min_samples
+        self._trainable = self._numbered.where(self._has_enough)
+        self.samples = self._trainable.rows()
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Describes the samples of every symbol that has any."""
+        return pin(summarize_samples(self._numbered.rows()))
+
+    @property
+    def symbols(self) -> DataFrame:
+        """The part of `summary` with enough samples. Sizes are taken from this small table."""
+        return self.summary.where(self._has_enough)
 
     @cached_property
     def most_samples(self) -> int:
@@ -107,12 +122,21 @@ class Experiment:
 
     def feature_scores(self) -> DataFrame:
         """Every candidate's information about the label, over all of a symbol's samples."""
-        return mutual_information(self.samples, ["symbol"], CANDIDATES, "n_samples", self.symbols)
+        scores = self._information([self.walk.refit])
+        return scores.drop("fold").withColumnRenamed("n_train", "n_samples")
 
     def fold_feature_scores(self) -> DataFrame:
         """The same over each fold's training rows alone, so that no later label counts."""
-        training = self.walk.training(self.samples, self.walk.folds)
-        return mutual_information(training, FOLD_KEY, CANDIDATES, "n_train", self.fold_sizes())
+        return self._information(self.walk.folds)
+
+    def _information(self, folds: Sequence[int]) -> DataFrame:
+        """Short symbols are scored where they lie; only the values of long ones are shuffled."""
+        walk, short, long = self.walk, self._trainable.short, self._trainable.long
+        if short is not None:
+            short = prefix_information(short, CANDIDATES, walk.training_sizes(folds))
+        if long is not None:
+            long = mutual_information(walk.training(long, folds), FOLD_KEY, CANDIDATES, "n_train")
+        return union_all(long, short)
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -131,9 +155,11 @@ class Experiment:
 
     def fit(self, folds: Sequence[int], specs: Sequence[ModelSpec] | None = None) -> DataFrame:
         """The models of `folds`; `walk.refit` stands for the fit on all samples."""
-        fits = Fits(["symbol", "n_samples"], self.walk.fits(folds))
-        most_rows = self.walk.n_train(self.most_samples, max(folds))
-        return fit_models(self.matrix, specs or self.settings.models, fits, most_rows)
+        fits, specs = self._fits(folds), specs or self.settings.models
+        return fit_models(self.matrix, specs, fits)
+
+    def _fits(self, folds: Sequence[int]) -> Fits:
+        return Fits(["symbol", "n_samples"], self.walk.fits(folds))
 
     def validate(self, models: DataFrame, folds: Sequence[int] | None = None) -> DataFrame:
         """The validation rows of `folds`, or of all, scored by their own fold's models."""
@@ -151,8 +177,7 @@ class Experiment:
         lists = pin(feature_lists(best, FOLD_KEY))
         training = with_feature_values(self.walk.training(self.samples, self.walk.folds), lists)
         validation = with_feature_values(self.walk.validation(self.samples), lists)
-        most_rows = self.walk.n_train(self.most_samples, self.walk.n_folds)
-        models = fit_models(training, self.settings.models, most_rows=most_rows)
+        models = fit_models(training, self.settings.models)
         scored = pin(_score(validation, models, "close", "next_return"))
         return LeakFreeFolds(lists, scored, carry_thresholds(scored, self.settings.fee))
 

@@ -76,7 +76,7 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     The 23 candidates are the five bar values and the 18 features. Scores are in nats and estimated
     from three nearest neighbours; 0 means that no dependence was found.
     """
-    scores = inputs.experiment(spark, data_dir).feature_scores()
+    scores = inputs.experiment(spark, data_dir, keep_samples=False).feature_scores()
     return scores.select("symbol", "feature", "n_rows", "score")
 
 
@@ -88,7 +88,7 @@ def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     the list that they were fitted with.
     """
     store = inputs.model_store(spark)
-    store.features.save(inputs.experiment(spark, data_dir).selection)
+    store.features.save(inputs.experiment(spark, data_dir, keep_samples=False).selection)
     return store.features.read()
 
 
@@ -97,7 +97,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `feature_values` holds the unscaled values of `feature_names`, position by position.
     """
-    matrix = inputs.experiment(spark, data_dir).matrix
+    matrix = inputs.experiment(spark, data_dir, keep_samples=False).matrix
     return matrix.select(*BAR_KEY, "label", "feature_names", "feature_values")
 
 
@@ -107,7 +107,7 @@ def fold_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a fold's training rows are scored, so no validation label can leak into its choice.
     `n_folds_selected` counts the symbol's folds that would keep the feature.
     """
-    scores = inputs.experiment(spark, data_dir).fold_feature_scores()
+    scores = inputs.experiment(spark, data_dir, keep_samples=False).fold_feature_scores()
     scores = scores.select(*FOLD_KEY, "feature", "n_train", "score")
     return selection.selection_stability(selection.rank_features(scores, FOLD_KEY))
 

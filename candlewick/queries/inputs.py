@@ -63,8 +63,8 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_blend(read_table(spark, data_dir, "member_scores").distinct())
 
 
-def experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment(bars(spark, data_dir))
+def experiment(spark: SparkSession, data_dir: str, keep_samples: bool = True) -> Experiment:
+    return Experiment(bars(spark, data_dir), keep_samples=keep_samples)
 
 
 def model_store(spark: SparkSession) -> ModelStore:

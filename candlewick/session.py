@@ -25,6 +25,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 OUTPUT_DIR = "spark.candlewick.outputDir"
 JOB_DESCRIPTION = "spark.job.description"
 
+# Spark drops a query's shuffle files when it ends, not at some later garbage collection. This suits
+# only DataFrames on which a single action runs.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -79,8 +83,10 @@ def build_session(
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change some settings of the session for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
+    # A setting that already holds is left alone, so threads never restore each other's values.
+    before = {key: value for key, value in before.items() if value != str(settings[key])}
+    for key in before:
+        spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:
@@ -165,6 +171,11 @@ def dated_path(folder: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and checkpoint them in the shared folder, safe from executor loss."""
+    """Compute `rows` once and checkpoint them in the shared folder, safe from executor loss.
+
+    The shuffles that led to them cannot be needed again, so their disk is given back at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with configured(rows.sparkSession, RELEASE_SHUFFLES):
+        run_once = rows.select("*")
+    return run_once.checkpoint()
