@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.bars import all_finite, is_valid_bar
+from candlewick.operators.partitioning import tasks_for
 from candlewick.operators.series import Series
 from candlewick.operators.skew import lookup
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, BAR_VALUES
@@ -45,14 +46,16 @@ def clean_series(feed: DataFrame) -> Series:
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:
-    """Every distinct row that `clean` discards, with its values, `reason` and `n_copies`."""
-    rows = feed.groupBy("seq", *BAR_COLUMNS).agg(F.count("*").alias("n_copies"))
-    # Only bars with several versions can supersede anything, and they are few.
-    revised = (
-        feed.where(F.col("ts").isNotNull())
-        .groupBy(*BAR_KEY)
-        .agg(F.min("seq").alias("_first_seq"), F.max("seq").alias("_last_seq"))
-        .where(F.col("_first_seq") < F.col("_last_seq"))
+    """Every distinct row that `clean` discards, with its values, `reason` and `n_copies`.
+
+    One shuffle brings the versions of each bar together, and only rejected rows are counted.
+    """
+    # Rows without a time are versions of no bar, so they are spread by their number.
+    bar = [*BAR_KEY, "_untimed_seq"]
+    rows = (
+        feed.select("seq", *BAR_COLUMNS, F.expr("if(ts IS NULL, seq, null) AS _untimed_seq"))
+        .repartition(tasks_for(feed.sparkSession, feed.count()), *bar)
+        .withColumn("_last_seq", F.max("seq").over(Window.partitionBy(*bar)))
     )
     reason = (
         F.when(F.col("ts").isNull(), "no_time")
@@ -61,9 +64,10 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
         .when(~is_valid_bar(), "not_positive")
     )
     return (
-        lookup(rows, revised, BAR_KEY, "left")
-        .select("seq", *BAR_COLUMNS, reason.alias("reason"), "n_copies")
+        rows.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
+        .groupBy("seq", *BAR_COLUMNS, "reason")
+        .agg(F.count("*").alias("n_copies"))
     )
 
 
