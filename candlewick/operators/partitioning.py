@@ -12,9 +12,12 @@ from candlewick.session import TASK_ROWS
 # Spark plans a single partition differently, and small input should get the same plan as large.
 FEWEST_TASKS = 2
 
-# A window task may be this many times smaller or larger than the limit for a single symbol.
+# A window task may be this many times smaller than the limit for a single symbol.
 TASK_SIZE_RANGE = 16
 
+# On average it is at most this many times larger. Each of its sorts holds all its rows at once.
+LIMITS_PER_TASK = 3
+
 # The row counts that separate groups into size classes.
 SIZE_CLASS_BOUNDS = (200_000, 12_000, 3_000)
 
@@ -32,7 +35,7 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """A partition count for window work, which costs far more per byte than Spark assumes."""
     limit, cores = TASK_ROWS.of(spark), spark.sparkContext.defaultParallelism
     keeping_cores_busy = min(2 * cores, n_rows * TASK_SIZE_RANGE // limit)
-    return max(keeping_cores_busy, n_rows // (TASK_SIZE_RANGE * limit), FEWEST_TASKS)
+    return max(keeping_cores_busy, -(-n_rows // (LIMITS_PER_TASK * limit)), FEWEST_TASKS)
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:

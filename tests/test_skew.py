@@ -126,3 +126,8 @@ def test_totals_before_run_across_the_whole_int_range(spark):
 def test_lower_median_of_distinct_values(spark, values):
     rows = spark.createDataFrame([(value,) for value in values], "seq bigint")
     assert ordering.lower_median(rows, "seq") == (median_low(set(values)) if values else None)
+
+
+@pytest.mark.parametrize("n_rows", [6_000_000, 60_000_000, 360_000_000])
+def test_window_tasks_do_not_grow_with_the_input(spark, n_rows):
+    assert n_rows / partitioning.tasks_for(spark, n_rows) <= 300_000
