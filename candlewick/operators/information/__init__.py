@@ -7,17 +7,16 @@ same score.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.information import sliced, whole
+from candlewick.operators.information.estimator import Sizes
+from candlewick.operators.partitioning import tasks_for
 from candlewick.session import TASK_ROWS
 
-# Slice bounds are sampled, so slices aim at this fraction of what a task may hold.
-SLICES_PER_TASK_LIMIT = 2
-
 
 def mutual_information(
     rows: DataFrame,
@@ -25,6 +24,7 @@ def mutual_information(
     features: Sequence[str],
     size: str,
     groups: DataFrame | None = None,
+    sizes: Sizes | None = None,
 ) -> DataFrame:
     """The `score`, in nats, of every `feature` in every group, and the `n_rows` behind it.
 
@@ -32,23 +32,27 @@ def mutual_information(
     `size`, which is passed on. They are read several times. A row alone in its label is ignored.
     Ties are broken by noise that is hashed from the time, so a rerun gives the same scores.
     `groups`, with one row and `size` per group, spares a scan of the rows.
+
+    Given `sizes`, each `fold` of a group is scored on its `n_train` rows from `sample_no` 0 on.
     """
-    noisy = rows.select(*keys, size, "label", _noise(), *features)
-    task_values = TASK_ROWS.of(rows.sparkSession) * len(features)
-    fits_task = F.col(size) <= task_values
+    group, spark = [*keys, size], rows.sparkSession
+    sample_no = F.col("sample_no") if sizes else F.lit(0).alias("sample_no")
+    noisy = rows.select(*group, sample_no, "label", _noise(), *features)
+    folds, task_values = sizes or (lambda n: {0: n}), TASK_ROWS.of(spark) * len(features)
+    groups = rows.select(*group).distinct() if groups is None else groups
+    most, total = (n or 0 for n in groups.agg(F.max(size), F.sum(size)).first())
 
-    scores = whole.score(noisy.where(fits_task), keys, size, features, task_values)
-    large = noisy.where(~fits_task)
-    groups = rows.select(*keys, size).distinct() if groups is None else groups
-    if n_large := groups.where(~fits_task).agg(F.sum(size)).first()[0]:
-        n_slices = SLICES_PER_TASK_LIMIT * n_large * len(features) // task_values
-        scores = scores.unionByName(sliced.score(large, keys, size, features, n_slices))
-    return scores
+    early = noisy.where(F.col("sample_no") < task_values)
+    per_core = max(tasks_for(spark, total) // spark.sparkContext.defaultParallelism, 1)
+    scores = whole.score(early, group, features, folds, task_values, per_core)
+    if most > task_values:
+        large = noisy.where(F.col(size) > task_values)
+        scores = scores.unionByName(sliced.score(large, group, features, folds, task_values))
+    names = {"_fold": "fold", "_n_train": "n_train"}
+    return scores.withColumnsRenamed(names) if sizes else scores.drop(*names)
 
 
-def prefix_information(
-    samples: DataFrame, features: Sequence[str], sizes: Callable[[int], Mapping[int, int]]
-) -> DataFrame:
+def prefix_information(samples: DataFrame, features: Sequence[str], sizes: Sizes) -> DataFrame:
     """The same scores per `symbol` and `fold`, for symbols that are known to fit a task.
 
     From a symbol's number of samples, `sizes` tells the `n_train` of each fold, which takes that

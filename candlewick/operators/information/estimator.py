@@ -11,6 +11,8 @@ which NumPy orders by real and then imaginary part: the noisy value and the nois
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 import numpy as np
 import pandas as pd
 
@@ -23,6 +25,9 @@ SMALLEST_SIZE = 1e-300
 
 SCORE_COLUMNS = "n_rows bigint, score double"
 
+# From the number of rows in a group to how many of the first ones each fold takes.
+Sizes = Callable[[int], Mapping[int, int]]
+
 
 def digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function for x >= 1, to about 1e-12, by recurrence and asymptotic series."""
@@ -31,10 +36,15 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + j) for j in range(12))
 
 
-def as_points(values: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """All the values of one feature in one group, scaled and without ties."""
-    typical = max(np.abs(values / len(values)).sum(), SMALLEST_SIZE)
-    return values * 2.0 ** -np.rint(np.log2(typical)) + noise * NOISE + 1j * noise
+def scale_of(magnitude: np.ndarray) -> np.ndarray:
+    """The power of two that brings a feature's mean absolute value closest to 1."""
+    return np.ldexp(1.0, -np.rint(np.log2(np.maximum(magnitude, SMALLEST_SIZE))).astype(int))
+
+
+def as_points(values: np.ndarray, noise: np.ndarray, scale: float | None = None) -> np.ndarray:
+    """A feature's values in one group, scaled and without ties: all, unless `scale` is known."""
+    scale = scale or scale_of(np.abs(values / len(values)).sum())
+    return values * scale + noise * NOISE + 1j * noise
 
 
 def radii(points: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ ends of slices take a second pass.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,18 +16,23 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.information.estimator import (
     NEIGHBOURS,
-    NOISE,
     SCORE_COLUMNS,
-    SMALLEST_SIZE,
+    Sizes,
+    as_points,
     crowding,
     digamma,
     like_rows_within,
     radii,
+    scale_of,
     to_scores,
 )
-from candlewick.operators.skew import Lookup
+from candlewick.operators.partitioning import FEWEST_TASKS
 from candlewick.session import pin
 
+# Slice bounds are sampled, so slices aim at this fraction of what a task may hold.
+SLICES_PER_TASK_LIMIT = 2
+SAMPLED_PER_SLICE = 100
+
 _SLICES = (
     "series bigint, slice int, n_0 bigint, n_1 bigint, crowding double, lowest binary, "
     "points_0 binary, points_1 binary, ends_0 binary, ends_1 binary"
@@ -40,24 +44,67 @@ _BOUNDS = (
 
 
 def score(
-    rows: DataFrame, keys: Sequence[str], size: str, features: Sequence[str], n_slices: int
+    rows: DataFrame, group: Sequence[str], features: Sequence[str], sizes: Sizes, task_values: int
 ) -> DataFrame:
-    """Score every feature of every group. The points are those of `estimator.as_points`."""
-    keys = [*keys, size]
-    typical = (f"greatest(sum(abs({name} / {size})), {SMALLEST_SIZE}D)" for name in features)
-    scales = F.array(*(F.expr(f"pow(2, -rint(log2({magnitude})))") for magnitude in typical))
-    sizes = rows.groupBy(*keys).agg(scales.alias("_scales"))
-    first_series = F.monotonically_increasing_id() * len(features)
-    groups = Lookup(sizes.withColumn("_first", first_series), keys)
-
-    noisy = (f"{name} * _scales[{i}] + _noise * {NOISE}D" for i, name in enumerate(features))
+    """Score each `_fold` whose `_n_train` exceeds `task_values`. `group` ends with its size.
+
+    A first pass finds each series' scale and one bound per slice; only these are collected. A
+    second one shuffles the points to their slices as packed arrays.
+    """
+    keys = [*group, "_fold", "_n_train"]
+    group_schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*group).dtypes)
+    key_schema = f"{group_schema}, _fold int, _n_train bigint"
+    slice_rows = max(task_values // SLICES_PER_TASK_LIMIT, 1)
+    stride = slice_rows // SAMPLED_PER_SLICE | 1
+
+    def by_fold(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+        for batch in batches:
+            for key, part in batch.groupby(group):
+                for fold, n in sizes(key[-1]).items():
+                    if n > task_values and len(own := part[part["sample_no"] < n]):
+                        yield (*key, fold, n), own
+
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, part in by_fold(batches):
+            table = part[["_noise", *features]].to_numpy(np.float64)
+            magnitudes = np.abs(table[:, 1:] / key[-1]).sum(axis=0)
+            drawn = table[table[:, 0].view(np.uint64) % stride == 0]
+            yield pd.DataFrame([(*key, magnitudes.tobytes(), drawn.tobytes())])
+
+    def outline(parts: pd.DataFrame) -> pd.DataFrame:
+        scales, step = scale_of(sum(map(np.frombuffer, parts["magnitudes"]))), slice_rows // stride
+        noise, *columns = np.frombuffer(b"".join(parts["drawn"])).reshape(-1, len(scales) + 1).T
+        points = [as_points(values, noise, scale) for values, scale in zip(columns, scales)]
+        bounds = np.sort(points)[:, step::step]
+        return pd.DataFrame([(*parts.iloc[0][keys], scales.tobytes(), bounds.tobytes())])
+
+    outlines = pin(
+        rows.mapInPandas(sample, f"{key_schema}, magnitudes binary, drawn binary")
+        .groupBy(*keys)
+        .applyInPandas(outline, f"{key_schema}, scales binary, bounds binary")
+        .withColumn("_first", F.monotonically_increasing_id() * len(features))
+    )
+    layouts = {
+        tuple(key): (first, np.frombuffer(scales), _unpack(bounds).reshape(len(features), -1))
+        for *key, scales, bounds, first in outlines.toPandas().itertuples(index=False)
+    }
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, part in by_fold(batches):
+            first, scales, bounds = layouts[key]
+            noise, rises = part["_noise"].to_numpy(), part["label"].to_numpy() == 1
+            yield pd.DataFrame(
+                (first + i, *piece)
+                for i, values in enumerate(part[list(features)].to_numpy(np.float64).T)
+                for piece in _pieces(as_points(values, noise, scales[i]), rises, bounds[i])
+            )
+
+    n_slices = sum(bounds.size + len(features) for *_, bounds in layouts.values())
     slices = pin(
-        groups.join(rows)
-        .selectExpr("_first", "label", "_noise", f"posexplode(array({', '.join(noisy)}))")
-        .selectExpr("_first + pos AS series", "col AS real", "_noise AS imag", "label")
-        .repartitionByRange(n_slices, "series", "real", "imag")
-        .withColumn("slice", F.spark_partition_id())
-        .mapInPandas(_settle_slices, _SLICES)
+        rows.mapInPandas(cut, "series bigint, slice int, label int, points binary")
+        .repartition(max(n_slices // SLICES_PER_TASK_LIMIT, FEWEST_TASKS), "series", "slice")
+        .groupBy("series", "slice")
+        .applyInPandas(_settle_slice, _SLICES)
     )
     scores = (
         slices.select("series", "n_0", "n_1", "crowding")
@@ -66,24 +113,29 @@ def score(
         .agg(*(F.sum(name).alias(name) for name in ("n_0", "n_1", "crowding")))
         .mapInPandas(lambda totals: map(to_scores, totals), f"series bigint, {SCORE_COLUMNS}")
     )
-    names = groups.facts.select(*keys, "_first", F.posexplode(F.lit(list(features))))
+    names = outlines.select(*keys, "_first", F.posexplode(F.lit(list(features))))
     names = names.selectExpr(*keys, "col AS feature", "_first + pos AS series")
     return names.join(scores, "series").drop("series")
 
 
-def _settle_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per slice of a series: each label's sorted points and ends, and inner crowding."""
-    pieces = defaultdict(list)
-    for batch in batches:
-        for key, part in batch.groupby(["series", "slice"]):
-            pieces[key].append((_points(part), part["label"].to_numpy() == 1))
-    for key, parts in pieces.items():
-        points, rises = map(np.concatenate, zip(*parts))
-        zeros, ones = np.sort(points[~rises]), np.sort(points[rises])
-        inner = crowding(zeros, ones, slice(NEIGHBOURS, -NEIGHBOURS))
-        arrays = (points.min(), zeros, ones, _ends(zeros), _ends(ones))
-        packed = (array.tobytes() for array in arrays)
-        yield pd.DataFrame([(*key, len(zeros), len(ones), inner, *packed)])
+def _pieces(
+    points: np.ndarray, rises: np.ndarray, bounds: np.ndarray
+) -> Iterator[tuple[int, int, bytes]]:
+    """Each slice and label that has any of the points, with those packed."""
+    cells = 2 * bounds.searchsorted(points) + rises
+    order = cells.astype(np.min_scalar_type(cells.max())).argsort(kind="stable")
+    for run in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+        yield *divmod(int(cells[run[0]]), 2), points[run].tobytes()
+
+
+def _settle_slice(key: tuple[int, int], pieces: pd.DataFrame) -> pd.DataFrame:
+    """One row for a slice of a series: each label's sorted points and ends, and inner crowding."""
+    by_label = (b"".join(pieces["points"][pieces["label"] == label]) for label in (0, 1))
+    zeros, ones = (np.sort(_unpack(packed)) for packed in by_label)
+    inner = crowding(zeros, ones, slice(NEIGHBOURS, -NEIGHBOURS))
+    lowest = np.concatenate([zeros[:1], ones[:1]]).min()
+    arrays = (lowest, zeros, ones, _ends(zeros), _ends(ones))
+    return pd.DataFrame([(*key, len(zeros), len(ones), inner, *(a.tobytes() for a in arrays))])
 
 
 def _points(rows: pd.DataFrame) -> np.ndarray:

@@ -2,54 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from candlewick.operators.information.estimator import SCORE_COLUMNS, as_points, crowding, to_scores
+from candlewick.operators.information.estimator import (
+    SCORE_COLUMNS,
+    Sizes,
+    as_points,
+    crowding,
+    to_scores,
+)
 from candlewick.operators.partitioning import spread_largest_first
 
 
 def score(
-    rows: DataFrame, keys: Sequence[str], size: str, features: Sequence[str], task_values: int
+    rows: DataFrame,
+    group: Sequence[str],
+    features: Sequence[str],
+    sizes: Sizes,
+    task_values: int,
+    per_core: int,
 ) -> DataFrame:
-    """Give each task a bundle of a group's features that holds at most `task_values` values.
+    """Score each `_fold` whose `_n_train` is at most `task_values`. `group` ends with its size.
 
-    The bundles are shuffled as packed arrays, not row by row.
+    A task gets a bundle of a group's features that holds at most that many values. The bundles are
+    shuffled as packed arrays, and once for all folds.
     """
-    group = [*keys, size]
+    size = group[-1]
     group_schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*group).dtypes)
 
+    def fold_ends(n_rows: int) -> list[int]:
+        return sorted(n for n in sizes(n_rows).values() if n <= task_values)
+
     def bundles(n_rows: int) -> list[list[str]]:
         width = task_values // n_rows
         return [list(features[i : i + width]) for i in range(0, len(features), width)]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(
-                (*key, n_rows, i, part[["label", "_noise", *names]].to_numpy(np.float64).tobytes())
-                for (*key, n_rows), part in batch.groupby(group)
-                for i, names in enumerate(bundles(n_rows))
-            )
+            for key, part in batch.groupby(group):
+                ends = fold_ends(key[-1])
+                if len(used := part[part["sample_no"] < max(ends, default=0)]):
+                    packed = (_pack(used, names, ends) for names in bundles(ends[-1]))
+                    yield pd.DataFrame((*key, *bundle) for bundle in enumerate(packed))
 
     def score_bundle(pieces: pd.DataFrame) -> pd.DataFrame:
         first = pieces.iloc[0]
-        names = bundles(first[size])[first["bundle"]]
-        table = np.frombuffer(b"".join(pieces["rows"])).reshape(-1, len(names) + 2)
-        labels, noise, *columns = np.ascontiguousarray(table.T)
-        totals = _totals(names, columns, labels, noise)
-        return to_scores(pd.DataFrame({**first[group], **totals}))
+        ends = fold_ends(first[size])
+        names = bundles(ends[-1])[first["bundle"]]
+        table = np.frombuffer(b"".join(pieces["rows"]), _row_type(len(names)))
+
+        def totals(n: int) -> dict[str, object]:
+            own = table["stretch"] <= ends.index(n)
+            columns = (values[own] for values in table["values"].T)
+            return _totals(names, columns, table["label"][own], table["noise"][own])
+
+        folds = (
+            {**first[group], "_fold": fold, "_n_train": n, **totals(n)}
+            for fold, n in sizes(first[size]).items()
+            if n in ends
+        )
+        return to_scores(pd.concat(map(pd.DataFrame, folds), ignore_index=True))
 
     pieces = rows.mapInPandas(pack, f"{group_schema}, bundle int, rows binary")
-    by_bundle = spread_largest_first(pieces, size, group, "bundle", per_core=1)
-    return by_bundle.applyInPandas(score_bundle, f"{group_schema}, feature string, {SCORE_COLUMNS}")
+    by_bundle = spread_largest_first(pieces, size, group, "bundle", per_core)
+    schema = f"{group_schema}, _fold int, _n_train bigint, feature string, {SCORE_COLUMNS}"
+    return by_bundle.applyInPandas(score_bundle, schema)
 
 
-def score_prefixes(
-    rows: DataFrame, features: Sequence[str], sizes: Callable[[int], Mapping[int, int]]
-) -> DataFrame:
+def _row_type(width: int) -> np.dtype:
+    """`stretch` counts the folds that end before the row."""
+    return np.dtype(
+        [("label", "u1"), ("stretch", "<u2"), ("noise", "<f8"), ("values", "<f8", (width,))]
+    )
+
+
+def _pack(rows: pd.DataFrame, names: list[str], ends: Sequence[int]) -> bytes:
+    stretch = np.searchsorted(ends, rows["sample_no"], "right")
+    fields = [rows["label"] == 1, stretch, rows["_noise"], rows[names].to_numpy(np.float64)]
+    return np.rec.fromarrays(fields, dtype=_row_type(len(names))).tobytes()
+
+
+def score_prefixes(rows: DataFrame, features: Sequence[str], sizes: Sizes) -> DataFrame:
     """Give each task whole symbols, and score all their folds from that one copy of the rows."""
 
     def score_symbol(samples: pd.DataFrame) -> pd.DataFrame:

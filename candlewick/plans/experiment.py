@@ -131,11 +131,13 @@ class Experiment:
 
     def _information(self, folds: Sequence[int]) -> DataFrame:
         """Short symbols are scored where they lie; only the values of long ones are shuffled."""
-        walk, short, long = self.walk, self._trainable.short, self._trainable.long
+        short, long = self._trainable.short, self._trainable.long
+        sizes = self.walk.training_sizes(folds)
         if short is not None:
-            short = prefix_information(short, CANDIDATES, walk.training_sizes(folds))
+            short = prefix_information(short, CANDIDATES, sizes)
         if long is not None:
-            long = mutual_information(walk.training(long, folds), FOLD_KEY, CANDIDATES, "n_train")
+            scores = mutual_information(long, ["symbol"], CANDIDATES, "n_samples", sizes=sizes)
+            long = scores.drop("n_samples")
         return union_all(long, short)
 
     @cached_property

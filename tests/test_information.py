@@ -78,6 +78,17 @@ def test_sliced_groups_score_like_whole_ones(spark, frame, task_rows):
     assert sliced == {key: pytest.approx(value, abs=1e-11) for key, value in whole.items()}
 
 
+def test_nested_folds_score_like_groups_of_their_own_on_both_routes(spark, frame):
+    rows, sizes = frame[frame["symbol"] == "mixed"], {1: 200, 2: 400, 3: 600, 4: 850}
+    copies = [rows.head(n).assign(symbol=str(fold), n=n) for fold, n in sizes.items()]
+    expected = scores_of(spark, pd.concat(copies), FEATURES)
+    numbered = spark.createDataFrame(rows.assign(sample_no=range(len(rows))))
+    with size_limits(spark, task_rows=80):
+        nested = mutual_information(numbered, ["symbol"], FEATURES, "n", sizes=lambda _: sizes)
+    scores = {(str(r.fold), r.feature): (r.n_rows, r.score) for r in nested.collect()}
+    assert scores == {key: pytest.approx(value, abs=1e-11) for key, value in expected.items()}
+
+
 def test_a_huge_run_of_ties_tells_nothing(spark):
     rows = spark.range(3_000_000).selectExpr(
         "'tied' AS symbol",

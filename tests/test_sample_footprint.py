@@ -5,7 +5,7 @@ from time import monotonic, sleep
 
 import pytest
 
-from candlewick.operators.information import mutual_information
+from candlewick.operators.information import mutual_information, whole
 from candlewick.operators.series import Series
 from candlewick.plans.experiment import Experiment
 from candlewick.queries import datasets
@@ -31,6 +31,18 @@ def test_short_and_long_symbols_score_like_separate_copies_of_their_folds(spark,
     assert_same_rows(experiment.fold_feature_scores(), expected)
 
 
+def test_the_folds_of_a_long_symbol_share_one_copy_of_its_values(spark, monkeypatch):
+    shuffled, spread = [], whole.spread_largest_first
+
+    def noting_spread(pieces, *arguments, **options):
+        shuffled.append(pieces.selectExpr("sum(length(rows))").first()[0])
+        return spread(pieces, *arguments, **options)
+
+    monkeypatch.setattr(whole, "spread_largest_first", noting_spread)
+    Experiment(Series(None, bar_frame(spark, A=random_bars(900, 2)), 2)).fold_feature_scores()
+    assert 0 < sum(shuffled) < 900 * len(CANDIDATES) * 8
+
+
 def test_the_feature_matrix_stores_only_what_it_has_selected(spark, odd_dir, monkeypatch):
     frame, stored = type(spark.range(0)), set()
     checkpoint = frame.checkpoint
