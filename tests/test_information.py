@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlewick.operators.information import mutual_information
+from candlewick.operators.information import estimator, mutual_information
 from candlewick.operators.information.estimator import digamma
 from candlewick.operators.selection import (
     feature_lists,
@@ -89,6 +89,27 @@ def test_nested_folds_score_like_groups_of_their_own_on_both_routes(spark, frame
     assert scores == {key: pytest.approx(value, abs=1e-11) for key, value in expected.items()}
 
 
+def test_only_colliding_points_are_compared_by_their_noise(monkeypatch):
+    rng, radii, n_complex = np.random.default_rng(0), estimator.radii, []
+    points = estimator.as_points(np.full(100_000, 1.5), rng.uniform(-2, 2, 100_000))
+    zeros, ones = estimator.sorted_points(points[:70_000]), estimator.sorted_points(points[70_000:])
+    np.testing.assert_array_equal(zeros, np.sort(points[:70_000]))
+    counts = [
+        others.searchsorted(own + radii(own)) - others.searchsorted(own - radii(own))
+        for own, others in ((zeros, ones), (ones, zeros))
+    ]
+
+    def noting_radii(*arguments):
+        reach = radii(*arguments)
+        n_complex.append(len(reach) * np.iscomplexobj(reach))
+        return reach
+
+    monkeypatch.setattr(estimator, "radii", noting_radii)
+    expected = digamma(3 + np.concatenate(counts)).sum()
+    assert estimator.crowding(zeros, ones) == pytest.approx(expected, rel=1e-12)
+    assert 0 < sum(n_complex) < len(points) // 10
+
+
 def test_a_huge_run_of_ties_tells_nothing(spark):
     rows = spark.range(3_000_000).selectExpr(
         "'tied' AS symbol",
