@@ -156,6 +156,19 @@ def test_holdout_loss_is_the_weighted_deviance_of_rows_left_out(models, training
     assert list(planted.query("is_final")["stage"]) == [BOOSTER.n_trees]
 
 
+@pytest.mark.parametrize(
+    ("diagnose", "spec"),
+    [(diagnostics.out_of_bag_accuracy, FOREST), (diagnostics.holdout_losses, BOOSTER)],
+)
+def test_nested_folds_are_diagnosed_from_one_copy_of_their_rows(models, training, diagnose, spec):
+    folds = F.explode(F.lit([1, 2]))
+    per_fold = models.withColumn("fold", folds)
+    copies = training.withColumn("fold", folds).where("sample_no < 600 * fold")
+    once = training.drop("fold").withColumnRenamed("n_train", "n_samples")
+    shared = diagnose(once, per_fold, spec, lambda _: {1: 600, 2: 1_200})
+    assert_same_rows(shared, diagnose(copies, per_fold, spec))
+
+
 def test_importances_single_out_the_driving_feature(spark, models):
     names = [f"f{i}" for i in range(N_FEATURES)]
     lists = spark.createDataFrame(
