@@ -102,6 +102,21 @@ def test_scores_do_not_depend_on_the_block_size(spark, models, held_out):
         assert_same_rows(scoring.predict(held_out, models), whole)
 
 
+def test_a_large_job_copies_its_models_once_per_task_sized_block(
+    spark, models, held_out, monkeypatch
+):
+    n_copies, replicate = [], scoring.replicate
+
+    def noting_replicate(*arguments):
+        n_copies.append(replicate(*arguments).count())
+        return replicate(*arguments)
+
+    monkeypatch.setattr(scoring, "replicate", noting_replicate)
+    with size_limits(spark, task_rows=75):
+        scoring.predict(held_out, models)
+    assert n_copies == [models.count() * N_ROWS // 75]
+
+
 def test_models_do_not_depend_on_row_order_parts_or_other_symbols(models, training, monkeypatch):
     monkeypatch.setattr(fitting, "ROWS_PER_PART", 500)
     rows = training.where("symbol = 'planted'").orderBy(F.rand(1)).repartition(5)
