@@ -194,3 +194,12 @@ def test_importances_single_out_the_driving_feature(spark, models):
     for _, rows in shares.query("symbol == 'planted'").groupby("model"):
         assert rows["importance"].sum() == pytest.approx(1)
         assert rows.loc[rows["importance"].idxmax(), "feature"] == names[DRIVING_FEATURE]
+
+
+def test_importances_need_no_splits_to_be_shuffled(spark, models, training):
+    names = [f"f{i}" for i in range(N_FEATURES)]
+    lists = spark.createDataFrame([("planted", names)], ["symbol", "feature_names"])
+    whole = models.where(f"symbol = 'planted' AND model = '{FOREST.name}'")
+    bare = pin(fit_models(training.where("symbol = 'planted'"), [FOREST], for_scoring=False))
+    assert 20 * len(bare.first().trees) < len(whole.first().trees)
+    assert_same_rows(diagnostics.importances(bare, lists), diagnostics.importances(whole, lists))
