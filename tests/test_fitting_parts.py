@@ -1,5 +1,7 @@
 """Training rows are copied only for fits that would keep the other cores waiting."""
 
+from pyspark.sql import functions as F
+
 from candlewick.models import fitting
 from candlewick.models.specs import ExtraTrees
 
@@ -24,3 +26,21 @@ def test_only_a_large_share_of_the_job_is_divided(spark, monkeypatch):
     fitting.fit_models(rows, [ExtraTrees(16)])
     assert n_parts.pop("long") == fitting.MAX_PARTS
     assert list(n_parts.values()) == [1] * 500
+
+
+def test_a_divided_symbol_gets_no_more_copies_than_its_share_needs(spark, monkeypatch):
+    rows = spark.range(300).selectExpr(
+        "'A' AS symbol", "id AS sample_no", "int(id % 2) AS label", "array(1D) AS feature_values"
+    )
+    each = F.expr("transform(array(1, 2, 3), fold -> struct(fold, 100L * fold AS n_train))")
+    boosters, spread = {}, fitting.spread_largest_first
+
+    def noting_spread(parts, *arguments, **options):
+        boosters.update(parts.select("part", "boosters.fold").collect())
+        return spread(parts, *arguments, **options)
+
+    monkeypatch.setattr(fitting, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(fitting, "spread_largest_first", noting_spread)
+    total = 300 * fitting.PARTS_PER_CORE * spark.sparkContext.defaultParallelism
+    fitting.fit_models(rows, fits=fitting.Fits(["symbol"], each), most_rows=300, total_rows=total)
+    assert boosters == {0: [1, 3], 1: [2]}
