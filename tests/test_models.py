@@ -134,6 +134,22 @@ def test_nested_folds_may_share_their_rows(spark, training, monkeypatch, rows_pe
         assert sorted(fit_models(rows, specs, fitting.Fits(["symbol"], each)).collect()) == expected
 
 
+def test_folds_with_features_of_their_own_may_share_their_rows(spark, training):
+    rows, specs = training.where("symbol = 'planted'"), (RandomForest(4, 2), GradientBoosting(3))
+    each = F.expr("transform(array(1, 2, 3), fold -> struct(fold, 500L * fold AS n_train))")
+    inputs = spark.createDataFrame(
+        [("planted", 1, [5, 0, 2]), ("planted", 2, [7, 5, 1]), ("planted", 3, [3, 6, 5])],
+        "symbol string, fold int, positions array<int>",
+    )
+    copied = rows.drop("fold", "n_train").select("*", F.inline(each)).where("sample_no < n_train")
+    picked = F.expr("transform(positions, i -> feature_values[i])")
+    own = copied.join(inputs, ["symbol", "fold"]).withColumn("feature_values", picked)
+    expected = sorted(fit_models(own, specs).collect())
+    with size_limits(spark, fit_rows=5_000):
+        shared = fit_models(rows, specs, fitting.Fits(["symbol"], each, inputs))
+    assert sorted(shared.collect()) == expected
+
+
 def test_sharded_fits_grow_identical_trees(spark, training, monkeypatch):
     monkeypatch.setattr(sharded, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(sharded, "PASSES_PER_REFRESH", 5)
