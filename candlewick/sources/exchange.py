@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.ordering import number_rows
+from candlewick.operators.partitioning import tasks_for
 from candlewick.schema import CANDLE_PAGES
 from candlewick.session import pin, step
 from candlewick.sources.backfill import plan_pages
@@ -23,6 +24,9 @@ from candlewick.storage.keyed_table import KeyedTable
 # The client options that are read from the executors' environment, and their variables.
 CREDENTIAL_VARIABLES = {"apiKey": "CANDLEWICK_API_KEY", "secret": "CANDLEWICK_API_SECRET"}
 
+# The requests of this many rounds are set aside together, so that no round scans a long plan.
+ROUNDS_PER_SCAN = 32
+
 _PAGE_SCHEMA = pa.schema(
     {
         "symbol": pa.string(),
@@ -126,11 +130,16 @@ def pull_pages(plan: DataFrame, exchange: Exchange, path: str) -> DataFrame:
     answered = table.read().where(F.col("error_text").isNull())
     unanswered = plan.join(answered, request_key, "left_anti")
     pending = number_rows(unanswered, ["page_no", "symbol"], "_request_no")
-    n_pending = pending.count()
+    n_pending, per_scan = pending.count(), ROUNDS_PER_SCAN * exchange.pages_per_commit
+    request_no, upcoming = F.col("_request_no"), pending
     for first in range(0, n_pending, exchange.pages_per_commit):
         stop = min(first + exchange.pages_per_commit, n_pending)
         with step(spark, f"Fetching pages {first + 1} to {stop} of {n_pending}"):
-            requests = pending.where(F.col("_request_no").between(first, stop - 1))
+            if first % per_scan == 0 and n_pending > exchange.pages_per_commit:
+                n_due = min(per_scan, n_pending - first)
+                due = pending.where(request_no.between(first, first + n_due - 1))
+                upcoming = pin(due.repartition(tasks_for(spark, n_due)))
+            requests = upcoming.where(request_no.between(first, stop - 1))
             table.upsert(fetch_pages(requests, exchange))
     return table.read().join(plan, request_key, "left_semi")
 

@@ -24,10 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder that has few; none if the folder does not exist."""
+    """The names in a folder; none if the folder does not exist.
+
+    They leave the JVM as one text. Calls per name would slow a table down with each of its writes.
+    """
     system, location = _resolve(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries]
+    if not system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def input_files(scan: DataFrame) -> DataFrame:

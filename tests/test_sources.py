@@ -149,6 +149,13 @@ def test_a_stopped_pull_requests_only_its_uncommitted_pages_again(spark, tmp_pat
     assert [len(np.loadtxt(tmp_path / log)) for log in ("first", "second")] == [2 * 8, 2 * 2]
 
 
+def test_a_last_commit_that_starts_a_scan_of_the_plan_loses_no_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("candlewick.sources.exchange.ROUNDS_PER_SCAN", 2)
+    exchange = logging_exchange(tmp_path / "calls", requests_per_second=1_000, pages_per_commit=2)
+    pages = pull_history(hourly_requests(spark, "A", 5_000), exchange, str(tmp_path / "pages"))
+    assert sorted(row.page_no for row in pages.collect()) == list(range(5))
+
+
 def test_holes_are_planned_fetched_and_gone(spark, tmp_path, monkeypatch):
     hours = [0, 1, 5, 6, 2_500, 2_501]
     bars = BarTable(spark, str(tmp_path / "kept")).bars

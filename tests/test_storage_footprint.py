@@ -2,6 +2,7 @@
 
 import re
 
+from candlewick.storage import filesystem
 from candlewick.storage.bar_store import BarStore
 from candlewick.storage.keyed_table import KeyedTable
 from tests.helpers import feed_frame, size_limits
@@ -38,3 +39,20 @@ def test_a_large_merge_of_bars_takes_one_shuffle(spark, tmp_path, stored_plans):
         store.merge(feed_frame(spark, *[(100 + at, "A", at, 2) for at in range(10, 30)]))
     assert re.findall(r"\bExchange (\w+)", stored_plans[-1]) == ["rangepartitioning"]
     assert sorted(row.close for row in store.read().collect()) == [1] * 10 + [2] * 20
+
+
+def test_listing_a_table_takes_no_call_per_write(spark, tmp_path, monkeypatch):
+    names = {f"{version} é,%20" for version in range(300)}
+    for name in names:
+        (tmp_path / name).mkdir()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def noting_send(command, *arguments, **options):
+        calls.append(command.startswith("c"))
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", noting_send)
+    assert set(filesystem.child_names(spark, str(tmp_path))) == names
+    assert 0 < sum(calls) < 20
+    assert filesystem.child_names(spark, str(tmp_path / min(names))) == []
