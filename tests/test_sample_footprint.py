@@ -2,14 +2,15 @@
 
 from pathlib import Path
 from time import monotonic, sleep
+from types import SimpleNamespace
 
 import pytest
 
 from candlewick.operators.information import mutual_information, whole
 from candlewick.operators.series import Series
-from candlewick.plans.experiment import Experiment
-from candlewick.queries import datasets
-from candlewick.schema import CANDIDATES, FOLD_KEY
+from candlewick.plans.experiment import Experiment, LeakFreeFolds
+from candlewick.queries import datasets, inputs, modelling
+from candlewick.schema import CANDIDATES, FOLD_KEY, MEMBER_COLUMNS
 from candlewick.session import pin
 from tests.helpers import assert_same_rows, bar_frame, plan_of, random_bars, size_limits
 
@@ -57,6 +58,25 @@ def test_the_feature_matrix_stores_only_what_it_has_selected(spark, odd_dir, mon
     assert stored.isdisjoint(CANDIDATES)
 
 
+def test_a_backtest_stores_no_second_copy_of_the_members_scores(spark, monkeypatch):
+    frame, stored = type(spark.range(0)), set()
+    checkpoint = frame.checkpoint
+
+    def noting_checkpoint(rows):
+        stored.update(rows.columns)
+        return checkpoint(rows)
+
+    figures = (f"0.6D AS {c}" for c in (*MEMBER_COLUMNS.values(), "p", "close", "next_return"))
+    key = ("'A' AS symbol", "1 AS fold")
+    scored = spark.range(3).selectExpr(*key, "timestamp_seconds(id) AS ts", *figures)
+    thresholds = spark.range(1).selectExpr(*key, "0.5D AS carried_threshold")
+    experiment = SimpleNamespace(leak_free=LeakFreeFolds(None, scored, thresholds))
+    monkeypatch.setattr(inputs, "experiment", lambda *_: experiment)
+    monkeypatch.setattr(frame, "checkpoint", noting_checkpoint)
+    assert modelling.signal_backtest(spark, "unused").where("traded").count() == 3
+    assert stored.isdisjoint(MEMBER_COLUMNS.values())
+
+
 def test_pinning_gives_back_the_disk_of_its_shuffles(spark):
     manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     folders = [Path(folder) for folder in manager.localDirsString()]
