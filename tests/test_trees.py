@@ -181,6 +181,17 @@ def test_a_spread_booster_takes_one_pass_per_level_and_grows_the_same_trees(data
     assert learner.finished and learner.result().tobytes() == fit(spec, *data).tobytes()
 
 
+def test_extra_trees_cut_two_byte_ranks_exactly_where_they_would_cut_values(data):
+    inputs, _ = data
+    (shard,) = shards_of(*data, 1)
+    (learner,) = make_learners(EXTRA, outline_of([shard], EXTRA.n_bins), N_ROWS)
+    bags = learner.visit(learner.prepare(shard))
+    assert bags.inputs.dtype == np.uint16
+    for cuts in (inputs[:, 0], inputs.min(axis=1) - 1, inputs.max(axis=1)):
+        above = bags.ranks_above(np.arange(N_FEATURES), cuts)
+        np.testing.assert_array_equal(bags.inputs < above[:, None], inputs <= cuts[:, None])
+
+
 def test_draws_have_the_stated_distributions():
     trees, rows = np.arange(200), np.arange(5_000)
     counts = draws.bootstrap_counts(1, trees, rows).astype(float)
