@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from candlewick.models import draws
+from candlewick.models import draws, forest
 from candlewick.models.bins import QuantileSearch, outline_of
 from candlewick.models.fitting import grow
 from candlewick.models.learners import make_learners, make_spread_learners, passes_needed
@@ -192,6 +192,13 @@ def test_extra_trees_cut_two_byte_ranks_exactly_where_they_would_cut_values(data
         np.testing.assert_array_equal(bags.inputs < above[:, None], inputs <= cuts[:, None])
 
 
+@pytest.mark.parametrize("spec", [FOREST, EXTRA])
+def test_reading_node_by_node_grows_the_same_trees(data, spec, monkeypatch):
+    all_at_once = fit(spec, *data)
+    monkeypatch.setattr(forest, "LARGE_NODE_ROWS", 0)
+    assert fit(spec, *data, n_shards=9).tobytes() == all_at_once.tobytes()
+
+
 def test_draws_have_the_stated_distributions():
     trees, rows = np.arange(200), np.arange(5_000)
     counts = draws.bootstrap_counts(1, trees, rows).astype(float)
