@@ -44,3 +44,19 @@ def test_a_divided_symbol_gets_no_more_copies_than_its_share_needs(spark, monkey
     total = 300 * fitting.PARTS_PER_CORE * spark.sparkContext.defaultParallelism
     fitting.fit_models(rows, fits=fitting.Fits(["symbol"], each), most_rows=300, total_rows=total)
     assert boosters == {0: [1, 3], 1: [2]}
+
+
+def test_rows_that_no_fit_trains_on_are_not_packed(spark, monkeypatch):
+    rows = spark.range(600).selectExpr(
+        "'A' AS symbol", "id AS sample_no", "int(id % 2) AS label", "array(1D) AS feature_values"
+    )
+    n_packed, pack_rows = [], fitting.pack_rows
+
+    def noting_pack(used, keys):
+        n_packed.append(used.count())
+        return pack_rows(used, keys)
+
+    monkeypatch.setattr(fitting, "pack_rows", noting_pack)
+    each = F.expr("array(struct(5 AS fold, 500L AS n_train))")
+    fitting.fit_models(rows, fits=fitting.Fits(["symbol"], each))
+    assert n_packed == [500]
