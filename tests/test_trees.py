@@ -199,6 +199,22 @@ def test_reading_node_by_node_grows_the_same_trees(data, spec, monkeypatch):
     assert fit(spec, *data, n_shards=9).tobytes() == all_at_once.tobytes()
 
 
+def test_a_booster_counts_two_features_in_one_pass_and_grows_the_same_trees(data, monkeypatch):
+    inputs, labels = np.tile(data[0], 30), np.tile(data[1], 30)
+    one_by_one, counted, bincount = fit(BOOSTER, inputs, labels, n_shards=30), [], np.bincount
+    assert fit(BOOSTER, inputs, labels).tobytes() == one_by_one.tobytes()
+
+    def noting_bincount(cells, *arguments):
+        counted.append(len(cells))
+        return bincount(cells, *arguments)
+
+    shards = shards_of(inputs, labels, 1)
+    (learner,) = make_learners(BOOSTER, outline_of(shards, BOOSTER.n_bins), len(labels))
+    monkeypatch.setattr(np, "bincount", noting_bincount)
+    learner.measure(learner.visit(shards[0]))
+    assert sum(counted) == (N_FEATURES + 1) // 2 * len(labels)
+
+
 def test_draws_have_the_stated_distributions():
     trees, rows = np.arange(200), np.arange(5_000)
     counts = draws.bootstrap_counts(1, trees, rows).astype(float)
