@@ -2,7 +2,7 @@
 
 Each feature of each group becomes a numbered series, which is range-partitioned into slices. A row
 with three like neighbours on both sides in its own slice is settled there. Only the few rows at the
-ends of slices take a second pass.
+ends of slices take a second pass, and only the points that they can reach are stored for it.
 """
 
 from __future__ import annotations
@@ -34,9 +34,13 @@ from candlewick.session import pin
 SLICES_PER_TASK_LIMIT = 2
 SAMPLED_PER_SLICE = 100
 
+# An unsettled radius ends within six like points of a slice's end. The rest allows for rounding.
+REACHED_POINTS = 64
+
 _SLICES = (
     "series bigint, slice int, n_0 bigint, n_1 bigint, crowding double, lowest binary, "
-    "points_0 binary, points_1 binary, ends_0 binary, ends_1 binary"
+    "points_0 binary, skipped_0 bigint, middle_0 binary, ends_0 binary, "
+    "points_1 binary, skipped_1 bigint, middle_1 binary, ends_1 binary"
 )
 _BOUNDS = (
     "series bigint, slice int, other int, point bigint, own_rows int, sign int, rank bigint, "
@@ -130,13 +134,27 @@ def _pieces(
 
 
 def _settle_slice(key: tuple[int, int], pieces: pd.DataFrame) -> pd.DataFrame:
-    """One row for a slice of a series: each label's sorted points and ends, and inner crowding."""
+    """One row for a slice of a series: its inner crowding, and what is stored of each label."""
     by_label = (b"".join(pieces["points"][pieces["label"] == label]) for label in (0, 1))
     zeros, ones = (sorted_points(_unpack(packed)) for packed in by_label)
     inner = crowding(zeros, ones, slice(NEIGHBOURS, -NEIGHBOURS))
     lowest = np.concatenate([zeros[:1], ones[:1]]).min()
-    arrays = (lowest, zeros, ones, _ends(zeros), _ends(ones))
-    return pd.DataFrame([(*key, len(zeros), len(ones), inner, *(a.tobytes() for a in arrays))])
+    stored = (*_stored(zeros, ones), *_stored(ones, zeros))
+    return pd.DataFrame([(*key, len(zeros), len(ones), inner, lowest.tobytes(), *stored)])
+
+
+def _stored(points: np.ndarray, others: np.ndarray) -> tuple[bytes, int, bytes, bytes]:
+    """What the second pass needs of a label's sorted points.
+
+    These are the points that the other label's unsettled radii may reach, how many were skipped
+    between those, a point in the middle of the skipped stretch, and the label's own ends.
+    """
+    start, stop, middle = 0, 0, np.complex128()
+    if len(others) > 2 * REACHED_POINTS:
+        start, stop = points.searchsorted(others[[REACHED_POINTS, -1 - REACHED_POINTS]])
+        middle = others[len(others) // 2]
+    reached = np.concatenate([points[:start], points[stop:]])
+    return reached.tobytes(), stop - start, middle.tobytes(), _ends(points).tobytes()
 
 
 def _points(rows: pd.DataFrame) -> np.ndarray:
@@ -159,7 +177,7 @@ def _crowding_at_ends(slices: DataFrame) -> DataFrame:
     The radius follows from the ends of all slices. Each of its two bounds is then sent to the slice
     that contains it, which ranks it among the other label's points; the ranks differ by the count.
     """
-    stored = slices.select("series", "slice", "points_0", "points_1")
+    stored = slices.drop("ends_0", "ends_1")
     return (
         slices.drop("points_0", "points_1")
         .groupBy("series")
@@ -202,6 +220,10 @@ def _send_bounds(summary: pd.DataFrame) -> pd.DataFrame:
 
 def _rank_bounds(bounds: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     """Add each bound's rank within the slice that contains it."""
-    by_label = (_unpack(stored[f"points_{label}"].iloc[0]) for label in (0, 1))
-    ranks = [np.searchsorted(points, _points(bounds)) for points in by_label]
+    row, wanted = stored.iloc[0], _points(bounds)
+    ranks = [
+        _unpack(row[f"points_{label}"]).searchsorted(wanted)
+        + _unpack(row[f"middle_{label}"]).searchsorted(wanted) * row[f"skipped_{label}"]
+        for label in (0, 1)
+    ]
     return bounds.assign(rank=bounds["rank"] + np.choose(bounds["other"].to_numpy(), ranks))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlewick.operators.information import estimator, mutual_information
+from candlewick.operators.information import estimator, mutual_information, sliced
 from candlewick.operators.information.estimator import digamma
 from candlewick.operators.selection import (
     feature_lists,
@@ -110,6 +110,25 @@ def test_only_colliding_points_are_compared_by_their_noise(monkeypatch):
     assert 0 < sum(n_complex) < len(points) // 10
 
 
+def test_slices_store_only_the_points_near_their_ends(spark, monkeypatch):
+    rng, n_rows, stored, pin = np.random.default_rng(2), 30_000, [], sliced.pin
+    labels = rng.random(n_rows) < 0.3
+    rows = group("A", labels, level=rng.normal(labels * 0.3), ticks=rng.poisson(2 + labels) * 0.01)
+
+    def noting_pin(frame):
+        frame = pin(frame)
+        if "points_0" in frame.columns:
+            stored.extend(len(row.points_0 + row.points_1) // 16 for row in frame.collect())
+        return frame
+
+    monkeypatch.setattr(sliced, "pin", noting_pin)
+    whole = scores_of(spark, rows, ["level", "ticks"])
+    with size_limits(spark, task_rows=6_000):
+        scores = scores_of(spark, rows, ["level", "ticks"])
+    assert scores == {key: pytest.approx(value, abs=1e-11) for key, value in whole.items()}
+    assert 0 < sum(stored) < 2 * n_rows // 5
+
+
 def test_a_huge_run_of_ties_tells_nothing(spark):
     rows = spark.range(3_000_000).selectExpr(
         "'tied' AS symbol",
