@@ -1,14 +1,27 @@
-"""Growing a booster, with one pass over the shards for each level of each stage's tree."""
+"""Growing boosters, with one pass over the shards for each level of each stage's tree.
+
+A pass over a few rows is nearly all fixed cost, so small fits share their passes. Nodes are
+numbered across the fits: fit i has root i, and node i has the children 2i and 2i + 1.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 
 from candlewick.models import draws
 from candlewick.models.specs import GradientBoosting
-from candlewick.models.splits import ROW_TALLY, FitOutline, Shard, best_splits, split_tallies
+from candlewick.models.splits import (
+    ROW_TALLY,
+    FitOutline,
+    Shard,
+    best_splits,
+    running_sums,
+    split_tallies,
+)
 from candlewick.models.trees import BATCH_CELLS, blank_trees, depth_of, logistic
 
 # Errors are summed as whole multiples of one over this, which keeps the sums exact.
@@ -22,6 +35,9 @@ class StageRows:
         self.shard, self.n_bins = shard, n_bins
         self.labels = shard.labels.astype(np.uint8)
         self.margins = np.zeros(len(shard.labels)) + shard.margins
+        bounds = [*shard.fit_starts, len(shard.labels)]
+        self.spans = [slice(*ends) for ends in pairwise(bounds)]
+        self.roots = np.arange(len(self.spans), dtype=np.uint16).repeat(np.diff(bounds))
         self.stage: int | None = None
         self._subsamples: dict[int, np.ndarray] = {}
 
@@ -40,12 +56,12 @@ class StageRows:
                 self.margins += trees["leaf"][self.stage].take(self.node)
             self._begin(spec, stage)
         for level in range(self.depth, depth):
-            self.node = _children(trees[stage], level, self.node, self.shard.inputs)
+            self.node = _children(trees[stage], level, self.node, self.shard.inputs, self.spans)
         self.depth = depth
 
     def _begin(self, spec: GradientBoosting, stage: int) -> None:
         shard, n_rows = self.shard, len(self.labels)
-        self.stage, self.depth, self.node = stage, 0, np.zeros(n_rows, np.uint16)
+        self.stage, self.depth, self.node = stage, 0, self.roots
         if stage not in self._subsamples:
             stages = np.arange(stage, spec.n_trees)[: max(BATCH_CELLS // n_rows, 1)]
             drawn = draws.in_subsample(spec.seed, stages, shard.sample_nos, spec.subsample)
@@ -78,19 +94,26 @@ def _add_up(
     return sums
 
 
-def _children(tree: np.void, level: int, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """Each row's next node. In a shallow tree, testing every split on all rows beats gathering."""
+def _children(
+    trees: np.ndarray, level: int, node: np.ndarray, bins: np.ndarray, spans: Sequence[slice]
+) -> np.ndarray:
+    """Each row's next node, given a tree and a span of rows for each fit.
+
+    In a shallow tree, testing every split on all the fit's rows beats gathering.
+    """
     heap, goes_right = slice(1 << level, 2 << level), np.zeros(len(node), bool)
-    cuts = np.minimum(tree["cut"][heap], 255).astype(np.uint8)
-    for place, (feature, cut) in enumerate(zip(tree["feature"][heap].tolist(), cuts)):
-        goes_right |= (node == place) & (bins[feature] > cut)
+    splits = zip(*(trees[field][:, heap].ravel().tolist() for field in ("feature", "cut")))
+    for place, (feature, cut) in enumerate(splits):
+        if cut < np.inf:
+            own = spans[place >> level]
+            goes_right[own] |= (node[own] == place) & (bins[feature, own] > int(cut))
     return node + node + goes_right.view(np.uint8)
 
 
-def _leaves(tree: np.void, bins: np.ndarray) -> np.ndarray:
-    node = np.zeros(bins.shape[1], np.min_scalar_type(len(tree["leaf"])))
+def _leaves(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    node = np.zeros(bins.shape[1], np.min_scalar_type(tree["leaf"].size))
     for level in range(depth_of(tree)):
-        node = _children(tree, level, node, bins)
+        node = _children(tree, level, node, bins, [slice(None)])
     return node
 
 
@@ -99,18 +122,21 @@ class BoostingLearner:
 
     Balanced labels have even prior odds, so the model starts from a margin of 0. Below the root
     only the smaller child of a split is measured; its sibling is the parent less that child.
+
+    Given several outlines, it grows a booster for each from their binned and joined shards.
     """
 
     merge = np.add
     first_tree = 0
 
-    def __init__(self, spec: GradientBoosting, outline: FitOutline) -> None:
-        self.spec, self.outline, self.class_weights = spec, outline, outline.class_weights
-        self.trees = blank_trees(spec.n_trees, spec.max_depth, len(outline.edges))
+    def __init__(self, spec: GradientBoosting, outline: FitOutline, *others: FitOutline) -> None:
+        self.spec, self.outline, self.outlines = spec, outline, (outline, *others)
+        self.class_weights = np.array([each.class_weights for each in self.outlines])
+        blank = blank_trees(spec.n_trees * len(self.outlines), spec.max_depth, len(outline.edges))
+        self.trees = blank.reshape(spec.n_trees, -1)
         self.stage = self.depth = 0
         self.parents = self.smaller_child = np.empty(0)
-        if not outline.label_counts.all():
-            self.trees["leaf"][0] = np.inf if outline.label_counts[1] else -np.inf
+        if not any(each.label_counts.all() for each in self.outlines):
             self.stage = spec.n_trees
 
     @property
@@ -144,24 +170,39 @@ class BoostingLearner:
             self.depth += 1
 
     def result(self) -> np.ndarray:
-        return self.outline.in_value_space(self.trees)
+        """The trees of one fit after another. A fit with a single label predicts that label."""
+        boosters = []
+        for outline, trees in zip(self.outlines, self.trees.T):
+            if not outline.label_counts.all():
+                trees = blank_trees(len(trees), self.spec.max_depth, len(outline.edges))
+                trees["leaf"][0] = np.inf if outline.label_counts[1] else -np.inf
+            boosters.append(outline.in_value_space(trees))
+        return np.concatenate(boosters)
+
+    @property
+    def _n_nodes(self) -> int:
+        return len(self.outlines) << self.depth
+
+    def _node_weights(self) -> np.ndarray:
+        """The class weights, indexed by (node, label)."""
+        return self.class_weights.repeat(1 << self.depth, axis=0)
 
     def _histograms(self, rows: StageRows) -> np.ndarray:
         """Indexed by (rows or error, measured node, label, feature, cut)."""
-        chosen = None
         if self.depth:
-            in_smaller = [rows.node == child for child in self.smaller_child.tolist()]
-            chosen = np.flatnonzero(np.any(in_smaller, axis=0) & rows.fitted)
-        sums = rows.add_up(rows.node >> 1, max((1 << self.depth) // 2, 1), rows.tallies, chosen)
-        return split_tallies(sums.cumsum(axis=3))
+            in_smaller = rows.node == self.smaller_child.astype(rows.node.dtype)[:, None]
+            chosen = np.flatnonzero(in_smaller.any(axis=0) & rows.fitted)
+            sums = rows.add_up(rows.node >> 1, self._n_nodes // 2, rows.tallies, chosen)
+        else:
+            sums = rows.add_up(rows.node, self._n_nodes, rows.tallies)
+        return split_tallies(running_sums(sums.astype(np.int64)))
 
     def _split(self, summary: np.ndarray) -> None:
         if self.depth:
-            measured, summary = summary, np.empty((2, 1 << self.depth, *summary.shape[2:]))
-            for parent, child in enumerate(self.smaller_child.tolist()):
-                summary[:, child] = measured[:, parent]
-                np.subtract(self.parents[:, parent], measured[:, parent], out=summary[:, child ^ 1])
-        (counts, errors), (weight_0, weight_1) = summary, self.class_weights.tolist()
+            measured, summary = summary, np.empty((2, self._n_nodes, *summary.shape[2:]))
+            summary[:, self.smaller_child] = measured
+            summary[:, self.smaller_child ^ 1] = self.parents - measured
+        (counts, errors), (weight_0, weight_1) = summary, self._node_weights().T[..., None, None]
         rows = counts[:, 0] + counts[:, 1]
         weight = counts[:, 0] * weight_0 + counts[:, 1] * weight_1
         residual = errors[:, 1] * weight_1 - errors[:, 0] * weight_0
@@ -169,11 +210,12 @@ class BoostingLearner:
 
         each, all_rows = np.arange(len(rows)), rows[:, 0, -1]
         splits = (gain > 0) & (all_rows >= self.spec.min_rows_split)
-        heap = slice(len(rows), 2 * len(rows))
-        self.trees["feature"][self.stage, heap] = feature
-        self.trees["cut"][self.stage, heap] = np.where(splits, cut, np.inf)
-        decrease = np.bincount(feature, gain * splits, rows.shape[1])
-        self.trees["decrease"][self.stage] += decrease / ERROR_SCALE**2
+        trees, heap = self.trees[self.stage], slice(1 << self.depth, 2 << self.depth)
+        trees["feature"][:, heap] = feature.reshape(len(trees), -1)
+        trees["cut"][:, heap] = np.where(splits, cut, np.inf).reshape(len(trees), -1)
+        cells = (each >> self.depth) * rows.shape[1] + feature
+        decrease = np.bincount(cells, gain * splits, len(trees) * rows.shape[1])
+        trees["decrease"] += decrease.reshape(len(trees), -1) / ERROR_SCALE**2
         right_is_smaller = ~splits | (2 * rows[each, feature, cut] > all_rows)
         self.parents, self.smaller_child = summary, 2 * each + right_is_smaller
 
@@ -181,14 +223,15 @@ class BoostingLearner:
         """Indexed by (error or curvature, leaf, label)."""
         cells = (2 * rows.node + rows.labels).astype(np.intp)
         amounts = (rows.errors, rows.errors * (1 - rows.errors))
-        sums = [np.bincount(cells, np.rint(a * ERROR_SCALE), 2 << self.depth) for a in amounts]
+        sums = [np.bincount(cells, np.rint(a * ERROR_SCALE), 2 * self._n_nodes) for a in amounts]
         return np.reshape(sums, (2, -1, 2))
 
     def _set_leaves(self, summary: np.ndarray) -> None:
-        errors, curvatures = summary * self.class_weights
+        errors, curvatures = summary * self._node_weights()
         curvature = curvatures.sum(axis=1)
         step = (errors[:, 1] - errors[:, 0]) / np.where(curvature > 0, curvature, np.inf)
-        self.trees["leaf"][self.stage] = self.spec.learning_rate * step
+        by_fit = step.reshape(len(self.outlines), -1)
+        self.trees["leaf"][self.stage] = self.spec.learning_rate * by_fit
 
 
 class SpreadBoostingLearner(BoostingLearner):
@@ -214,7 +257,8 @@ class SpreadBoostingLearner(BoostingLearner):
         histograms, curvatures = np.split(summary, [-n_nodes])
         super().learn(histograms.reshape(2, -1, *summary.shape[1:]))
 
-        tree, left_of_cut = self.trees[self.stage], np.stack([self.parents[1], curvatures], axis=1)
+        (tree,) = self.trees[self.stage]
+        left_of_cut = np.stack([self.parents[1], curvatures], axis=1)
         cut = np.minimum(tree["cut"][n_nodes:], self.outline.n_bins - 1).astype(np.intp)
         left = left_of_cut[np.arange(n_nodes), :, :, tree["feature"][n_nodes:], cut]
         by_leaf = np.stack([left, left_of_cut[..., 0, -1] - left], axis=1).reshape(-1, 2, 2)

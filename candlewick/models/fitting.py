@@ -8,7 +8,7 @@ bigger fit stays spread over the cluster and is grown by `sharded`. Both give id
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from candlewick.functions.arithmetic import ceil_div
 from candlewick.models import sharded
 from candlewick.models.bins import outline_of
+from candlewick.models.boosting import BoostingLearner
 from candlewick.models.learners import make_learners
 from candlewick.models.specs import ENSEMBLE, GradientBoosting, ModelSpec
-from candlewick.models.splits import Learner, Shard, first_rows
+from candlewick.models.splits import SHARD_ROWS, Learner, Shard, first_rows
 from candlewick.models.tables import PIECES, encode_trees, pack_rows, unpack_shards
 from candlewick.models.trees import without_splits
 from candlewick.operators.partitioning import spread_largest_first
@@ -45,6 +46,9 @@ ROWS_PER_TASK = 200_000
 # A spread forest takes a few passes and a booster hundreds, so forests are spread this much sooner.
 FOREST_LIMIT_DIVISOR = 4
 
+# Boosters that share passes have at most this many leaves a stage, which bounds their summaries.
+SHARED_LEAVES = 128
+
 
 class Fits(NamedTuple):
     """Which fits are made of each set of rows that agree in `keys`, the first being `symbol`.
@@ -141,12 +145,17 @@ def _fit_in_tasks(
         (part,) = group.drop_columns("rows").slice(0, 1).to_pylist()
         shards = unpack_shards(group)
         positions = {fit["fold"]: fit["positions"] for fit in part.get("inputs", ())}
+
+        def rows_of(fit: dict[str, Any]) -> list[Shard]:
+            return first_rows(shards, fit["n_train"], positions.get(fit["fold"], slice(None)))
+
         pieces = []
-        for family in families:
-            for fit in part[family.name]:
-                own = first_rows(shards, fit["n_train"], positions.get(fit["fold"], slice(None)))
-                grown = _grow_part(own, family.specs, part, for_scoring)
-                pieces += (part | fit | piece for piece in grown)
+        for name, specs, _ in families:
+            for spec in specs:
+                grown = grow_part(spec, map(rows_of, part[name]), part["part"], part["n_parts"])
+                for fit, (first_tree, trees) in zip(part[name], grown):
+                    piece = encode_trees(spec.name, trees if for_scoring else without_splits(trees))
+                    pieces.append(part | fit | piece | {"first_tree": first_tree})
         return pa.Table.from_pylist(pieces, PIECES)
 
     wanted = {family.name: family.fits_in_task(fits) for family in families}
@@ -190,17 +199,46 @@ def _deal_out(packed: DataFrame, part_rows: int) -> DataFrame:
     )
 
 
-def _grow_part(
-    shards: Sequence[Shard], specs: Sequence[ModelSpec], part: dict[str, Any], for_scoring: bool
-) -> Iterator[dict[str, Any]]:
-    n_rows = sum(len(shard.labels) for shard in shards)
-    for spec in specs:
+def grow_part(
+    spec: ModelSpec, fits: Iterable[Sequence[Shard]], part: int, n_parts: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each fit, the number of the part's first tree and its trees. A part may have none."""
+    if isinstance(spec, GradientBoosting):
+        for batch in _sharing_passes(spec, fits):
+            yield from ((0, trees) for trees in _grow_boosters(spec, batch))
+        return
+    for shards in fits:
         outline = outline_of(shards, spec.n_bins)
-        if learners := make_learners(spec, outline, n_rows, part["part"], part["n_parts"]):
+        if learners := make_learners(spec, outline, _n_rows(shards), part, n_parts):
             prepared = [learners[0].prepare(shard) for shard in shards]
             trees = np.concatenate([grow(learner, prepared) for learner in learners])
-            trees = trees if for_scoring else without_splits(trees)
-            yield {"first_tree": learners[0].first_tree} | encode_trees(spec.name, trees)
+            yield learners[0].first_tree, trees
+
+
+def _sharing_passes(
+    spec: GradientBoosting, fits: Iterable[Sequence[Shard]]
+) -> Iterator[list[Sequence[Shard]]]:
+    """Runs of fits whose rows together fill at most one shard. A larger fit runs alone."""
+    batch: list[Sequence[Shard]] = []
+    for shards in fits:
+        is_full = len(batch) >= SHARED_LEAVES >> spec.max_depth
+        if batch and (is_full or sum(map(_n_rows, [*batch, shards])) > SHARD_ROWS):
+            yield batch
+            batch = []
+        batch.append(shards)
+    if batch:
+        yield batch
+
+
+def _grow_boosters(spec: GradientBoosting, fits: Sequence[Sequence[Shard]]) -> list[np.ndarray]:
+    outlines = [outline_of(shards, spec.n_bins) for shards in fits]
+    binned = [shard.binned(of.edges) for of, shards in zip(outlines, fits) for shard in shards]
+    prepared = [Shard.joined(binned)] if len(fits) > 1 else binned
+    return np.split(grow(BoostingLearner(spec, *outlines), prepared), len(fits))
+
+
+def _n_rows(shards: Sequence[Shard]) -> int:
+    return sum(len(shard.labels) for shard in shards)
 
 
 def grow(learner: Learner, shards: Sequence[Shard]) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Any, Protocol
 
 import numpy as np
@@ -18,7 +19,8 @@ SHARD_ROWS = (1 << 16) - 1
 
 # A row's tally is this plus an amount below 2^20. One exact sum of tallies over a shard then
 # yields both the number of rows and their total amount.
-ROW_TALLY = 2.0**36
+AMOUNT_BITS = 36
+ROW_TALLY = 2.0**AMOUNT_BITS
 
 _TINY = np.finfo(float).tiny
 
@@ -28,7 +30,7 @@ class Shard:
     """Consecutive training rows of one fit. `inputs` is feature-major: values, bins or ranks.
 
     `margins` are a booster's log-odds after its first `n_stages` trees. Ranks are places in each
-    feature's `sorted_values`.
+    feature's `sorted_values`. Small fits can be `joined` into one shard, at the rows `fit_starts`.
     """
 
     sample_nos: np.ndarray
@@ -37,6 +39,14 @@ class Shard:
     margins: np.ndarray | float = 0.0
     n_stages: int = 0
     sorted_values: np.ndarray | None = None
+    fit_starts: Sequence[int] = (0,)
+
+    @classmethod
+    def joined(cls, fits: Sequence[Shard]) -> Shard:
+        """The only shards of several fits, one after another."""
+        columns = zip(*((fit.sample_nos, fit.labels, fit.inputs) for fit in fits))
+        starts = accumulate((len(fit.labels) for fit in fits[:-1]), initial=0)
+        return cls(*(np.concatenate(parts, axis=-1) for parts in columns), fit_starts=list(starts))
 
     def ranked(self) -> Shard:
         """Ranks order the rows as their values do, in half the bytes."""
@@ -119,12 +129,20 @@ def balancing_weights(counts: np.ndarray) -> np.ndarray:
     return counts.sum(axis=0) / (2 * np.maximum(counts, 1))
 
 
+def running_sums(histograms: np.ndarray) -> np.ndarray:
+    """Running sums of integers along the last axis, which NumPy takes far faster in one flat run.
+
+    That run may wrap around; the differences within it are exact all the same.
+    """
+    sums = histograms.cumsum(dtype=histograms.dtype).reshape(-1, histograms.shape[-1])
+    sums[1:] -= sums[:-1, -1:].copy()
+    return sums.reshape(histograms.shape)
+
+
 def split_tallies(tallies: np.ndarray) -> np.ndarray:
     """Sums of tallies as row counts and amounts, on a new first axis."""
-    parts = np.empty((2, *tallies.shape))
-    rows, amounts = parts
-    np.floor(np.multiply(tallies, 1 / ROW_TALLY, out=rows), out=rows)
-    np.subtract(tallies, np.multiply(rows, ROW_TALLY, out=amounts), out=amounts)
+    parts, tallies = np.empty((2, *tallies.shape)), tallies.astype(np.int64, copy=False)
+    parts[0], parts[1] = tallies >> AMOUNT_BITS, tallies & (1 << AMOUNT_BITS) - 1
     return parts
 
 
