@@ -10,7 +10,7 @@ from candlewick.models.bins import QuantileSearch, outline_of
 from candlewick.models.fitting import grow
 from candlewick.models.learners import make_learners, make_spread_learners, passes_needed
 from candlewick.models.specs import ExtraTrees, GradientBoosting, RandomForest
-from candlewick.models.splits import Shard
+from candlewick.models.splits import SHARD_ROWS, Shard
 from candlewick.models.trees import as_inputs, leaf_values
 from tests.brute_force import pairwise_auc
 
@@ -224,3 +224,18 @@ def test_draws_have_the_stated_distributions():
     assert np.abs(np.corrcoef(counts) - np.eye(len(trees))).max() < 0.07
     assert draws.in_subsample(1, trees, rows, 0.8).mean() == pytest.approx(0.8, abs=0.002)
     assert not np.array_equal(counts, draws.bootstrap_counts(2, trees, rows))
+
+
+@pytest.mark.parametrize("spec", [FOREST, EXTRA])
+def test_four_byte_counts_hold_a_full_shard_in_one_bin(spec):
+    sample_nos = np.arange(SHARD_ROWS)
+    shard = Shard(sample_nos, np.ones(SHARD_ROWS, np.int32), np.ones((4, SHARD_ROWS), np.float32))
+    (learner,) = make_learners(spec, outline_of([shard], spec.n_bins), N_ROWS)
+    bags = learner.visit(learner.prepare(shard))
+    if spec is EXTRA:
+        learner.learn(learner.measure(bags))
+    summary = learner.measure(bags)
+    counts = draws.bootstrap_counts(spec.seed, np.arange(spec.n_trees), sample_nos)
+    expected = np.array([(counts > 0).sum(axis=1), counts.sum(axis=1)])
+    assert summary.dtype == np.int32 and not summary[:, 0].any()
+    assert (summary[:, 1] == expected[:, :, None, None]).all()
