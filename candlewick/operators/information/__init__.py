@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from candlewick.operators.information import sliced, whole
 from candlewick.operators.information.estimator import Sizes
@@ -37,16 +38,16 @@ def mutual_information(
     """
     group, spark = [*keys, size], rows.sparkSession
     sample_no = F.col("sample_no") if sizes else F.lit(0).alias("sample_no")
-    noisy = rows.select(*group, sample_no, "label", _noise(), *features)
+    timed = rows.select(*group, sample_no, "label", _time(rows), *features)
     folds, task_values = sizes or (lambda n: {0: n}), TASK_ROWS.of(spark) * len(features)
     groups = rows.select(*group).distinct() if groups is None else groups
     most, total = (n or 0 for n in groups.agg(F.max(size), F.sum(size)).first())
 
-    early = noisy.where(F.col("sample_no") < task_values)
+    early = timed.where(F.col("sample_no") < task_values)
     per_core = max(tasks_for(spark, total) // spark.sparkContext.defaultParallelism, 1)
     scores = whole.score(early, group, features, folds, task_values, per_core)
     if most > task_values:
-        large = noisy.where(F.col(size) > task_values)
+        large = timed.where(F.col(size) > task_values)
         scores = scores.unionByName(sliced.score(large, group, features, folds, task_values))
     names = {"_fold": "fold", "_n_train": "n_train"}
     return scores.withColumnsRenamed(names) if sizes else scores.drop(*names)
@@ -58,9 +59,11 @@ def prefix_information(samples: DataFrame, features: Sequence[str], sizes: Sizes
     From a symbol's number of samples, `sizes` tells the `n_train` of each fold, which takes that
     many from `sample_no` 0 on. `samples` are read once, and not shuffled if they lie by symbol.
     """
-    noisy = samples.select("symbol", "sample_no", "label", _noise(), *features)
-    return whole.score_prefixes(noisy.where("symbol IS NOT NULL"), features, sizes)
+    timed = samples.select("symbol", "sample_no", "label", _time(samples), *features)
+    return whole.score_prefixes(timed.where("symbol IS NOT NULL"), features, sizes)
 
 
-def _noise() -> Column:
-    return (F.xxhash64("ts") / 2.0**62).alias("_noise")
+def _time(rows: DataFrame) -> Column:
+    """The whole number that a row's noise is made from: its microseconds, or else a hash."""
+    micros = [F.unix_micros("ts")] if rows.schema["ts"].dataType == TimestampType() else []
+    return F.coalesce(*micros, F.xxhash64("ts")).alias("_time")

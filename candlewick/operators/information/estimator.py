@@ -24,6 +24,15 @@ NEIGHBOURS = 3
 NOISE = 1e-10
 SMALLEST_SIZE = 1e-300
 
+_XXH64_SEED = 42
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
 SCORE_COLUMNS = "n_rows bigint, score double"
 
 # From the number of rows in a group to how many of the first ones each fold takes.
@@ -37,6 +46,20 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + j) for j in range(12))
 
 
+def noise_of(times: np.ndarray) -> np.ndarray:
+    """Noise between -2 and 2 from times in microseconds: their `xxhash64`, over 2^62."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> 64 - by
+
+    p1, p2, p3, p4, p5 = _XXH64_PRIMES
+    bits = rotated(times.astype(np.uint64) * p2, 31) * p1
+    bits = rotated(bits ^ (_XXH64_SEED + p5 + 8), 27) * p1 + p4
+    bits = (bits ^ bits >> 33) * p2
+    bits = (bits ^ bits >> 29) * p3
+    return (bits ^ bits >> 32).view(np.int64) / 2.0**62
+
+
 def scale_of(magnitude: np.ndarray) -> np.ndarray:
     """The power of two that brings a feature's mean absolute value closest to 1."""
     return np.ldexp(1.0, -np.rint(np.log2(np.maximum(magnitude, SMALLEST_SIZE))).astype(int))

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.information import packing
 from candlewick.operators.information.estimator import (
     NEIGHBOURS,
     SCORE_COLUMNS,
@@ -22,6 +23,7 @@ from candlewick.operators.information.estimator import (
     crowding,
     digamma,
     like_rows_within,
+    noise_of,
     radii,
     scale_of,
     sorted_points,
@@ -54,7 +56,7 @@ def score(
     """Score each `_fold` whose `_n_train` exceeds `task_values`. `group` ends with its size.
 
     A first pass finds each series' scale and one bound per slice; only these are collected. A
-    second one shuffles the points to their slices as packed arrays.
+    second one shuffles the values to their slices as packed arrays.
     """
     keys = [*group, "_fold", "_n_train"]
     group_schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*group).dtypes)
@@ -71,7 +73,8 @@ def score(
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, part in by_fold(batches):
-            table = part[["_noise", *features]].to_numpy(np.float64)
+            noisy = part.assign(_noise=noise_of(part["_time"].to_numpy()))
+            table = noisy[["_noise", *features]].to_numpy(np.float64)
             magnitudes = np.abs(table[:, 1:] / key[-1]).sum(axis=0)
             drawn = table[table[:, 0].view(np.uint64) % stride == 0]
             yield pd.DataFrame([(*key, magnitudes.tobytes(), drawn.tobytes())])
@@ -97,16 +100,17 @@ def score(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, part in by_fold(batches):
             first, scales, bounds = layouts[key]
-            noise, rises = part["_noise"].to_numpy(), part["label"].to_numpy() == 1
+            times, rises = part["_time"].to_numpy(), part["label"].to_numpy() == 1
+            noise = noise_of(times)
             yield pd.DataFrame(
-                (first + i, *piece)
+                (first + i, place, scales[i], packing.pack(times[own], rises[own], values[own]))
                 for i, values in enumerate(part[list(features)].to_numpy(np.float64).T)
-                for piece in _pieces(as_points(values, noise, scales[i]), rises, bounds[i])
+                for place, own in _by_slice(as_points(values, noise, scales[i]), bounds[i])
             )
 
     n_slices = sum(bounds.size + len(features) for *_, bounds in layouts.values())
     slices = pin(
-        rows.mapInPandas(cut, "series bigint, slice int, label int, points binary")
+        rows.mapInPandas(cut, "series bigint, slice int, scale double, rows binary")
         .repartition(max(n_slices // SLICES_PER_TASK_LIMIT, FEWEST_TASKS), "series", "slice")
         .groupBy("series", "slice")
         .applyInPandas(_settle_slice, _SLICES)
@@ -123,20 +127,19 @@ def score(
     return names.join(scores, "series").drop("series")
 
 
-def _pieces(
-    points: np.ndarray, rises: np.ndarray, bounds: np.ndarray
-) -> Iterator[tuple[int, int, bytes]]:
-    """Each slice and label that has any of the points, with those packed."""
-    cells = 2 * bounds.searchsorted(points) + rises
-    order = cells.astype(np.min_scalar_type(cells.max())).argsort(kind="stable")
-    for run in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
-        yield *divmod(int(cells[run[0]]), 2), points[run].tobytes()
+def _by_slice(points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each slice that has any of the points, with their rising positions."""
+    places = bounds.searchsorted(points)
+    order = places.astype(np.min_scalar_type(places.max())).argsort(kind="stable")
+    for run in np.split(order, np.flatnonzero(np.diff(places[order])) + 1):
+        yield int(places[run[0]]), run
 
 
 def _settle_slice(key: tuple[int, int], pieces: pd.DataFrame) -> pd.DataFrame:
     """One row for a slice of a series: its inner crowding, and what is stored of each label."""
-    by_label = (b"".join(pieces["points"][pieces["label"] == label]) for label in (0, 1))
-    zeros, ones = (sorted_points(_unpack(packed)) for packed in by_label)
+    noise, labels, (values,) = packing.unpack(pieces["rows"])
+    points = as_points(values, noise, pieces["scale"].iloc[0])
+    zeros, ones = (sorted_points(points[labels == label]) for label in (0, 1))
     inner = crowding(zeros, ones, slice(NEIGHBOURS, -NEIGHBOURS))
     lowest = np.concatenate([zeros[:1], ones[:1]]).min()
     stored = (*_stored(zeros, ones), *_stored(ones, zeros))

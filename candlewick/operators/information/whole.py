@@ -8,11 +8,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from candlewick.operators.information import packing
 from candlewick.operators.information.estimator import (
     SCORE_COLUMNS,
     Sizes,
     as_points,
     crowding,
+    noise_of,
     sorted_points,
     to_scores,
 )
@@ -54,12 +56,12 @@ def score(
         first = pieces.iloc[0]
         ends = fold_ends(first[size])
         names = bundles(ends[-1])[first["bundle"]]
-        table = np.frombuffer(b"".join(pieces["rows"]), _row_type(len(names)))
+        noise, tags, columns = packing.unpack(pieces["rows"])
+        stretches, labels = np.divmod(tags, 2)
 
         def totals(n: int) -> dict[str, object]:
-            own = table["stretch"] <= ends.index(n)
-            columns = (values[own] for values in table["values"].T)
-            return _totals(names, columns, table["label"][own], table["noise"][own])
+            own = stretches <= ends.index(n)
+            return _totals(names, (values[own] for values in columns), labels[own], noise[own])
 
         folds = (
             {**first[group], "_fold": fold, "_n_train": n, **totals(n)}
@@ -74,17 +76,10 @@ def score(
     return by_bundle.applyInPandas(score_bundle, schema)
 
 
-def _row_type(width: int) -> np.dtype:
-    """`stretch` counts the folds that end before the row."""
-    return np.dtype(
-        [("label", "u1"), ("stretch", "<u2"), ("noise", "<f8"), ("values", "<f8", (width,))]
-    )
-
-
 def _pack(rows: pd.DataFrame, names: list[str], ends: Sequence[int]) -> bytes:
-    stretch = np.searchsorted(ends, rows["sample_no"], "right")
-    fields = [rows["label"] == 1, stretch, rows["_noise"], rows[names].to_numpy(np.float64)]
-    return np.rec.fromarrays(fields, dtype=_row_type(len(names))).tobytes()
+    """A row's tag holds its label and its stretch, which counts the folds that end before it."""
+    tags = 2 * np.searchsorted(ends, rows["sample_no"], "right") + (rows["label"].to_numpy() == 1)
+    return packing.pack(rows["_time"].to_numpy(), tags, rows[names].to_numpy(np.float64).T)
 
 
 def score_prefixes(rows: DataFrame, features: Sequence[str], sizes: Sizes) -> DataFrame:
@@ -92,7 +87,8 @@ def score_prefixes(rows: DataFrame, features: Sequence[str], sizes: Sizes) -> Da
 
     def score_symbol(samples: pd.DataFrame) -> pd.DataFrame:
         in_order = samples.sort_values("sample_no")
-        labels, noise, *columns = (in_order[c].to_numpy() for c in ("label", "_noise", *features))
+        labels, times, *columns = (in_order[c].to_numpy() for c in ("label", "_time", *features))
+        noise = noise_of(times)
         folds = (
             {"symbol": samples["symbol"].iloc[0], "fold": fold, "n_train": n}
             | _totals(features, (values[:n] for values in columns), labels[:n], noise[:n])

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlewick.operators.information import estimator, mutual_information, sliced
+from candlewick.operators.information import estimator, mutual_information, packing, sliced
 from candlewick.operators.information.estimator import digamma
 from candlewick.operators.selection import (
     feature_lists,
@@ -175,3 +175,32 @@ def test_each_symbol_gets_its_own_feature_order(spark):
         "A": (["z", "x"], [3.0, 1.0]),
         "B": (["y"], [2.0]),
     }
+
+
+@pytest.mark.parametrize("times", [[0], [5, 5, 5], [60, 120, 300], [2**57, -(2**55), 7, -1]])
+def test_packed_rows_come_back_whole_with_the_hash_of_their_time(spark, times):
+    values = np.array([[-0.0, 5e-324, 1e308, 0.1], [1.5, -2.5, np.inf, 3.0]])[:, : len(times)]
+    tags = np.arange(len(times)) * 300
+    stamps = spark.createDataFrame([(time,) for time in times], "micros bigint")
+    hashes = [row[0] for row in stamps.selectExpr("xxhash64(timestamp_micros(micros))").collect()]
+    noise, own_tags, own_values = packing.unpack([packing.pack(np.array(times), tags, values)] * 2)
+    assert noise.tolist() == [bits / 2.0**62 for bits in hashes] * 2
+    assert own_tags.tolist() == tags.tolist() * 2
+    assert own_values.tobytes() == np.tile(values, 2).tobytes()
+
+
+def test_a_sliced_value_is_shuffled_without_its_noise(spark, monkeypatch):
+    rng, n_rows, shuffled = np.random.default_rng(3), 30_000, []
+    rows = group("A", rng.random(n_rows) < 0.3, level=rng.normal(size=n_rows))
+    frame_type = type(spark.range(0))
+    repartition = frame_type.repartition
+
+    def noting_repartition(pieces, *arguments):
+        (packed,) = (name for name, kind in pieces.dtypes if kind == "binary")
+        shuffled.append(pieces.selectExpr(f"sum(length({packed}))").first()[0])
+        return repartition(pieces, *arguments)
+
+    monkeypatch.setattr(frame_type, "repartition", noting_repartition)
+    with size_limits(spark, task_rows=20_000):
+        scores_of(spark, rows, ["level"])
+    assert 0 < sum(shuffled) < 10 * n_rows
