@@ -13,10 +13,10 @@ from candlewick.operators.features import feature_rows
 from candlewick.operators.samples import WalkForward
 from candlewick.plans.experiment import TrainingSettings
 from candlewick.plans.signals import score_features
-from candlewick.plans.training import TrainingRun, inventory, run_report
+from candlewick.plans.training import TrainingRun, inventory, run_report, wave_of_symbol
 from candlewick.plans.upkeep import LatestSignals
 from candlewick.queries import inputs
-from candlewick.session import pin
+from candlewick.session import BATCH_ROWS_PER_CORE, configured, pin
 from candlewick.sources.watchlist import request_symbols
 from candlewick.storage.model_store import ModelStore
 from tests.helpers import assert_same_rows, bar_frame, hour, random_bars, records
@@ -113,6 +113,24 @@ def test_a_stopped_run_resumes_and_a_rerun_replaces_only_its_symbols(
     assert sorted(symbol for (symbol, _), _ in unchanged) == ["B"] * 3
 
 
+def test_a_stop_within_a_large_wave_loses_only_its_batch(spark, tmp_path, monkeypatch, first_run):
+    names = request_symbols(spark, [f"S{number}" for number in range(40)])
+    by_batch = dict(names.groupBy(wave_of_symbol(4)).agg(F.min("symbol")).collect())
+    same_wave = {by_batch[0]: SERIES["A"], by_batch[2]: SERIES["B"]}
+    store = ModelStore(spark, str(tmp_path))
+    run = TrainingRun(store, SMALL, waves=2)
+    with configured(spark, {BATCH_ROWS_PER_CORE.key: 25}):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            fail_on_call(patch, store.records, 2)
+            train(spark, run, **same_wave)
+        (finished,) = store.releases.read().collect()
+        train(spark, replace(run, resume=True), **same_wave)
+    assert finished.symbol == by_batch[0] and finished in store.releases.read().collect()
+    renamed = dict(zip(same_wave, "AB"))
+    trees = {(renamed[name], model): own for (name, model), own in saved_trees(store).items()}
+    assert trees == saved_trees(first_run[0])
+
+
 @pytest.mark.parametrize(
     ("earlier_bars", "earlier_settings"),
     [(SERIES["A"][:300], SMALL), (SERIES["A"], replace(SMALL, rise_threshold=0.001))],
