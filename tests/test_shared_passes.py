@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from candlewick.models import boosting
 from candlewick.models.boosting import BoostingLearner
 from candlewick.models.fitting import grow_part
 from candlewick.models.specs import GradientBoosting
@@ -42,3 +43,23 @@ def test_folds_share_bounded_passes_and_keep_their_trees(sizes, depth, rows_toge
     monkeypatch.setattr(BoostingLearner, "measure", noting_measure)
     assert [trees.tobytes() for _, trees in grow_part(spec, folds, 0, 1)] == alone
     assert sorted(measured) == sorted(rows_together * spec.n_trees * (depth + 1))
+
+
+def test_no_cuts_are_weighed_for_a_node_that_cannot_fill_two_leaves(monkeypatch):
+    spec, node_sizes, best_splits = GradientBoosting(4), [], boosting.best_splits
+
+    def noting_best_splits(rows, *arguments):
+        node_sizes.extend(rows[:, 0, -1])
+        return best_splits(rows, *arguments)
+
+    monkeypatch.setattr(boosting, "best_splits", noting_best_splits)
+    list(grow_part(spec, folds_of([120, 300]), 0, 1))
+    assert min(node_sizes) >= 2 * spec.min_rows_leaf
+
+
+@pytest.mark.parametrize("limit", ["SHORT_FIT_ROWS", "SHARD_ROWS"])
+def test_short_fits_get_the_trees_that_they_would_get_as_long_ones(limit, monkeypatch):
+    spec, folds = GradientBoosting(20), folds_of([60, 70, 300, 750])
+    as_short = [trees.tobytes() for _, trees in grow_part(spec, folds, 0, 1)]
+    monkeypatch.setattr(boosting, limit, 0)
+    assert [trees.tobytes() for _, trees in grow_part(spec, folds, 0, 1)] == as_short
