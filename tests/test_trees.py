@@ -239,3 +239,17 @@ def test_four_byte_counts_hold_a_full_shard_in_one_bin(spec):
     expected = np.array([(counts > 0).sum(axis=1), counts.sum(axis=1)])
     assert summary.dtype == np.int32 and not summary[:, 0].any()
     assert (summary[:, 1] == expected[:, :, None, None]).all()
+
+
+@pytest.mark.parametrize("spec", [FOREST, EXTRA])
+def test_later_fits_reuse_the_draws_of_their_nodes(data, spec, monkeypatch):
+    first, n_drawn, node_uniforms = fit(spec, *data), [], draws.node_uniforms
+
+    def noting_uniforms(seed, trees, nodes, count):
+        n_drawn.append(len(nodes))
+        return node_uniforms(seed, trees, nodes, count)
+
+    monkeypatch.setattr(draws, "node_uniforms", noting_uniforms)
+    assert fit(spec, *data).tobytes() == first.tobytes() and not any(n_drawn)
+    monkeypatch.setattr(forest, "KEPT_LEVEL_NODES", 0)
+    assert fit(spec, *data).tobytes() == first.tobytes() and any(n_drawn)
